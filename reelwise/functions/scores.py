@@ -20,13 +20,6 @@ def dot(left: str, right: str) -> Column:
     return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)")
 
 
-def sparse_dot(positions: str, values: str, dense: str) -> Column:
-    """The dot product of a sparse vector, given as parallel arrays, with a dense array."""
-    return F.expr(
-        f"aggregate(zip_with({positions}, {values}, (i, v) -> v * {dense}[i]), 0D, (total, term) -> total + term)"
-    )
-
-
 def comparable(score: str, decimals: int = SCORE_DECIMALS) -> Column:
     """A sort key that orders like the score cut to ``decimals``, without decimal arithmetic."""
     return F.expr(f"rint(({score}) * 1e{decimals})")

@@ -31,3 +31,8 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after the other."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def places_in_runs(labels: np.ndarray) -> np.ndarray:
+    """For ascending labels from 0, each one's position among its equals, counted from 0."""
+    return np.arange(len(labels)) - offsets_of(np.bincount(labels))[labels]

@@ -1,98 +1,135 @@
-"""The best dot products between one block of users and one block of movies."""
+"""The best dot products between one block of users and one block of movies.
 
-from collections.abc import Callable, Iterator
+A single-precision matrix product screens the movies. Whatever is within its error of making a user's
+list is scored again in double precision, so the result is exact.
+"""
 
 import numpy as np
 import pyarrow as pa
-
-from reelwise.kernels.arrays import list_column, matrix, ragged
-
-USERS_PER_PRODUCT = 128
-
-
-def _lower_bounds(scores: np.ndarray, count: int) -> np.ndarray:
-    """For each row, a value that ``count`` of its scores reach, found without sorting the row.
-
-    The columns are dealt into groups. The maxima of different groups are different entries, so the
-    ``count``-th greatest of them is such a value, and a close one.
-    """
-    rows, width = scores.shape
-    if width <= count:
-        return np.full(rows, -np.inf)
-    groups = min(width, max(4 * count, 512))
-    maxima = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
-    return np.partition(maxima, -count, axis=1)[:, -count]
-
-
-def _restrictions(users: pa.Table, movies: pa.Table) -> Callable[[np.ndarray, int, int], None]:
-    """A function that sets to minus infinity the scores that users ``start`` to ``stop`` may not get."""
-    ids = movies["movie_id"].to_numpy()
-    rows = columns = np.empty(0, np.int64)
-    if "excluded" in users.column_names:
+import pyarrow.compute as pc
+
+from reelwise.kernels.arrays import list_column, matrix, places_in_runs, ragged
+
+USERS_PER_CHUNK = 512
+MIN_PANEL = 512
+VALUES_PER_STEP = 50_000
+
+
+def paired_products(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The dot product of each row's two vectors in double precision; null if either is null."""
+    known = pc.and_(left.is_valid(), right.is_valid())
+    products = np.zeros(0)
+    if known.true_count:
+        sides = (matrix(pa.chunked_array([side.filter(known)])) for side in (left, right))
+        products = np.einsum("ij,ij->i", *(side.astype(np.float64) for side in sides))
+    return pc.replace_with_mask(pa.nulls(len(left), pa.float64()), known, pa.array(products))
+
+
+class _Screen:
+    """The movies of a block, longest vector first, in panels that fit the processor's cache."""
+
+    def __init__(self, movies: pa.Table, count: int, copies_needed: int):
+        ids, vectors = movies["movie_id"].to_numpy(), matrix(movies["features"]).astype(np.float64)
+        years = movies["year"].to_numpy() if "year" in movies.column_names else np.zeros(len(ids), np.int32)
+        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        order = np.lexsort((ids, years, -lengths))
+        # Of equal movies, only the first few ids can ever be listed.
+        is_new = (np.diff(vectors[order], axis=0) != 0).any(axis=1) | (np.diff(years[order]) != 0)
+        order = order[places_in_runs(np.append(0, np.cumsum(is_new))) < copies_needed]
+
+        self.ids, self.vectors, self.years = ids[order], vectors[order], years[order]
+        self.by_id = np.argsort(self.ids)
+        self.scale = lengths.max() or 1
+        self.lengths = lengths[order] / self.scale
+        # All movies tie for an all-zero user. An extra dimension ranks them by id for such users.
+        self.rough = np.column_stack([self.vectors / self.scale, -np.argsort(self.by_id) / len(order)]).astype("f4")
+        self.error = 2 * (self.rough.shape[1] + 2) * np.finfo(np.float32).eps
+        self.count, self.panel = count, max(MIN_PANEL, 4 * count)
+
+    def _excluded_cells(self, users: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The users' ``excluded`` movies as rows and columns, sorted by column."""
+        if "excluded" not in users.column_names:
+            return np.empty(0, int), np.empty(0, int)
         offsets, excluded = ragged(users["excluded"])
-        columns = np.searchsorted(ids, excluded).clip(max=len(ids) - 1)
-        in_block = ids[columns] == excluded
-        rows, columns = np.repeat(np.arange(len(users)), np.diff(offsets))[in_block], columns[in_block]
-
-    def rule_out(scores: np.ndarray, start: int, stop: int) -> None:
-        cells = slice(*np.searchsorted(rows, [start, stop]))
-        scores[rows[cells] - start, columns[cells]] = -np.inf
-        if "max_year" in users.column_names:
-            too_new = movies["year"].to_numpy() > users["max_year"][start:stop].to_numpy()[:, None]
-            np.putmask(scores, too_new, -np.inf)
-
-    return rule_out
-
-
-def _contenders(users: pa.Table, movies: pa.Table, queries: np.ndarray, items: np.ndarray, count: int) -> Iterator:
-    """For each user, the movies that single-precision arithmetic cannot keep out of their list."""
-    query_norms = np.linalg.norm(queries, axis=1)
-    query_scales = np.where(query_norms > 0, query_norms, 1)
-    item_scale = np.linalg.norm(items, axis=1).max() or 1
-    rough_queries = (queries / query_scales[:, None]).astype(np.float32)
-    rough_items = np.ascontiguousarray((items / item_scale).T, dtype=np.float32)
-    error = 2 * (items.shape[1] + 2) * np.finfo(np.float32).eps
-
-    # Scaled scores are at least -1, so a floor of -2 admits every movie that is not ruled out.
-    floors = np.full(len(users), -2.0)
-    if "floor" in users.column_names:
-        floors = np.maximum(floors, users["floor"].to_numpy() / query_scales / item_scale)
-
-    rule_out = _restrictions(users, movies)
-    buffer = np.empty((USERS_PER_PRODUCT, len(movies)), np.float32)
-    for start in range(0, len(users), USERS_PER_PRODUCT):
-        stop = min(start + USERS_PER_PRODUCT, len(users))
-        rough = np.matmul(rough_queries[start:stop], rough_items, out=buffer[: stop - start])
-        rule_out(rough, start, stop)
-        cuts = (np.maximum(_lower_bounds(rough, count), floors[start:stop]) - error).astype(np.float32)
-        for scores, cut, norm in zip(rough, cuts, query_norms[start:stop]):
-            # Every movie ties for an all-zero user, who therefore gets the first ones.
-            yield (scores >= cut).nonzero()[0][: None if norm else count]
+        columns = self.by_id[np.searchsorted(self.ids, excluded, sorter=self.by_id).clip(max=len(self.ids) - 1)]
+        present = np.flatnonzero(self.ids[columns] == excluded)
+        present = present[np.argsort(columns[present])]
+        return np.repeat(np.arange(len(users)), np.diff(offsets))[present], columns[present]
+
+    def contenders(self, users: pa.Table, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of all products that may belong to a user's list.
+
+        The running maxima of the panel positions are products of different movies, so the ``count``-th
+        greatest is a cut that the list is sure to reach. A user is done once the remaining vectors are
+        too short to reach the cut.
+        """
+        norms = np.linalg.norm(queries, axis=1)
+        scales = np.where(norms > 0, norms, 1)
+        rough = np.column_stack([queries / scales[:, None], norms == 0]).astype(np.float32)
+        # Scaled products are at least -1, so a cut of -2 admits every movie that is not ruled out.
+        cuts = np.full(len(users), -2, np.float32)
+        if "floor" in users.column_names:
+            floors = (users["floor"].to_numpy() / scales / self.scale).clip(-2, 2) - self.error
+            cuts[norms > 0] = floors[norms > 0]
+        max_years = users["max_year"].to_numpy() if "max_year" in users.column_names else None
+        excluded_rows, excluded_columns = self._excluded_cells(users)
+
+        active = places = np.arange(len(users))
+        maxima = np.full((len(users), self.panel), -np.inf, np.float32)
+        found, next_check = [], 0
+        for start in range(0, len(self.ids), self.panel):
+            stop = min(start + self.panel, len(self.ids))
+            products = rough @ self.rough[start:stop].T
+            if len(excluded_rows):
+                cells = slice(*np.searchsorted(excluded_columns, [start, stop]))
+                rows, columns = places[excluded_rows[cells]], excluded_columns[cells] - start
+                products[rows[rows >= 0], columns[rows >= 0]] = -np.inf
+            if max_years is not None:
+                np.putmask(products, self.years[start:stop] > max_years[active, None], -np.inf)
+            np.maximum(maxima[:, : stop - start], products, out=maxima[:, : stop - start])
+            if stop >= next_check:
+                sure = np.partition(maxima, -self.count, axis=1)[:, -self.count] - self.error
+                cuts[active], next_check = np.maximum(cuts[active], sure), 2 * stop
+            cells = np.flatnonzero(products >= cuts[active, None])
+            found.append((active[cells // (stop - start)], start + cells % (stop - start), products.ravel()[cells]))
+
+            is_open = cuts[active] <= self.lengths[stop - 1]
+            if is_open.mean() < 0.9:
+                active, rough, maxima = active[is_open], rough[is_open], maxima[is_open]
+                places = np.full(len(users), -1)
+                places[active] = np.arange(len(active))
+            if not len(active):
+                break
+        rows, columns, products = map(np.concatenate, zip(*found))
+        reaches_cut = products >= cuts[rows]
+        return rows[reaches_cut], columns[reaches_cut]
+
+    def best(self, users: pa.Table, decimals: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lengths of the users' lists, and their movie ids and scores one after the other."""
+        queries = matrix(users["features"]).astype(np.float64)
+        rows, columns = self.contenders(users, queries)
+        scores, step = np.empty(len(rows)), max(1, VALUES_PER_STEP // queries.shape[1])
+        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+            scores[part] = np.einsum("ij,ij->i", queries.take(rows[part], 0), self.vectors.take(columns[part], 0))
+        keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
+        order = np.lexsort((self.ids[columns], -keys, rows.astype(np.uint16)))
+        order = order[places_in_runs(rows[order]) < self.count]
+        return np.bincount(rows[order], minlength=len(users)), self.ids[columns[order]], scores[order]
 
 
 def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None) -> pa.Table:
     """Each user's ``count`` best movies of the block, best first, ties to the smaller id.
 
-    A single-precision matrix product screens the movies. Whatever is within its error of making the
-    list is scored again in double precision, so the result is exact. Movies clearly below a user's
-    ``floor``, if there is such a column, are left out.
+    Optional columns of ``users`` narrow the choice: the ``excluded`` movie ids, the ``max_year`` of a
+    movie, and a ``floor`` below which a score is of no use.
     """
-    chosen, chosen_scores = [np.empty(0, np.int64)], [np.empty(0)]
-    lengths = np.zeros(len(users), np.int64)
-    movies = movies.sort_by("movie_id").combine_chunks()
+    parts = [(np.zeros(len(users), int), np.empty(0, np.int64), np.empty(0))]
     if len(users) and len(movies):
-        queries, items = matrix(users["features"]).astype(np.float64), matrix(movies["features"]).astype(np.float64)
-        for row, contenders in enumerate(_contenders(users, movies, queries, items, count)):
-            scores = np.einsum("ij,j->i", items[contenders], queries[row])
-            keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
-            best = (-keys).argsort(kind="stable")[:count]
-            chosen.append(contenders[best])
-            chosen_scores.append(scores[best])
-            lengths[row] = len(best)
+        most_excluded = np.diff(ragged(users["excluded"])[0]).max() if "excluded" in users.column_names else 0
+        screen = _Screen(movies, count, copies_needed=count + most_excluded)
+        chunks = (users.slice(start, USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK))
+        parts = [screen.best(chunk, decimals) for chunk in chunks]
+    lengths, movie_ids, scores = map(np.concatenate, zip(*parts))
     return pa.table(
-        {
-            "user_id": users["user_id"],
-            "movie_ids": list_column(lengths, movies["movie_id"].to_numpy()[np.concatenate(chosen)]),
-            "scores": list_column(lengths, np.concatenate(chosen_scores)),
-        }
+        {"user_id": users["user_id"], "movie_ids": list_column(lengths, movie_ids), "scores": list_column(lengths, scores)}
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.skew import spread_join
+from reelwise.workspace import materialize
 
 # 2^16 registers keep a distinct count within about 0.4 percent, in 32 KB.
 SKETCH_BITS = 16
@@ -21,24 +22,20 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
 
 
-def most_repeated(rows: DataFrame, count: int = 5) -> DataFrame:
-    """The rows that come most often, among those that come more than once."""
-    return count_copies(rows).where("copies > 1").orderBy(F.desc("copies"), *rows.columns).limit(count)
-
-
-def duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """For each table, how many of its rows are exact repeats."""
-    return _stack(
-        count_copies(rows).selectExpr(
-            f"'{name}' AS table_name",
-            "coalesce(sum(copies), 0) AS total_rows",
-            "count(*) AS distinct_rows",
-            "coalesce(sum(copies - 1), 0) AS surplus_rows",
-            "count_if(copies > 1) AS repeated_groups",
-            "coalesce(max(copies), 0) AS max_copies",
-        )
-        for name, rows in tables.items()
+def audit_repeats(rows: DataFrame, sample_size: int = 5) -> tuple[DataFrame, DataFrame]:
+    """One row of figures on a table's exact repeats, and a sample of the rows that come most often."""
+    repeated = materialize(count_copies(rows).where("copies > 1"), "repeated-rows")
+    figures = repeated.selectExpr(
+        "coalesce(sum(copies - 1), 0) AS surplus_rows", "count(*) AS repeated_groups", "max(copies) AS max_copies"
+    )
+    report = figures.withColumn("total_rows", rows.selectExpr("count(*)").scalar()).selectExpr(
+        "total_rows",
+        "total_rows - surplus_rows AS distinct_rows",
+        "surplus_rows",
+        "repeated_groups",
+        "coalesce(max_copies, least(total_rows, 1)) AS max_copies",
     )
+    return report, repeated.orderBy(F.desc("copies"), *rows.columns).limit(sample_size)
 
 
 def null_pattern_counts(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def roll_up_phrases(phrases: DataFrame) -> DataFrame:
 
 def build_catalog(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per movie: clean title, normalised genres, distinct tag phrases and release year."""
-    return movies.join(roll_up_phrases(tag_phrases(tags)), "movie_id", "left").select(
+    rolled_up = roll_up_phrases(tag_phrases(tags))
+    return movies.repartition("movie_id").join(rolled_up, "movie_id", "left").select(
         "movie_id",
         clean_title("title").alias("title"),
         normal_genres("genres").alias("genres"),

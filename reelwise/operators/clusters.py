@@ -13,10 +13,10 @@ MAX_EDGES_PER_BLOCK = 2_000_000
 
 
 def follow_labels(steps: list[DataFrame]) -> DataFrame:
-    """The last ``label`` of each ``node`` of the first step, where every step relabels the one before."""
-    labels = steps[-1]
-    for step in reversed(steps[:-1]):
-        relabelled = step.join(labels.toDF("label", "later"), "label", "left")
+    """The last ``label`` of each ``node`` of the first step, where each later step replaces some labels."""
+    labels = steps[0]
+    for step in steps[1:]:
+        relabelled = labels.join(step.toDF("label", "later"), "label", "left")
         labels = relabelled.selectExpr("node", "coalesce(later, label) AS label")
     return labels
 

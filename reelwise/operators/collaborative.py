@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import dot
+from reelwise.kernels.dense import paired_products
 from reelwise.operators.skew import hot_keys, row_counts, spread_join
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.sources.models import FactorModel
@@ -20,28 +20,31 @@ PANEL_GROWTH = 4
 def predict(rows: DataFrame, model: FactorModel, name: str = "predicted", keep_unknown: bool = False) -> DataFrame:
     """Add the predicted rating of each row's user and movie.
 
-    A row whose user or movie the model lacks is dropped, or with ``keep_unknown`` gets null.
+    A row whose user or movie the model lacks is dropped, or with ``keep_unknown`` gets null. ``rows``
+    is read more than once and should be a stored table.
     """
     how, spread_by = "left" if keep_unknown else "inner", ", ".join(rows.columns)
     scored = rows
     for key, vectors in [("movie_id", model.movies), ("user_id", model.users)]:
         lookup = vectors.selectExpr(key, f"features AS {key}_features")
         scored = spread_join(scored, lookup, key, spread_by, how, hot=hot_keys(rows, key))
+    # On whole tables of ratings, Arrow batches are several times faster than Spark's array functions.
+    dot = F.arrow_udf(paired_products, "double")
     return scored.select(*rows.columns, dot("user_id_features", "movie_id_features").alias(name))
 
 
-def recommend(
-    model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None, exclude: DataFrame | None = None
-) -> DataFrame:
-    """The ``count`` movies with the highest predictions, as rows of user, rank, movie and prediction.
+def recommend_lists(model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
+    """Per user, the ``count`` movies with the highest predictions, as ``movie_ids`` and ``scores``.
 
-    ``users`` narrows the result to the users that it names, however often. ``exclude`` holds distinct
-    pairs of user and movie that are taken out before the cut.
+    ``users`` narrows the result to the users that it names, however often.
     """
-    vectors = model.users.select("user_id", "features")
-    if users is not None:
-        vectors = vectors.join(users.select("user_id").distinct(), "user_id")
-    return flatten(top_lists(vectors, model.movies.select("movie_id", "features"), count, exclude))
+    vectors = model.users if users is None else model.users.join(users.select("user_id").distinct(), "user_id")
+    return top_lists(vectors, model.movies, count)
+
+
+def recommend(model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
+    """``recommend_lists`` as rows of user, rank, movie and prediction."""
+    return flatten(recommend_lists(model, count, users))
 
 
 def recommend_from_shortlist(

@@ -7,7 +7,7 @@ neighbour, which about halves their number. Communities only ever merge along ed
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.graphs import last_merges
@@ -18,19 +18,35 @@ from reelwise.workspace import materialize
 # Once the passes have contracted the graph to this many links, one task makes the remaining merges.
 FEW_LINKS = 50_000
 
+SKETCH_SIZE = 32
+SIMILARITY_SHARE = 0.3
 
-def _degrees(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("explode(array(a, b)) AS node", "edges")
-    return ends.groupBy("node").agg(F.expr("sum(edges) AS degree"))
 
+def _degrees(links: DataFrame, *further: Column) -> DataFrame:
+    ends = links.selectExpr("explode(array(a, b)) AS node", "*")
+    return ends.groupBy("node").agg(F.expr("sum(edges) AS degree"), *further)
 
-def _with_degrees(links: DataFrame) -> DataFrame:
-    """The links between different communities, with the degree sum of each end."""
-    degrees = _degrees(links)
-    return links.where("a != b").join(degrees.toDF("a", "a_degree"), "a").join(degrees.toDF("b", "b_degree"), "b")
+
+def _with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between different communities, with the columns of ``nodes`` for ``a_`` and ``b_``."""
+    described = links.where("a != b")
+    for end in ("a", "b"):
+        described = described.join(nodes.toDF(end, *[f"{end}_{name}" for name in nodes.columns[1:]]), end)
+    return described
+
+
+def _by_closeness(links: DataFrame) -> DataFrame:
+    """Edges with a ``closeness`` made of their ends' share of common neighbours and their similarity.
+
+    The share is estimated from MinHash sketches of the neighbourhoods, so no triangles are listed.
+    """
+    minima = ", ".join(f"min(least(hash(a, {seed}), hash(b, {seed})))" for seed in range(SKETCH_SIZE))
+    overlap = f"size(array_intersect(a_sketch, b_sketch)) / {SKETCH_SIZE}"
+    sketched = _with_ends(links, _degrees(links, F.expr(f"array({minima}) AS sketch")))
+    return sketched.selectExpr("*", f"{overlap} + {SIMILARITY_SHARE}D * similarity AS closeness")
 
 
-def _merges(links: DataFrame, edge_count: int, preference: str) -> DataFrame:
+def _merges(described: DataFrame, edge_count: int, preference: str) -> DataFrame:
     """One pass: the communities (``node``) that join a neighbour (``label``), which itself stays put.
 
     A community that gets an offer stays put. Of two that choose each other, the smaller makes the offer.
@@ -38,7 +54,7 @@ def _merges(links: DataFrame, edge_count: int, preference: str) -> DataFrame:
     most edges per degree. So every pass raises modularity, and makes a merge as long as one can.
     """
     gain = f"2D * {edge_count} * edges - double(a_degree) * b_degree AS gain"
-    gaining = _with_degrees(links).selectExpr("*", gain).where("gain > 0")
+    gaining = described.selectExpr("*", gain).where("gain > 0")
     choice = f"struct({preference} AS preference, xxhash64(a, b) AS lot, a, b, edges, a_degree, b_degree)"
     ends = gaining.selectExpr("explode(array(a, b)) AS node", f"{choice} AS choice")
     chosen = ends.groupBy("node").agg(F.expr("max(choice) AS choice")).select("node", "choice.*")
@@ -75,8 +91,8 @@ def _modularity(links: DataFrame, edge_count: int) -> DataFrame:
 def find_communities(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """Each movie with an edge, the smallest id and the size of its community, and the overall modularity.
 
-    Modularity is that of the unweighted graph. Single movies have hardly anything to choose a neighbour
-    by, so the first pass prefers the most similar one among those that gain.
+    Modularity is that of the unweighted graph. Between single movies the gain says little, and a merge
+    is never undone, so the first pass prefers the closest neighbour among those that gain.
     """
     links = materialize(edges.selectExpr("source_movie AS a", "target_movie AS b", "1L AS edges", "similarity"), "links")
     edge_count = links.count()
@@ -85,17 +101,16 @@ def find_communities(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     def finish(rows: pa.Table) -> pa.Table:
         return last_merges(rows, edge_count)
 
-    preference, is_small = "similarity", False
-    while not is_small:
-        merges = materialize(_merges(links, edge_count, preference), "merges")
-        if merges.isEmpty():
-            break
+    merges = materialize(_merges(_by_closeness(links), edge_count, "closeness"), "merges")
+    while not merges.isEmpty():
         steps.append(merges)
         links = materialize(_contract(links, merges), "links")
-        preference, is_small = "gain", links.where("a != b").count() <= few_links
-    if is_small:
-        steps.append(materialize(_with_degrees(links).groupBy().applyInArrow(finish, LABELS), "merges"))
-        links = _contract(links, steps[-1])
+        described = _with_ends(links, _degrees(links))
+        if links.where("a != b").count() <= few_links:
+            steps.append(materialize(described.groupBy().applyInArrow(finish, LABELS), "merges"))
+            links = _contract(links, steps[-1])
+            break
+        merges = materialize(_merges(described, edge_count, "gain"), "merges")
 
     members = materialize(follow_labels(steps), "members")
     communities = members.groupBy("label").agg(F.expr("min(node) AS community_id"), F.expr("count(*) AS community_size"))

@@ -1,101 +1,146 @@
 """Hashed TF-IDF vectors of movies, the profiles of users, and how well the two fit."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import sparse_dot
+from reelwise.functions.scores import dot
+from reelwise.kernels.profiles import candidate_facts, summed_profiles
 from reelwise.operators.features import hash_tokens, with_content_tokens
-from reelwise.operators.skew import hot_keys, spread_join, with_shard
+from reelwise.operators.history import UserHistories
+from reelwise.operators.skew import block_count, by_block
 from reelwise.workspace import materialize
 
 CONTENT_BUCKETS = 100
-MAX_BROADCAST_BYTES = 64 << 20
+
+# Up to this many vector entries, every block of users gets the whole catalog.
+SMALL_CATALOG = 2_000_000
+MIN_IDS_PER_BLOCK = 30_000
+MAX_IDS_PER_BLOCK = 3_000_000
 
 
 @dataclass(frozen=True)
 class MovieContent:
-    """One row per listed movie: ``year``, token ``counts`` per bucket, and the TF-IDF ``vector``."""
+    """One row per listed movie: its ``year`` and the parallel ``buckets``, ``counts`` and ``weights``."""
 
     rows: DataFrame
     movies_per_bucket: list[int]
-    fits_broadcast: bool
+    small_catalog: int = SMALL_CATALOG
 
     @classmethod
-    def of(
-        cls, catalog: DataFrame, buckets: int = CONTENT_BUCKETS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-    ) -> "MovieContent":
+    def of(cls, catalog: DataFrame, buckets: int = CONTENT_BUCKETS) -> "MovieContent":
         """Hash and weigh a catalog. Only one document frequency per bucket is collected."""
         tokens = with_content_tokens(catalog).select("movie_id", "year", "tokens")
         counted = materialize(hash_tokens(tokens, buckets), "bucket-counts")
         any_bucket = -1
-        uses = counted.select(F.explode(F.array_append(F.unwrap_udt("counts")["indices"], any_bucket)).alias("bucket"))
+        uses = counted.selectExpr(f"explode(array_append(buckets, {any_bucket})) AS bucket")
         movies_with = dict(uses.groupBy("bucket").count().collect())
-        movie_count = movies_with.pop(any_bucket, 0)
         movies_per_bucket = [movies_with.get(bucket, 0) for bucket in range(buckets)]
-        idf = [math.log((movie_count + 1) / (df + 1)) for df in movies_per_bucket]
-        weigh = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="vector")
-        size_in_bytes = 128 * movie_count + 12 * sum(movies_per_bucket)
-        return cls(weigh.transform(counted), movies_per_bucket, size_in_bytes <= max_broadcast_bytes)
+        idf = ", ".join(f"{math.log((movies_with.get(any_bucket, 0) + 1) / (df + 1))!r}D" for df in movies_per_bucket)
+        weights = f"zip_with(buckets, counts, (bucket, tf) -> tf * array({idf})[bucket]) AS weights"
+        return cls(counted.selectExpr("*", weights), movies_per_bucket)
+
+    @property
+    def width(self) -> int:
+        return len(self.movies_per_bucket)
+
+    def _dense(self, entries: str) -> str:
+        return f"transform(sequence(0, {self.width - 1}), bucket -> coalesce({entries}[bucket], 0D))"
 
     def weights(self) -> DataFrame:
         """One row per movie and bucket that holds any of its tokens. The bucket is the ``term``."""
-        parts = self.rows.withColumns({"counts": F.unwrap_udt("counts"), "vector": F.unwrap_udt("vector")})
-        entries = "inline(arrays_zip(counts.indices, counts.values, vector.values)) AS (term, tf, weight)"
+        entries = self.rows.selectExpr("movie_id", "inline(arrays_zip(buckets, counts, weights)) AS (term, tf, weight)")
         df = f"array({', '.join(f'{count}L' for count in self.movies_per_bucket)})[term] AS df"
-        return parts.selectExpr("movie_id", entries).selectExpr("movie_id", "term", "bigint(tf) AS tf", df, "weight")
-
-
-def with_unit(rows: DataFrame) -> DataFrame:
-    """Add ``unit``: the column ``vector`` at length 1, or all zero if it has no length."""
-    return Normalizer(inputCol="vector", outputCol="unit").transform(rows)
-
-
-def user_profiles(pairs: DataFrame, content: MovieContent) -> DataFrame:
-    """Each user's mean ``vector`` over their ``history_rows`` for listed movies.
-
-    ``pairs`` comes from ``history.rated_pairs``. A user's rows are brought together before they are
-    summed, because shuffling partial vectors costs far more; only a very active user leaves several.
-    """
-    pairs = pairs.select("user_id", "movie_id", "history_rows")
-    sharded = with_shard(pairs, hot_keys(pairs, "user_id"), "user_id", spread_by="movie_id")
-    vectors = content.rows.select("movie_id", "vector")
-    if content.fits_broadcast:
-        rated = sharded.repartition("user_id", "_shard").join(F.broadcast(vectors), "movie_id")
-    else:
-        rated = spread_join(sharded, vectors, "movie_id", spread_by="user_id").repartition("user_id", "_shard")
-    mean = Summarizer.mean(F.col("vector"), F.expr("double(history_rows)"))
-    return rated.groupBy("user_id").agg(mean.alias("vector"), F.expr("sum(history_rows) AS history_rows"))
+        return entries.selectExpr("movie_id", "term", "bigint(tf) AS tf", df, "weight")
+
+    def unit_vectors(self) -> DataFrame:
+        """The movies whose vector is not all zero, with it as dense ``features`` of length 1."""
+        units = to_unit_length(self.rows, "weights").selectExpr("*", "map_from_arrays(buckets, weights) AS entries")
+        return units.selectExpr("movie_id", "year", f"{self._dense('entries')} AS features")
+
+    def _with_hot_sums(self, histories: UserHistories) -> DataFrame:
+        """The users, with the ``summed`` vector and ``summed_rows`` of those whose history is not in their row."""
+        if histories.hot_pairs is None:
+            return histories.users.selectExpr("*", "cast(NULL AS array<double>) AS summed", "0L AS summed_rows")
+        # An entry of weight 1 in a bucket of its own counts the rows.
+        entries = "inline(arrays_zip(array_append(buckets, -1), array_append(weights, 1D))) AS (bucket, weight)"
+        rated = histories.hot_pairs.join(self.rows, "movie_id").selectExpr("user_id", "history_rows", entries)
+        cells = rated.groupBy("user_id", "bucket").agg(F.expr("sum(history_rows * weight) AS total"))
+        sums = cells.groupBy("user_id").agg(F.expr("map_from_entries(collect_list(struct(bucket, total))) AS totals"))
+        dense = sums.selectExpr("user_id", f"{self._dense('totals')} AS summed", "bigint(totals[-1]) AS summed_rows")
+        return histories.users.join(dense, "user_id", "left").fillna(0, ["summed_rows"])
+
+    def _per_block(
+        self, users: DataFrame, named: str, id_count: int, kernel: Callable, kept: list[str], added: str
+    ) -> DataFrame:
+        """Apply ``kernel`` to blocks of ``users`` and the vectors of the movies in their arrays ``named``.
+
+        ``id_count`` is the total length of those arrays. The result has the columns ``kept`` of ``users``
+        and the columns ``added`` by the kernel.
+        """
+        blocks, width = block_count(users.sparkSession, id_count, MIN_IDS_PER_BLOCK, MAX_IDS_PER_BLOCK), self.width
+        users = users.selectExpr("*", f"int(pmod(xxhash64(user_id), {blocks})) AS block")
+        if sum(self.movies_per_bucket) <= self.small_catalog:
+            movies = self.rows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+        else:
+            users = materialize(users, "user-blocks")
+            needs = users.selectExpr("block", f"explode({named})").toDF("block", "movie_id")
+            movies = needs.distinct().join(self.rows, "movie_id")
+
+        def apply(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
+            return pa.table({name: user_rows[name] for name in kept} | kernel(user_rows, movie_rows, width))
+
+        types = dict(users.dtypes)
+        schema = ", ".join([*(f"{name} {types[name]}" for name in kept), added])
+        return by_block(users, blocks).cogroup(by_block(movies.drop("counts"), blocks)).applyInArrow(apply, schema)
+
+    def profiles(self, histories: UserHistories) -> DataFrame:
+        """Each user's dense ``total`` of the vectors of their ``history_rows`` for listed movies."""
+        users, added = self._with_hot_sums(histories).drop("rated_times"), "total array<double>, listed_rows bigint"
+        kept = ["user_id", "last_year", "summed_rows"]
+        sums = self._per_block(users, "rated_movies", histories.row_count, summed_profiles, kept, added)
+        return sums.selectExpr("user_id", "last_year", "listed_rows + summed_rows AS history_rows", "total")
+
+    def describe(self, candidates: DataFrame, histories: UserHistories, per_user: int) -> DataFrame:
+        """Lists of about ``per_user`` candidates as one row per listed candidate.
+
+        A row has the movie's ``year``, its ``similarity`` with the user's profile, the user's last
+        activity, and ``rated_at``, when they last rated the movie.
+        """
+        lists = self._per_block(
+            candidates.join(self._with_hot_sums(histories), "user_id"),
+            named="concat(movie_ids, rated_movies)",
+            id_count=histories.row_count + per_user * histories.user_count,
+            kernel=candidate_facts,
+            kept=["user_id", "last_rated_at", "last_year", "movie_ids", "scores"],
+            added="years array<int>, similarities array<double>, times array<bigint>",
+        )
+        # Shuffled as lists, the rows come out partitioned for any work per user at a fraction of the cost.
+        entries = lists.repartition("user_id").selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
+        rows = entries.selectExpr(
+            "user_id",
+            "movie_id",
+            "scores[place] AS predicted",
+            "years[place] AS year",
+            "similarities[place] AS similarity",
+            "times[place] AS rated_at",
+            "last_rated_at",
+            "last_year",
+        )
+        return histories.with_hot_times(rows.where("similarity IS NOT NULL"))
+
+
+def to_unit_length(rows: DataFrame, vector: str) -> DataFrame:
+    """Scale the array column ``vector`` to length 1. Rows in which it is all zero are left out."""
+    measured = rows.withColumn("_length", F.sqrt(dot(vector, vector))).where(f"exists({vector}, value -> value != 0)")
+    return measured.withColumn(vector, F.expr(f"transform({vector}, value -> value / _length)")).drop("_length")
 
 
 def profile_weights(profiles: DataFrame) -> DataFrame:
-    """One row per user and bucket with a weight above 0."""
-    entries = F.posexplode(vector_to_array("vector")).alias("bucket", "weight")
-    return profiles.select("user_id", entries, "history_rows").where("weight > 0")
-
-
-def unit_profiles(pairs: DataFrame, content: MovieContent) -> DataFrame:
-    """Each user's ``profile`` as a dense array of length 1."""
-    return with_unit(user_profiles(pairs, content)).select("user_id", vector_to_array("unit").alias("profile"))
-
-
-def with_similarity(candidates: DataFrame, users: DataFrame, content: MovieContent) -> DataFrame:
-    """Keep the listed candidates and add their ``year`` and their cosine with the user's ``profile``.
-
-    ``users`` has at most one row per user; its further columns are added too. A missing or all-zero
-    vector gives similarity 0. The order of the joins keeps the wide profiles out of every shuffle of
-    the candidates.
-    """
-    movies = with_unit(content.rows).select("movie_id", "year", F.unwrap_udt("unit").alias("unit"))
-    if content.fits_broadcast:
-        paired = candidates.join(users, "user_id", "left").join(F.broadcast(movies), "movie_id")
-    else:
-        paired = candidates.join(movies, "movie_id").join(users, "user_id", "left")
-    cosine = F.coalesce(sparse_dot("unit.indices", "unit.values", "profile"), F.lit(0.0))
-    return paired.withColumn("similarity", F.least(cosine, F.lit(1.0))).drop("unit", "profile")
+    """The mean vectors, as one row per user and bucket with a weight above 0."""
+    entries = profiles.selectExpr("user_id", "posexplode(total) AS (bucket, total)", "history_rows").where("total > 0")
+    return entries.selectExpr("user_id", "bucket", "total / history_rows AS weight", "history_rows")

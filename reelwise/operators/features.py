@@ -38,8 +38,10 @@ def raw_tokens(movies: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def hash_tokens(rows: DataFrame, buckets: int) -> DataFrame:
-    """Replace ``tokens`` by ``counts``, the sparse vector of their numbers per hash bucket."""
-    return HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets).transform(rows).drop("tokens")
+    """Replace ``tokens`` by the ascending hash ``buckets`` that they fall in and the ``counts`` of these."""
+    hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=buckets).transform(rows)
+    parts = hashed.withColumn("hashed", F.unwrap_udt("hashed"))
+    return parts.selectExpr("* EXCEPT (tokens, hashed)", "hashed.indices AS buckets", "hashed.values AS counts")
 
 
 def _tfidf(counts: DataFrame, movies: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def _tfidf(counts: DataFrame, movies: DataFrame) -> DataFrame:
 
 def term_weights(catalog: DataFrame) -> DataFrame:
     """TF-IDF of the content tokens with one dimension per distinct token."""
-    terms = with_content_tokens(catalog).selectExpr("movie_id", "explode(tokens) AS term")
+    terms = with_content_tokens(catalog).select("movie_id", F.explode(tokenize("combined_text")).alias("term"))
     return _tfidf(terms.groupBy("movie_id", "term").agg(F.expr("count(*) AS tf")), catalog)
 
 
@@ -69,7 +71,6 @@ def raw_weights(movies: DataFrame, tags: DataFrame, buckets: int = RAW_BUCKETS)
         .union(texts.selectExpr("movie_id", "split(tag, ' ')"))
         .union(untagged.selectExpr("movie_id", "array('')"))
     )
-    hashed = hash_tokens(tokens, buckets).withColumn("counts", F.unwrap_udt("counts"))
-    uses = hashed.selectExpr("movie_id", "inline(arrays_zip(counts.indices, counts.values)) AS (term, n)")
+    uses = hash_tokens(tokens, buckets).selectExpr("movie_id", "inline(arrays_zip(buckets, counts)) AS (term, n)")
     counts = uses.groupBy("movie_id", "term").agg(F.expr("bigint(sum(n)) AS tf"))
     return _tfidf(counts.join(movies.select("movie_id"), "movie_id"), movies)

@@ -1,14 +1,18 @@
 """A user's rating history: repeats, the train and test split, last activity and recency."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.epochs import SECONDS_PER_DAY, in_calendar, utc_year
-from reelwise.operators.skew import number_rows, spread_join
+from reelwise.operators.skew import ROWS_PER_SHARD, Census, number_rows, spread_join
+from reelwise.session import side_by_side
+from reelwise.workspace import materialize
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+TIME_ORDER = ["rated_at", "movie_id", "rating"]
 TRAIN_SHARE = Fraction(4, 5)
 DECAY_PER_DAY = 0.003
 
@@ -18,9 +22,24 @@ def distinct_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.select(*RATING_COLUMNS).distinct()
 
 
-def chronological_split(ratings: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
-    """Number each user's distinct ratings by time and mark the earliest share as training rows."""
-    numbered = number_rows(distinct_ratings(ratings), ["user_id"], ["rated_at", "movie_id", "rating"])
+def chronological_split(
+    ratings: DataFrame, train_share: Fraction = TRAIN_SHARE, hot_above: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """Number each user's distinct ratings by time and mark the earliest share as training rows.
+
+    Ordinary users take one shuffle and a window. Users with more than ``hot_above`` rows are numbered by
+    a sort across all tasks.
+    """
+    is_hot = Census.of(ratings, "user_id", hot_above).is_hot
+    ordinary = ratings if is_hot is None else ratings.where(~is_hot)
+    by_time = f"PARTITION BY user_id ORDER BY {', '.join(TIME_ORDER)}"
+    numbered = distinct_ratings(ordinary.repartition("user_id")).selectExpr(
+        "*",
+        f"bigint(row_number() OVER ({by_time})) AS seq",
+        f"count(*) OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS group_size",
+    )
+    if is_hot is not None:
+        numbered = numbered.union(number_rows(distinct_ratings(ratings.where(is_hot)), ["user_id"], TIME_ORDER))
     is_train = f"seq <= group_size * {train_share.numerator} DIV {train_share.denominator}"
     return numbered.selectExpr("user_id", "seq", "movie_id", "rating", "rated_at", f"{is_train} AS is_train")
 
@@ -41,12 +60,65 @@ def rated_pairs(history: DataFrame) -> DataFrame:
     )
 
 
-def last_activity(history: DataFrame) -> DataFrame:
-    """Each user's latest rating time and its calendar year."""
-    latest = history.groupBy("user_id").agg(F.expr("max(rated_at) AS last_rated_at"))
+def last_activity(history: DataFrame, *further: Column) -> DataFrame:
+    """Each user's latest rating time and its calendar year, and any ``further`` aggregates."""
+    latest = history.groupBy("user_id").agg(F.expr("max(rated_at) AS last_rated_at"), *further)
     return latest.withColumn("last_year", utc_year("last_rated_at"))
 
 
+@dataclass(frozen=True)
+class UserHistories:
+    """A rating history arranged for work per user.
+
+    ``users`` has one row per user: their last activity, and the parallel lists ``rated_movies`` and
+    ``rated_times``, latest first. The history of a user with very many rows is never gathered. Their
+    lists are empty, and ``hot_pairs`` holds their ``rated_pairs``; it is None without such users.
+    """
+
+    users: DataFrame
+    hot_pairs: DataFrame | None
+    user_count: int
+    row_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, is_distinct: bool = False, hot_above: int = ROWS_PER_SHARD) -> "UserHistories":
+        """Arrange ``rows``. Those equal in every column count once; ``is_distinct`` says there are none."""
+        census = Census.of(rows, "user_id", hot_above)
+        is_hot = census.is_hot
+
+        def counted(part: DataFrame) -> DataFrame:
+            return part if is_distinct else part.distinct()
+
+        def gathered(part: DataFrame) -> DataFrame:
+            rated = F.expr("sort_array(collect_list(struct(rated_at, movie_id)), false) AS rated")
+            return last_activity(counted(part.repartition("user_id")), rated).selectExpr(
+                "* EXCEPT (rated)", "rated.movie_id AS rated_movies", "rated.rated_at AS rated_times"
+            )
+
+        if is_hot is None:
+            return cls(materialize(gathered(rows), "histories"), None, census.key_count, census.row_count)
+        without_lists = last_activity(rows.where(is_hot)).selectExpr("*", "array()", "array()")
+        users, hot_pairs = side_by_side(
+            rows.sparkSession,
+            lambda: materialize(gathered(rows.where(~is_hot)).union(without_lists), "histories"),
+            lambda: materialize(rated_pairs(counted(rows.where(is_hot))), "hot-pairs"),
+        )
+        return cls(users, hot_pairs, census.key_count, census.row_count)
+
+    def rated_lists(self) -> DataFrame:
+        """All that was rated, as any number of rows of ``user_id`` and ``movie_ids`` per user."""
+        lists = self.users.selectExpr("user_id", "rated_movies AS movie_ids")
+        return lists if self.hot_pairs is None else lists.union(self.hot_pairs.selectExpr("user_id", "array(movie_id)"))
+
+    def with_hot_times(self, rows: DataFrame) -> DataFrame:
+        """Fill in ``rated_at`` for the pairs of user and movie in ``rows`` that are in ``hot_pairs``."""
+        if self.hot_pairs is None:
+            return rows
+        times = self.hot_pairs.selectExpr("user_id", "movie_id", "rated_at AS hot_time")
+        matched = rows.join(times, ["user_id", "movie_id"], "left")
+        return matched.withColumn("rated_at", F.coalesce("rated_at", "hot_time")).drop("hot_time")
+
+
 def recency(decay_per_day: float = DECAY_PER_DAY) -> Column:
     """1 if ``rated_at`` is the user's ``last_rated_at``, less the older it is, and 0 without a time."""
     days = f"(double(last_rated_at) - double(rated_at)) / {SECONDS_PER_DAY}"

@@ -3,23 +3,23 @@
 Every window here is over one user's candidates, of which there are at most ``CANDIDATES``.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import astuple, dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import SCORE_DECIMALS, comparable
-from reelwise.operators import collaborative
-from reelwise.operators.content import MovieContent, unit_profiles, with_similarity, with_unit
-from reelwise.operators.history import last_activity, rated_pairs, recency
+from reelwise.operators.collaborative import LIST_LENGTH
+from reelwise.operators.content import MovieContent, to_unit_length
+from reelwise.operators.history import UserHistories, last_activity, recency
 from reelwise.operators.top_movies import flatten, top_lists
+from reelwise.session import side_by_side
 from reelwise.sources.models import FactorModel
 from reelwise.workspace import materialize
 
 CANDIDATES = 100
 YEARS_AFTER_LAST_ACTIVITY = 1
+SIGNALS = ["norm_rating", "similarity", "recency"]
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,7 @@ class Weights:
 
     def score(self, prefix: str = "") -> str:
         """The final score as an expression over the signal columns, whose names may have a prefix."""
-        shares = {"norm_rating": self.model, "similarity": self.content, "recency": self.recency}
-        return " + ".join(f"{share}D * {prefix}{signal}" for signal, share in shares.items())
+        return " + ".join(f"{share}D * {prefix}{signal}" for share, signal in zip(astuple(self), SIGNALS))
 
 
 def apply_release_limit(candidates: DataFrame) -> DataFrame:
@@ -43,12 +42,13 @@ def apply_release_limit(candidates: DataFrame) -> DataFrame:
     """
     greatest = "max(predicted) OVER (PARTITION BY user_id)"
     kept = candidates.where(f"year <= last_year + {YEARS_AFTER_LAST_ACTIVITY}").selectExpr("*", f"{greatest} AS best")
-    return kept.selectExpr(*candidates.columns, "predicted / if(best = 0, 1, best) AS norm_rating")
+    return kept.selectExpr("*", "predicted / if(best = 0, 1, best) AS norm_rating").drop("best")
 
 
 def release_year_gate(candidates: DataFrame, history: DataFrame, years: DataFrame) -> DataFrame:
-    """``apply_release_limit`` for bare candidates, given the history and each listed movie's ``year``."""
-    dated = candidates.join(years.select("movie_id", "year"), "movie_id").join(last_activity(history), "user_id")
+    """``apply_release_limit`` for lists of candidates, given the history and each listed movie's ``year``."""
+    lists = candidates.repartition("user_id").join(last_activity(history), "user_id")
+    dated = flatten(lists).join(years.select("movie_id", "year"), "movie_id")
     return apply_release_limit(dated.select("user_id", "movie_id", "predicted", "year", "last_year"))
 
 
@@ -58,57 +58,49 @@ def blend(signals: DataFrame, weights: Weights = Weights()) -> DataFrame:
     return (
         signals.selectExpr("*", f"{weights.score()} AS final_score")
         .withColumn("rank", F.row_number().over(by_score))
-        .select("user_id", "movie_id", "rank", "predicted", "norm_rating", "similarity", "recency", "final_score")
+        .select("user_id", "movie_id", "rank", "predicted", *SIGNALS, "final_score")
     )
 
 
+@dataclass(frozen=True)
 class HybridRanker:
     """Ranks movies for the users of one rating history.
 
-    ``history`` has a row for each rating that counts. Pass only training rows when the ranking is to
-    be judged on held-out ones, which would otherwise get the highest recency.
+    When a ranking is to be judged on held-out ratings, leave them out of the history: they are a user's
+    latest and would get the highest recency.
     """
 
-    def __init__(self, history: DataFrame, content: MovieContent):
-        self.history = history
-        self.content = content
+    histories: UserHistories
+    content: MovieContent
 
-    @cached_property
-    def pairs(self) -> DataFrame:
-        """The history per user and movie, which every signal starts from."""
-        return materialize(rated_pairs(self.history), "rated-pairs")
+    @classmethod
+    def of(cls, ratings: DataFrame, catalog: DataFrame, is_distinct: bool = False) -> "HybridRanker":
+        steps = [lambda: UserHistories.of(ratings, is_distinct), lambda: MovieContent.of(catalog)]
+        return cls(*side_by_side(ratings.sparkSession, *steps))
 
     def candidates(self, model: FactorModel, unseen_only: bool = False, count: int = CANDIDATES) -> DataFrame:
-        """The model's best movies for the users of the history, optionally among unrated ones only."""
-        return collaborative.recommend(model, count, users=self.pairs, exclude=self.pairs if unseen_only else None)
+        """The model's lists for the users of the history, optionally of unrated movies only."""
+        users = model.users.join(self.histories.users, "user_id", "left_semi")
+        return top_lists(users, model.movies, count, exclude=self.histories.rated_lists() if unseen_only else None)
 
     def similarities(self, candidates: DataFrame) -> DataFrame:
-        """How well each listed candidate fits the user's profile."""
-        profiles = unit_profiles(self.pairs, self.content)
-        return with_similarity(candidates, profiles, self.content).select("user_id", "movie_id", "similarity")
+        """The cosine of each listed candidate with the user's profile; 0 if either is all zero."""
+        return self.content.describe(candidates, self.histories, CANDIDATES).select("user_id", "movie_id", "similarity")
 
-    def signals(self, candidates: DataFrame, unseen_only: bool = False) -> DataFrame:
+    def signals(self, candidates: DataFrame) -> DataFrame:
         """``norm_rating``, ``similarity`` and ``recency`` of the candidates within the release limit."""
-        rows = candidates.select("user_id", "movie_id", "predicted")
-        if unseen_only:
-            rows = rows.selectExpr("*", "bigint(NULL) AS rated_at")
-        else:
-            rows = rows.join(self.pairs.drop("history_rows"), ["user_id", "movie_id"], "left")
-        users = last_activity(self.pairs).join(unit_profiles(self.pairs, self.content), "user_id", "left")
-        described = with_similarity(rows, users, self.content).withColumn("recency", recency())
-        limited = apply_release_limit(described)
-        return limited.select("user_id", "movie_id", "predicted", "norm_rating", "similarity", "recency")
+        described = self.content.describe(candidates, self.histories, CANDIDATES).withColumn("recency", recency())
+        return apply_release_limit(described).select("user_id", "movie_id", "predicted", *SIGNALS)
 
     def recommend(self, model: FactorModel, unseen_only: bool = False, weights: Weights = Weights()) -> DataFrame:
         """Every surviving candidate of every user, with its signals, final score and rank."""
-        return blend(self.signals(self.candidates(model, unseen_only), unseen_only), weights)
+        return blend(self.signals(self.candidates(model, unseen_only)), weights)
 
-    def recommend_by_content(self, count: int = collaborative.LIST_LENGTH) -> DataFrame:
+    def recommend_by_content(self, count: int = LIST_LENGTH) -> DataFrame:
         """The unrated movies within the release limit that best fit each profile. Needs no model."""
-        limits = last_activity(self.pairs).where("last_year IS NOT NULL")
-        users = unit_profiles(self.pairs, self.content).join(limits, "user_id")
-        users = users.selectExpr("user_id", "profile AS features", f"last_year + {YEARS_AFTER_LAST_ACTIVITY} AS max_year")
-        dated = with_unit(self.content.rows).where("year IS NOT NULL")
-        movies = dated.select("movie_id", "year", vector_to_array("unit").alias("features"))
-        lists = top_lists(users, movies, count, exclude=self.pairs, decimals=SCORE_DECIMALS)
+        profiles = materialize(self.content.profiles(self.histories).where("last_year IS NOT NULL"), "profiles")
+        limit = f"last_year + {YEARS_AFTER_LAST_ACTIVITY} AS max_year"
+        users = to_unit_length(profiles, "total").selectExpr("user_id", "total AS features", limit)
+        movies = self.content.unit_vectors().where("year IS NOT NULL")
+        lists = top_lists(users, movies, count, exclude=self.histories.rated_lists(), decimals=SCORE_DECIMALS)
         return flatten(lists, "similarity").where("similarity > 0")

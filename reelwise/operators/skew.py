@@ -1,6 +1,7 @@
 """Joins, numbering and top-k that stay parallel when one key holds much of a table."""
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
@@ -26,10 +27,22 @@ def hot_keys(rows: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD) ->
     return heaviest(shards.where("_shards > 1"), "_shards")
 
 
-def with_shard(rows: DataFrame, hot: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Add ``_shard``: 0 for an ordinary key, and a hash of the columns ``spread_by`` for a hot one."""
-    shard = f"coalesce(pmod(xxhash64({spread_by}), _shards), 0) AS _shard"
-    return rows.join(hot, key, "left").selectExpr(*rows.columns, shard)
+@dataclass(frozen=True)
+class Census:
+    """The numbers of keys and rows of a table, and a condition for its hot keys; None if it has none."""
+
+    key_count: int
+    row_count: int
+    is_hot: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, hot_above: int = ROWS_PER_SHARD) -> "Census":
+        """Count ``rows`` by the integer column ``key``. At most ``MAX_HOT_KEYS`` keys are collected."""
+        sizes = rows.groupBy(key).count()
+        busiest = sizes.where(f"count > {hot_above}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        totals = sizes.selectExpr("count(*)", "coalesce(sum(count), 0)")
+        key_count, row_count, hot = totals.select("*", busiest.agg(F.collect_list(key)).scalar()).first()
+        return cls(key_count, row_count, F.expr(f"{key} IN ({', '.join(map(str, hot))})") if hot else None)
 
 
 def spread_join(
@@ -44,7 +57,9 @@ def spread_join(
     hot = hot_keys(rows, key) if hot is None else hot
     every_shard = "explode(sequence(0L, coalesce(_shards, 1) - 1)) AS _shard"
     repeated = lookup.join(hot, key, "left").selectExpr(*lookup.columns, every_shard)
-    return with_shard(rows, hot, key, spread_by).join(repeated, [key, "_shard"], how).drop("_shard")
+    own_shard = f"coalesce(pmod(xxhash64({spread_by}), _shards), 0) AS _shard"
+    salted = rows.join(hot, key, "left").selectExpr(*rows.columns, own_shard)
+    return salted.join(repeated, [key, "_shard"], how).drop("_shard")
 
 
 def number_rows(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
@@ -53,6 +68,9 @@ def number_rows(rows: DataFrame, group: list[str], order: list[Column | str]) ->
     A window would sort each group in one task. Here the table is range-partitioned on group and order
     together, so a large group spreads over many slices. Only the row counts of those slices pass
     through a window. ``order`` must be a total order within a group.
+
+    This is meant for a whole table or its hot groups. With at most ``MAX_HOT_KEYS`` groups, the counts
+    that are broadcast back number no more than that plus the number of shuffle partitions.
     """
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     placed = materialize(
@@ -66,7 +84,8 @@ def number_rows(rows: DataFrame, group: list[str], order: list[Column | str]) ->
         f"sum(_rows) OVER ({partition} ORDER BY _slice) - _rows - _first + 1 AS _shift",
         f"sum(_rows) OVER ({partition}) AS group_size",
     )
-    return placed.join(shifts, [*group, "_slice"]).selectExpr(*rows.columns, "_place + _shift AS seq", "group_size")
+    shifted = placed.join(F.broadcast(shifts), [*group, "_slice"])
+    return shifted.selectExpr(*rows.columns, "_place + _shift AS seq", "group_size")
 
 
 def first_per_group(
@@ -100,6 +119,12 @@ def block_count(spark: SparkSession, size: int, smallest: int, largest: int, cor
     return max(1, needed, min(cores, math.ceil(size / smallest)))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     """Group on the integer column ``block``, one block per task, so that no task gets two."""
     return rows.repartitionById(blocks, "block").groupBy("block")

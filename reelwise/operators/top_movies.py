@@ -42,7 +42,7 @@ class _Search:
         if self.exclude is not None:
             # Gathered per movie block, this is bounded even for a user who has rated the whole catalog.
             per_block = self.exclude.where(in_range).groupBy("user_id", "movie_block")
-            excluded = per_block.agg(F.expr("collect_list(movie_id) AS excluded"))
+            excluded = per_block.agg(F.expr("flatten(collect_list(movie_ids)) AS excluded"))
             visits = visits.join(excluded, ["user_id", "movie_block"], "left")
         users = visits.selectExpr("*", f"pmod(xxhash64(user_id), {self.user_blocks}) AS user_block")
         movies = self.movies.where(in_range).selectExpr("*", f"explode(sequence(0, {self.user_blocks - 1})) AS user_block")
@@ -72,8 +72,8 @@ class _Search:
             lengths = ", ".join(f"{longest[block]!r}D" for block in wave)
             hopeful = f"filter(array({lengths}), longest -> length * longest * (1 + 1e-9) + 1e-8 >= floor)"
             visits = (
-                users.join(found.selectExpr("user_id", floor), "user_id", "left")
-                .withColumn("length", F.sqrt(dot("features", "features")))
+                users.join(found, "user_id", "left")
+                .select("*", F.expr(floor), F.sqrt(dot("features", "features")).alias("length"))
                 .selectExpr(*users.columns, "floor", f"posexplode({hopeful})")
                 .selectExpr(*users.columns, "floor", f"pos + {searched} AS movie_block")
             )
@@ -92,15 +92,15 @@ def top_lists(
     """One row per user with the parallel lists ``movie_ids`` and ``scores``, best first.
 
     ``users`` has ``user_id`` and ``features``; ``movies`` has ``movie_id`` and ``features``. If
-    ``users`` also has ``max_year``, only movies whose ``year`` is no later compete. ``exclude`` holds
-    distinct pairs of user and movie that must not appear. Ties go to the smaller movie id; with
-    ``decimals``, which is meant for unit vectors, scores that agree that far are ties.
+    ``users`` also has ``max_year``, only movies whose ``year`` is no later compete. ``exclude`` has any
+    number of rows per user with ``movie_ids`` that they must not get. Ties go to the smaller movie id;
+    with ``decimals``, which is meant for unit vectors, scores that agree that far are ties.
     """
     user_count, movie_count = row_counts(users, movies)
     user_blocks = block_count(users.sparkSession, user_count, MIN_USERS_PER_BLOCK, MAX_USERS_PER_BLOCK)
     if movie_count <= movies_per_block:
         if exclude is not None:
-            exclude = exclude.selectExpr("user_id", "movie_id", "0 AS movie_block")
+            exclude = exclude.selectExpr("*", "0 AS movie_block")
         search = _Search(movies.selectExpr("*", "0 AS movie_block"), exclude, user_blocks, count, decimals)
         return search.lists(users.selectExpr("*", "0 AS movie_block"), range(1))
 
@@ -109,12 +109,14 @@ def top_lists(
     blocked = ranked.selectExpr(*movies.columns, f"int((seq - 1) DIV {movies_per_block}) AS movie_block")
     block_starts = ranked.where(f"(seq - 1) % {movies_per_block} = 0").select("length").collect()
     if exclude is not None:
-        exclude = exclude.select("user_id", "movie_id").join(blocked.select("movie_id", "movie_block"), "movie_id")
+        pairs = exclude.selectExpr("user_id", "explode(movie_ids) AS movie_id").join(blocked, "movie_id")
+        exclude = pairs.selectExpr("user_id", "array(movie_id) AS movie_ids", "movie_block")
     search = _Search(blocked, exclude, user_blocks, count, decimals)
     return search.in_waves(users, sorted((row.length for row in block_starts), reverse=True))
 
 
 def flatten(lists: DataFrame, score: str = "predicted") -> DataFrame:
     """Lists as one row per user and movie, with ``rank`` from 1 and the score under the given name."""
-    entries = lists.selectExpr("user_id", "scores", "posexplode(movie_ids) AS (place, movie_id)")
-    return entries.selectExpr("user_id", "place + 1 AS rank", "movie_id", f"scores[place] AS {score}")
+    others = [name for name in lists.columns if name not in ("movie_ids", "scores")]
+    entries = lists.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
+    return entries.selectExpr(*others, "place + 1 AS rank", "movie_id", f"scores[place] AS {score}")

@@ -1,6 +1,6 @@
 """Queries on the quality and size of the input tables."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +17,15 @@ def ratings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the exact repeats in four input tables, and write each one's most repeated rows."""
-    audited = Tables(spark, data_dir).named("ratings", "movie_tags", "movies", "rating_events")
-    folder = output_path(spark, output_dir, "most_repeated")
-    samples = [partial(replace_table, audits.most_repeated(rows), f"{folder}/{name}") for name, rows in audited.items()]
-    side_by_side(spark, *samples)
-    return audits.duplicate_report(audited)
+    tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "most_repeated")
+
+    def audit(name: str) -> DataFrame:
+        report, sample = audits.audit_repeats(tables[name])
+        replace_table(sample, f"{folder}/{name}")
+        return report.selectExpr(f"'{name}' AS table_name", "*")
+
+    names = ["ratings", "movie_tags", "movies", "rating_events"]
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(audit, name) for name in names]))
 
 
 def null_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:

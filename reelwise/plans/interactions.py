@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import content, history, timeline, users
+from reelwise.operators.hybrid import HybridRanker
 from reelwise.plans.catalog import catalog_of
 from reelwise.sources.tables import Tables, replace_table
 from reelwise.workspace import output_path
@@ -39,5 +40,5 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's taste as the mean content vector of what they rated."""
     tables = Tables(spark, data_dir)
-    pairs = history.rated_pairs(history.distinct_ratings(tables["ratings"]))
-    return content.profile_weights(content.user_profiles(pairs, content.MovieContent.of(catalog_of(tables))))
+    ranker = HybridRanker.of(tables["ratings"], catalog_of(tables))
+    return content.profile_weights(ranker.content.profiles(ranker.histories))

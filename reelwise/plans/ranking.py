@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.jobs.batch_recommend import recommend_and_export
 from reelwise.operators import catalog, evaluation, history, hybrid, serving, users
-from reelwise.operators.collaborative import LIST_LENGTH
+from reelwise.operators.collaborative import LIST_LENGTH, recommend_lists
 from reelwise.operators.content import MovieContent
+from reelwise.operators.history import UserHistories
 from reelwise.operators.hybrid import HybridRanker
+from reelwise.operators.top_movies import flatten
 from reelwise.plans.catalog import catalog_of
-from reelwise.plans.saved_model import model_candidates
 from reelwise.session import side_by_side
 from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import Tables
@@ -17,32 +18,40 @@ from reelwise.workspace import materialize, output_path
 
 
 def _ranker(tables: Tables) -> HybridRanker:
-    """A ranker whose history is all distinct ratings."""
-    return HybridRanker(history.distinct_ratings(tables["ratings"]), MovieContent.of(catalog_of(tables)))
+    """A ranker whose history is all ratings."""
+    return HybridRanker.of(tables["ratings"], catalog_of(tables))
 
 
-def _split_and_content(tables: Tables) -> list:
-    return side_by_side(
-        tables.spark, lambda: history.chronological_split(tables["ratings"]), lambda: MovieContent.of(catalog_of(tables))
-    )
+def _ranking(tables: Tables) -> DataFrame:
+    return _ranker(tables).recommend(FactorModel.from_tables(tables))
+
+
+def _candidates(tables: Tables) -> DataFrame:
+    return recommend_lists(FactorModel.from_tables(tables), hybrid.CANDIDATES, users=tables["ratings"])
+
+
+def _split_with_histories(tables: Tables) -> tuple[DataFrame, UserHistories]:
+    """The split, and the histories made of its training rows."""
+    split = materialize(history.chronological_split(tables["ratings"]), "split")
+    return split, UserHistories.of(split.where("is_train"), is_distinct=True)
 
 
 def release_year_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates released at most a year after the user was last active, with scaled predictions."""
     tables = Tables(spark, data_dir)
-    years = catalog.movie_info(tables["movies"])
-    return hybrid.release_year_gate(model_candidates(spark, data_dir), tables["ratings"], years)
+    return hybrid.release_year_gate(_candidates(tables), tables["ratings"], catalog.movie_info(tables["movies"]))
 
 
 def content_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine between each listed candidate and the user's profile."""
-    return _ranker(Tables(spark, data_dir)).similarities(model_candidates(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    ranker = _ranker(tables)
+    return ranker.similarities(ranker.candidates(FactorModel.from_tables(tables)))
 
 
 def hybrid_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank every user's candidates by prediction, content and recency, and store the lists by user."""
-    tables = Tables(spark, data_dir)
-    ranked = _ranker(tables).recommend(FactorModel.from_tables(tables))
+    ranked = _ranking(Tables(spark, data_dir))
     return UserStore.write(ranked, output_path(spark, output_dir, "hybrid_lists"), clustered=True).rows()
 
 
@@ -64,8 +73,8 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_user_content_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated movies by content alone for the users who have ratings but no vector in the model."""
     tables = Tables(spark, data_dir)
-    ratings = history.distinct_ratings(tables["ratings"]).join(tables["user_factors"], "user_id", "left_anti")
-    best = HybridRanker(ratings, MovieContent.of(catalog_of(tables))).recommend_by_content()
+    ratings = tables["ratings"].join(tables["user_factors"], "user_id", "left_anti")
+    best = HybridRanker.of(ratings, catalog_of(tables)).recommend_by_content()
     titled = serving.with_movie_details(best, catalog.clean_titles(tables["movies"]))
     return titled.select("user_id", "rank", "movie_id", "title", "similarity")
 
@@ -80,28 +89,34 @@ def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the held-out ratings by user, and measure each user's precision at ten against them."""
-    tables = Tables(spark, data_dir)
-    split, content = _split_and_content(tables)
-    held_out = UserStore.write(history.held_out_rows(split), output_path(spark, output_dir, "held_out")).rows()
-    ranked = HybridRanker(split, content).recommend(FactorModel.from_tables(tables))
-    return evaluation.precision_per_user(ranked, held_out).withColumnRenamed("precision", "precision_at_ten")
+    tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "held_out")
+    ranked, held_out = side_by_side(
+        spark,
+        lambda: _ranking(tables),
+        lambda: UserStore.write(history.held_out_rows(history.chronological_split(tables["ratings"])), path),
+    )
+    return evaluation.precision_per_user(ranked, held_out.rows()).withColumnRenamed("precision", "precision_at_ten")
 
 
 def relevant_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings of 3 or more whose movie is in the user's hybrid top ten."""
     tables = Tables(spark, data_dir)
-    split, content = _split_and_content(tables)
-    return evaluation.relevant_hits(HybridRanker(split, content).recommend(FactorModel.from_tables(tables)), split)
+    ranked, split = side_by_side(spark, lambda: _ranking(tables), lambda: history.chronological_split(tables["ratings"]))
+    return evaluation.relevant_hits(ranked, split)
 
 
 def precision_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean precision at ten of the model alone and of the hybrid with and without held-out history."""
     tables = Tables(spark, data_dir)
-    split, content = _split_and_content(tables)
-    with_all, with_train = HybridRanker(split, content), HybridRanker(split.where("is_train"), content)
-    candidates = materialize(model_candidates(spark, data_dir), "candidates")
+    with_all, (split, train_histories), candidates = side_by_side(
+        spark,
+        lambda: _ranker(tables),
+        lambda: _split_with_histories(tables),
+        lambda: materialize(_candidates(tables), "candidates"),
+    )
+    with_train = HybridRanker(train_histories, with_all.content)
     rankings = {
-        "model_only": candidates,
+        "model_only": flatten(candidates),
         "hybrid_all_history": hybrid.blend(with_all.signals(candidates)),
         "hybrid_train_history": hybrid.blend(with_train.signals(candidates)),
         "hybrid_train_unseen": with_train.recommend(FactorModel.from_tables(tables), unseen_only=True),
@@ -111,17 +126,18 @@ def precision_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out precision at ten of 21 blends of the three signals, with only training history."""
-    split, content = _split_and_content(Tables(spark, data_dir))
-    signals = HybridRanker(split.where("is_train"), content).signals(model_candidates(spark, data_dir))
-    return evaluation.search_weights(signals, split)
+    tables = Tables(spark, data_dir)
+    (split, train_histories), content = side_by_side(
+        spark, lambda: _split_with_histories(tables), lambda: MovieContent.of(catalog_of(tables))
+    )
+    ranker = HybridRanker(train_histories, content)
+    return evaluation.search_weights(ranker.signals(ranker.candidates(FactorModel.from_tables(tables))), split)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, how many hybrid top tens it is in and how many users rated it."""
     tables = Tables(spark, data_dir)
-    ranker = _ranker(tables)
-    ranked = ranker.recommend(FactorModel.from_tables(tables))
-    return evaluation.exposure(ranked, ranker.pairs, catalog.clean_titles(tables["movies"]))
+    return evaluation.exposure(_ranking(tables), tables["ratings"], catalog.clean_titles(tables["movies"]))
 
 
 def recommend_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

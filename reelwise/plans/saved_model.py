@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import collaborative, evaluation, history, serving
 from reelwise.operators.hybrid import CANDIDATES
-from reelwise.operators.top_movies import top_lists
 from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import Tables
 from reelwise.workspace import output_path
@@ -13,7 +12,7 @@ from reelwise.workspace import output_path
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies with the highest predictions for every user of the model, as ordered lists."""
     model = FactorModel.from_tables(Tables(spark, data_dir))
-    return top_lists(model.users, model.movies, collaborative.LIST_LENGTH).withColumnRenamed("scores", "predictions")
+    return collaborative.recommend_lists(model).withColumnRenamed("scores", "predictions")
 
 
 def approx_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators import recommendation_log
 from reelwise.operators.content import MovieContent
 from reelwise.plans.catalog import catalog_of
-from reelwise.sources.messages import decode_movies
 from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import Tables
 from reelwise.streaming import feeds, ingest, monitoring, recommend, upserts
@@ -17,8 +16,7 @@ from reelwise.workspace import output_path
 
 def movie_messages_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each movie as a JSON message, and return the messages with what they decode to."""
-    topic = feeds.publish_to_folder(Tables(spark, data_dir)["movies"], output_path(spark, output_dir, "movie_topic"))
-    return decode_movies(topic).selectExpr("movie_id", "title", "genres", "string(payload) AS payload")
+    return feeds.publish_to_folder(Tables(spark, data_dir)["movies"], output_path(spark, output_dir, "movie_topic"))
 
 
 def movie_messages_consume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -49,5 +49,7 @@ def publish_to_kafka(movies: DataFrame, servers: str, topic: str) -> None:
 
 
 def publish_to_folder(movies: DataFrame, path: str) -> DataFrame:
-    """Write the same messages to a folder that stands in for the topic, and return their ``payload``."""
-    return replace_table(encode_movies(movies), path).toDF("payload")
+    """Write the same messages to a folder that stands in for the topic, and return them with their members."""
+    texts = replace_table(encode_movies(movies), path).selectExpr("string(value) AS payload")
+    members = texts.selectExpr("json_tuple(payload, 'movieId', 'title', 'genres') AS (id, title, genres)", "payload")
+    return members.selectExpr("bigint(id) AS movie_id", "title", "genres", "payload")

@@ -18,7 +18,7 @@ from reelwise.operators.recommendation_log import visits
 from reelwise.sources.models import FactorModel
 from reelwise.streaming.job import StreamJob
 from reelwise.streaming.tables import UpsertTable
-from reelwise.workspace import cached
+from reelwise.workspace import materialize
 
 SECONDS_PER_HOUR = 3_600
 
@@ -40,7 +40,7 @@ class ActiveUsers(StreamJob):
     @property
     def table(self) -> UpsertTable:
         schema = "batch_start bigint, event_count bigint, null_user_events bigint, user_count bigint, known_users bigint"
-        return UpsertTable(self.spark, f"{self.folder}/counts", schema, _sums_per("batch_start"))
+        return UpsertTable(self.spark, f"{self.folder}/counts", schema, ["batch_start"], _sums_per("batch_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = visits(stream).selectExpr(
@@ -66,20 +66,20 @@ class ModelError(StreamJob):
     @property
     def table(self) -> UpsertTable:
         schema = "hour_start bigint, event_count bigint, scored_events bigint, squared_error double"
-        return UpsertTable(self.spark, f"{self.folder}/hours", schema, _sums_per("hour_start"))
+        return UpsertTable(self.spark, f"{self.folder}/hours", schema, ["hour_start"], _sums_per("hour_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_events(stream).dropDuplicates()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            figures = predict(batch, self.model, keep_unknown=True).select(
-                period_start(F.col("rated_at"), SECONDS_PER_HOUR).alias("hour_start"),
-                F.expr("1 AS event_count"),
-                F.expr("int(predicted IS NOT NULL) AS scored_events"),
-                F.expr("pow(rating - predicted, 2) AS squared_error"),
-            )
-            self.table.upsert(figures, batch_id)
+        events = materialize(batch, "new-events", reader=self.spark)
+        figures = predict(events, self.model, keep_unknown=True).select(
+            period_start(F.col("rated_at"), SECONDS_PER_HOUR).alias("hour_start"),
+            F.expr("1 AS event_count"),
+            F.expr("int(predicted IS NOT NULL) AS scored_events"),
+            F.expr("pow(rating - predicted, 2) AS squared_error"),
+        )
+        self.table.upsert(figures, batch_id)
 
     def result(self) -> DataFrame:
         rmse = "sqrt(try_divide(squared_error, scored_events)) AS rmse"

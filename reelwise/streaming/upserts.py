@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import history
 from reelwise.operators.catalog import roll_up_phrases, tag_phrases
+from reelwise.operators.skew import on_all_cores
 from reelwise.operators.users import RATING_ORDER, with_title
 from reelwise.sources.messages import decode_movies
 from reelwise.sources.tables import SCHEMAS
@@ -26,7 +27,7 @@ class RatingUpsert(StreamJob):
     @property
     def table(self) -> UpsertTable:
         schema = f"{SCHEMAS['ratings']}, origin string"
-        return UpsertTable(self.spark, f"{self.folder}/ratings", schema, history.current_ratings)
+        return UpsertTable(self.spark, f"{self.folder}/ratings", schema, PAIR, history.current_ratings)
 
     @property
     def rejected(self) -> BatchLog:
@@ -52,7 +53,8 @@ class MovieUpsert(StreamJob):
     @property
     def table(self) -> UpsertTable:
         schema = f"{SCHEMAS['movies']}, last_offset bigint"
-        return UpsertTable(self.spark, f"{self.folder}/movies", schema, greatest_per_key("movie_id", "last_offset"))
+        highest_offset = greatest_per_key("movie_id", "last_offset")
+        return UpsertTable(self.spark, f"{self.folder}/movies", schema, ["movie_id"], highest_offset)
 
     @property
     def rejected(self) -> BatchLog:
@@ -61,14 +63,11 @@ class MovieUpsert(StreamJob):
     def prepare(self) -> None:
         self.table.create(self.movies.selectExpr("*", "bigint(NULL) AS last_offset"))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return decode_movies(stream)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.rejected.write(batch.where("status != 'ok'").drop("movie_id", "title", "genres"), batch_id)
-            revisions = batch.where("status = 'ok'").selectExpr("movie_id", "title", "genres", "msg_offset AS last_offset")
-            self.table.upsert(revisions, batch_id)
+        with cached(decode_movies(on_all_cores(batch))) as messages:
+            self.rejected.write(messages.where("status != 'ok'").select(*batch.columns, "status"), batch_id)
+            accepted = messages.where("status = 'ok'")
+            self.table.upsert(accepted.selectExpr("movie_id", "title", "genres", "msg_offset AS last_offset"), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -80,7 +79,8 @@ class TagRollup(StreamJob):
     @property
     def table(self) -> UpsertTable:
         schema = "movie_id bigint, tag string, phrase_count bigint"
-        return UpsertTable(self.spark, f"{self.folder}/tags", schema, greatest_per_key("movie_id", "batch_id"))
+        latest = greatest_per_key("movie_id", "batch_id")
+        return UpsertTable(self.spark, f"{self.folder}/tags", schema, ["movie_id"], latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return roll_up_phrases(tag_phrases(stream))
@@ -118,7 +118,7 @@ class UserStats(StreamJob):
     def table(self) -> UpsertTable:
         top = "struct<rating: double, rated_at: bigint, movie_key: bigint>"
         schema = f"user_id bigint, rated_movies bigint, last_rated_at bigint, top {top}"
-        return UpsertTable(self.spark, f"{self.folder}/users", schema, _add_up_records)
+        return UpsertTable(self.spark, f"{self.folder}/users", schema, ["user_id"], _add_up_records)
 
     @property
     def live_ratings(self) -> BatchLog:

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from reelwise.session import build_session
+from tests.awkward import awkward_rows
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +12,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests are many short jobs, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # No result may depend on the session's time zone.
@@ -26,5 +30,10 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

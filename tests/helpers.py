@@ -5,7 +5,11 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelwise.sources.tables import SCHEMAS
 
@@ -45,3 +49,29 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, **replaced: s
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
         assert_rows(actual, expected.fetchall())
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows in the schema of the input table ``name``."""
+    return frame(spark, rows, SCHEMAS[name])
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
+def write_tables(folder: Path, **rows: list[tuple]) -> str:
+    """Write every input table to ``folder``; those that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def sql_rows(sql: str, data_dir: str, **replaced: str) -> list[tuple]:
+    with connect(data_dir, **replaced) as connection:
+        return connection.sql(sql).fetchall()
