@@ -122,11 +122,11 @@ def approximate_sizes(tables: dict[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     )
-    return (
+    merged = (
         sketches.withColumn("table_name", F.explode("names"))
         .groupBy("table_name")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            *[F.expr(f"hll_sketch_estimate(hll_union_agg({kind})) AS approx_{kind}") for kind in values],
-        )
+        .agg(F.expr("sum(row_count) AS row_count"), *[F.expr(f"hll_union_agg({kind}) AS {kind}") for kind in values])
     )
+    # United with itself, a sketch forgets the order of its rows, which would otherwise sway its estimate.
+    estimates = [f"hll_sketch_estimate(hll_union({kind}, {kind})) AS approx_{kind}" for kind in values]
+    return merged.selectExpr("table_name", "row_count", *estimates)

@@ -38,7 +38,10 @@ def recommend_lists(model: FactorModel, count: int = LIST_LENGTH, users: DataFra
 
     ``users`` narrows the result to the users that it names, however often.
     """
-    vectors = model.users if users is None else model.users.join(users.select("user_id").distinct(), "user_id")
+    vectors = model.users
+    if users is not None:
+        wanted = materialize(users.select("user_id").distinct(), "users", reader=vectors.sparkSession)
+        vectors = vectors.join(wanted, "user_id", "left_semi")
     return top_lists(vectors, model.movies, count)
 
 

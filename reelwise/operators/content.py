@@ -12,7 +12,7 @@ from reelwise.functions.scores import dot
 from reelwise.kernels.profiles import candidate_facts, summed_profiles
 from reelwise.operators.features import hash_tokens, with_content_tokens
 from reelwise.operators.history import UserHistories
-from reelwise.operators.skew import block_count, by_block
+from reelwise.operators.skew import block_count, by_block, in_every_block
 from reelwise.workspace import materialize
 
 CONTENT_BUCKETS = 100
@@ -85,7 +85,7 @@ class MovieContent:
         blocks, width = block_count(users.sparkSession, id_count, MIN_IDS_PER_BLOCK, MAX_IDS_PER_BLOCK), self.width
         users = users.selectExpr("*", f"int(pmod(xxhash64(user_id), {blocks})) AS block")
         if sum(self.movies_per_bucket) <= self.small_catalog:
-            movies = self.rows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+            movies = in_every_block(self.rows, "movie_id", blocks)
         else:
             users = materialize(users, "user-blocks")
             needs = users.selectExpr("block", f"explode({named})").toDF("block", "movie_id")

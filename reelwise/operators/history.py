@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.epochs import SECONDS_PER_DAY, in_calendar, utc_year
-from reelwise.operators.skew import ROWS_PER_SHARD, Census, number_rows, spread_join
+from reelwise.operators.skew import ROWS_PER_SHARD, Census, hot_keys, number_rows, spread_join
 from reelwise.session import side_by_side
 from reelwise.workspace import materialize
 
@@ -127,7 +127,8 @@ def recency(decay_per_day: float = DECAY_PER_DAY) -> Column:
 
 def recency_scores(history: DataFrame, decay_per_day: float = DECAY_PER_DAY) -> DataFrame:
     """The recency of every movie that a user rated, by their latest rating of it."""
-    dated = spread_join(rated_pairs(history), last_activity(history), "user_id", spread_by="movie_id")
+    hot = hot_keys(history, "user_id")
+    dated = spread_join(rated_pairs(history), last_activity(history), "user_id", spread_by="movie_id", hot=hot)
     return dated.select("user_id", "movie_id", "rated_at", recency(decay_per_day).alias("recency"))
 
 

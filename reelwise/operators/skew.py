@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelwise.workspace import materialize
 
 ROWS_PER_SHARD = 20_000
+SHARDS_PER_PARTITION = 16
+COPIES_PER_TASK = 2
 
 # Only the heaviest keys are split, which bounds the broadcast that names them. Any other key holds
 # less than a hundred-thousandth of the work and is joined whole.
@@ -21,10 +23,20 @@ def heaviest(keys: DataFrame, load: str) -> DataFrame:
     return F.broadcast(keys.orderBy(F.expr(load).desc(), *keys.columns).limit(MAX_HOT_KEYS))
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """The keys with more than ``rows_per_shard`` rows, and how many ``_shards`` each needs."""
-    shards = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_shard}) AS _shards"))
-    return heaviest(shards.where("_shards > 1"), "_shards")
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(
+    rows: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD, max_shards: int | None = None
+) -> DataFrame:
+    """The keys with more than ``rows_per_shard`` rows, and how many ``_shards`` each needs.
+
+    By default a key gets no more shards than it takes to load all shuffle partitions evenly.
+    """
+    max_shards = max_shards or SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(key).count().where(f"count > {rows_per_shard}")
+    return heaviest(sizes, "count").selectExpr(key, f"least(ceil(count / {rows_per_shard}), {max_shards}) AS _shards")
 
 
 @dataclass(frozen=True)
@@ -125,6 +137,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_every_block(rows: DataFrame, key: str, blocks: int, name: str = "block") -> DataFrame:
+    """A copy of each row for every block, numbered in the column ``name``. Many tasks share the copying."""
+    copiers = min(blocks // COPIES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    spread = rows.repartition(copiers, key) if copiers > 1 else rows
+    return spread.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS {name}")
+
+
 def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     """Group on the integer column ``block``, one block per task, so that no task gets two."""
     return rows.repartitionById(blocks, "block").groupBy("block")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import comparable, dot
 from reelwise.kernels.dense import best_movies
-from reelwise.operators.skew import block_count, by_block, first_per_group, number_rows, row_counts
+from reelwise.operators.skew import block_count, by_block, first_per_group, in_every_block, number_rows, row_counts
 from reelwise.workspace import materialize
 
 MOVIES_PER_BLOCK = 65_536
@@ -45,7 +45,7 @@ class _Search:
             excluded = per_block.agg(F.expr("flatten(collect_list(movie_ids)) AS excluded"))
             visits = visits.join(excluded, ["user_id", "movie_block"], "left")
         users = visits.selectExpr("*", f"pmod(xxhash64(user_id), {self.user_blocks}) AS user_block")
-        movies = self.movies.where(in_range).selectExpr("*", f"explode(sequence(0, {self.user_blocks - 1})) AS user_block")
+        movies = in_every_block(self.movies.where(in_range), "movie_id", self.user_blocks, "user_block")
         block = F.expr(f"int((movie_block - {blocks[0]}) * {self.user_blocks} + user_block)")
         left, right = (by_block(side.withColumn("block", block), len(blocks) * self.user_blocks) for side in (users, movies))
         count, decimals = self.count, self.decimals

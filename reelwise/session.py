@@ -1,7 +1,9 @@
 """The Spark session, and running independent jobs in it at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,11 +26,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends rather than at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle.
 
-    The steps keep the caller's job group and tags. Their results come back in order.
+    The steps keep the caller's job group, tags and context. Their results come back in order.
     """
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

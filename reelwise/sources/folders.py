@@ -40,6 +40,13 @@ def make_transient(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_transient(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``make_transient`` created, ahead of the application's end."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def write_facts(spark: SparkSession, path: str, facts: dict) -> None:
     """Store a few settings as one small JSON file."""
     file_system, location = _locate(spark, path)

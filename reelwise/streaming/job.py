@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelwise.workspace import scratch_scope
+
 TRIGGER_INTERVAL = "10 seconds"
 
 
@@ -31,11 +33,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
+    def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_id)
+
     def start(self, stream: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """Work through the input that is there, or with ``keep_running`` take a batch every ten seconds."""
         self.prepare()
         trigger = {"processingTime": TRIGGER_INTERVAL} if keep_running else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._write_and_tidy)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def run(self, stream: DataFrame, keep_running: bool = False) -> DataFrame:

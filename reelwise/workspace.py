@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from reelwise.sources import folders
 
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,7 +38,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
             root = f"{shared}/reelwise-{uuid.uuid4().hex}"
             folders.make_transient(spark, root)
             _roots[shared] = root
-    return f"{_roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or _roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside a ``with`` block at its end, so that a long job does not pile them up."""
+    folder = new_folder(spark, "scope")
+    folders.make_transient(spark, folder)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folders.remove_transient(spark, folder)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

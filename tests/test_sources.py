@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelwise import workspace
+from reelwise.operators.audits import approximate_sizes
 from reelwise.plans import audits, streams
-from reelwise.sources import deliveries, messages
+from reelwise.session import side_by_side
+from reelwise.sources import deliveries, folders, messages
 from reelwise.sources.csv_files import export_csv, read_csv
 from reelwise.sources.models import FactorModel
 from reelwise.sources.user_store import UserStore
@@ -124,3 +126,19 @@ def test_distinct_counts_are_close(spark, data_dir):
         (exact,) = sql_rows(f"SELECT count(*), count(DISTINCT user_id), count(DISTINCT movie_id), {pairs} FROM ({rows})", data_dir)
         assert estimates[name][0] == exact[0]
         assert estimates[name][1:] == pytest.approx(exact[1:], rel=0.02)
+
+
+def test_repeating_and_reordering_rows_changes_no_estimate(spark):
+    rows = spark.range(0, 60_000, numPartitions=1).selectExpr("id % 9000 AS user_id", "id % 701 AS movie_id")
+    once, twice = (approximate_sizes({"t": t}).drop("row_count") for t in (rows, rows.union(rows).repartition(7)))
+    assert_rows(twice, once.collect())
+
+
+def test_a_scope_removes_only_its_own_tables(spark):
+    def stored_file() -> str:
+        return workspace.materialize(spark.range(3), "test").inputFiles()[0]
+
+    before = stored_file()
+    with workspace.scratch_scope(spark):
+        inside = side_by_side(spark, stored_file, stored_file)
+    assert [folders.exists(spark, path) for path in [before, *inside, stored_file()]] == [True, False, False, True]
