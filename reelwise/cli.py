@@ -14,6 +14,7 @@ from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import Tables, replace_table
 from reelwise.sources.user_store import UserStore
 from reelwise.streaming import feeds
+from reelwise.streaming.ingest import MovieMessageIngest
 from reelwise.streaming.recommend import LiveRecommender
 
 QUERY_MODULES = [files, catalog, interactions, audits, saved_model, training, ranking, network, streams]
@@ -65,6 +66,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return LiveRecommender(spark, options.output, model, tables["movies"]).run(events, options.keep_running)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send every movie to a Kafka topic."""
+    feeds.publish_to_kafka(Tables(spark, options.input)["movies"], options.servers, options.topic)
+
+
+def _consume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the movie messages of a Kafka topic as typed records."""
+    messages = feeds.kafka_messages(spark, options.servers, options.topic)
+    return MovieMessageIngest(spark, options.output).run(messages, options.keep_running)
+
+
 def _user(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show one user's rows of stored recommendations or held-out ratings."""
     return UserStore.open(spark, options.store).rows_of(options.user_id)
@@ -76,30 +88,35 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, action: Callable) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *required: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        for option in required:
+            subparser.add_argument(option, required=True)
         return subparser
 
-    def job(name: str, action: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
-        subparser = command(name, action)
-        subparser.add_argument("--input", required=True, metavar="FOLDER")
-        subparser.add_argument("--output", required=needs_output, metavar="FOLDER")
-        return subparser
+    query = command("query", _query, "--input")
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--output")
 
-    job("query", _query, needs_output=False).add_argument("name", choices=named_queries(), metavar="NAME")
-    run = job("run", _run)
+    run = command("run", _run, "--input", "--output")
     run.add_argument("--mode", choices=end_to_end.MODES, default="all")
     run.add_argument("--user-id", type=int, help="recommend for this user only")
-    job("preprocess", _preprocess).add_argument("--keep-existing", action="store_true", help="skip finished outputs")
-    job("recommend", _recommend)
-    stream = job("stream", _stream)
-    stream.add_argument("--model", metavar="FOLDER", help="a saved model to use instead of the factor tables")
-    stream.add_argument("--event-files", metavar="FOLDER", help="read JSON event files instead of the events table")
-    stream.add_argument("--keep-running", action="store_true", help="take a batch every ten seconds until stopped")
-    user = command("user", _user)
-    user.add_argument("user_id", type=int)
-    user.add_argument("--store", required=True, metavar="FOLDER")
+
+    from_csv = command("preprocess", _preprocess, "--input", "--output")
+    from_csv.add_argument("--keep-existing", action="store_true", help="skip finished outputs")
+
+    command("recommend", _recommend, "--input", "--output")
+    command("user", _user, "--store").add_argument("user_id", type=int)
+
+    stream = command("stream", _stream, "--input", "--output")
+    stream.add_argument("--model", help="a saved model's folder, to use instead of the factor tables")
+    stream.add_argument("--event-files", help="a folder of JSON event files, to read instead of the events table")
+
+    command("publish", _publish, "--input", "--servers", "--topic")
+    consume = command("consume", _consume, "--output", "--servers", "--topic")
+    for streaming in (stream, consume):
+        streaming.add_argument("--keep-running", action="store_true", help="go on with a batch every ten seconds")
     return parser
 
 

@@ -130,6 +130,5 @@ def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | N
         chunks = (users.slice(start, USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK))
         parts = [screen.best(chunk, decimals) for chunk in chunks]
     lengths, movie_ids, scores = map(np.concatenate, zip(*parts))
-    return pa.table(
-        {"user_id": users["user_id"], "movie_ids": list_column(lengths, movie_ids), "scores": list_column(lengths, scores)}
-    )
+    lists = {"movie_ids": list_column(lengths, movie_ids), "scores": list_column(lengths, scores)}
+    return pa.table({"user_id": users["user_id"]} | lists)

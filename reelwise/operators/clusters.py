@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.graphs import local_roots
-from reelwise.operators.skew import block_count, by_block, spread_join
+from reelwise.operators.blocks import block_count, by_block
+from reelwise.operators.skew import spread_join
 from reelwise.workspace import materialize
 
 LABELS = "node bigint, label bigint"

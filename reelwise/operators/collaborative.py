@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.dense import paired_products
-from reelwise.operators.skew import hot_keys, row_counts, spread_join
+from reelwise.operators.blocks import row_counts
+from reelwise.operators.skew import hot_keys, spread_join
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.sources.models import FactorModel
 from reelwise.workspace import materialize

@@ -77,7 +77,8 @@ def _merges(described: DataFrame, edge_count: int, preference: str) -> DataFrame
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     """The links after ``merges``. The inner edges of a community become a link to itself."""
     for end in ("a", "b"):
-        links = links.join(merges.toDF(end, "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+        labelled = links.join(merges.toDF(end, "label"), end, "left")
+        links = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
     ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "edges")
     return ordered.groupBy("a", "b").agg(F.expr("sum(edges) AS edges"))
 
@@ -94,7 +95,8 @@ def find_communities(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     Modularity is that of the unweighted graph. Between single movies the gain says little, and a merge
     is never undone, so the first pass prefers the closest neighbour among those that gain.
     """
-    links = materialize(edges.selectExpr("source_movie AS a", "target_movie AS b", "1L AS edges", "similarity"), "links")
+    single_movies = edges.selectExpr("source_movie AS a", "target_movie AS b", "1L AS edges", "similarity")
+    links = materialize(single_movies, "links")
     edge_count = links.count()
     steps = [_degrees(links).selectExpr("node", "node AS label")]
 
@@ -113,7 +115,7 @@ def find_communities(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
         merges = materialize(_merges(described, edge_count, "gain"), "merges")
 
     members = materialize(follow_labels(steps), "members")
-    communities = members.groupBy("label").agg(F.expr("min(node) AS community_id"), F.expr("count(*) AS community_size"))
-    described = spread_join(members, communities, "label", spread_by="node")
+    sizes = members.groupBy("label").agg(F.expr("min(node) AS community_id"), F.expr("count(*) AS community_size"))
+    described = spread_join(members, sizes, "label", spread_by="node")
     modularity = _modularity(links, edge_count).scalar().alias("modularity")
     return described.select(F.expr("node AS movie_id"), "community_id", "community_size", modularity)

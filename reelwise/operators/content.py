@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import dot
 from reelwise.kernels.profiles import candidate_facts, summed_profiles
+from reelwise.operators.blocks import block_count, by_block, in_every_block
 from reelwise.operators.features import hash_tokens, with_content_tokens
-from reelwise.operators.history import UserHistories
-from reelwise.operators.skew import block_count, by_block, in_every_block
+from reelwise.operators.user_histories import UserHistories
 from reelwise.workspace import materialize
 
 CONTENT_BUCKETS = 100

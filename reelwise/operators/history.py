@@ -1,15 +1,12 @@
 """A user's rating history: repeats, the train and test split, last activity and recency."""
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.epochs import SECONDS_PER_DAY, in_calendar, utc_year
+from reelwise.functions.epochs import SECONDS_PER_DAY, utc_year
 from reelwise.operators.skew import ROWS_PER_SHARD, Census, hot_keys, number_rows, spread_join
-from reelwise.session import side_by_side
-from reelwise.workspace import materialize
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 TIME_ORDER = ["rated_at", "movie_id", "rating"]
@@ -66,59 +63,6 @@ def last_activity(history: DataFrame, *further: Column) -> DataFrame:
     return latest.withColumn("last_year", utc_year("last_rated_at"))
 
 
-@dataclass(frozen=True)
-class UserHistories:
-    """A rating history arranged for work per user.
-
-    ``users`` has one row per user: their last activity, and the parallel lists ``rated_movies`` and
-    ``rated_times``, latest first. The history of a user with very many rows is never gathered. Their
-    lists are empty, and ``hot_pairs`` holds their ``rated_pairs``; it is None without such users.
-    """
-
-    users: DataFrame
-    hot_pairs: DataFrame | None
-    user_count: int
-    row_count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, is_distinct: bool = False, hot_above: int = ROWS_PER_SHARD) -> "UserHistories":
-        """Arrange ``rows``. Those equal in every column count once; ``is_distinct`` says there are none."""
-        census = Census.of(rows, "user_id", hot_above)
-        is_hot = census.is_hot
-
-        def counted(part: DataFrame) -> DataFrame:
-            return part if is_distinct else part.distinct()
-
-        def gathered(part: DataFrame) -> DataFrame:
-            rated = F.expr("sort_array(collect_list(struct(rated_at, movie_id)), false) AS rated")
-            return last_activity(counted(part.repartition("user_id")), rated).selectExpr(
-                "* EXCEPT (rated)", "rated.movie_id AS rated_movies", "rated.rated_at AS rated_times"
-            )
-
-        if is_hot is None:
-            return cls(materialize(gathered(rows), "histories"), None, census.key_count, census.row_count)
-        without_lists = last_activity(rows.where(is_hot)).selectExpr("*", "array()", "array()")
-        users, hot_pairs = side_by_side(
-            rows.sparkSession,
-            lambda: materialize(gathered(rows.where(~is_hot)).union(without_lists), "histories"),
-            lambda: materialize(rated_pairs(counted(rows.where(is_hot))), "hot-pairs"),
-        )
-        return cls(users, hot_pairs, census.key_count, census.row_count)
-
-    def rated_lists(self) -> DataFrame:
-        """All that was rated, as any number of rows of ``user_id`` and ``movie_ids`` per user."""
-        lists = self.users.selectExpr("user_id", "rated_movies AS movie_ids")
-        return lists if self.hot_pairs is None else lists.union(self.hot_pairs.selectExpr("user_id", "array(movie_id)"))
-
-    def with_hot_times(self, rows: DataFrame) -> DataFrame:
-        """Fill in ``rated_at`` for the pairs of user and movie in ``rows`` that are in ``hot_pairs``."""
-        if self.hot_pairs is None:
-            return rows
-        times = self.hot_pairs.selectExpr("user_id", "movie_id", "rated_at AS hot_time")
-        matched = rows.join(times, ["user_id", "movie_id"], "left")
-        return matched.withColumn("rated_at", F.coalesce("rated_at", "hot_time")).drop("hot_time")
-
-
 def recency(decay_per_day: float = DECAY_PER_DAY) -> Column:
     """1 if ``rated_at`` is the user's ``last_rated_at``, less the older it is, and 0 without a time."""
     days = f"(double(last_rated_at) - double(rated_at)) / {SECONDS_PER_DAY}"
@@ -130,37 +74,3 @@ def recency_scores(history: DataFrame, decay_per_day: float = DECAY_PER_DAY) ->
     hot = hot_keys(history, "user_id")
     dated = spread_join(rated_pairs(history), last_activity(history), "user_id", spread_by="movie_id", hot=hot)
     return dated.select("user_id", "movie_id", "rated_at", recency(decay_per_day).alias("recency"))
-
-
-def is_valid_event() -> Column:
-    """Whether a live rating is complete and its time is a plausible number of seconds."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_COLUMNS)) & in_calendar("rated_at")
-
-
-def valid_events(events: DataFrame) -> DataFrame:
-    """The valid live ratings, in the shape of the ratings table."""
-    return events.where(is_valid_event()).selectExpr("user_id", "movie_id", "double(rating) AS rating", "rated_at")
-
-
-def from_history(ratings: DataFrame) -> DataFrame:
-    return ratings.where("rating IS NOT NULL").selectExpr(*RATING_COLUMNS, "'history' AS origin")
-
-
-def from_events(events: DataFrame) -> DataFrame:
-    return valid_events(events).selectExpr("*", "'event' AS origin")
-
-
-def current_ratings(rows: DataFrame) -> DataFrame:
-    """Each user's current rating of each movie, among rows ``from_history`` and ``from_events``.
-
-    The latest wins, then an event over history, then the higher rating. The order of arrival plays no
-    role, so the function can be applied again to its own result and further rows.
-    """
-    winner = F.expr("max(struct(rated_at, origin = 'event' AS is_event, rating)) AS winner")
-    return (
-        rows.groupBy("user_id", "movie_id")
-        .agg(winner)
-        .selectExpr(
-            "user_id", "movie_id", "winner.rating", "winner.rated_at", "if(winner.is_event, 'event', 'history') AS origin"
-        )
-    )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from reelwise.functions.scores import SCORE_DECIMALS, comparable
 from reelwise.operators.collaborative import LIST_LENGTH
 from reelwise.operators.content import MovieContent, to_unit_length
-from reelwise.operators.history import UserHistories, last_activity, recency
+from reelwise.operators.history import last_activity, recency
 from reelwise.operators.top_movies import flatten, top_lists
+from reelwise.operators.user_histories import UserHistories
 from reelwise.session import side_by_side
 from reelwise.sources.models import FactorModel
 from reelwise.workspace import materialize

@@ -1,10 +1,8 @@
 """Joins, numbering and top-k that stay parallel when one key holds much of a table."""
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.workspace import materialize
@@ -114,36 +112,3 @@ def first_per_group(
 def first_rows(rows: DataFrame, order: list[Column | str], count: int, position: str = "rank") -> DataFrame:
     """The first ``count`` rows of a table, numbered from 1 in the column ``position``."""
     return rows.orderBy(*order).limit(count).withColumn(position, F.row_number().over(Window.orderBy(*order)))
-
-
-def row_counts(*tables: DataFrame) -> list[int]:
-    """The sizes of several tables, counted side by side in one query."""
-    tagged = reduce(DataFrame.union, (table.selectExpr(f"{n} AS table") for n, table in enumerate(tables)))
-    return list(tagged.selectExpr(*[f"count_if(table = {n})" for n in range(len(tables))]).first())
-
-
-def block_count(spark: SparkSession, size: int, smallest: int, largest: int, cores: int | None = None) -> int:
-    """How many blocks to cut ``size`` items into: one per core, within the given block sizes."""
-    cores = cores or spark.sparkContext.defaultParallelism
-    needed = math.ceil(size / largest)
-    if needed > cores:
-        return cores * math.ceil(needed / cores)
-    return max(1, needed, min(cores, math.ceil(size / smallest)))
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than there are cores, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def in_every_block(rows: DataFrame, key: str, blocks: int, name: str = "block") -> DataFrame:
-    """A copy of each row for every block, numbered in the column ``name``. Many tasks share the copying."""
-    copiers = min(blocks // COPIES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    spread = rows.repartition(copiers, key) if copiers > 1 else rows
-    return spread.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS {name}")
-
-
-def by_block(rows: DataFrame, blocks: int) -> GroupedData:
-    """Group on the integer column ``block``, one block per task, so that no task gets two."""
-    return rows.repartitionById(blocks, "block").groupBy("block")

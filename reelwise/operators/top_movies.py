@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import comparable, dot
 from reelwise.kernels.dense import best_movies
-from reelwise.operators.skew import block_count, by_block, first_per_group, in_every_block, number_rows, row_counts
+from reelwise.operators.blocks import block_count, by_block, in_every_block, row_counts
+from reelwise.operators.skew import first_per_group, number_rows
 from reelwise.workspace import materialize
 
 MOVIES_PER_BLOCK = 65_536
@@ -47,7 +48,8 @@ class _Search:
         users = visits.selectExpr("*", f"pmod(xxhash64(user_id), {self.user_blocks}) AS user_block")
         movies = in_every_block(self.movies.where(in_range), "movie_id", self.user_blocks, "user_block")
         block = F.expr(f"int((movie_block - {blocks[0]}) * {self.user_blocks} + user_block)")
-        left, right = (by_block(side.withColumn("block", block), len(blocks) * self.user_blocks) for side in (users, movies))
+        tasks = len(blocks) * self.user_blocks
+        left, right = (by_block(side.withColumn("block", block), tasks) for side in (users, movies))
         count, decimals = self.count, self.decimals
 
         def search(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:

@@ -21,7 +21,8 @@ WITH phrases AS (
     SELECT movie_id, string_agg(phrase, ' ' ORDER BY phrase) AS tag FROM phrases WHERE phrase <> '' GROUP BY movie_id
 )
 SELECT movie_id, {_TITLE} AS title,
-       coalesce(array_to_string(list_sort([trim(g, ' ') FOR g IN string_split(lower(genres), '|')]), ' '), '') AS genres,
+       coalesce(array_to_string(list_sort([trim(g, ' ') FOR g IN string_split(lower(genres), '|')]), ' '), '')
+           AS genres,
        coalesce(tag, '') AS tag, {YEAR} AS year
 FROM {movies} LEFT JOIN rolled_up USING (movie_id)
 """

@@ -20,7 +20,8 @@ WITH raw_fields AS (
 ), plain_fields AS (
     SELECT file_name, line_no, in_shape, {", ".join(plain)} FROM raw_fields
 ), checked AS (
-    SELECT *, CASE WHEN NOT in_shape THEN 'bad_shape' WHEN {" AND ".join(valid)} THEN 'ok' ELSE 'bad_value' END AS status
+    SELECT *, CASE WHEN NOT in_shape THEN 'bad_shape'
+                   WHEN {" AND ".join(valid)} THEN 'ok' ELSE 'bad_value' END AS status
     FROM plain_fields
 )
 SELECT file_name, line_no, status, {", ".join(typed)} FROM checked

@@ -6,9 +6,9 @@ from reelwise.jobs.batch_recommend import recommend_and_export
 from reelwise.operators import catalog, evaluation, history, hybrid, serving, users
 from reelwise.operators.collaborative import LIST_LENGTH, recommend_lists
 from reelwise.operators.content import MovieContent
-from reelwise.operators.history import UserHistories
 from reelwise.operators.hybrid import HybridRanker
 from reelwise.operators.top_movies import flatten
+from reelwise.operators.user_histories import UserHistories
 from reelwise.plans.catalog import catalog_of
 from reelwise.session import side_by_side
 from reelwise.sources.models import FactorModel
@@ -82,9 +82,14 @@ def cold_user_content_recommend(spark: SparkSession, data_dir: str) -> DataFrame
 def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known users, where each is known from, and the length of their hybrid list."""
     tables = Tables(spark, data_dir)
-    flags = {"has_ratings": "ratings", "has_tags": "movie_tags", "in_stream": "rating_events", "in_model": "user_factors"}
+    sources = {
+        "has_ratings": tables["ratings"],
+        "has_tags": tables["movie_tags"],
+        "in_stream": tables["rating_events"],
+        "in_model": tables["user_factors"],
+    }
     # Blending only reorders the candidates within the release limit, so it is not needed to count them.
-    return users.user_directory({flag: tables[name] for flag, name in flags.items()}, release_year_gate(spark, data_dir))
+    return users.user_directory(sources, release_year_gate(spark, data_dir))
 
 
 def hybrid_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +106,9 @@ def hybrid_precision(spark: SparkSession, data_dir: str, output_dir: str | None
 def relevant_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings of 3 or more whose movie is in the user's hybrid top ten."""
     tables = Tables(spark, data_dir)
-    ranked, split = side_by_side(spark, lambda: _ranking(tables), lambda: history.chronological_split(tables["ratings"]))
+    ranked, split = side_by_side(
+        spark, lambda: _ranking(tables), lambda: history.chronological_split(tables["ratings"])
+    )
     return evaluation.relevant_hits(ranked, split)
 
 

@@ -157,7 +157,8 @@ WITH blends AS (
                  movie_id
     ) <= 10
 )
-SELECT model_pct, content_pct, recency_pct, count(liked) AS hits, hits / nullif(10 * {_USER_COUNT}, 0) AS mean_precision,
+SELECT model_pct, content_pct, recency_pct, count(liked) AS hits,
+       hits / nullif(10 * {_USER_COUNT}, 0) AS mean_precision,
        row_number() OVER (ORDER BY hits DESC, model_pct DESC, content_pct DESC) = 1 AS is_best
 FROM shown LEFT JOIN ({_RELEVANT_PAIRS}) USING (user_id, movie_id) GROUP BY model_pct, content_pct, recency_pct
 """

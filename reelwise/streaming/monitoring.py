@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.epochs import period_start
 from reelwise.operators.collaborative import predict
-from reelwise.operators.history import valid_events
+from reelwise.operators.live_ratings import valid_events
 from reelwise.operators.recommendation_log import visits
 from reelwise.sources.models import FactorModel
 from reelwise.streaming.job import StreamJob
@@ -21,6 +21,7 @@ from reelwise.streaming.tables import UpsertTable
 from reelwise.workspace import materialize
 
 SECONDS_PER_HOUR = 3_600
+TRAFFIC_COUNTS = ["event_count", "null_user_events", "user_count", "known_users"]
 
 
 def _sums_per(key: str) -> Callable[[DataFrame], DataFrame]:
@@ -39,16 +40,16 @@ class ActiveUsers(StreamJob):
 
     @property
     def table(self) -> UpsertTable:
-        schema = "batch_start bigint, event_count bigint, null_user_events bigint, user_count bigint, known_users bigint"
+        schema = ", ".join(f"{name} bigint" for name in ["batch_start", *TRAFFIC_COUNTS])
         return UpsertTable(self.spark, f"{self.folder}/counts", schema, ["batch_start"], _sums_per("batch_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = visits(stream).selectExpr(
-            "batch_start", "1 AS event_count", "int(user_id IS NULL) AS null_user_events", "0 AS user_count", "0 AS known_users"
-        )
+        """One row of increments per event, and one more per user's first event in a period."""
+        events = visits(stream).selectExpr("batch_start", "1", "int(user_id IS NULL)", "0", "0")
         first_visits = visits(stream).where("user_id IS NOT NULL").dropDuplicates()
         users = first_visits.join(self.model.users.selectExpr("user_id", "1 AS known"), "user_id", "left")
-        return events.union(users.selectExpr("batch_start", "0", "0", "1", "coalesce(known, 0)"))
+        increments = events.union(users.selectExpr("batch_start", "0", "0", "1", "coalesce(known, 0)"))
+        return increments.toDF("batch_start", *TRAFFIC_COUNTS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators import history
+from reelwise.operators.blocks import on_all_cores
 from reelwise.operators.catalog import roll_up_phrases, tag_phrases
-from reelwise.operators.skew import on_all_cores
+from reelwise.operators.live_ratings import current_ratings, from_events, from_history, is_valid_event, valid_events
 from reelwise.operators.users import RATING_ORDER, with_title
 from reelwise.sources.messages import decode_movies
 from reelwise.sources.tables import SCHEMAS
@@ -27,18 +27,18 @@ class RatingUpsert(StreamJob):
     @property
     def table(self) -> UpsertTable:
         schema = f"{SCHEMAS['ratings']}, origin string"
-        return UpsertTable(self.spark, f"{self.folder}/ratings", schema, PAIR, history.current_ratings)
+        return UpsertTable(self.spark, f"{self.folder}/ratings", schema, PAIR, current_ratings)
 
     @property
     def rejected(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/rejected", SCHEMAS["rating_events"])
 
     def prepare(self) -> None:
-        self.table.create(history.current_ratings(history.from_history(self.ratings)))
+        self.table.create(current_ratings(from_history(self.ratings)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rejected.write(batch.where(~history.is_valid_event()), batch_id)
-        self.table.upsert(history.from_events(batch), batch_id)
+        self.rejected.write(batch.where(~is_valid_event()), batch_id)
+        self.table.upsert(from_events(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -128,11 +128,12 @@ class UserStats(StreamJob):
         self.table.create(_add_up_records(_pair_records(self.ratings).selectExpr("*", "1L AS rated_movies")))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return history.valid_events(stream)
+        return valid_events(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = self.live_ratings.write(batch, batch_id)
-        earlier = self.ratings.select(*PAIR).union(self.live_ratings.read().where(f"batch_id < {batch_id}").select(*PAIR))
+        earlier_events = self.live_ratings.read().where(f"batch_id < {batch_id}")
+        earlier = self.ratings.select(*PAIR).union(earlier_events.select(*PAIR))
         known = earlier.join(events.select(*PAIR).distinct(), PAIR).distinct().selectExpr("*", "0L AS rated_movies")
         self.table.upsert(_pair_records(events).join(known, PAIR, "left").fillna(1, ["rated_movies"]), batch_id)
 

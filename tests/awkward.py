@@ -78,7 +78,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "movie_tags": tags + tags[:10] + [(99, 129, "unlisted", 1)],
         "movies": [(movie_id, title(movie_id), pick(GENRES)) for movie_id in MOVIES[:-4]],
         "user_factors": [(user_id, special_users.get(user_id) or vector()) for user_id in USERS if user_id % 6 != 3],
-        "movie_factors": [(movie_id, twin if movie_id % 4 == 0 else vector()) for movie_id in MOVIES if movie_id % 11 != 2],
+        "movie_factors": [(key, twin if key % 4 == 0 else vector()) for key in MOVIES if key % 11 != 2],
         "rating_events": events + events[:15],
         "rating_files": [(f"file_{number}.json", moment(), body()) for number in range(40)],
         "movie_messages": [(offset, moment(), message()) for offset in range(60)],

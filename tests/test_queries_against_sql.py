@@ -28,7 +28,8 @@ def test_query_matches_its_statement_on_edge_cases(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["duplicate_report", "missing_reference_report", "saved_model_rmse", "recommend_run", "stream_recommend_log"]
+    "name",
+    ["duplicate_report", "missing_reference_report", "saved_model_rmse", "recommend_run", "stream_recommend_log"],
 )
 def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)

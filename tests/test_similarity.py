@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelwise.operators import similarity
+from reelwise.operators import neighbours, similarity
 from reelwise.plans import catalog, network, network_sql
 from tests.helpers import assert_rows, frame, sql_rows
 
@@ -49,11 +49,11 @@ def test_nearest_movies(weights, cosines, head_size, tile_side):
     for movie, row in enumerate(cosines):
         others = sorted((-round(cosine, 9), other) for other, cosine in enumerate(row) if other != movie and cosine > 0)
         expected += [(movie, rank, other, row[other]) for rank, (_, other) in enumerate(others[:10], 1)]
-    assert_rows(similarity.nearest_movies(weights, head_size=head_size, tile_side=tile_side), expected)
+    assert_rows(neighbours.nearest_movies(weights, head_size=head_size, tile_side=tile_side), expected)
 
 
 def test_approximate_neighbours_keep_their_guarantee(weights, cosines):
-    rows = similarity.nearest_movies(weights, thoroughness=0.5, head_size=3).collect()
+    rows = neighbours.nearest_movies(weights, thoroughness=0.5, head_size=3).collect()
     assert all(row.similarity == pytest.approx(cosines[row.movie_id][row.similar_movie_id]) for row in rows)
     for last in (row for row in rows if row.rank == 10):
         listed = {last.movie_id} | {row.similar_movie_id for row in rows if row.movie_id == last.movie_id}

@@ -45,7 +45,7 @@ def test_csv_with_windows_line_ends_and_an_inferred_schema(spark, tmp_path):
 
 def test_a_second_load_replaces_good_and_bad_lines(spark, tmp_path):
     for user in (1, 2):
-        lines = [("a.csv", 1, "tags", "header"), ("a.csv", 2, "tags", f"{user},2,x,"), ("a.csv", 3, "tags", f'{user},"')]
+        lines = [("a.csv", n, "tags", text) for n, text in enumerate(["header", f"{user},2,x,", f'{user},"'], 1)]
         delivery = deliveries.load_delivery(table(spark, "upload_lines", lines), "tags", str(tmp_path))
     assert_rows(delivery.accepted, [("a.csv", 2, 2, 2, "x", None)])
     assert_rows(delivery.rejected, [("a.csv", 3, "bad_shape", '2,"')])
@@ -58,7 +58,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_only_one_strict_json_object_is_readable(spark):
     # All of these bodies are made up, and the unreadable ones are damaged on purpose.
-    unreadable = ["{} x", "{},{}", "{}]", "[{}]", "null", "3", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}']
+    unreadable = ["{} x", "{},{}", "{}]", "[{}]", "null", "3"]
+    unreadable += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}']
     readable = {
         ' {"userId": 1, "userId": -0, "rating": 1e0}\n': (0, 1.0),
         '{"userId": 1, "userId": null, "rating": 7}': (None, 7.0),
@@ -96,7 +97,8 @@ def test_one_user_is_read_from_one_bucket(spark, tmp_path):
 
 def test_a_failed_save_leaves_the_earlier_model(spark, tmp_path):
     def model(value: float) -> FactorModel:
-        return FactorModel(table(spark, "user_factors", [(2**40, [value])]), table(spark, "movie_factors", [(1, [value])]))
+        users = table(spark, "user_factors", [(2**40, [value])])
+        return FactorModel(users, table(spark, "movie_factors", [(1, [value])]))
 
     with pytest.raises(FileNotFoundError):
         FactorModel.load(spark, str(tmp_path))
@@ -123,7 +125,8 @@ def test_distinct_counts_are_close(spark, data_dir):
     estimates = {row.table_name: row[1:] for row in audits.approx_distinct_counts(spark, data_dir).collect()}
     assert estimates.keys() == sources.keys()
     for name, rows in sources.items():
-        (exact,) = sql_rows(f"SELECT count(*), count(DISTINCT user_id), count(DISTINCT movie_id), {pairs} FROM ({rows})", data_dir)
+        counts = f"SELECT count(*), count(DISTINCT user_id), count(DISTINCT movie_id), {pairs} FROM ({rows})"
+        (exact,) = sql_rows(counts, data_dir)
         assert estimates[name][0] == exact[0]
         assert estimates[name][1:] == pytest.approx(exact[1:], rel=0.02)
 

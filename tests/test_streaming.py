@@ -31,7 +31,12 @@ JOBS = [
     (monitoring.ModelError, "rating_events", ["model"], streams_sql.STREAM_MODEL_ERROR),
     (recommend.LiveRecommender, "rating_events", ["model", "movies"], streams_sql.STREAM_RECOMMEND),
     (recommend.RecommendationLogger, "rating_events", ["model", "movies"], streams_sql.STREAM_RECOMMEND_LOG),
-    (recommend.LiveHybridRecommender, "rating_events", ["model", "ratings", "content"], streams_sql.STREAM_HYBRID_RECOMMEND),
+    (
+        recommend.LiveHybridRecommender,
+        "rating_events",
+        ["model", "ratings", "content"],
+        streams_sql.STREAM_HYBRID_RECOMMEND,
+    ),
 ]
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 

@@ -3,6 +3,7 @@
 import math
 
 from reelwise.functions import epochs, scores
+from reelwise.jobs.catalog_store import CATALOG_SCHEMA
 from reelwise.operators import audits, catalog, features, graph, history, hybrid, keywords, users
 from tests.helpers import assert_rows, frame, table
 
@@ -54,13 +55,13 @@ def test_tokens_fall_in_their_murmur_buckets(spark):
 
 def test_term_weights(spark):
     rows = [(1, "a a", "b", "", None), (2, "b", "", "", None), (3, "b", "c", "", None)]
-    weights = features.term_weights(frame(spark, rows, "movie_id long, title string, genres string, tag string, year int"))
+    weights = features.term_weights(frame(spark, rows, CATALOG_SCHEMA))
     in_every_movie = [(movie_id, "b", 1, 3, 0.0) for movie_id in (1, 2, 3)]
     assert_rows(weights, [(1, "a", 2, 1, 2 * math.log(2)), (3, "c", 1, 1, math.log(2)), *in_every_movie])
 
 
 def test_split_breaks_ties_by_movie_and_leaves_everyone_a_held_out_row(spark):
-    split = history.chronological_split(table(spark, "ratings", RATINGS)).select("user_id", "seq", "movie_id", "is_train")
+    split = history.chronological_split(table(spark, "ratings", RATINGS)).drop("rating", "rated_at")
     training = [(1, 1, 1, True), (1, 2, 3, True), (1, 3, 4, True), (1, 4, 2, True)]
     assert_rows(split, [*training, (1, 5, 5, False), (2, 1, 1, False)])
 
@@ -123,5 +124,5 @@ def test_node_sizes_and_important_nodes(spark):
     links = [(1, 2, 0.9), (1, 3, 0.9), (2, 3, 0.9), (4, 5, 0.8), (4, 6, 0.8), (5, 6, 0.8), (3, 4, 0.7)]
     edges = frame(spark, links, "source_movie long, target_movie long, similarity double")
     nodes = graph.node_metrics(edges, clean_catalog(spark))
-    assert_rows(nodes.select("movie_id", "node_size"), [(1, 38.0), (2, 38.0), (3, 50.0), (4, 48.0), (5, 36.0), (6, 36.0)])
+    assert_rows(nodes.select("movie_id", "node_size"), enumerate([38.0, 38.0, 50.0, 48.0, 36.0, 36.0], 1))
     assert_rows(graph.important_nodes(nodes).drop("title"), [(3, 8.0, 7.6), (4, 7.6, 7.6)])
