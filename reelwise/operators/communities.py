@@ -119,3 +119,26 @@ def find_communities(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     described = spread_join(members, sizes, "label", spread_by="node")
     modularity = _modularity(links, edge_count).scalar().alias("modularity")
     return described.select(F.expr("node AS movie_id"), "community_id", "community_size", modularity)
+
+
+def summarise_communities(members: DataFrame, edges: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each community's size, its inner and outer edges, and its movie with the most inner edges."""
+    placed = edges
+    for end in ("source", "target"):
+        homes = members.selectExpr(f"movie_id AS {end}_movie", f"community_id AS {end}_community")
+        placed = placed.join(homes, f"{end}_movie")
+    ends = placed.selectExpr(
+        "stack(2, source_movie, source_community, target_movie, target_community) AS (movie_id, community_id)",
+        "source_community = target_community AS is_inner",
+    )
+    movies = ends.groupBy("community_id", "movie_id").agg(
+        F.expr("count_if(is_inner) AS inner_ends"), F.expr("count_if(NOT is_inner) AS outer_ends")
+    )
+    summaries = movies.groupBy("community_id").agg(
+        F.expr("count(*) AS community_size"),
+        F.expr("sum(inner_ends) DIV 2 AS inner_edges"),
+        F.expr("sum(outer_ends) AS outer_edges"),
+        F.expr("min(struct(-inner_ends, movie_id)).movie_id AS central_movie"),
+    )
+    named = summaries.join(titles.toDF("central_movie", "central_title"), "central_movie", "left")
+    return named.select(*summaries.columns, "central_title")

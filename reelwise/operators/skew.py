@@ -9,13 +9,17 @@ from reelwise.workspace import materialize
 
 ROWS_PER_SHARD = 20_000
 SHARDS_PER_PARTITION = 16
-COPIES_PER_TASK = 2
+MAX_LISTED_KEYS = 1_000
 
 # Only the heaviest keys are split, which bounds the broadcast that names them. Any other key holds
 # less than a hundred-thousandth of the work and is joined whole.
 MAX_HOT_KEYS = 100_000
 
 
+def _is_among(key: str, values: list[int]) -> Column:
+    return F.expr(f"{key} IN ({', '.join(map(str, values))})")
+
+
 def heaviest(keys: DataFrame, load: str) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` rows with the greatest ``load``, marked for broadcast."""
     return F.broadcast(keys.orderBy(F.expr(load).desc(), *keys.columns).limit(MAX_HOT_KEYS))
@@ -52,7 +56,7 @@ class Census:
         busiest = sizes.where(f"count > {hot_above}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         totals = sizes.selectExpr("count(*)", "coalesce(sum(count), 0)")
         key_count, row_count, hot = totals.select("*", busiest.agg(F.collect_list(key)).scalar()).first()
-        return cls(key_count, row_count, F.expr(f"{key} IN ({', '.join(map(str, hot))})") if hot else None)
+        return cls(key_count, row_count, _is_among(key, hot) if hot else None)
 
 
 def spread_join(
@@ -72,6 +76,18 @@ def spread_join(
     return salted.join(repeated, [key, "_shard"], how).drop("_shard")
 
 
+def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+    """The ``rows`` whose integer ``key`` is among the distinct ``keys``.
+
+    A few keys become a filter, which lets the scan of a table that is clustered by the key skip most of
+    its files. More are joined.
+    """
+    listed = [row[key] for row in keys.take(max_listed + 1)]
+    if 0 < len(listed) <= max_listed:
+        return rows.where(_is_among(key, listed))
+    return rows.join(keys, key, "left_semi")
+
+
 def number_rows(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
     """Add ``seq``, a row's position from 1 in its group, and ``group_size``.
 

@@ -36,6 +36,14 @@ def _split_with_histories(tables: Tables) -> tuple[DataFrame, UserHistories]:
     return split, UserHistories.of(split.where("is_train"), is_distinct=True)
 
 
+def _split_with_ranker(tables: Tables) -> tuple[DataFrame, HybridRanker]:
+    """The split, and a ranker that knows only its training rows."""
+    (split, histories), content = side_by_side(
+        tables.spark, lambda: _split_with_histories(tables), lambda: MovieContent.of(catalog_of(tables))
+    )
+    return split, HybridRanker(histories, content)
+
+
 def release_year_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates released at most a year after the user was last active, with scaled predictions."""
     tables = Tables(spark, data_dir)
@@ -134,13 +142,17 @@ def precision_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out precision at ten of 21 blends of the three signals, with only training history."""
     tables = Tables(spark, data_dir)
-    (split, train_histories), content = side_by_side(
-        spark, lambda: _split_with_histories(tables), lambda: MovieContent.of(catalog_of(tables))
-    )
-    ranker = HybridRanker(train_histories, content)
+    split, ranker = _split_with_ranker(tables)
     return evaluation.search_weights(ranker.signals(ranker.candidates(FactorModel.from_tables(tables))), split)
 
 
+def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, NDCG and hit rate of the unseen-movie ranking at the dashboard's page sizes."""
+    tables = Tables(spark, data_dir)
+    split, ranker = _split_with_ranker(tables)
+    return evaluation.ranking_metrics(ranker.recommend(FactorModel.from_tables(tables), unseen_only=True), split)
+
+
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, how many hybrid top tens it is in and how many users rated it."""
     tables = Tables(spark, data_dir)

@@ -163,6 +163,20 @@ SELECT model_pct, content_pct, recency_pct, count(liked) AS hits,
 FROM shown LEFT JOIN ({_RELEVANT_PAIRS}) USING (user_id, movie_id) GROUP BY model_pct, content_pct, recency_pct
 """
 
+RANKING_METRICS = f"""
+WITH per_user AS (
+    SELECT list_length, count(*) AS relevant, count(*) FILTER (rank <= list_length) AS hits,
+           coalesce(sum(1 / log2(rank + 1)) FILTER (rank <= list_length), 0) AS gain
+    FROM (SELECT *, unnest([5, 10, 20]) AS list_length FROM ({_RELEVANT_PAIRS}))
+    LEFT JOIN ({_unseen_ranking(_TRAINING_ROWS)}) USING (user_id, movie_id) GROUP BY list_length, user_id
+)
+SELECT list_length, count(*) AS user_count, avg(hits / list_length) AS mean_precision,
+       avg(hits / relevant) AS mean_recall,
+       avg(gain / list_sum([1 / log2(place + 2) FOR place IN range(least(relevant, list_length))])) AS mean_ndcg,
+       avg((hits > 0)::INTEGER) AS hit_rate
+FROM per_user GROUP BY list_length
+"""
+
 RECOMMENDATION_EXPOSURE = f"""
 WITH marks AS (
     SELECT movie_id, rank, rated

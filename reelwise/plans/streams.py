@@ -61,6 +61,14 @@ def log_top_ten_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation_log.top_of_log_per_user(_log_head(Tables(spark, data_dir)))
 
 
+def log_latest_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's most recent list in the recommendation log, which holds no movie twice."""
+    tables = Tables(spark, data_dir)
+    latest = recommendation_log.latest_visits(recommendation_log.visits(tables["rating_events"]))
+    lists = recommendation_log.live_lists(latest, FactorModel.from_tables(tables), tables["movies"])
+    return latest.join(lists, "user_id")
+
+
 def stream_hybrid_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the hybrid top ten of every rating user current, with their live ratings in the history."""
     tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "live_hybrid_lists")

@@ -65,6 +65,11 @@ SELECT user_id,
 FROM ({STREAM_RECOMMEND_LOG}) QUALIFY place <= 10
 """
 
+LOG_LATEST_LISTS = f"""
+SELECT user_id, * EXCLUDE (user_id) FROM ({STREAM_RECOMMEND_LOG})
+QUALIFY batch_start = max(batch_start) OVER (PARTITION BY user_id)
+"""
+
 STREAM_HYBRID_RECOMMEND = f"""
 SELECT user_id, rank, movie_id, predicted, similarity, recency, final_score
 FROM ({hybrid_ranking(best_predictions(100), _ALL_HISTORY)}) SEMI JOIN ({_VALID_EVENTS}) USING (user_id)

@@ -2,12 +2,17 @@
 
 from dataclasses import dataclass, field
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.sources import folders
 from reelwise.sources.tables import Tables
 
 
+def _holds_mllib_model(spark: SparkSession, path: str) -> bool:
+    return folders.exists(spark, f"{path}/itemFactors")
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """One vector per user and per movie. A predicted rating is the dot product of the two.
@@ -25,8 +30,7 @@ class FactorModel:
         return cls(tables["user_factors"], tables["movie_factors"], settings or {})
 
     @classmethod
-    def from_mllib(cls, model) -> "FactorModel":
-        """Take over the vectors of a ``pyspark.ml.recommendation.ALSModel``."""
+    def from_mllib(cls, model: ALSModel) -> "FactorModel":
         return cls(
             model.userFactors.selectExpr("bigint(id) AS user_id", "features"),
             model.itemFactors.selectExpr("bigint(id) AS movie_id", "features"),
@@ -35,14 +39,17 @@ class FactorModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return folders.current_version(spark, path) is not None
+        return folders.current_version(spark, path) is not None or _holds_mllib_model(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
+        """Load a folder written by ``save``, or else one written by MLlib's ``ALSModel``."""
         version = folders.current_version(spark, path)
-        if version is None:
-            raise FileNotFoundError(f"No model has been saved at {path}")
-        return cls.from_tables(Tables(spark, version.folder), version.facts)
+        if version is not None:
+            return cls.from_tables(Tables(spark, version.folder), version.facts)
+        if _holds_mllib_model(spark, path):
+            return cls.from_mllib(ALSModel.load(path))
+        raise FileNotFoundError(f"No model has been saved at {path}")
 
     @property
     def rank(self) -> int:

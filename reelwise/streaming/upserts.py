@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.operators.blocks import on_all_cores
 from reelwise.operators.catalog import roll_up_phrases, tag_phrases
 from reelwise.operators.live_ratings import current_ratings, from_events, from_history, is_valid_event, valid_events
+from reelwise.operators.skew import rows_of_keys
 from reelwise.operators.users import RATING_ORDER, with_title
 from reelwise.sources.messages import decode_movies
 from reelwise.sources.tables import SCHEMAS
@@ -109,6 +110,7 @@ class UserStats(StreamJob):
     """Keeps each user's number of rated movies, last rating time and top rating current.
 
     A batch adds to the count only the movies that neither ``ratings`` nor an earlier batch has for the user.
+    Looking these up reads little if ``ratings`` is stored sorted by user.
     """
 
     ratings: DataFrame
@@ -133,7 +135,8 @@ class UserStats(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = self.live_ratings.write(batch, batch_id)
         earlier_events = self.live_ratings.read().where(f"batch_id < {batch_id}")
-        earlier = self.ratings.select(*PAIR).union(earlier_events.select(*PAIR))
+        users = events.select("user_id").distinct()
+        earlier = rows_of_keys(self.ratings.select(*PAIR).union(earlier_events.select(*PAIR)), users, "user_id")
         known = earlier.join(events.select(*PAIR).distinct(), PAIR).distinct().selectExpr("*", "0L AS rated_movies")
         self.table.upsert(_pair_records(events).join(known, PAIR, "left").fillna(1, ["rated_movies"]), batch_id)
 

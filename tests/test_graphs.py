@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from reelwise.operators.clusters import movie_clusters
-from reelwise.operators.communities import find_communities
+from reelwise.operators.communities import find_communities, summarise_communities
 from reelwise.plans import network, network_sql
 from tests.helpers import assert_rows, frame, sql_rows
 
@@ -73,6 +73,13 @@ def test_two_triangles_are_two_communities(spark):
     assert_rows(find_communities(frame(spark, edges, EDGES)), expected)
 
 
+def test_community_summary(spark):
+    edges = frame(spark, [(a, b, 0.9) for a, b in [(1, 2), (2, 3), (4, 5), (3, 4), (3, 5)]], EDGES)
+    members = frame(spark, [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)], "movie_id long, community_id long")
+    titles = frame(spark, [(2, "Echo")], "movie_id long, title string")
+    assert_rows(summarise_communities(members, edges, titles), [(1, 3, 2, 2, 2, "Echo"), (4, 2, 1, 2, 4, None)])
+
+
 def test_a_very_similar_bridge_does_not_join_two_triangles(spark):
     edges = [(1, 2, 0.7), (1, 3, 0.8), (2, 3, 0.8), (4, 5, 0.8), (4, 6, 0.8), (5, 6, 0.7), (3, 4, 0.99)]
     assert_good_communities(find_communities(frame(spark, edges, EDGES)).collect(), edges)

@@ -33,7 +33,7 @@ def test_stage_by_stage_the_recommendations_follow_from_the_saved_model(spark, a
 
 def test_preprocessing_replaces_or_keeps_its_outputs(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,2,3.5,86400\n")
-    (tmp_path / "movie_tags.csv").write_text('userId,movieId,tag,timestamp\n1,2,"Slow, sad",\n')
+    (tmp_path / "tags.csv").write_text('userId,movieId,tag,timestamp\n1,2,"Slow, sad",\n')
 
     def catalog_after(title: str, *switches: str):
         (tmp_path / "movies.csv").write_text(f'movieId,title,genres\n2,"{title}",Drama\n')
