@@ -1,4 +1,4 @@
-"""Dot products, stable comparison of scores, and the labels that the dashboard puts on them."""
+"""Stable comparison of scores, and the labels that the dashboard puts on them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,11 +15,6 @@ HIGH_TIER = 4.5
 MEDIUM_TIER = 3.5
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product of two array columns, in double precision."""
-    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)")
-
-
 def comparable(score: str, decimals: int = SCORE_DECIMALS) -> Column:
     """A sort key that orders like the score cut to ``decimals``, without decimal arithmetic."""
     return F.expr(f"rint(({score}) * 1e{decimals})")

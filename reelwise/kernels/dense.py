@@ -6,7 +6,6 @@ list is scored again in double precision, so the result is exact.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from reelwise.kernels.arrays import list_column, matrix, places_in_runs, ragged
 
@@ -15,16 +14,6 @@ MIN_PANEL = 512
 VALUES_PER_STEP = 50_000
 
 
-def paired_products(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The dot product of each row's two vectors in double precision; null if either is null."""
-    known = pc.and_(left.is_valid(), right.is_valid())
-    products = np.zeros(0)
-    if known.true_count:
-        sides = (matrix(pa.chunked_array([side.filter(known)])) for side in (left, right))
-        products = np.einsum("ij,ij->i", *(side.astype(np.float64) for side in sides))
-    return pc.replace_with_mask(pa.nulls(len(left), pa.float64()), known, pa.array(products))
-
-
 class _Screen:
     """The movies of a block, longest vector first, in panels that fit the processor's cache."""
 

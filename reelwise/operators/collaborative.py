@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.dense import paired_products
+from reelwise.functions.vectors import dot
 from reelwise.operators.blocks import row_counts
 from reelwise.operators.skew import hot_keys, spread_join
 from reelwise.operators.top_movies import flatten, top_lists
@@ -29,8 +29,6 @@ def predict(rows: DataFrame, model: FactorModel, name: str = "predicted", keep_u
     for key, vectors in [("movie_id", model.movies), ("user_id", model.users)]:
         lookup = vectors.selectExpr(key, f"features AS {key}_features")
         scored = spread_join(scored, lookup, key, spread_by, how, hot=hot_keys(rows, key))
-    # On whole tables of ratings, Arrow batches are several times faster than Spark's array functions.
-    dot = F.arrow_udf(paired_products, "double")
     return scored.select(*rows.columns, dot("user_id_features", "movie_id_features").alias(name))
 
 

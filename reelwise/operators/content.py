@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import dot
+from reelwise.functions.vectors import dense, unit
 from reelwise.kernels.profiles import candidate_facts, summed_profiles
 from reelwise.operators.blocks import block_count, by_block, in_every_block
 from reelwise.operators.features import hash_tokens, with_content_tokens
@@ -48,9 +48,6 @@ class MovieContent:
     def width(self) -> int:
         return len(self.movies_per_bucket)
 
-    def _dense(self, entries: str) -> str:
-        return f"transform(sequence(0, {self.width - 1}), bucket -> coalesce({entries}[bucket], 0D))"
-
     def weights(self) -> DataFrame:
         """One row per movie and bucket that holds any of its tokens. The bucket is the ``term``."""
         entries = self.rows.selectExpr("movie_id", "inline(arrays_zip(buckets, counts, weights)) AS (term, tf, weight)")
@@ -58,21 +55,25 @@ class MovieContent:
         return entries.selectExpr("movie_id", "term", "bigint(tf) AS tf", df, "weight")
 
     def unit_vectors(self) -> DataFrame:
-        """The movies whose vector is not all zero, with it as dense ``features`` of length 1."""
-        units = to_unit_length(self.rows, "weights").selectExpr("*", "map_from_arrays(buckets, weights) AS entries")
-        return units.selectExpr("movie_id", "year", f"{self._dense('entries')} AS features")
+        """Each movie's ``year``, and its vector as dense ``features`` of length 1."""
+        return self.rows.select("movie_id", "year", unit(dense("buckets", "weights", self.width)).alias("features"))
 
     def _with_hot_sums(self, histories: UserHistories) -> DataFrame:
         """The users, with the ``summed`` vector and ``summed_rows`` of those whose history is not in their row."""
         if histories.hot_pairs is None:
             return histories.users.selectExpr("*", "cast(NULL AS array<double>) AS summed", "0L AS summed_rows")
-        # An entry of weight 1 in a bucket of its own counts the rows.
-        entries = "inline(arrays_zip(array_append(buckets, -1), array_append(weights, 1D))) AS (bucket, weight)"
-        rated = histories.hot_pairs.join(self.rows, "movie_id").selectExpr("user_id", "history_rows", entries)
-        cells = rated.groupBy("user_id", "bucket").agg(F.expr("sum(history_rows * weight) AS total"))
-        sums = cells.groupBy("user_id").agg(F.expr("map_from_entries(collect_list(struct(bucket, total))) AS totals"))
-        dense = sums.selectExpr("user_id", f"{self._dense('totals')} AS summed", "bigint(totals[-1]) AS summed_rows")
-        return histories.users.join(dense, "user_id", "left").fillna(0, ["summed_rows"])
+        rated = histories.hot_pairs.join(self.rows, "movie_id")
+        entries = rated.selectExpr("*", "posexplode_outer(buckets) AS (place, bucket)")
+        cells = entries.groupBy("user_id", "bucket").agg(
+            F.expr("sum(history_rows * weights[place]) AS total"),
+            F.expr("sum(history_rows) FILTER (WHERE coalesce(place, 0) = 0) AS first_entries"),
+        )
+        sums = cells.groupBy("user_id").agg(
+            F.expr("collect_list(struct(bucket, total)) FILTER (WHERE bucket IS NOT NULL) AS cells"),
+            F.expr("sum(first_entries) AS summed_rows"),
+        )
+        summed = sums.select("user_id", dense("cells.bucket", "cells.total", self.width).alias("summed"), "summed_rows")
+        return histories.users.join(summed, "user_id", "left").fillna(0, ["summed_rows"])
 
     def _per_block(
         self, users: DataFrame, named: str, id_count: int, kernel: Callable, kept: list[str], added: str
@@ -134,12 +135,6 @@ class MovieContent:
         return histories.with_hot_times(rows.where("similarity IS NOT NULL"))
 
 
-def to_unit_length(rows: DataFrame, vector: str) -> DataFrame:
-    """Scale the array column ``vector`` to length 1. Rows in which it is all zero are left out."""
-    measured = rows.withColumn("_length", F.sqrt(dot(vector, vector))).where(f"exists({vector}, value -> value != 0)")
-    return measured.withColumn(vector, F.expr(f"transform({vector}, value -> value / _length)")).drop("_length")
-
-
 def profile_weights(profiles: DataFrame) -> DataFrame:
     """The mean vectors, as one row per user and bucket with a weight above 0."""
     entries = profiles.selectExpr("user_id", "posexplode(total) AS (bucket, total)", "history_rows").where("total > 0")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import SCORE_DECIMALS, comparable
+from reelwise.functions.vectors import unit
 from reelwise.operators.collaborative import LIST_LENGTH
-from reelwise.operators.content import MovieContent, to_unit_length
+from reelwise.operators.content import MovieContent
 from reelwise.operators.history import last_activity, recency
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.operators.user_histories import UserHistories
@@ -101,7 +102,7 @@ class HybridRanker:
         """The unrated movies within the release limit that best fit each profile. Needs no model."""
         profiles = materialize(self.content.profiles(self.histories).where("last_year IS NOT NULL"), "profiles")
         limit = f"last_year + {YEARS_AFTER_LAST_ACTIVITY} AS max_year"
-        users = to_unit_length(profiles, "total").selectExpr("user_id", "total AS features", limit)
+        users = profiles.select("user_id", unit("total").alias("features"), F.expr(limit))
         movies = self.content.unit_vectors().where("year IS NOT NULL")
         lists = top_lists(users, movies, count, exclude=self.histories.rated_lists(), decimals=SCORE_DECIMALS)
         return flatten(lists, "similarity").where("similarity > 0")

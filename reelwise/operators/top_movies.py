@@ -15,17 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import comparable, dot
+from reelwise.functions.scores import comparable
+from reelwise.functions.vectors import length
 from reelwise.kernels.dense import best_movies
 from reelwise.operators.blocks import block_count, by_block, in_every_block, row_counts
 from reelwise.operators.skew import first_per_group, number_rows
 from reelwise.workspace import materialize
 
-MOVIES_PER_BLOCK = 65_536
+MOVIES_PER_BLOCK = 100_000
 MIN_USERS_PER_BLOCK = 250
 MAX_USERS_PER_BLOCK = 50_000
 WAVE_GROWTH = 4
 
+# Bounds are loosened by this much, so that floating-point error never prunes a tie.
+SLACK = 1e-8
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -72,12 +76,12 @@ class _Search:
             wave = range(searched, min(WAVE_GROWTH * searched, len(longest)))
             found = materialize(found, "top-lists")
             lengths = ", ".join(f"{longest[block]!r}D" for block in wave)
-            hopeful = f"filter(array({lengths}), longest -> length * longest * (1 + 1e-9) + 1e-8 >= floor)"
             visits = (
                 users.join(found, "user_id", "left")
-                .select("*", F.expr(floor), F.sqrt(dot("features", "features")).alias("length"))
-                .selectExpr(*users.columns, "floor", f"posexplode({hopeful})")
-                .selectExpr(*users.columns, "floor", f"pos + {searched} AS movie_block")
+                .select(*users.columns, F.expr(floor), length("features").alias("length"))
+                .selectExpr("*", f"posexplode(array({lengths})) AS (place, longest)")
+                .where(f"length * longest * (1 + {SLACK}) + {SLACK} >= floor")
+                .selectExpr(*users.columns, "floor", f"place + {searched} AS movie_block")
             )
             found, searched = self.merged(found.union(self.lists(visits, wave))), wave.stop
         return found
@@ -106,7 +110,7 @@ def top_lists(
         search = _Search(movies.selectExpr("*", "0 AS movie_block"), exclude, user_blocks, count, decimals)
         return search.lists(users.selectExpr("*", "0 AS movie_block"), range(1))
 
-    measured = movies.withColumn("length", F.sqrt(dot("features", "features")))
+    measured = movies.withColumn("length", length("features"))
     ranked = number_rows(measured, [], [F.desc("length"), "movie_id"])
     blocked = ranked.selectExpr(*movies.columns, f"int((seq - 1) DIV {movies_per_block}) AS movie_block")
     block_starts = ranked.where(f"(seq - 1) % {movies_per_block} = 0").select("length").collect()
