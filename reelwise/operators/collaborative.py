@@ -32,6 +32,10 @@ def predict(rows: DataFrame, model: FactorModel, name: str = "predicted", keep_u
     return scored.select(*rows.columns, dot("user_id_features", "movie_id_features").alias(name))
 
 
+def ratings_of_unknown_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    return spread_join(ratings, model.users.select("user_id"), "user_id", "movie_id, rated_at", "left_anti")
+
+
 def recommend_lists(model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
     """Per user, the ``count`` movies with the highest predictions, as ``movie_ids`` and ``scores``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwise.kernels.graphs import last_merges
 from reelwise.operators.clusters import LABELS, follow_labels
-from reelwise.operators.skew import spread_join
+from reelwise.operators.skew import hot_keys, spread_join
 from reelwise.workspace import materialize
 
 # Once the passes have contracted the graph to this many links, one task makes the remaining merges.
@@ -24,7 +24,7 @@ SIMILARITY_SHARE = 0.3
 
 def _degrees(links: DataFrame, *further: Column) -> DataFrame:
     ends = links.selectExpr("explode(array(a, b)) AS node", "*")
-    return ends.groupBy("node").agg(F.expr("sum(edges) AS degree"), *further)
+    return materialize(ends.groupBy("node").agg(F.expr("sum(edges) AS degree"), *further), "degrees")
 
 
 def _with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -35,14 +35,15 @@ def _with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return described
 
 
-def _by_closeness(links: DataFrame) -> DataFrame:
-    """Edges with a ``closeness`` made of their ends' share of common neighbours and their similarity.
-
-    The share is estimated from MinHash sketches of the neighbourhoods, so no triangles are listed.
-    """
+def _neighbourhood_sketch() -> Column:
+    """A MinHash sketch of a node and its neighbours, which spares listing the graph's triangles."""
     minima = ", ".join(f"min(least(hash(a, {seed}), hash(b, {seed})))" for seed in range(SKETCH_SIZE))
+    return F.expr(f"array({minima}) AS sketch")
+
+
+def _with_closeness(sketched: DataFrame) -> DataFrame:
+    """Add an edge's ``closeness``, made of its ends' share of common neighbours and their similarity."""
     overlap = f"size(array_intersect(a_sketch, b_sketch)) / {SKETCH_SIZE}"
-    sketched = _with_ends(links, _degrees(links, F.expr(f"array({minima}) AS sketch")))
     return sketched.selectExpr("*", f"{overlap} + {SIMILARITY_SHARE}D * similarity AS closeness")
 
 
@@ -71,7 +72,8 @@ def _merges(described: DataFrame, edge_count: int, preference: str) -> DataFrame
         F.expr("sum(degree) AS offered"), F.expr("max(struct(edges / degree, node)).node AS favourite")
     )
     still_gains = f"2D * {edge_count} * edges > double(degree) * (label_degree + offered - degree)"
-    return free.join(totals, "label").where(f"node = favourite OR {still_gains}").select("node", "label")
+    weighed = spread_join(free, totals, "label", spread_by="node", hot=hot_keys(offers, "label"))
+    return weighed.where(f"node = favourite OR {still_gains}").select("node", "label")
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
@@ -98,12 +100,13 @@ def find_communities(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     single_movies = edges.selectExpr("source_movie AS a", "target_movie AS b", "1L AS edges", "similarity")
     links = materialize(single_movies, "links")
     edge_count = links.count()
-    steps = [_degrees(links).selectExpr("node", "node AS label")]
+    nodes = _degrees(links, _neighbourhood_sketch())
+    steps = [nodes.selectExpr("node", "node AS label")]
 
     def finish(rows: pa.Table) -> pa.Table:
         return last_merges(rows, edge_count)
 
-    merges = materialize(_merges(_by_closeness(links), edge_count, "closeness"), "merges")
+    merges = materialize(_merges(_with_closeness(_with_ends(links, nodes)), edge_count, "closeness"), "merges")
     while not merges.isEmpty():
         steps.append(merges)
         links = materialize(_contract(links, merges), "links")

@@ -62,7 +62,7 @@ class Census:
 def spread_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
-    """Inner or left join of ``rows``, which may have hot keys, with a few ``lookup`` rows per key.
+    """Inner, left, semi or anti join of ``rows``, which may have hot keys, with a few ``lookup`` rows per key.
 
     A hot key's rows are salted by the columns ``spread_by``, and only its lookup rows are repeated.
     The salt depends on the data alone, so a retried task places every row where it did before.
@@ -85,7 +85,7 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str, max_listed: int = M
     listed = [row[key] for row in keys.take(max_listed + 1)]
     if 0 < len(listed) <= max_listed:
         return rows.where(_is_among(key, listed))
-    return rows.join(keys, key, "left_semi")
+    return spread_join(rows, keys, key, ", ".join(rows.columns), "left_semi")
 
 
 def number_rows(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:

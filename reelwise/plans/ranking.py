@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.jobs.batch_recommend import recommend_and_export
 from reelwise.operators import catalog, evaluation, history, hybrid, serving, users
-from reelwise.operators.collaborative import LIST_LENGTH, recommend_lists
+from reelwise.operators.collaborative import LIST_LENGTH, ratings_of_unknown_users, recommend_lists
 from reelwise.operators.content import MovieContent
 from reelwise.operators.hybrid import HybridRanker
 from reelwise.operators.top_movies import flatten
@@ -81,7 +81,7 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_user_content_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated movies by content alone for the users who have ratings but no vector in the model."""
     tables = Tables(spark, data_dir)
-    ratings = tables["ratings"].join(tables["user_factors"], "user_id", "left_anti")
+    ratings = materialize(ratings_of_unknown_users(tables["ratings"], FactorModel.from_tables(tables)), "cold-ratings")
     best = HybridRanker.of(ratings, catalog_of(tables)).recommend_by_content()
     titled = serving.with_movie_details(best, catalog.clean_titles(tables["movies"]))
     return titled.select("user_id", "rank", "movie_id", "title", "similarity")

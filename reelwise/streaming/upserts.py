@@ -137,8 +137,9 @@ class UserStats(StreamJob):
         earlier_events = self.live_ratings.read().where(f"batch_id < {batch_id}")
         users = events.select("user_id").distinct()
         earlier = rows_of_keys(self.ratings.select(*PAIR).union(earlier_events.select(*PAIR)), users, "user_id")
-        known = earlier.join(events.select(*PAIR).distinct(), PAIR).distinct().selectExpr("*", "0L AS rated_movies")
-        self.table.upsert(_pair_records(events).join(known, PAIR, "left").fillna(1, ["rated_movies"]), batch_id)
+        known = earlier.distinct().join(events.select(*PAIR).distinct(), PAIR, "left_semi")
+        records = _pair_records(events).join(known.selectExpr("*", "0L AS rated_movies"), PAIR, "left")
+        self.table.upsert(records.fillna(1, ["rated_movies"]), batch_id)
 
     def result(self) -> DataFrame:
         return with_title(self.table.read(), self.movies, "top", "max_rating_movie").selectExpr(

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,19 +18,21 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir):
+    """The selected cases, running a few at a time, because a single small query leaves most cores idle."""
+    folders = {"sample": data_dir, "edge_cases": awkward_dir, "empty": empty_dir}
 
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement_on_edge_cases(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    threads = ThreadPoolExecutor(5)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["name"], case["tables"]): threads.submit(compare, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["duplicate_report", "missing_reference_report", "saved_model_rmse", "recommend_run", "stream_recommend_log"],
-)
-def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample", "edge_cases", "empty"])
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
