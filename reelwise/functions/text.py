@@ -31,8 +31,8 @@ def or_empty(text: Column | str) -> Column:
 
 
 def list_pieces(text: Column | str) -> Column:
-    """The lower-cased pieces of a ``|``-separated list, without their outer spaces."""
-    return F.transform(F.split(F.lower(text), LIST_SEPARATOR), lambda piece: F.trim(piece))
+    """The lower-cased pieces of a ``|``-separated list."""
+    return F.split(F.lower(text), LIST_SEPARATOR)
 
 
 def sorted_text(pieces: Column | str) -> Column:
@@ -42,7 +42,7 @@ def sorted_text(pieces: Column | str) -> Column:
 
 def normal_genres(genres: Column | str) -> Column:
     """``Sci-Fi| Action`` becomes ``action sci-fi``. Repeated and empty pieces stay."""
-    return or_empty(sorted_text(list_pieces(genres)))
+    return or_empty(sorted_text(F.transform(list_pieces(genres), lambda piece: F.trim(piece))))
 
 
 def tokenize(text: Column | str) -> Column:

@@ -24,7 +24,8 @@ def clean_titles(movies: DataFrame) -> DataFrame:
 
 def tag_phrases(tags: DataFrame) -> DataFrame:
     """One ``(movie_id, phrase)`` row for every non-empty piece of every tag."""
-    return tags.select("movie_id", F.explode(list_pieces("tag")).alias("phrase")).where("phrase != ''")
+    pieces = tags.select("movie_id", F.explode(list_pieces("tag")).alias("piece"))
+    return pieces.selectExpr("movie_id", "trim(piece) AS phrase").where("phrase != ''")
 
 
 def roll_up_phrases(phrases: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams that count traffic and watch the model's error.
 
-Both count an event or a user once however late the repeat comes, so their duplicate filters have no
-watermark and their state grows with the stream. For a long run, keep it on disk by setting
+By default, both count an event or a user once however late the repeat comes, so their duplicate filters
+have no watermark and their state grows with the stream. For a long run, keep it on disk by setting
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.epochs import period_start
 from reelwise.operators.collaborative import predict
 from reelwise.operators.live_ratings import valid_events
-from reelwise.operators.recommendation_log import visits
+from reelwise.operators.recommendation_log import first_visits, visits
 from reelwise.sources.models import FactorModel
 from reelwise.streaming.job import StreamJob
 from reelwise.streaming.tables import UpsertTable
@@ -34,9 +34,13 @@ def _sums_per(key: str) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass
 class ActiveUsers(StreamJob):
-    """Counts events, distinct users, and users that the model knows, per ten seconds of arrival."""
+    """Counts events, distinct users, and users that the model knows, per ten seconds of arrival.
+
+    See ``first_visits`` for ``max_delay``.
+    """
 
     model: FactorModel
+    max_delay: str | None = None
 
     @property
     def table(self) -> UpsertTable:
@@ -46,8 +50,8 @@ class ActiveUsers(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """One row of increments per event, and one more per user's first event in a period."""
         events = visits(stream).selectExpr("batch_start", "1", "int(user_id IS NULL)", "0", "0")
-        first_visits = visits(stream).where("user_id IS NOT NULL").dropDuplicates()
-        users = first_visits.join(self.model.users.selectExpr("user_id", "1 AS known"), "user_id", "left")
+        known = self.model.users.selectExpr("user_id", "1 AS known")
+        users = first_visits(stream, self.max_delay).join(known, "user_id", "left")
         increments = events.union(users.selectExpr("batch_start", "0", "0", "1", "coalesce(known, 0)"))
         return increments.toDF("batch_start", *TRAFFIC_COUNTS)
 

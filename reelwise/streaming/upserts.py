@@ -14,7 +14,7 @@ from reelwise.sources.messages import decode_movies
 from reelwise.sources.tables import SCHEMAS
 from reelwise.streaming.job import StreamJob
 from reelwise.streaming.tables import BatchLog, UpsertTable, greatest_per_key
-from reelwise.workspace import cached
+from reelwise.workspace import cached, materialize
 
 PAIR = ["user_id", "movie_id"]
 
@@ -101,6 +101,10 @@ def _add_up_records(rows: DataFrame) -> DataFrame:
     )
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(PAIR).agg(F.expr("min(first_batch) AS first_batch"))
+
+
 def _pair_records(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.expr("max(rated_at) AS last_rated_at"), F.expr(f"max({RATING_ORDER}) AS top"))
 
@@ -123,8 +127,9 @@ class UserStats(StreamJob):
         return UpsertTable(self.spark, f"{self.folder}/users", schema, ["user_id"], _add_up_records)
 
     @property
-    def live_ratings(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/live_ratings", SCHEMAS["ratings"])
+    def live_pairs(self) -> UpsertTable:
+        schema = "user_id bigint, movie_id bigint, first_batch bigint"
+        return UpsertTable(self.spark, f"{self.folder}/live_pairs", schema, PAIR, _first_sightings)
 
     def prepare(self) -> None:
         self.table.create(_add_up_records(_pair_records(self.ratings).selectExpr("*", "1L AS rated_movies")))
@@ -133,13 +138,13 @@ class UserStats(StreamJob):
         return valid_events(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.live_ratings.write(batch, batch_id)
-        earlier_events = self.live_ratings.read().where(f"batch_id < {batch_id}")
-        users = events.select("user_id").distinct()
-        earlier = rows_of_keys(self.ratings.select(*PAIR).union(earlier_events.select(*PAIR)), users, "user_id")
-        known = earlier.distinct().join(events.select(*PAIR).distinct(), PAIR, "left_semi")
-        records = _pair_records(events).join(known.selectExpr("*", "0L AS rated_movies"), PAIR, "left")
-        self.table.upsert(records.fillna(1, ["rated_movies"]), batch_id)
+        records = materialize(_pair_records(batch), "pair-records", reader=self.spark)
+        earlier_live = self.live_pairs.read().where(f"first_batch < {batch_id}")
+        earlier = earlier_live.select(PAIR).union(self.ratings.select(PAIR))
+        of_these_users = rows_of_keys(earlier, records.select("user_id").distinct(), "user_id")
+        known = of_these_users.distinct().join(records, PAIR, "left_semi").selectExpr("*", "0L AS rated_movies")
+        self.table.upsert(records.join(known, PAIR, "left").fillna(1, ["rated_movies"]), batch_id)
+        self.live_pairs.upsert(records.selectExpr(*PAIR, f"{batch_id}L AS first_batch"), batch_id)
 
     def result(self) -> DataFrame:
         return with_title(self.table.read(), self.movies, "top", "max_rating_movie").selectExpr(

@@ -1,7 +1,7 @@
 """Streaming jobs give the same result for any batching, and after a crash and a restart."""
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +108,18 @@ def test_a_running_job_reads_event_files_from_a_folder(spark, tmp_path):
     assert_rows(job.result(), [("a.json", True, 7, 9, 3.5, 11), ("b.json", False, None, None, None, None)])
 
 
+def test_a_maximum_delay_bounds_the_state(spark, empty_dir, tmp_path):
+    (tmp_path / "rating_events.parquet").mkdir()
+    events = [(user, 1, 4.0, 10, NOON + timedelta(hours=hour)) for hour in range(3) for user in (1, 1, 2)]
+    pq.write_table(arrow_table(events, SCHEMAS["rating_events"]), tmp_path / "rating_events.parquet" / "0.parquet")
+    model = FactorModel.from_tables(Tables(spark, empty_dir))
+    job = monitoring.ActiveUsers(spark, str(tmp_path / "job"), model, max_delay="10 minutes")
+    query = job.start(Tables(spark, str(tmp_path)).stream("rating_events"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert_rows(job.result().drop("batch_start"), [(3, 0, 2, 0)] * 3)
+
+
 def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     schema = "key bigint, total bigint"
 
@@ -116,10 +128,10 @@ def test_upserts_survive_compaction_and_replays(spark, tmp_path):
 
     totals = UpsertTable(spark, str(tmp_path), schema, ["key"], add_up, compact_every=2)
     totals.create(frame(spark, [(-1, 100), (9, 100)], schema))
-    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6):
         totals.create(frame(spark, [(-1, 5)], schema))
         totals.upsert(frame(spark, [(-1, 1), (batch_id, 1)], schema), batch_id)
-    assert_rows(totals.read(), [(-1, 105), (9, 100), *((key, 1) for key in range(5))])
+    assert_rows(totals.read(), [(-1, 107), (9, 100), *((key, 1) for key in range(7))])
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
