@@ -44,7 +44,7 @@ class _Search:
         members = queries.selectExpr(f"{key} AS key", "id", f"{QUERY} AS role", "floor")
         members = materialize(members.union(targets.selectExpr(key, "id", f"{TARGET}", "0D")), "members")
         kernel = partial(nearest_targets, count=self.wanted, decimals=SCORE_DECIMALS)
-        return score_in_tiles(members, self.vectors, kernel, self.tile_side)
+        return score_in_tiles(members.selectExpr("*", "0 AS skip"), self.vectors, kernel, self.tile_side)
 
     def _best(self, found: DataFrame) -> DataFrame:
         """Each query's best distinct targets.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.blocks import on_all_cores
 from reelwise.operators.catalog import roll_up_phrases, tag_phrases
+from reelwise.operators.history import PAIR
 from reelwise.operators.live_ratings import current_ratings, from_events, from_history, is_valid_event, valid_events
 from reelwise.operators.skew import rows_of_keys
 from reelwise.operators.users import RATING_ORDER, with_title
@@ -16,8 +17,6 @@ from reelwise.streaming.job import StreamJob
 from reelwise.streaming.tables import BatchLog, UpsertTable, greatest_per_key
 from reelwise.workspace import cached, materialize
 
-PAIR = ["user_id", "movie_id"]
-
 
 @dataclass
 class RatingUpsert(StreamJob):
