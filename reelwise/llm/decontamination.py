@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.frames import annotate, let, spare_name
+from reelwise.llm.frames import annotate, keeping_columns, let
 from reelwise.llm.kernels.benchmark_scan import WindowSet, phrase_hashes, scan
 from reelwise.llm.spans import replace_spans
 from reelwise.workspace import materialize
@@ -79,9 +79,9 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "doc
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove is 'documents' or 'spans', not {remove!r}")
-    row = spare_name()
-    marked = mark_contamination(documents.select(F.struct("*").alias(row), "text"), benchmark, **options)
-    if remove == "documents":
-        return marked.where(F.size("hit_words") == 0).select(f"{row}.*")
-    cleaned = replace_spans(marked, "hit_spans", "")
-    return cleaned.select(F.col(row).withField("text", F.col("text")).alias(row)).select(f"{row}.*")
+
+    def cleaned(texts: DataFrame) -> DataFrame:
+        marked = mark_contamination(texts, benchmark, **options)
+        return marked.where("size(hit_words) = 0") if remove == "documents" else replace_spans(marked, "hit_spans", "")
+
+    return keeping_columns(documents, ["text"], cleaned)

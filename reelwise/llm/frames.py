@@ -24,6 +24,12 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def keeping_columns(rows: DataFrame, visible: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` drop rows or rewrite the ``visible`` columns, and return exactly the columns that came in."""
+    names = [name if name in visible else spare_name() for name in rows.columns]
+    return step(rows.toDF(*names)).select(*names).toDF(*rows.columns)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,7 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelwise.kernels.arrays import list_column, spans
-from reelwise.llm.kernels.texts import SPACE, Words, buckets_of, byte_table, covered, runs_of, totals, window_hashes
+from reelwise.llm.kernels.texts import (
+    SPACE,
+    Words,
+    buckets_of,
+    byte_table,
+    code_points,
+    covered,
+    runs_of,
+    totals,
+    window_hashes,
+)
 
 # Folds A-Z and turns every other ASCII byte that is no letter or digit into a space.
 NORMALISE = byte_table(lambda byte: byte.lower()[0] if byte.isalnum() or not byte.isascii() else SPACE)
@@ -59,8 +69,8 @@ def _character_spans(texts: pa.Array, words: Words, is_hit: np.ndarray) -> list[
     ends = (words.source_starts + words.stops - words.starts)[stops - 1]
     found = [[] for _ in texts]
     for owner in np.unique(words.owners[firsts]).tolist():
-        own, source = words.owners[firsts] == owner, np.frombuffer(texts[owner].as_buffer(), np.uint8)
-        bounds = np.searchsorted(np.flatnonzero(source >> 6 != 0b10), [words.source_starts[firsts[own]], ends[own]])
+        own = words.owners[firsts] == owner
+        bounds = code_points(texts[owner].as_buffer(), np.stack([words.source_starts[firsts[own]], ends[own]]))
         found[owner] = [{"start": start, "end": end} for start, end in bounds.T.tolist()]
     return found
 

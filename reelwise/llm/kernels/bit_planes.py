@@ -97,7 +97,7 @@ def _spanning_links(buckets: np.ndarray, values: np.ndarray, radius: int) -> pa.
 
 
 def link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links among the ``fingerprint`` of a stream that is sorted by ``bucket``, one batch of whole buckets at a time."""
+    """Links among the ``fingerprint`` of a stream that is sorted by ``bucket``, some whole buckets at a time."""
     buckets = values = np.empty(0, np.int64)
     for batch in filter(len, batches):
         buckets, values = np.append(buckets, batch["bucket"]), np.append(values, batch["fingerprint"])

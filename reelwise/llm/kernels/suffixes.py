@@ -131,14 +131,17 @@ class Anchoring:
                 drawn += [key.tobytes() for key in keys[draws < share * 2**32]]
             yield pa.record_batch({"key": pa.array(drawn, pa.binary())})
 
-    def deal(self, splitters: list[bytes], wanted: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(
+        self, splitters: list[bytes], wanted: range, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         """The suffixes that the ``splitters`` put into the ``wanted`` buckets, which are numbered from 0."""
         key_type = f"S{self.lead + TOKEN_BYTES}"
         bounds = np.array(splitters, key_type)
         for batch in batches:
             for keys, records in self.suffixes(batch):
                 buckets = np.searchsorted(bounds, keys.view(key_type).ravel()).astype(np.int32) - wanted.start
-                yield records.append_column("bucket", pa.array(buckets)).filter((buckets >= 0) & (buckets < len(wanted)))
+                is_wanted = (buckets >= 0) & (buckets < len(wanted))
+                yield records.append_column("bucket", pa.array(buckets)).filter(is_wanted)
 
     def _shared_windows(
         self, tokens: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, lead_ranks: np.ndarray

@@ -44,9 +44,9 @@ def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
 
 def flat_bytes(texts: pa.Array, terminator: bytes = b"") -> tuple[bytes, np.ndarray]:
     """All texts in a row, each followed by ``terminator``, and the offsets at which they start and end."""
-    values = as_bytes(texts).to_pylist()
-    lengths = np.fromiter(map(len, values), np.int64, len(values)) + len(terminator)
-    return terminator.join([*values, b""]), offsets_of(lengths)
+    ended = pc.binary_join_element_wise(as_bytes(texts), *pa.array([b"", terminator], pa.large_binary()))
+    offsets = offsets_of(pc.binary_length(ended).to_numpy())
+    return ended.buffers()[2][: offsets[-1]].to_pybytes(), offsets
 
 
 def binary_column(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
@@ -59,6 +59,11 @@ def slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.LargeBinary
     return pa.array([data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.large_binary())
 
 
+def code_points(text: bytes | pa.Buffer, byte_offsets: np.ndarray) -> np.ndarray:
+    """Offsets into UTF-8 bytes as offsets in code points."""
+    return np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 != 0b10), byte_offsets)
+
+
 def byte_table(classify: Callable[[bytes], int]) -> bytes:
     """A translation table with ``classify`` of every single byte."""
     return bytes(classify(bytes([byte])) for byte in range(256))

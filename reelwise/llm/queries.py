@@ -1,10 +1,14 @@
 """The corpus operators as named queries over a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm import decontamination, line_dedup, sharding, simhash, suffix_dedup
+from reelwise.llm import decontamination, licenses, line_dedup, pieces, sharding, simhash, suffix_dedup
 from reelwise.llm.frames import read_table
+from reelwise.llm.kernels.secret_tags import PATTERNS, TAGGED
+from reelwise.llm.quality_classifier import QualityClassifier, declared_length, is_held_out
+from reelwise.llm.quality_rules import QualityRules, mark_trusted
+from reelwise.llm.secret_scan import SecretScanner
 
 SHARDS = 40
 
@@ -13,6 +17,43 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _secrets_of(*kinds: str) -> Column:
+    return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, by fixed patterns and by the fitted tagger."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    scanned = SecretScanner.fit(documents, file_kind="source").scan(documents)
+    return scanned.select(
+        "doc_id",
+        *[F.size(_secrets_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(_listed(_secrets_of(*PATTERNS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        "n_tagged",
+        F.size(_secrets_of(TAGGED)).cast("bigint").alias("n_added"),
+    )
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's four most likely SentencePiece encodings, and whether decoding gives its text back."""
+    encoded = pieces.encode(_texts(spark, data_dir), pieces.load_vocabulary())
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "* EXCEPT (doc_id, text)")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document passes the fixed rules and reads like those that are labelled as good."""
+    documents = _texts(spark, data_dir)
+    marked = mark_trusted(documents, read_table(spark, data_dir, "labels").where("quality = 1"))
+    judged = QualityRules.fit(marked, F.col("is_trusted")).judge(documents)
+    return judged.selectExpr("* EXCEPT (text, log_ratio)", "log_ratio")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir))
@@ -50,6 +91,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document declares, and how fully the closest notice matches its template."""
+    return licenses.scan_licenses(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(licenses)) AS n_licenses",
+        "array_join(licenses, ',') AS licenses",
+        "array_max(matches.containment) AS containment",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, learnt from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
+    classifier = QualityClassifier.fit(documents, read_table(spark, data_dir, "labels"), [declared_length()])
+    return classifier.classify(documents).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of near-equal bytes, cut by length, language and source."""
     checksum = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0))

@@ -145,6 +145,6 @@ def _place_rows(documents: DataFrame, divided: DataFrame, leaves: DataFrame) ->
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, with a subfolder per shard whose files follow the slots."""
+    """Write the result of ``assign_shards`` to a new folder: a subfolder per shard, its files in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -70,7 +70,7 @@ def fingerprint_labels(distinct: DataFrame, radius: int = RADIUS, max_bucket: in
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
-    """The ``document`` key and ``fingerprint`` of every row, and the ``first`` document of every fingerprint's group."""
+    """The ``document`` key and ``fingerprint`` of every row, and the ``first`` key of each fingerprint's group."""
     keyed = with_fingerprint(documents.select(document_key().alias("document"), "text"), shingle_words)
     rows = materialize(keyed.drop("text"), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("document").alias("document")), "distinct")

@@ -39,7 +39,7 @@ def _splitters(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int) ->
 
 
 def _sort_round(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int, passes: int) -> DataFrame:
-    """The repeated spans that the buckets find in ``texts``, and with their ``bytes`` the segments at their boundaries."""
+    """The repeated spans that the buckets find in ``texts``, and their boundary segments with ``bytes``."""
     texts = texts.withColumn("salt", F.xxhash64("document"))
     place = f"document {texts.schema['document'].dataType.simpleString()}, start int, end int"
     splitters = _splitters(texts, anchoring, bucket_suffixes)

@@ -80,7 +80,8 @@ def test_empty_tables(spark):
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
-    rows, items = table_rows(data_dir, "documents", "doc_id", "text"), table_rows(data_dir, "benchmark", "item_id", "text")
+    rows = table_rows(data_dir, "documents", "doc_id", "text")
+    items = table_rows(data_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, len(hits), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hits))
         for doc_id, n_words, hits, found in _brute_force(rows, items)

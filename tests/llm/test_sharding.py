@@ -30,7 +30,8 @@ def test_a_square_grid_is_cut_into_quadrants_of_the_target_size(spark):
 
 def test_a_dominant_source_and_group_are_divided_while_small_groups_stay_whole(spark):
     rows = [(n, "copy" if n % 3 == 0 else f"{n // 6:04d}", "hot" if n % 7 else f"s{n % 5}") for n in range(3000)]
-    sharded = assign_shards(frame(spark, rows, "doc_id bigint, text string, source string"), ["source"], shards=7).collect()
+    corpus = frame(spark, rows, "doc_id bigint, text string, source string")
+    sharded = assign_shards(corpus, ["source"], shards=7).collect()
     sizes = _shard_bytes(sharded)
     assert len(sizes) == 7 and max(sizes) < 1.15 * sum(sizes) / 7
     shards_per_text = Counter(text for text, _ in {(row.text, row.shard) for row in sharded})
@@ -51,7 +52,8 @@ def test_odd_rows_each_get_a_slot_and_are_written(spark, tmp_path):
 
 def test_fewer_rows_than_shards(spark):
     assert assign_shards(documents(spark, []), ["doc_id"], shards=2).collect() == []
-    assert _shard_bytes(assign_shards(documents(spark, [(1, "a"), (2, "b")]), ["doc_id"], shards=4).collect()) == [17, 17]
+    two = assign_shards(documents(spark, [(1, "a"), (2, "b")]), ["doc_id"], shards=4)
+    assert _shard_bytes(two.collect()) == [17, 17]
 
 
 def test_the_query_fills_forty_shards_evenly(spark, data_dir):

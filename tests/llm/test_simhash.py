@@ -87,4 +87,5 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_brute_force(spark, data_dir):
     expected = _brute_force(table_rows(data_dir, "documents", "doc_id", "text"))
-    assert_rows(queries.simhash_groups(spark, data_dir), [(own, f"{value:016x}", group) for own, value, group in expected])
+    written = [(doc_id, f"{value:016x}", group) for doc_id, value, group in expected]
+    assert_rows(queries.simhash_groups(spark, data_dir), written)
