@@ -3,10 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.jobs import batch_recommend, end_to_end, preprocess
+from reelwise.jobs import batch_recommend, dashboard, end_to_end, preprocess
+from reelwise.jobs.delivery import RecommenderStore
+from reelwise.operators import keywords
+from reelwise.operators.recommendation_log import Deployment, top_of_log
 from reelwise.plans import audits, catalog, files, interactions, network, ranking, saved_model, streams, training
 from reelwise.session import build_session
 from reelwise.sources.messages import decode_rating_files
@@ -15,16 +19,16 @@ from reelwise.sources.tables import Tables, replace_table
 from reelwise.sources.user_store import UserStore
 from reelwise.streaming import feeds
 from reelwise.streaming.ingest import MovieMessageIngest
-from reelwise.streaming.recommend import LiveRecommender
+from reelwise.streaming.recommend import RecommendationLogger, stored_log
 
 QUERY_MODULES = [files, catalog, interactions, audits, saved_model, training, ranking, network, streams]
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules that take a session and a folder of tables."""
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
@@ -46,24 +50,57 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn raw CSV files into the timeline, ratings, movie list and catalog."""
-    outputs = preprocess.preprocess(spark, options.input, options.output, overwrite=not options.keep_existing)
+    overwrite, line_breaks = not options.keep_existing, not options.single_line
+    outputs = preprocess.preprocess(spark, options.input, options.output, overwrite, line_breaks=line_breaks)
     return preprocess.summarise_outputs(outputs)
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank with the saved model, measure precision and export the dashboard's files."""
-    return batch_recommend.recommend_and_export(spark, options.input, options.output)
+    return batch_recommend.run_on_tables(spark, options.input, options.output, options.model).summary()
+
+
+def _from_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Preprocess raw CSV files, load or tune a model, then rank and export."""
+    paths = options.input, options.model, options.output
+    return batch_recommend.run_on_csv(spark, *paths, options.retrain, line_breaks=not options.single_line).summary()
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build the dashboard's panels from the batch recommender's exports."""
+    stop_words = keywords.english_stop_words() if options.english_stop_words else keywords.STOP_WORDS
+    panels = dashboard.panels(spark, options.exports, stop_words)
+    return replace_table(panels, f"{options.output}/panels") if options.output else panels
+
+
+def _model(tables: Tables, options: argparse.Namespace) -> FactorModel:
+    return FactorModel.load(tables.spark, options.model) if options.model else FactorModel.from_tables(tables)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the uploaded lines into the stored tables, rank again and show all bad lines so far."""
+    tables = Tables(spark, options.input)
+    store = RecommenderStore(spark, options.output, _model(tables, options))
+    if options.start:
+        store.start(tables["ratings"], tables["movies"], tables["movie_tags"])
+    store.apply(tables["upload_lines"])
+    return store.bad_lines()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Log recommendations for the users in the rating stream."""
     tables = Tables(spark, options.input)
-    model = FactorModel.load(spark, options.model) if options.model else FactorModel.from_tables(tables)
     if options.event_files:
         events = decode_rating_files(feeds.event_files(spark, options.event_files))
     else:
         events = tables.stream("rating_events")
-    return LiveRecommender(spark, options.output, model, tables["movies"]).run(events, options.keep_running)
+    deployment = Deployment(options.model or "saved", _model(tables, options))
+    return RecommendationLogger(spark, options.output, [deployment], tables["movies"]).run(events, options.keep_running)
+
+
+def _log_top(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the ten highest predictions in a stream's stored log, overall or for one user."""
+    return top_of_log(stored_log(spark, options.stream).read(), user_id=options.user_id)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,15 +140,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--mode", choices=end_to_end.MODES, default="all")
     run.add_argument("--user-id", type=int, help="recommend for this user only")
 
-    from_csv = command("preprocess", _preprocess, "--input", "--output")
-    from_csv.add_argument("--keep-existing", action="store_true", help="skip finished outputs")
-
-    command("recommend", _recommend, "--input", "--output")
+    cleaning = command("preprocess", _preprocess, "--input", "--output")
+    cleaning.add_argument("--keep-existing", action="store_true", help="skip finished outputs")
+    from_csv = command("from-csv", _from_csv, "--input", "--model", "--output")
+    from_csv.add_argument("--retrain", action="store_true", help="tune a model even if one is saved")
+    for reading in (cleaning, from_csv):
+        reading.add_argument("--single-line", action="store_true", help="no field has a line break: split the files")
+
+    recommend = command("recommend", _recommend, "--input", "--output")
+    deliver = command("deliver", _deliver, "--input", "--output")
+    deliver.add_argument("--start", action="store_true", help="first store the input tables and their lists")
+    panels = command("dashboard", _dashboard, "--exports")
+    panels.add_argument("--output")
+    panels.add_argument("--english-stop-words", action="store_true", help="keep common words out of the word cloud")
     command("user", _user, "--store").add_argument("user_id", type=int)
 
     stream = command("stream", _stream, "--input", "--output")
-    stream.add_argument("--model", help="a saved model's folder, to use instead of the factor tables")
     stream.add_argument("--event-files", help="a folder of JSON event files, to read instead of the events table")
+    for ranking_job in (recommend, deliver, stream):
+        ranking_job.add_argument("--model", help="a model's folder, to use instead of the factor tables")
+    command("log-top", _log_top, "--stream").add_argument("--user-id", type=int)
 
     command("publish", _publish, "--input", "--servers", "--topic")
     consume = command("consume", _consume, "--output", "--servers", "--topic")

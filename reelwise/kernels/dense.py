@@ -10,14 +10,14 @@ import pyarrow as pa
 from reelwise.kernels.arrays import list_column, matrix, places_in_runs, ragged
 
 USERS_PER_CHUNK = 512
-MIN_PANEL = 512
+MIN_PANEL = 256
 VALUES_PER_STEP = 50_000
 
 
 class _Screen:
     """The movies of a block, longest vector first, in panels that fit the processor's cache."""
 
-    def __init__(self, movies: pa.Table, count: int, copies_needed: int):
+    def __init__(self, movies: pa.Table, count: int, copies_needed: int, thoroughness: float):
         ids, vectors = movies["movie_id"].to_numpy(), matrix(movies["features"]).astype(np.float64)
         years = movies["year"].to_numpy() if "year" in movies.column_names else np.zeros(len(ids), np.int32)
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
@@ -29,11 +29,11 @@ class _Screen:
         self.ids, self.vectors, self.years = ids[order], vectors[order], years[order]
         self.by_id = np.argsort(self.ids)
         self.scale = lengths.max() or 1
-        self.lengths = lengths[order] / self.scale
+        self.bounds = thoroughness * lengths[order] / self.scale
         # All movies tie for an all-zero user. An extra dimension ranks them by id for such users.
         self.rough = np.column_stack([self.vectors / self.scale, -np.argsort(self.by_id) / len(order)]).astype("f4")
         self.error = 2 * (self.rough.shape[1] + 2) * np.finfo(np.float32).eps
-        self.count, self.panel = count, max(MIN_PANEL, 4 * count)
+        self.count, self.panel = count, max(MIN_PANEL, 5 * count)
 
     def _excluded_cells(self, users: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The users' ``excluded`` movies as rows and columns, sorted by column."""
@@ -82,7 +82,7 @@ class _Screen:
             cells = np.flatnonzero(products >= cuts[active, None])
             found.append((active[cells // (stop - start)], start + cells % (stop - start), products.ravel()[cells]))
 
-            is_open = cuts[active] <= self.lengths[stop - 1]
+            is_open = cuts[active] <= self.bounds[stop - 1]
             if is_open.mean() < 0.9:
                 active, rough, maxima = active[is_open], rough[is_open], maxima[is_open]
                 places = np.full(len(users), -1)
@@ -106,7 +106,7 @@ class _Screen:
         return np.bincount(rows[order], minlength=len(users)), self.ids[columns[order]], scores[order]
 
 
-def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None) -> pa.Table:
+def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None, thoroughness: float) -> pa.Table:
     """Each user's ``count`` best movies of the block, best first, ties to the smaller id.
 
     Optional columns of ``users`` narrow the choice: the ``excluded`` movie ids, the ``max_year`` of a
@@ -115,7 +115,7 @@ def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | N
     parts = [(np.zeros(len(users), int), np.empty(0, np.int64), np.empty(0))]
     if len(users) and len(movies):
         most_excluded = np.diff(ragged(users["excluded"])[0]).max() if "excluded" in users.column_names else 0
-        screen = _Screen(movies, count, copies_needed=count + most_excluded)
+        screen = _Screen(movies, count, count + most_excluded, thoroughness)
         chunks = (users.slice(start, USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK))
         parts = [screen.best(chunk, decimals) for chunk in chunks]
     lengths, movie_ids, scores = map(np.concatenate, zip(*parts))

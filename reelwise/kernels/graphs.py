@@ -1,8 +1,5 @@
 """Merging the nodes of one bounded piece of a graph."""
 
-import heapq
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 
@@ -26,42 +23,3 @@ def local_roots(edges: pa.Table) -> pa.Table:
         is_open = parents[left] != parents[right]
         left, right = parents[left[is_open]], parents[right[is_open]]
     return pa.table({"node": nodes, "label": nodes[parents]})
-
-
-def last_merges(links: pa.Table, edge_count: int) -> pa.Table:
-    """Merge linked communities one pair at a time, best gain first, until no merge raises modularity.
-
-    ``links`` has ``a``, ``b``, the ``edges`` between them and their degrees. Returns each absorbed
-    community as ``node``, with the one it ends up in as ``label``.
-    """
-    neighbours, degrees = defaultdict(dict), {}
-    for link in links.to_pylist():
-        neighbours[link["a"]][link["b"]] = neighbours[link["b"]][link["a"]] = link["edges"]
-        degrees[link["a"]], degrees[link["b"]] = link["a_degree"], link["b_degree"]
-
-    def entry(a: int, b: int) -> tuple[int, int, int]:
-        return degrees[a] * degrees[b] - 2 * edge_count * neighbours[a][b], min(a, b), max(a, b)
-
-    losses = sorted(entry(a, b) for a in neighbours for b in neighbours[a] if a < b)
-    merges = []
-    while losses and losses[0][0] < 0:
-        _, kept, absorbed = best = heapq.heappop(losses)
-        if absorbed not in neighbours[kept]:
-            continue
-        if entry(kept, absorbed) != best:
-            heapq.heappush(losses, entry(kept, absorbed))
-            continue
-        if len(neighbours[kept]) < len(neighbours[absorbed]):
-            kept, absorbed = absorbed, kept
-        merges.append((absorbed, kept))
-        degrees[kept] += degrees[absorbed]
-        for other, edges in neighbours.pop(absorbed).items():
-            del neighbours[other][absorbed]
-            if other != kept:
-                neighbours[kept][other] = neighbours[other][kept] = neighbours[kept].get(other, 0) + edges
-                heapq.heappush(losses, entry(kept, other))
-
-    labels = {}
-    for absorbed, kept in reversed(merges):
-        labels[absorbed] = labels.get(kept, kept)
-    return pa.table({"node": pa.array(labels.keys(), pa.int64()), "label": pa.array(labels.values(), pa.int64())})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.text import clean_title, list_pieces, normal_genres, or_empty, release_year, sorted_text
 
 LINK_PREFIX = "https://movies.example/movies/"
+CATALOG_SCHEMA = "movie_id bigint, title string, genres string, tag string, year int"
 
 
 def movie_info(movies: DataFrame, link_prefix: str = LINK_PREFIX) -> DataFrame:
@@ -49,22 +50,10 @@ def build_catalog(movies: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def latest_delivered_movies(delivered: DataFrame) -> DataFrame:
-    """Of several delivered lines for one movie, the last line of the last file."""
-    latest = delivered.groupBy("movie_id").agg(F.expr("max(struct(file_name, line_no, title, genres)) AS line"))
-    return latest.select("movie_id", "line.title", "line.genres")
-
-
-def revised_entries(movies: DataFrame, tags: DataFrame, new_movies: DataFrame, new_tags: DataFrame) -> DataFrame:
-    """The catalog rows of just the movies that a delivery adds, revises or tags.
-
-    A catalog row does not keep the borders of its phrases, so these movies' older tags are read again.
-    """
-    retagged = movies.join(new_tags.select("movie_id").distinct(), "movie_id", "left_semi")
-    touched = new_movies.unionByName(retagged.join(new_movies, "movie_id", "left_anti"))
-    touched_ids = new_movies.select("movie_id").union(new_tags.select("movie_id")).distinct()
-    older_tags = tags.select("movie_id", "tag").distinct().join(touched_ids, "movie_id")
-    return build_catalog(touched, older_tags.union(new_tags.select("movie_id", "tag")))
+def latest_movies(lines: DataFrame) -> DataFrame:
+    """Of several raw rows of one movie, the last line of the last file. A row from no file is the oldest."""
+    latest = lines.groupBy("movie_id").agg(F.expr("max(struct(file_name, line_no, title, genres)) AS line"))
+    return latest.select("movie_id", "line.*")
 
 
 def upsert_entries(catalog: DataFrame, entries: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ MIN_EDGES_PER_BLOCK = 20_000
 MAX_EDGES_PER_BLOCK = 2_000_000
 
 
-def follow_labels(steps: list[DataFrame]) -> DataFrame:
+def _follow_labels(steps: list[DataFrame]) -> DataFrame:
     """The last ``label`` of each ``node`` of the first step, where each later step replaces some labels."""
-    labels = steps[0]
-    for step in steps[1:]:
-        relabelled = labels.join(step.toDF("label", "later"), "label", "left")
+    labels = steps[-1]
+    for step in reversed(steps[:-1]):
+        relabelled = spread_join(step, labels.toDF("label", "later"), "label", "node", "left")
         labels = relabelled.selectExpr("node", "coalesce(later, label) AS label")
     return labels
 
@@ -35,7 +35,7 @@ def component_labels(links: DataFrame, edges_per_block: int = MAX_EDGES_PER_BLOC
         dealt = by_block(links.selectExpr("a", "b", f"pmod(hash(a, b), {blocks}) AS block"), blocks)
         stars = dealt.applyInArrow(local_roots, LABELS)
         if blocks == 1:
-            return follow_labels([*steps, stars])
+            return _follow_labels([*steps, stars])
         stars = materialize(stars, "stars")
         steps.append(stars.groupBy("node").agg(F.expr("min(label) AS label")))
         between = stars.join(steps[-1].toDF("node", "a"), "node").where("a != label")

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import dot
-from reelwise.operators.blocks import row_counts
 from reelwise.operators.skew import hot_keys, spread_join
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.sources.models import FactorModel
 from reelwise.workspace import materialize
 
 LIST_LENGTH = 10
-
-FIRST_PANEL_SIZE = 2_000
-PANEL_GROWTH = 4
+THOROUGHNESS = 0.9
 
 
 def predict(rows: DataFrame, model: FactorModel, name: str = "predicted", keep_unknown: bool = False) -> DataFrame:
@@ -36,41 +33,36 @@ def ratings_of_unknown_users(ratings: DataFrame, model: FactorModel) -> DataFram
     return spread_join(ratings, model.users.select("user_id"), "user_id", "movie_id, rated_at", "left_anti")
 
 
-def recommend_lists(model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
+def recommend_lists(
+    model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None, decimals: int | None = None
+) -> DataFrame:
     """Per user, the ``count`` movies with the highest predictions, as ``movie_ids`` and ``scores``.
 
-    ``users`` narrows the result to the users that it names, however often.
+    ``users`` narrows the result to the users that it names, however often. With ``decimals``, predictions
+    that agree that far are ties.
     """
     vectors = model.users
     if users is not None:
         wanted = materialize(users.select("user_id").distinct(), "users", reader=vectors.sparkSession)
         vectors = vectors.join(wanted, "user_id", "left_semi")
-    return top_lists(vectors, model.movies, count)
+    return top_lists(vectors, model.movies, count, decimals=decimals)
 
 
-def recommend(model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
+def recommend(
+    model: FactorModel, count: int = LIST_LENGTH, users: DataFrame | None = None, decimals: int | None = None
+) -> DataFrame:
     """``recommend_lists`` as rows of user, rank, movie and prediction."""
-    return flatten(recommend_lists(model, count, users))
+    return flatten(recommend_lists(model, count, users, decimals))
 
 
-def recommend_from_shortlist(
-    model: FactorModel, count: int = LIST_LENGTH, max_miss_rate: float = 0.03, panel_size: int = FIRST_PANEL_SIZE
-) -> DataFrame:
-    """Nearly the best movies of every user, searching only movies that some users rank at the top.
+def recommend_roughly(model: FactorModel, count: int = LIST_LENGTH, thoroughness: float = THOROUGHNESS) -> DataFrame:
+    """Nearly the best movies of every user, with their true predictions.
 
-    Few movies ever reach a top list. A random panel of users is searched exactly, and everyone is then
-    scored against the movies that the panel got. The share of the panel's places held by a movie that
-    only one member got estimates the share of places that others will miss (Good, Biometrika 1953).
-    The panel grows until that is at most ``max_miss_rate``, so the quality holds for any model.
+    The exact search goes on while a shorter vector could still win by pointing just the user's way. This one stops
+    once that would take a cosine above ``thoroughness``. So the last prediction of a list is at least that share
+    of any positive one that it misses.
     """
-    (user_count,) = row_counts(model.users)
-    while panel_size < user_count:
-        panel = model.users.where(f"pmod(xxhash64(user_id, 'panel'), {user_count}) < {panel_size}")
-        votes = materialize(recommend(FactorModel(panel, model.movies), count).groupBy("movie_id").count(), "votes")
-        if votes.selectExpr(f"count_if(count = 1) <= {max_miss_rate} * sum(count)").first()[0]:
-            return recommend(FactorModel(model.users, model.movies.join(votes, "movie_id", "left_semi")), count)
-        panel_size *= PANEL_GROWTH
-    return recommend(model, count)
+    return flatten(top_lists(model.users, model.movies, count, thoroughness=thoroughness))
 
 
 def prediction_quantiles(

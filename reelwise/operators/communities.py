@@ -1,135 +1,186 @@
-"""Communities of high modularity, by greedy merging in parallel.
+"""Communities of high modularity, by greedy merging in parallel and moving single nodes.
 
 Merging two communities with e edges between them and degree sums d1 and d2 raises modularity by an
 amount proportional to 2m * e - d1 * d2, where m counts all edges (Clauset, Newman and Moore, 2004).
 Instead of merging one pair at a time, each pass lets every community offer itself to its best
-neighbour, which about halves their number. Communities only ever merge along edges, so each is connected.
+neighbour, which about halves their number. Early merges can be wrong, so single nodes then move to the
+community that suits them best, communities that fell apart are split, and merging goes on until no pair
+gains (Traag, Waltman and van Eck, 2019). The same steps run on a graph of any size.
+
+Every table carries the degree next to each node or community. It bounds the rows of that key, so the
+joins are salted without counting: ``links`` have ``a``, ``b``, their degrees and the ``edges`` between
+them, and ``members`` have ``node``, ``degree``, ``label`` and ``label_degree``.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
-from reelwise.kernels.graphs import last_merges
-from reelwise.operators.clusters import LABELS, follow_labels
-from reelwise.operators.skew import hot_keys, spread_join
-from reelwise.workspace import materialize
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Once the passes have contracted the graph to this many links, one task makes the remaining merges.
-FEW_LINKS = 50_000
+from reelwise.operators.clusters import component_labels
+from reelwise.operators.skew import hot_keys, sized_join, spread_join
+from reelwise.session import side_by_side
+from reelwise.sources.tables import replace_table
+from reelwise.workspace import materialize, new_folder, scratch_scope
 
 SKETCH_SIZE = 32
 SIMILARITY_SHARE = 0.3
+MEMBER = ["node", "degree", "label", "label_degree"]
 
 
-def _degrees(links: DataFrame, *further: Column) -> DataFrame:
-    ends = links.selectExpr("explode(array(a, b)) AS node", "*")
-    return materialize(ends.groupBy("node").agg(F.expr("sum(edges) AS degree"), *further), "degrees")
-
-
-def _with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The links between different communities, with the columns of ``nodes`` for ``a_`` and ``b_``."""
-    described = links.where("a != b")
-    for end in ("a", "b"):
-        described = described.join(nodes.toDF(end, *[f"{end}_{name}" for name in nodes.columns[1:]]), end)
-    return described
-
-
-def _neighbourhood_sketch() -> Column:
-    """A MinHash sketch of a node and its neighbours, which spares listing the graph's triangles."""
-    minima = ", ".join(f"min(least(hash(a, {seed}), hash(b, {seed})))" for seed in range(SKETCH_SIZE))
-    return F.expr(f"array({minima}) AS sketch")
-
-
-def _with_closeness(sketched: DataFrame) -> DataFrame:
-    """Add an edge's ``closeness``, made of its ends' share of common neighbours and their similarity."""
-    overlap = f"size(array_intersect(a_sketch, b_sketch)) / {SKETCH_SIZE}"
-    return sketched.selectExpr("*", f"{overlap} + {SIMILARITY_SHARE}D * similarity AS closeness")
+def _relabelled(rows: DataFrame, end: str, members: DataFrame, spread_by: str) -> DataFrame:
+    """Replace ``end`` and its degree by the label and label degree that ``members`` gives it, if any."""
+    degree = f"{end}_degree"
+    labels = members.select(MEMBER).toDF(end, degree, "new", "new_degree")
+    joined = sized_join(rows, labels, end, degree, spread_by, "left")
+    changed = {end: f"coalesce(new, {end}) AS {end}", degree: f"coalesce(new_degree, {degree}) AS {degree}"}
+    return joined.selectExpr(*[changed.get(name, name) for name in rows.columns])
 
 
-def _merges(described: DataFrame, edge_count: int, preference: str) -> DataFrame:
-    """One pass: the communities (``node``) that join a neighbour (``label``), which itself stays put.
-
-    A community that gets an offer stays put. Of two that choose each other, the smaller makes the offer.
-    An offer is taken if it gains even when all others to that neighbour are taken too, or if it has the
-    most edges per degree. So every pass raises modularity, and makes a merge as long as one can.
-    """
-    gain = f"2D * {edge_count} * edges - double(a_degree) * b_degree AS gain"
-    gaining = described.selectExpr("*", gain).where("gain > 0")
-    choice = f"struct({preference} AS preference, xxhash64(a, b) AS lot, a, b, edges, a_degree, b_degree)"
-    ends = gaining.selectExpr("explode(array(a, b)) AS node", f"{choice} AS choice")
-    chosen = ends.groupBy("node").agg(F.expr("max(choice) AS choice")).select("node", "choice.*")
-
-    offer = """if(
-        node = a,
-        named_struct('degree', a_degree, 'node', a, 'label', b, 'label_degree', b_degree),
-        named_struct('degree', b_degree, 'node', b, 'label', a, 'label_degree', a_degree)
-    )"""
-    one_way = chosen.groupBy("a", "b", "edges").agg(F.expr(f"min({offer}) AS offer"))
-    offers = materialize(one_way.select("edges", "offer.*"), "offers")
-    free = offers.join(offers.selectExpr("label AS node").distinct(), "node", "left_anti")
-    totals = free.groupBy("label").agg(
-        F.expr("sum(degree) AS offered"), F.expr("max(struct(edges / degree, node)).node AS favourite")
+def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links between different communities."""
+    salted = links.selectExpr("*", "xxhash64(a, b) AS salt")
+    between = _relabelled(_relabelled(salted, "a", members, "salt"), "b", members, "salt").where("a != b")
+    ordered = between.selectExpr(
+        "least(a, b)", "greatest(a, b)", "if(a < b, a_degree, b_degree)", "if(a < b, b_degree, a_degree)", "edges"
     )
-    still_gains = f"2D * {edge_count} * edges > double(degree) * (label_degree + offered - degree)"
-    weighed = spread_join(free, totals, "label", spread_by="node", hot=hot_keys(offers, "label"))
-    return weighed.where(f"node = favourite OR {still_gains}").select("node", "label")
-
-
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
-    """The links after ``merges``. The inner edges of a community become a link to itself."""
-    for end in ("a", "b"):
-        labelled = links.join(merges.toDF(end, "label"), end, "left")
-        links = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
-    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "edges")
-    return ordered.groupBy("a", "b").agg(F.expr("sum(edges) AS edges"))
+    ends = ["a", "b", "a_degree", "b_degree"]
+    return ordered.toDF(*ends, "edges").groupBy(ends).agg(F.expr("sum(edges) AS edges"))
 
 
-def _modularity(links: DataFrame, edge_count: int) -> DataFrame:
-    ends = links.selectExpr("explode(array(a, b)) AS node", "edges", "if(a = b, edges, 0) AS inner_edges")
-    share = F.expr(f"sum(inner_edges) / {2 * edge_count} - pow(sum(edges) / {2 * edge_count}, 2) AS share")
-    return ends.groupBy("node").agg(share).selectExpr("sum(share)")
-
-
-def find_communities(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+def _with_totals(placed: DataFrame) -> DataFrame:
+    """Nodes with any ``label`` as members of a community that is named by its smallest node and has a ``size``."""
+    placed = materialize(placed.selectExpr("node", "degree", "label AS given"), "members")
+    totals = placed.groupBy("given").agg(
+        F.expr("min(node) AS label"), F.expr("sum(degree) AS label_degree"), F.expr("count(*) AS size")
+    )
+    return spread_join(placed, totals, "given", spread_by="node").drop("given")
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """The ``nodes`` with their degrees, and the edges as ``links`` that also have a ``closeness``."""
+
+    nodes: DataFrame
+    links: DataFrame
+    edge_count: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Graph":
+        """Closeness is made of the ends' similarity and their share of common neighbours, by MinHash sketches."""
+        pairs = materialize(edges.selectExpr("source_movie AS a", "target_movie AS b", "similarity"), "edges")
+        minima = ", ".join(f"min(least(hash(a, {seed}), hash(b, {seed})))" for seed in range(SKETCH_SIZE))
+        ends = pairs.selectExpr("explode(array(a, b)) AS node", "*").groupBy("node")
+        nodes = materialize(ends.agg(F.expr("count(*) AS degree"), F.expr(f"array({minima}) AS sketch")), "nodes")
+        described = pairs
+        for end, other in ("ab", "ba"):
+            named = nodes.toDF(end, f"{end}_degree", f"{end}_sketch")
+            described = spread_join(described, named, end, other, hot=hot_keys(pairs, end))
+        closeness = f"size(array_intersect(a_sketch, b_sketch)) / {SKETCH_SIZE} + {SIMILARITY_SHARE}D * similarity"
+        links = described.selectExpr("a", "b", "a_degree", "b_degree", "1L AS edges", f"{closeness} AS closeness")
+        return cls(nodes.drop("sketch"), materialize(links, "links"), pairs.count())
+
+    def _gain(self, edges: str, degree: str, other_degree: str) -> str:
+        return f"({2 * self.edge_count}D * {edges} - double({degree}) * ({other_degree}))"
+
+    def _merges(self, gaining: DataFrame) -> DataFrame:
+        """One pass, as members: the communities that join a neighbour, and those neighbours.
+
+        A community that gets an offer stays put. Of two that choose each other, the smaller makes the offer.
+        An offer is taken if it gains even when all others to that neighbour are taken too, or if it has the
+        most edges per degree. So every pass raises modularity, and makes a merge as long as one can.
+        """
+        choice = "struct(preference, xxhash64(a, b) AS lot, a, b, edges, a_degree, b_degree)"
+        ends = gaining.selectExpr("explode(array(a, b)) AS node", f"{choice} AS choice")
+        chosen = ends.groupBy("node").agg(F.expr("max(choice) AS choice")).select("node", "choice.*")
+        offer = """if(
+            node = a,
+            named_struct('degree', a_degree, 'node', a, 'label', b, 'label_degree', b_degree),
+            named_struct('degree', b_degree, 'node', b, 'label', a, 'label_degree', a_degree)
+        )"""
+        one_way = chosen.groupBy("a", "b", "edges").agg(F.expr(f"min({offer}) AS offer"))
+        sides = one_way.selectExpr("stack(2, offer.node, struct(edges, offer.*), offer.label, NULL) AS (party, made)")
+        parties = sides.groupBy("party").agg(F.expr("max(made) AS made"), F.expr("every(made IS NOT NULL) AS is_free"))
+        free = materialize(parties.where("is_free").select("made.*"), "offers")
+
+        totals = free.groupBy("label", "label_degree").agg(
+            F.expr("sum(degree) AS offered"), F.expr("max(struct(edges / degree, node)).node AS favourite")
+        )
+        still_gains = self._gain("edges", "degree", "label_degree + offered - degree") + " > 0"
+        weighed = sized_join(free, totals, "label", "label_degree", "node")
+        taken = weighed.where(f"node = favourite OR {still_gains}").select(MEMBER)
+        grown = taken.groupBy("label", "label_degree").agg(F.expr("label_degree + sum(degree) AS grown"))
+        absorbed = sized_join(taken, grown, "label", "label_degree", "node").select("node", "degree", "label", "grown")
+        merges = absorbed.union(grown.select("label", "label_degree", "label", "grown"))
+        return materialize(merges.toDF(*MEMBER), "merges")
+
+    def merged(self, members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members and links once no merge gains any more.
+
+        Between single movies the gain says little, so links that have a closeness are preferred by that.
+        """
+        folder, gain = new_folder(links.sparkSession, "passes"), self._gain("edges", "a_degree", "b_degree")
+        for number in count():
+            preference = "closeness" if "closeness" in links.columns else gain
+            gaining = links.where(f"{gain} > 0").selectExpr("*", f"{preference} AS preference")
+            if gaining.isEmpty():
+                return members, links
+            with scratch_scope(links.sparkSession):
+                merges = self._merges(gaining)
+                steps = {"members": _relabelled(members, "label", merges, "node"), "links": _contract(links, merges)}
+                writes = [partial(replace_table, rows, f"{folder}/{name}-{number % 2}") for name, rows in steps.items()]
+                members, links = side_by_side(links.sparkSession, *writes)
+
+    def moved(self, members: DataFrame, upward: bool) -> DataFrame:
+        """Let every node go to the neighbouring community where it adds most.
+
+        All moves go one way in a shuffled order of the communities, so that neighbours do not swap places.
+        """
+        arcs = self.links.selectExpr("stack(2, a, a_degree, b, b_degree, b, b_degree, a, a_degree)").toDF(*MEMBER)
+        reached = _relabelled(arcs, "label", members, "node").selectExpr("*", "1 AS edges")
+        options = reached.union(members.selectExpr(*MEMBER, "0")).groupBy(MEMBER).agg(F.expr("sum(edges) AS edges"))
+        homes = members.selectExpr("node", "degree", "label AS home")
+        allowed = sized_join(options, homes, "node", "degree", "label").where(
+            f"label = home OR (xxhash64(label) > xxhash64(home)) = {upward}"
+        )
+        gain = self._gain("edges", "degree", "label_degree - if(label = home, degree, 0)")
+        best = F.expr(f"max(struct({gain}, label = home, label)).label AS label")
+        return _with_totals(allowed.groupBy("node", "degree").agg(best))
+
+    def split(self, members: DataFrame) -> DataFrame:
+        """The connected parts of the communities."""
+        edges = self.links.selectExpr("a", "b", "a_degree", "b_degree", "a AS source", "b AS target")
+        inner = _relabelled(_relabelled(edges, "a", members, "target"), "b", members, "source").where("a = b")
+        parts = component_labels(materialize(inner.selectExpr("source AS a", "target AS b"), "inner-edges"))
+        return _with_totals(self.nodes.join(parts, "node", "left").withColumn("label", F.coalesce("label", "node")))
+
+
+def find_communities(edges: DataFrame) -> DataFrame:
     """Each movie with an edge, the smallest id and the size of its community, and the overall modularity.
 
-    Modularity is that of the unweighted graph. Between single movies the gain says little, and a merge
-    is never undone, so the first pass prefers the closest neighbour among those that gain.
+    Modularity is that of the unweighted graph. Every community is connected, and no two gain from merging.
     """
-    single_movies = edges.selectExpr("source_movie AS a", "target_movie AS b", "1L AS edges", "similarity")
-    links = materialize(single_movies, "links")
-    edge_count = links.count()
-    nodes = _degrees(links, _neighbourhood_sketch())
-    steps = [nodes.selectExpr("node", "node AS label")]
-
-    def finish(rows: pa.Table) -> pa.Table:
-        return last_merges(rows, edge_count)
-
-    merges = materialize(_merges(_with_closeness(_with_ends(links, nodes)), edge_count, "closeness"), "merges")
-    while not merges.isEmpty():
-        steps.append(merges)
-        links = materialize(_contract(links, merges), "links")
-        described = _with_ends(links, _degrees(links))
-        if links.where("a != b").count() <= few_links:
-            steps.append(materialize(described.groupBy().applyInArrow(finish, LABELS), "merges"))
-            links = _contract(links, steps[-1])
-            break
-        merges = materialize(_merges(described, edge_count, "gain"), "merges")
-
-    members = materialize(follow_labels(steps), "members")
-    sizes = members.groupBy("label").agg(F.expr("min(node) AS community_id"), F.expr("count(*) AS community_size"))
-    described = spread_join(members, sizes, "label", spread_by="node")
-    modularity = _modularity(links, edge_count).scalar().alias("modularity")
-    return described.select(F.expr("node AS movie_id"), "community_id", "community_size", modularity)
+    path = new_folder(edges.sparkSession, "communities")
+    with scratch_scope(edges.sparkSession):
+        graph = _Graph.of(edges)
+        members, _ = graph.merged(graph.nodes.select("*", "*").toDF(*MEMBER), graph.links)
+        members = graph.split(graph.moved(graph.moved(members, upward=False), upward=True))
+        members, links = graph.merged(members, materialize(_contract(graph.links, members), "links"))
+
+        outer_share = links.selectExpr(f"try_divide(coalesce(sum(edges), 0), {graph.edge_count})").scalar()
+        chance = members.selectExpr(f"sum(double(degree) * label_degree / pow({2 * graph.edge_count}, 2))").scalar()
+        named = _with_totals(members).selectExpr("node AS movie_id", "label AS community_id", "size AS community_size")
+        return replace_table(named.withColumn("modularity", 1 - outer_share - chance), path)
 
 
 def summarise_communities(members: DataFrame, edges: DataFrame, titles: DataFrame) -> DataFrame:
     """Each community's size, its inner and outer edges, and its movie with the most inner edges."""
     placed = edges
-    for end in ("source", "target"):
+    for end, other in [("source", "target"), ("target", "source")]:
         homes = members.selectExpr(f"movie_id AS {end}_movie", f"community_id AS {end}_community")
-        placed = placed.join(homes, f"{end}_movie")
+        placed = spread_join(placed, homes, f"{end}_movie", f"{other}_movie", hot=hot_keys(edges, f"{end}_movie"))
     ends = placed.selectExpr(
         "stack(2, source_movie, source_community, target_movie, target_community) AS (movie_id, community_id)",
         "source_community = target_community AS is_inner",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.vectors import dense, unit
 from reelwise.kernels.profiles import candidate_facts, summed_profiles
 from reelwise.operators.blocks import block_count, by_block, in_every_block
-from reelwise.operators.features import hash_tokens, with_content_tokens
+from reelwise.operators.features import Recipe, hash_tokens, with_content_tokens
 from reelwise.operators.user_histories import UserHistories
 from reelwise.workspace import materialize
 
@@ -32,9 +32,9 @@ class MovieContent:
     small_catalog: int = SMALL_CATALOG
 
     @classmethod
-    def of(cls, catalog: DataFrame, buckets: int = CONTENT_BUCKETS) -> "MovieContent":
+    def of(cls, catalog: DataFrame, buckets: int = CONTENT_BUCKETS, recipe: Recipe = Recipe()) -> "MovieContent":
         """Hash and weigh a catalog. Only one document frequency per bucket is collected."""
-        tokens = with_content_tokens(catalog).select("movie_id", "year", "tokens")
+        tokens = with_content_tokens(catalog, recipe).select("movie_id", "year", "tokens")
         counted = materialize(hash_tokens(tokens, buckets), "bucket-counts")
         any_bucket = -1
         uses = counted.selectExpr(f"explode(array_append(buckets, {any_bucket})) AS bucket")

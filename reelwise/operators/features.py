@@ -1,5 +1,7 @@
 """Tokens of each movie and their TF-IDF weights."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,20 @@ from reelwise.workspace import materialize
 RAW_BUCKETS = 262_144
 
 
-def with_content_tokens(catalog: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Recipe:
+    """Whether genre and tag words are marked with their field, and whether empty tokens are left out."""
+
+    prefixed: bool = False
+    drop_empty: bool = False
+
+
+def with_content_tokens(catalog: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add ``combined_text``, made of title, genres, tags and year, and its ``tokens``."""
-    text = F.expr("concat_ws(' ', nvl(title, ''), nvl(genres, ''), nvl(tag, ''), nvl(string(year), ''))")
-    return catalog.withColumn("combined_text", text).withColumn("tokens", tokenize("combined_text"))
+    words = [prefix_words(or_empty(name), f"{name}_" if recipe.prefixed else "") for name in ("genres", "tag")]
+    text = F.concat_ws(" ", or_empty("title"), *words, or_empty(F.col("year").cast("string")))
+    tokens = F.array_remove(tokenize("combined_text"), "") if recipe.drop_empty else tokenize("combined_text")
+    return catalog.withColumn("combined_text", text).withColumn("tokens", tokens)
 
 
 def field_prefixed_tokens(catalog: DataFrame) -> DataFrame:

@@ -28,16 +28,15 @@ def chronological_split(
     Ordinary users take one shuffle and a window. Users with more than ``hot_above`` rows are numbered by
     a sort across all tasks.
     """
-    is_hot = Census.of(ratings, "user_id", hot_above).is_hot
-    ordinary = ratings if is_hot is None else ratings.where(~is_hot)
+    ordinary, hot = Census.of(ratings, "user_id", hot_above).split(ratings)
     by_time = f"PARTITION BY user_id ORDER BY {', '.join(TIME_ORDER)}"
     numbered = distinct_ratings(ordinary.repartition("user_id")).selectExpr(
         "*",
         f"bigint(row_number() OVER ({by_time})) AS seq",
         f"count(*) OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS group_size",
     )
-    if is_hot is not None:
-        numbered = numbered.union(number_rows(distinct_ratings(ratings.where(is_hot)), ["user_id"], TIME_ORDER))
+    if hot is not None:
+        numbered = numbered.union(number_rows(distinct_ratings(hot), ["user_id"], TIME_ORDER))
     is_train = f"seq <= group_size * {train_share.numerator} DIV {train_share.denominator}"
     return numbered.selectExpr("user_id", "seq", "movie_id", "rating", "rated_at", f"{is_train} AS is_train")
 

@@ -13,6 +13,7 @@ from reelwise.functions.vectors import unit
 from reelwise.operators.collaborative import LIST_LENGTH
 from reelwise.operators.content import MovieContent
 from reelwise.operators.history import last_activity, recency
+from reelwise.operators.skew import spread_join
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.operators.user_histories import UserHistories
 from reelwise.session import side_by_side
@@ -37,6 +38,12 @@ class Weights:
         return " + ".join(f"{share}D * {prefix}{signal}" for share, signal in zip(astuple(self), SIGNALS))
 
 
+def model_candidates(histories: UserHistories, model: FactorModel, unseen_only: bool = False) -> DataFrame:
+    """The model's lists for the users of the histories, optionally of unrated movies only."""
+    users = model.users.join(histories.users, "user_id", "left_semi")
+    return top_lists(users, model.movies, CANDIDATES, exclude=histories.rated_lists() if unseen_only else None)
+
+
 def apply_release_limit(candidates: DataFrame) -> DataFrame:
     """Drop candidates whose ``year`` is too long after the user's ``last_year``; add ``norm_rating``.
 
@@ -49,8 +56,8 @@ def apply_release_limit(candidates: DataFrame) -> DataFrame:
 
 def release_year_gate(candidates: DataFrame, history: DataFrame, years: DataFrame) -> DataFrame:
     """``apply_release_limit`` for lists of candidates, given the history and each listed movie's ``year``."""
-    lists = candidates.repartition("user_id").join(last_activity(history), "user_id")
-    dated = flatten(lists).join(years.select("movie_id", "year"), "movie_id")
+    lists = materialize(candidates.repartition("user_id").join(last_activity(history), "user_id"), "candidates")
+    dated = spread_join(flatten(lists), years.select("movie_id", "year"), "movie_id", spread_by="user_id")
     return apply_release_limit(dated.select("user_id", "movie_id", "predicted", "year", "last_year"))
 
 
@@ -80,10 +87,8 @@ class HybridRanker:
         steps = [lambda: UserHistories.of(ratings, is_distinct), lambda: MovieContent.of(catalog)]
         return cls(*side_by_side(ratings.sparkSession, *steps))
 
-    def candidates(self, model: FactorModel, unseen_only: bool = False, count: int = CANDIDATES) -> DataFrame:
-        """The model's lists for the users of the history, optionally of unrated movies only."""
-        users = model.users.join(self.histories.users, "user_id", "left_semi")
-        return top_lists(users, model.movies, count, exclude=self.histories.rated_lists() if unseen_only else None)
+    def candidates(self, model: FactorModel, unseen_only: bool = False) -> DataFrame:
+        return model_candidates(self.histories, model, unseen_only)
 
     def similarities(self, candidates: DataFrame) -> DataFrame:
         """The cosine of each listed candidate with the user's profile; 0 if either is all zero."""

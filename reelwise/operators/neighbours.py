@@ -6,7 +6,7 @@ second pass visits the rest of a term's vectors, in bands of reach, wherever the
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,10 +35,10 @@ class _Search:
     def _postings(self) -> DataFrame:
         return self.vectors.selectExpr("id", "copy", "inline(entries)")
 
-    @property
+    @cached_property
     def _heads(self) -> DataFrame:
         postings = self._postings.select("term", "id", "reach")
-        return first_per_group(postings, ["term"], [F.desc("reach"), "id"], self.head_size)
+        return materialize(first_per_group(postings, ["term"], [F.desc("reach"), "id"], self.head_size), "heads")
 
     def _compare(self, queries: DataFrame, targets: DataFrame, key: str) -> DataFrame:
         members = queries.selectExpr(f"{key} AS key", "id", f"{QUERY} AS role", "floor")
@@ -89,7 +89,8 @@ def nearest_movies(
     """
     # A list of one more than asked for serves every copy of a vector, whether or not it is in the list.
     wanted = count + 1
-    movies = materialize(unit_vectors(weights).selectExpr("*", "sha2(to_json(entries), 256) AS shape"), "unit-vectors")
+    shape = "struct(xxhash64(entries), xxhash64(1, entries)) AS shape"
+    movies = materialize(unit_vectors(weights).selectExpr("*", shape), "unit-vectors")
     vectors = materialize(first_per_group(movies, ["shape"], ["id"], wanted, "copy"), "distinct-vectors")
     search = _Search(vectors, wanted, head_size, tile_side)
     matches = search.second_pass(search.first_pass(), thoroughness)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +10,12 @@ from reelwise.workspace import materialize
 
 ROWS_PER_SHARD = 20_000
 SHARDS_PER_PARTITION = 16
-MAX_LISTED_KEYS = 1_000
 
 # Only the heaviest keys are split, which bounds the broadcast that names them. Any other key holds
 # less than a hundred-thousandth of the work and is joined whole.
 MAX_HOT_KEYS = 100_000
 
 
-def _is_among(key: str, values: list[int]) -> Column:
-    return F.expr(f"{key} IN ({', '.join(map(str, values))})")
-
-
 def heaviest(keys: DataFrame, load: str) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` rows with the greatest ``load``, marked for broadcast."""
     return F.broadcast(keys.orderBy(F.expr(load).desc(), *keys.columns).limit(MAX_HOT_KEYS))
@@ -43,11 +39,11 @@ def hot_keys(
 
 @dataclass(frozen=True)
 class Census:
-    """The numbers of keys and rows of a table, and a condition for its hot keys; None if it has none."""
+    """The numbers of keys and rows of a table, and its ``hot`` keys, marked for broadcast; None if it has none."""
 
     key_count: int
     row_count: int
-    is_hot: Column | None
+    hot: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, hot_above: int = ROWS_PER_SHARD) -> "Census":
@@ -55,8 +51,16 @@ class Census:
         sizes = rows.groupBy(key).count()
         busiest = sizes.where(f"count > {hot_above}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         totals = sizes.selectExpr("count(*)", "coalesce(sum(count), 0)")
-        key_count, row_count, hot = totals.select("*", busiest.agg(F.collect_list(key)).scalar()).first()
-        return cls(key_count, row_count, _is_among(key, hot) if hot else None)
+        key_count, row_count, keys = totals.select("*", busiest.agg(F.collect_list(key)).scalar()).first()
+        hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({key: keys}))) if keys else None
+        return cls(key_count, row_count, hot)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The ``rows`` of ordinary keys, and those of hot keys if there are such keys."""
+        if self.hot is None:
+            return rows, None
+        ordinary, hot = (rows.join(self.hot, self.hot.columns, how) for how in ("left_anti", "left_semi"))
+        return ordinary.select(rows.columns), hot.select(rows.columns)
 
 
 def spread_join(
@@ -76,16 +80,12 @@ def spread_join(
     return salted.join(repeated, [key, "_shard"], how).drop("_shard")
 
 
-def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
-    """The ``rows`` whose integer ``key`` is among the distinct ``keys``.
-
-    A few keys become a filter, which lets the scan of a table that is clustered by the key skip most of
-    its files. More are joined.
-    """
-    listed = [row[key] for row in keys.take(max_listed + 1)]
-    if 0 < len(listed) <= max_listed:
-        return rows.where(_is_among(key, listed))
-    return spread_join(rows, keys, key, ", ".join(rows.columns), "left_semi")
+def sized_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``spread_join`` without counting: both sides have the column ``size``, which bounds the rows of their key."""
+    shards = f"least({size} DIV {ROWS_PER_SHARD} + 1, {SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)})"
+    repeated = lookup.selectExpr(f"* EXCEPT ({size})", f"explode(sequence(0L, {shards} - 1)) AS _shard")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shards}) AS _shard")
+    return salted.join(repeated, [key, "_shard"], how).drop("_shard")
 
 
 def number_rows(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:

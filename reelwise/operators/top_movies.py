@@ -19,7 +19,7 @@ from reelwise.functions.scores import comparable
 from reelwise.functions.vectors import length
 from reelwise.kernels.dense import best_movies
 from reelwise.operators.blocks import block_count, by_block, in_every_block, row_counts
-from reelwise.operators.skew import first_per_group, number_rows
+from reelwise.operators.skew import first_per_group, number_rows, spread_join
 from reelwise.workspace import materialize
 
 MOVIES_PER_BLOCK = 100_000
@@ -40,6 +40,7 @@ class _Search:
     user_blocks: int
     count: int
     decimals: int | None
+    thoroughness: float
 
     def lists(self, visits: DataFrame, blocks: range) -> DataFrame:
         """One short list for each row of ``visits``: a user and a ``movie_block`` among ``blocks``."""
@@ -54,10 +55,10 @@ class _Search:
         block = F.expr(f"int((movie_block - {blocks[0]}) * {self.user_blocks} + user_block)")
         tasks = len(blocks) * self.user_blocks
         left, right = (by_block(side.withColumn("block", block), tasks) for side in (users, movies))
-        count, decimals = self.count, self.decimals
+        wanted = self.count, self.decimals, self.thoroughness
 
         def search(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
-            return best_movies(user_rows, movie_rows, count, decimals)
+            return best_movies(user_rows, movie_rows, *wanted)
 
         return left.cogroup(right).applyInArrow(search, "user_id bigint, movie_ids array<bigint>, scores array<double>")
 
@@ -75,7 +76,7 @@ class _Search:
         while searched < len(longest):
             wave = range(searched, min(WAVE_GROWTH * searched, len(longest)))
             found = materialize(found, "top-lists")
-            lengths = ", ".join(f"{longest[block]!r}D" for block in wave)
+            lengths = ", ".join(f"{self.thoroughness * longest[block]!r}D" for block in wave)
             visits = (
                 users.join(found, "user_id", "left")
                 .select(*users.columns, F.expr(floor), length("features").alias("length"))
@@ -94,20 +95,23 @@ def top_lists(
     exclude: DataFrame | None = None,
     decimals: int | None = None,
     movies_per_block: int = MOVIES_PER_BLOCK,
+    thoroughness: float = 1.0,
 ) -> DataFrame:
     """One row per user with the parallel lists ``movie_ids`` and ``scores``, best first.
 
     ``users`` has ``user_id`` and ``features``; ``movies`` has ``movie_id`` and ``features``. If
     ``users`` also has ``max_year``, only movies whose ``year`` is no later compete. ``exclude`` has any
     number of rows per user with ``movie_ids`` that they must not get. Ties go to the smaller movie id;
-    with ``decimals``, which is meant for unit vectors, scores that agree that far are ties.
+    with ``decimals``, scores that agree that far are ties. A ``thoroughness`` below 1 scales the length
+    bound down, so that the search ends sooner and is no longer exact.
     """
     user_count, movie_count = row_counts(users, movies)
     user_blocks = block_count(users.sparkSession, user_count, MIN_USERS_PER_BLOCK, MAX_USERS_PER_BLOCK)
+    wanted = count, decimals, thoroughness
     if movie_count <= movies_per_block:
         if exclude is not None:
             exclude = exclude.selectExpr("*", "0 AS movie_block")
-        search = _Search(movies.selectExpr("*", "0 AS movie_block"), exclude, user_blocks, count, decimals)
+        search = _Search(movies.selectExpr("*", "0 AS movie_block"), exclude, user_blocks, *wanted)
         return search.lists(users.selectExpr("*", "0 AS movie_block"), range(1))
 
     measured = movies.withColumn("length", length("features"))
@@ -115,9 +119,10 @@ def top_lists(
     blocked = ranked.selectExpr(*movies.columns, f"int((seq - 1) DIV {movies_per_block}) AS movie_block")
     block_starts = ranked.where(f"(seq - 1) % {movies_per_block} = 0").select("length").collect()
     if exclude is not None:
-        pairs = exclude.selectExpr("user_id", "explode(movie_ids) AS movie_id").join(blocked, "movie_id")
+        rated = exclude.selectExpr("user_id", "explode(movie_ids) AS movie_id")
+        pairs = spread_join(rated, blocked.select("movie_id", "movie_block"), "movie_id", spread_by="user_id")
         exclude = pairs.selectExpr("user_id", "array(movie_id) AS movie_ids", "movie_block")
-    search = _Search(blocked, exclude, user_blocks, count, decimals)
+    search = _Search(blocked, exclude, user_blocks, *wanted)
     return search.in_waves(users, sorted((row.length for row in block_starts), reverse=True))
 
 

@@ -29,7 +29,7 @@ class UserHistories:
     def of(cls, rows: DataFrame, is_distinct: bool = False, hot_above: int = ROWS_PER_SHARD) -> "UserHistories":
         """Arrange ``rows``. Those equal in every column count once; ``is_distinct`` says there are none."""
         census = Census.of(rows, "user_id", hot_above)
-        is_hot = census.is_hot
+        ordinary, hot = census.split(rows)
 
         def counted(part: DataFrame) -> DataFrame:
             return part if is_distinct else part.distinct()
@@ -40,13 +40,13 @@ class UserHistories:
                 "* EXCEPT (rated)", "rated.movie_id AS rated_movies", "rated.rated_at AS rated_times"
             )
 
-        if is_hot is None:
+        if hot is None:
             return cls(materialize(gathered(rows), "histories"), None, census.key_count, census.row_count)
-        without_lists = last_activity(rows.where(is_hot)).selectExpr("*", "array()", "array()")
+        without_lists = last_activity(hot).selectExpr("*", "array()", "array()")
         users, hot_pairs = side_by_side(
             rows.sparkSession,
-            lambda: materialize(gathered(rows.where(~is_hot)).union(without_lists), "histories"),
-            lambda: materialize(rated_pairs(counted(rows.where(is_hot))), "hot-pairs"),
+            lambda: materialize(gathered(ordinary).union(without_lists), "histories"),
+            lambda: materialize(rated_pairs(counted(hot)), "hot-pairs"),
         )
         return cls(users, hot_pairs, census.key_count, census.row_count)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.epochs import utc_time_text
 from reelwise.operators.catalog import clean_titles
+from reelwise.operators.skew import hot_keys, spread_join
 
 # The greatest of these structs is a user's top rating or last tag. Nulls sort lowest, and the bitwise
 # complement of the id makes the smallest movie win a tie.
@@ -20,16 +21,20 @@ def _per_user(rows: DataFrame, order: str, count_name: str, best_name: str) -> D
     return pairs.groupBy("user_id").agg(F.expr(f"count(*) AS {count_name}"), F.expr(f"max(best) AS {best_name}"))
 
 
-def with_title(rows: DataFrame, movies: DataFrame, best: str, name: str) -> DataFrame:
-    """Add, as column ``name``, the clean title of the movie in the struct column ``best``."""
-    titles = clean_titles(movies).toDF("_movie", name)
-    return rows.withColumn("_movie", F.expr(f"~{best}.movie_key")).join(titles, "_movie", "left").drop("_movie")
+def with_title(rows: DataFrame, movies: DataFrame, best: str, name: str, hot: DataFrame | None = None) -> DataFrame:
+    """Add to rows of users, as column ``name``, the clean title of the movie in the struct column ``best``."""
+    # Users without such a movie join on their own id, because as nulls they would all meet in one task.
+    keyed = rows.withColumn("movie_id", F.expr(f"coalesce(~{best}.movie_key, user_id)"))
+    titled = spread_join(keyed, clean_titles(movies), "movie_id", "user_id", "left", hot)
+    return titled.selectExpr(*rows.columns, f"if({best} IS NULL, NULL, title) AS {name}")
 
 
 def user_stats(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """How many movies each user rated and tagged, with their top rating and their last tag."""
-    raters = with_title(_per_user(ratings, RATING_ORDER, "rated_movies", "top"), movies, "top", "max_rating_movie")
-    taggers = with_title(_per_user(tags, TAG_ORDER, "tagged_movies", "latest"), movies, "latest", "last_tag_movie")
+    raters = _per_user(ratings, RATING_ORDER, "rated_movies", "top")
+    raters = with_title(raters, movies, "top", "max_rating_movie", hot_keys(ratings, "movie_id"))
+    taggers = _per_user(tags, TAG_ORDER, "tagged_movies", "latest")
+    taggers = with_title(taggers, movies, "latest", "last_tag_movie", hot_keys(tags, "movie_id"))
     return raters.join(taggers, "user_id", "full").select(
         "user_id",
         F.expr("coalesce(rated_movies, 0) AS rated_movies"),

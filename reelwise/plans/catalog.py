@@ -28,9 +28,9 @@ def movie_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def catalog_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the catalog, upsert the delivered movie and tag files, and tell what became of each movie."""
     tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "catalog_refresh")
-    original = catalog_store.store_catalog(catalog_of(tables), folder)
-    refreshed = catalog_store.apply_delivery(tables["upload_lines"], tables["movies"], tables["movie_tags"], folder)
-    return catalog.with_outcome(refreshed, original)
+    original = catalog_store.CatalogStore.of(tables["movies"], tables["movie_tags"]).save(folder)
+    refreshed = catalog_store.apply_delivery(tables["upload_lines"], folder)
+    return catalog.with_outcome(refreshed.catalog, original.catalog)
 
 
 def movie_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def keyword_text(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword occurs in the catalog's tags and genres."""
-    return keywords.count_words(catalog_of(Tables(spark, data_dir)))
+    return keywords.count_words(keywords.with_keyword_text(catalog_of(Tables(spark, data_dir))))
 
 
 def word_cloud_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,19 +30,23 @@ FROM {movies} LEFT JOIN rolled_up USING (movie_id)
 
 MOVIE_CATALOG = _catalog("movies", "movie_tags")
 
-CATALOG_REFRESH = f"""
+MERGED_MOVIES = f"""
 WITH delivered AS (
     SELECT movie_id, title, genres FROM ({MOVIES_CSV_INGEST}) WHERE status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_name DESC, line_no DESC) = 1
-), all_movies AS (
-    SELECT * FROM delivered UNION ALL SELECT * FROM movies ANTI JOIN delivered USING (movie_id)
-), all_tags AS (
-    SELECT movie_id, tag FROM movie_tags UNION ALL SELECT movie_id, tag FROM ({TAGS_CSV_INGEST}) WHERE status = 'ok'
 )
+SELECT * FROM delivered UNION ALL SELECT * FROM movies ANTI JOIN delivered USING (movie_id)
+"""
+
+MERGED_TAGS = f"""
+SELECT movie_id, tag FROM movie_tags UNION ALL SELECT movie_id, tag FROM ({TAGS_CSV_INGEST}) WHERE status = 'ok'
+"""
+
+CATALOG_REFRESH = f"""
 SELECT fresh.*,
        CASE WHEN original.movie_id IS NULL THEN 'inserted'
             WHEN fresh IS DISTINCT FROM original THEN 'updated' ELSE 'unchanged' END AS outcome
-FROM ({_catalog("all_movies", "all_tags")}) fresh
+FROM ({_catalog(f"({MERGED_MOVIES})", f"({MERGED_TAGS})")}) fresh
 LEFT JOIN ({MOVIE_CATALOG}) original ON fresh.movie_id = original.movie_id
 """
 
@@ -66,21 +70,35 @@ SELECT word, row_number() OVER (ORDER BY occurrences DESC, word)::INTEGER AS ran
 FROM ({WORD_FREQUENCIES}) WHERE word NOT IN {STOP_WORDS} QUALIFY rank <= 200
 """
 
-FEATURE_TOKENS = f"""
+FIELD_PREFIXED_TOKENS = f"""
+SELECT movie_id,
+       array_to_string(['genres_' || word FOR word IN string_split(genres, ' ')], ' ') AS genres_prefixed,
+       array_to_string(['tag_' || word FOR word IN string_split(tag, ' ')], ' ') AS tag_prefixed
+FROM ({MOVIE_CATALOG})
+"""
+
+
+def _feature_tokens(catalog: str) -> str:
+    return f"""
 WITH texts AS (
     SELECT movie_id, concat(title, ' ', genres, ' ', tag, ' ', year) AS combined_text,
            regexp_replace(lower(combined_text), '{_SPACE}+$', '') AS trimmed
-    FROM ({MOVIE_CATALOG})
+    FROM ({catalog})
 )
 SELECT movie_id, combined_text, if(trimmed = '', [], string_split_regex(trimmed, '{_SPACE}')) AS tokens FROM texts
 """
 
-FIELD_PREFIXED_TOKENS = f"""
-SELECT movie_id,
-       array_to_string(['genres_' || word FOR word IN string_split(genres, ' ')], ' ') AS genres_prefixed,
-       array_to_string(['tag_' || word FOR word IN string_split(tag, ' ')], ' ') AS tag_prefixed
-FROM ({MOVIE_CATALOG})
+
+def recipe_tokens(prefixed: bool, drop_empty: bool) -> str:
+    marked = f"""
+SELECT movie_id, title, genres_prefixed AS genres, tag_prefixed AS tag, year
+FROM ({MOVIE_CATALOG}) JOIN ({FIELD_PREFIXED_TOKENS}) USING (movie_id)
 """
+    kept = f"[token FOR token IN tokens IF token <> '' OR NOT {drop_empty}]"
+    return f"SELECT movie_id, {kept} AS tokens FROM ({_feature_tokens(marked if prefixed else MOVIE_CATALOG)})"
+
+
+FEATURE_TOKENS = _feature_tokens(MOVIE_CATALOG)
 
 RAW_MOVIE_TOKENS = """
 WITH joined AS (SELECT movie_id, string_agg(tag, ' ' ORDER BY tag) AS tags FROM movie_tags GROUP BY movie_id)

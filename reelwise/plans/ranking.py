@@ -1,8 +1,10 @@
 """Queries on the hybrid ranking, its parts and its quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelwise.jobs.batch_recommend import recommend_and_export
+from reelwise.jobs import batch_recommend, dashboard, preprocess
+from reelwise.jobs.delivery import RecommenderStore, in_deliveries
 from reelwise.operators import catalog, evaluation, history, hybrid, serving, users
 from reelwise.operators.collaborative import LIST_LENGTH, ratings_of_unknown_users, recommend_lists
 from reelwise.operators.content import MovieContent
@@ -103,10 +105,11 @@ def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the held-out ratings by user, and measure each user's precision at ten against them."""
     tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "held_out")
+    split = materialize(history.chronological_split(tables["ratings"]), "split")
     ranked, held_out = side_by_side(
         spark,
-        lambda: _ranking(tables),
-        lambda: UserStore.write(history.held_out_rows(history.chronological_split(tables["ratings"])), path),
+        lambda: HybridRanker.of(split, catalog_of(tables), is_distinct=True).recommend(FactorModel.from_tables(tables)),
+        lambda: UserStore.write(history.held_out_rows(split), path),
     )
     return evaluation.precision_per_user(ranked, held_out.rows()).withColumnRenamed("precision", "precision_at_ten")
 
@@ -146,6 +149,13 @@ def hybrid_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.search_weights(ranker.signals(ranker.candidates(FactorModel.from_tables(tables))), split)
 
 
+def content_recipe_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out precision at ten with and without field prefixes on content words, and empty tokens."""
+    tables = Tables(spark, data_dir)
+    split, histories = _split_with_histories(tables)
+    return evaluation.search_recipes(catalog_of(tables), histories, FactorModel.from_tables(tables), split)
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, NDCG and hit rate of the unseen-movie ranking at the dashboard's page sizes."""
     tables = Tables(spark, data_dir)
@@ -161,4 +171,40 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the batch recommender and return its mean precision and the sizes of its four outputs."""
-    return recommend_and_export(spark, data_dir, output_path(spark, output_dir, "recommend_run"))
+    return batch_recommend.run_on_tables(spark, data_dir, output_path(spark, output_dir, "recommend_run")).summary()
+
+
+def tuned_recommend_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from CSV files through a tuned or reloaded model to stored lists, shown with its setting and precision."""
+    folder = output_path(spark, output_dir, "tuned_recommend_run")
+    preprocess.export_raw_tables(Tables(spark, data_dir), f"{folder}/raw")
+    exports = batch_recommend.run_on_csv(spark, f"{folder}/raw", f"{folder}/model", folder, line_end="\n")
+    settings = exports.model.settings
+    return exports.lists.rows().withColumns(
+        {
+            "factor_rank": F.lit(settings["rank"]),
+            "max_iter": F.lit(settings["sweeps"]),
+            "reg_param": F.lit(settings["regularisation"]),
+            "mean_precision": exports.precision().select("mean_precision").scalar(),
+        }
+    )
+
+
+def dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch recommender, and build the dashboard's user list, word cloud and network from its exports."""
+    folder = output_path(spark, output_dir, "recommend_run")
+    batch_recommend.run_on_tables(spark, data_dir, folder)
+    return dashboard.panels(spark, folder)
+
+
+def delivery_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+    """Take in the uploaded files as successive deliveries, and show every new top ten next to the earlier ranks."""
+    tables = Tables(spark, data_dir)
+    store = RecommenderStore(spark, output_path(spark, output_dir, "delivery_run"), FactorModel.from_tables(tables))
+    starting = store.start(tables["ratings"], tables["movies"], tables["movie_tags"]).rows()
+    earlier = materialize(starting.selectExpr("user_id", "movie_id", "rank AS previous_rank"), "earlier-ranks")
+    for lines in in_deliveries(tables["upload_lines"], deliveries):
+        store.apply(lines)
+    best = store.lists().rows().where(f"rank <= {LIST_LENGTH}").join(earlier, history.PAIR, "left")
+    titled = serving.with_movie_details(best, store.catalog())
+    return titled.select("user_id", "rank", "movie_id", "title", "final_score", "previous_rank")

@@ -1,6 +1,16 @@
 """What the hybrid ranking's queries return, in DuckDB's SQL."""
 
-from reelwise.plans.catalog_sql import HASHED_TFIDF, MOVIE_INFO
+from itertools import product
+
+from reelwise.plans.catalog_sql import (
+    FEATURE_TOKENS,
+    HASHED_TFIDF,
+    MERGED_MOVIES,
+    MERGED_TAGS,
+    MOVIE_INFO,
+    recipe_tokens,
+)
+from reelwise.plans.files_sql import RATINGS_CSV_INGEST
 from reelwise.plans.interactions_sql import (
     CHRONOLOGICAL_SPLIT,
     DISTINCT_RATINGS,
@@ -163,6 +173,27 @@ SELECT model_pct, content_pct, recency_pct, count(liked) AS hits,
 FROM shown LEFT JOIN ({_RELEVANT_PAIRS}) USING (user_id, movie_id) GROUP BY model_pct, content_pct, recency_pct
 """
 
+
+def _recipe_trial(prefixed: bool, drop_empty: bool) -> str:
+    tokens = recipe_tokens(prefixed, drop_empty)
+    return f"""
+SELECT {prefixed} AS prefixed, {drop_empty} AS drop_empty, sizes.*, outcome.*
+FROM (
+    SELECT count(*) AS token_count, count(DISTINCT token) AS term_count FROM ({tokens}), unnest(tokens) uses(token)
+) sizes, (
+    SELECT count(liked) AS hits, hits / nullif(10 * {_USER_COUNT}, 0) AS mean_precision,
+           avg(similarity) AS mean_similarity
+    FROM ({_unseen_ranking(_TRAINING_ROWS).replace(FEATURE_TOKENS, tokens)})
+    LEFT JOIN ({_RELEVANT_PAIRS}) USING (user_id, movie_id) WHERE rank <= 10
+) outcome
+"""
+
+
+CONTENT_RECIPE_SEARCH = f"""
+SELECT *, row_number() OVER (ORDER BY hits DESC, prefixed, drop_empty) = 1 AS is_best
+FROM ({"UNION ALL".join(_recipe_trial(*switches) for switches in product((False, True), repeat=2))})
+"""
+
 RANKING_METRICS = f"""
 WITH per_user AS (
     SELECT list_length, count(*) AS relevant, count(*) FILTER (rank <= list_length) AS hits,
@@ -195,3 +226,16 @@ SELECT count(*) AS user_count, avg(precision_at_ten) AS mean_precision,
        (SELECT count(*) FROM movies) AS keyword_rows
 FROM ({HYBRID_PRECISION})
 """
+
+DELIVERY_RUN = f"""
+WITH merged_ratings AS (
+    SELECT * FROM ratings
+    UNION ALL SELECT user_id, movie_id, rating, rated_at FROM ({RATINGS_CSV_INGEST}) WHERE status = 'ok'
+), merged_movies AS ({MERGED_MOVIES}), merged_tags AS ({MERGED_TAGS}), earlier AS MATERIALIZED ({HYBRID_RECOMMEND})
+SELECT user_id, fresh.rank, movie_id, title, fresh.final_score, earlier.rank AS previous_rank
+FROM (
+    WITH ratings AS (FROM merged_ratings), movies AS (FROM merged_movies), movie_tags AS (FROM merged_tags)
+    SELECT * FROM ({_SHOWN}) JOIN ({MOVIE_INFO}) USING (movie_id)
+) fresh
+LEFT JOIN earlier USING (user_id, movie_id)
+"""

@@ -16,8 +16,8 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten best movies of every user, from a shortlist instead of the whole catalog."""
-    return collaborative.recommend_from_shortlist(FactorModel.from_tables(Tables(spark, data_dir)))
+    """Nearly the ten best movies of every user, without scoring the movies that have little chance."""
+    return collaborative.recommend_roughly(FactorModel.from_tables(Tables(spark, data_dir)))
 
 
 def model_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

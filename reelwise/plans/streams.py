@@ -3,16 +3,26 @@
 Run again with the same ``output_dir``, a job takes in only the files that were added since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.functions.scores import SCORE_DECIMALS
 from reelwise.operators import recommendation_log
 from reelwise.operators.content import MovieContent
+from reelwise.operators.history import chronological_split, training_rows
+from reelwise.operators.recommendation_log import Deployment
+from reelwise.operators.training import warm_refit
 from reelwise.plans.catalog import catalog_of
 from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import Tables
 from reelwise.streaming import feeds, ingest, monitoring, recommend, upserts
 from reelwise.workspace import output_path
 
+LOG_NAME = "recommendation_log"
+# 2 January 2025, midnight UTC.
+ROLLOVER_AT = 1_735_776_000
+
 
 def movie_messages_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each movie as a JSON message, and return the messages with what they decode to."""
@@ -22,7 +32,7 @@ def movie_messages_publish(spark: SparkSession, data_dir: str, output_dir: str |
 def movie_messages_consume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn every message of the movie topic into a typed record with a status."""
     job = ingest.MovieMessageIngest(spark, output_path(spark, output_dir, "movie_records"))
-    return job.run(Tables(spark, data_dir).stream("movie_messages"))
+    return job.run(Tables(spark, data_dir).stream("movie_messages")).drop("msg_partition")
 
 
 def rating_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,42 +48,64 @@ def stream_recommend(spark: SparkSession, data_dir: str, output_dir: str | None
     return job.run(tables.stream("rating_events"))
 
 
+def _logged(tables: Tables, folder: str, pause_at: int | None = None) -> DataFrame:
+    """Bring the saved model's log in ``folder`` up to date, and return it as stored."""
+    saved = [Deployment("saved", FactorModel.from_tables(tables))]
+    job = recommend.RecommendationLogger(tables.spark, folder, saved, tables["movies"], pause_at)
+    return job.run(tables.stream("rating_events")).drop("model_name")
+
+
+def _current_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return _logged(Tables(spark, data_dir), output_path(spark, output_dir, LOG_NAME))
+
+
 def stream_recommend_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the log of one list per user and ten seconds, in two runs with a stop between them."""
-    tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "recommendation_log")
-    job = recommend.RecommendationLogger(spark, folder, FactorModel.from_tables(tables), tables["movies"])
-    for stream in feeds.replay(tables["rating_events"], "arrived_at", f"{folder}/inbox", instalments=2):
-        job.run(stream)
-    return job.result()
+    """Keep the log of one list per user and ten seconds, stopping halfway through the events and then going on."""
+    tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, LOG_NAME)
+    visits = recommendation_log.visits(tables["rating_events"])
+    _logged(tables, folder, pause_at=visits.selectExpr("(min(batch_start) + max(batch_start)) DIV 2").first()[0])
+    return _logged(tables, folder)
+
 
+def log_top_ten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ten highest predictions of the whole stored recommendation log."""
+    return recommendation_log.top_of_log(_current_log(spark, data_dir, output_dir))
 
-def _log_head(tables: Tables) -> DataFrame:
-    return recommendation_log.log_head(tables["rating_events"], FactorModel.from_tables(tables), tables["movies"])
 
+def log_top_ten_per_user(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every user's ten highest predictions in the stored recommendation log."""
+    return recommendation_log.top_of_log_per_user(_current_log(spark, data_dir, output_dir))
 
-def log_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest predictions of the whole recommendation log."""
-    return recommendation_log.top_of_log(_log_head(Tables(spark, data_dir)))
 
+def log_latest_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every user's most recent list in the stored recommendation log, which holds no movie twice."""
+    return recommendation_log.latest_lists(_current_log(spark, data_dir, output_dir))
 
-def log_top_ten_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's ten highest predictions in the recommendation log."""
-    return recommendation_log.top_of_log_per_user(_log_head(Tables(spark, data_dir)))
 
+def stream_model_rollover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rollover_at: int = ROLLOVER_AT
+) -> DataFrame:
+    """Hand the recommendation log over to a refitted model midway, and show the top of what both models logged.
 
-def log_latest_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's most recent list in the recommendation log, which holds no movie twice."""
-    tables = Tables(spark, data_dir)
-    latest = recommendation_log.latest_visits(recommendation_log.visits(tables["rating_events"]))
-    lists = recommendation_log.live_lists(latest, FactorModel.from_tables(tables), tables["movies"])
-    return latest.join(lists, "user_id")
+    The job pauses at ``rollover_at``, in epoch seconds. Earlier visits that come late still get the saved model.
+    """
+    tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "model_rollover")
+    events, saved = tables.stream("rating_events"), FactorModel.from_tables(tables)
+    logger = partial(recommend.RecommendationLogger, spark, folder, movies=tables["movies"], decimals=SCORE_DECIMALS)
+    before = Deployment("saved", saved, until=rollover_at)
+    logger([before], pause_at=rollover_at).run(events)
+    warm_refit(training_rows(chronological_split(tables["ratings"])), saved, f"{folder}/refit")
+    after = Deployment("refit", FactorModel.load(spark, f"{folder}/refit/model"), since=rollover_at)
+    return recommendation_log.log_standings(logger([before, after]).run(events), SCORE_DECIMALS).selectExpr(
+        "user_id", "place", "batch_start", "model_name", "* EXCEPT (user_id, place, batch_start, model_name, genres)"
+    )
 
 
 def stream_hybrid_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the hybrid top ten of every rating user current, with their live ratings in the history."""
     tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "live_hybrid_lists")
     model, content = FactorModel.from_tables(tables), MovieContent.of(catalog_of(tables))
-    job = recommend.LiveHybridRecommender(spark, folder, model, tables["ratings"], content)
+    job = recommend.LiveHybridRecommender(spark, folder, tables["ratings"], model, content)
     return job.run(tables.stream("rating_events"))
 
 

@@ -3,8 +3,12 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelwise.session import side_by_side
 
 
 def _locate(spark: SparkSession, path: str):
@@ -104,11 +108,23 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], dict]) -> Ver
     return Version(number, folder, facts)
 
 
-def publish_rows(rows: DataFrame, path: str, **facts) -> Version:
-    """``publish`` a single Parquet table, which lies in the version's subfolder ``rows``."""
+def published_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables that ``publish_tables`` last finished at ``path``, by name."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"No tables have been stored at {path}")
+    readers = {name: spark.read.schema(StructType.fromJson(schema)) for name, schema in version.facts.items()}
+    return {name: reader.parquet(f"{version.folder}/{name}") for name, reader in readers.items()}
+
+
+def publish_tables(path: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``publish`` several Parquet tables as one version, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
 
     def write(folder: str) -> dict:
-        rows.write.parquet(f"{folder}/rows", mode="overwrite")
-        return facts
+        writes = [partial(rows.write.parquet, f"{folder}/{name}", "overwrite") for name, rows in tables.items()]
+        side_by_side(spark, *writes)
+        return {name: rows.schema.jsonValue() for name, rows in tables.items()}
 
-    return publish(rows.sparkSession, path, write)
+    publish(spark, path, write)
+    return published_tables(spark, path)

@@ -26,8 +26,8 @@ class FactorModel:
     settings: dict = field(default_factory=dict)
 
     @classmethod
-    def from_tables(cls, tables: Tables, settings: dict | None = None) -> "FactorModel":
-        return cls(tables["user_factors"], tables["movie_factors"], settings or {})
+    def from_tables(cls, tables: Tables) -> "FactorModel":
+        return cls(tables["user_factors"], tables["movie_factors"])
 
     @classmethod
     def from_mllib(cls, model: ALSModel) -> "FactorModel":
@@ -45,8 +45,13 @@ class FactorModel:
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         """Load a folder written by ``save``, or else one written by MLlib's ``ALSModel``."""
         version = folders.current_version(spark, path)
+
+        def vectors(side: str) -> DataFrame:
+            schema = f"{side}_id bigint, features array<{version.facts.get('precision', 'float')}>"
+            return spark.read.schema(schema).parquet(f"{version.folder}/{side}_factors.parquet")
+
         if version is not None:
-            return cls.from_tables(Tables(spark, version.folder), version.facts)
+            return cls(vectors("user"), vectors("movie"), version.facts)
         if _holds_mllib_model(spark, path):
             return cls.from_mllib(ALSModel.load(path))
         raise FileNotFoundError(f"No model has been saved at {path}")
@@ -59,18 +64,18 @@ class FactorModel:
         sample = self.movies.selectExpr("size(features)").first()
         return sample[0] if sample else 0
 
-    def save(self, path: str) -> "FactorModel":
+    def save(self, path: str, precision: str = "float") -> "FactorModel":
         """Replace the model at ``path`` and return this one as loaded from there.
 
-        If the job stops midway, the earlier model still loads.
+        Values are kept as ``"float"`` or ``"double"``. If the job stops midway, the earlier model still loads.
         """
         spark = self.users.sparkSession
 
         def write(folder: str) -> dict:
             for side, vectors in [("user", self.users), ("movie", self.movies)]:
-                stored = vectors.selectExpr(f"{side}_id", "cast(features AS array<float>) AS features")
+                stored = vectors.selectExpr(f"{side}_id", f"cast(features AS array<{precision}>) AS features")
                 stored.write.parquet(f"{folder}/{side}_factors.parquet", mode="overwrite")
-            return self.settings | {"rank": self.rank}
+            return self.settings | {"rank": self.rank, "precision": precision}
 
         folders.publish(spark, path, write)
         return self.load(spark, path)

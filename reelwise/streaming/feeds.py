@@ -1,10 +1,7 @@
 """Live inputs and outputs: a folder of event files, and the movie topic."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.sources import folders
 from reelwise.sources.messages import encode_movies
 from reelwise.sources.tables import replace_table
 
@@ -17,30 +14,21 @@ def event_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def replay(rows: DataFrame, time: str, inbox: str, instalments: int) -> Iterator[DataFrame]:
-    """Feed stored ``rows`` to a job in equally long periods of ``time``, for a backfill in several runs.
-
-    Each step delivers one more period to the folder ``inbox`` and yields the stream of that folder.
-    A period that an earlier call delivered is not written again.
-    """
-    spark = rows.sparkSession
-    first, last = rows.selectExpr(f"min(unix_seconds({time}))", f"max(unix_seconds({time}))").fillna(0).first()
-    period = f"(unix_seconds({time}) - {first}) * {instalments} DIV {last - first + 1}"
-    for number in range(instalments):
-        if not folders.is_finished(spark, f"{inbox}/period-{number}"):
-            rows.where(f"{period} = {number}").write.parquet(f"{inbox}/period-{number}", mode="overwrite")
-        yield spark.readStream.schema(rows.schema).parquet(f"{inbox}/period-*")
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka's records in the shape of the ``movie_messages`` table, with the partition that an offset belongs to."""
+    return records.selectExpr(
+        "partition AS msg_partition", "offset AS msg_offset", "timestamp AS sent_at", "value AS payload"
+    )
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """A Kafka topic in the shape of the ``movie_messages`` table. Needs Spark's Kafka connector.
+    """The messages of a Kafka topic. Needs Spark's Kafka connector.
 
     Offsets order the messages of one partition only, so a topic whose latest message is to win must
     have a single partition.
     """
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    records = spark.readStream.format("kafka").options(**options).load()
-    return records.selectExpr("offset AS msg_offset", "timestamp AS sent_at", "value AS payload")
+    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def publish_to_kafka(movies: DataFrame, servers: str, topic: str) -> None:

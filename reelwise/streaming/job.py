@@ -1,15 +1,32 @@
 """What all streaming jobs share: a folder, a checkpoint and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelwise.session import changed_settings
 from reelwise.workspace import scratch_scope
 
 TRIGGER_INTERVAL = "10 seconds"
 
+# No event is ever too late, so state only grows. RocksDB keeps it off the heap and uploads just each batch's changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A query copies the session's settings as it starts, so jobs in different threads take turns at changing them.
+_starting = threading.Lock()
+
+
+class Paused(Exception):
+    """Raised by ``write_batch`` to end the run in the middle of a batch, which the next run is given again."""
+
 
 @dataclass
 class StreamJob(ABC):
@@ -17,6 +34,7 @@ class StreamJob(ABC):
 
     spark: SparkSession
     folder: str
+    _is_paused: bool = field(default=False, init=False)
 
     def prepare(self) -> None:
         """Write whatever must exist before the first batch."""
@@ -34,17 +52,27 @@ class StreamJob(ABC):
         """What the stored tables say now."""
 
     def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            self.write_batch(batch, batch_id)
+        try:
+            with scratch_scope(self.spark):
+                self.write_batch(batch, batch_id)
+        except Paused:
+            self._is_paused = True
+            raise
 
     def start(self, stream: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """Work through the input that is there, or with ``keep_running`` take a batch every ten seconds."""
         self.prepare()
+        self._is_paused = False
         trigger = {"processingTime": TRIGGER_INTERVAL} if keep_running else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._write_and_tidy)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        with _starting, changed_settings(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def run(self, stream: DataFrame, keep_running: bool = False) -> DataFrame:
-        """Start the job, wait for its end and return its result."""
-        self.start(stream, keep_running).awaitTermination()
+        """Start the job, wait for its end or pause and return its result."""
+        try:
+            self.start(stream, keep_running).awaitTermination()
+        except StreamingQueryException:
+            if not self._is_paused:
+                raise
         return self.result()

@@ -1,8 +1,6 @@
 """Streams that count traffic and watch the model's error.
 
-By default, both count an event or a user once however late the repeat comes, so their duplicate filters
-have no watermark and their state grows with the stream. For a long run, keep it on disk by setting
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+Both count an event or a user once however late the repeat comes, so their duplicate filters have no watermark.
 """
 
 from collections.abc import Callable
@@ -34,13 +32,9 @@ def _sums_per(key: str) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass
 class ActiveUsers(StreamJob):
-    """Counts events, distinct users, and users that the model knows, per ten seconds of arrival.
-
-    See ``first_visits`` for ``max_delay``.
-    """
+    """Counts events, distinct users, and users that the model knows, per ten seconds of arrival."""
 
     model: FactorModel
-    max_delay: str | None = None
 
     @property
     def table(self) -> UpsertTable:
@@ -51,7 +45,7 @@ class ActiveUsers(StreamJob):
         """One row of increments per event, and one more per user's first event in a period."""
         events = visits(stream).selectExpr("batch_start", "1", "int(user_id IS NULL)", "0", "0")
         known = self.model.users.selectExpr("user_id", "1 AS known")
-        users = first_visits(stream, self.max_delay).join(known, "user_id", "left")
+        users = first_visits(stream).join(known, "user_id", "left")
         increments = events.union(users.selectExpr("batch_start", "0", "0", "1", "coalesce(known, 0)"))
         return increments.toDF("batch_start", *TRAFFIC_COUNTS)
 

@@ -9,10 +9,10 @@ from reelwise.operators.blocks import on_all_cores
 from reelwise.operators.catalog import roll_up_phrases, tag_phrases
 from reelwise.operators.history import PAIR
 from reelwise.operators.live_ratings import current_ratings, from_events, from_history, is_valid_event, valid_events
-from reelwise.operators.skew import rows_of_keys
 from reelwise.operators.users import RATING_ORDER, with_title
 from reelwise.sources.messages import decode_movies
 from reelwise.sources.tables import SCHEMAS
+from reelwise.streaming.history import JobWithHistory
 from reelwise.streaming.job import StreamJob
 from reelwise.streaming.tables import BatchLog, UpsertTable, greatest_per_key
 from reelwise.workspace import cached, materialize
@@ -109,14 +109,13 @@ def _pair_records(ratings: DataFrame) -> DataFrame:
 
 
 @dataclass
-class UserStats(StreamJob):
+class UserStats(JobWithHistory):
     """Keeps each user's number of rated movies, last rating time and top rating current.
 
     A batch adds to the count only the movies that neither ``ratings`` nor an earlier batch has for the user.
-    Looking these up reads little if ``ratings`` is stored sorted by user.
+    Looking these up reads only the buckets of the batch's users.
     """
 
-    ratings: DataFrame
     movies: DataFrame
 
     @property
@@ -128,9 +127,11 @@ class UserStats(StreamJob):
     @property
     def live_pairs(self) -> UpsertTable:
         schema = "user_id bigint, movie_id bigint, first_batch bigint"
-        return UpsertTable(self.spark, f"{self.folder}/live_pairs", schema, PAIR, _first_sightings)
+        path = f"{self.folder}/live_pairs"
+        return UpsertTable(self.spark, path, schema, PAIR, _first_sightings, user_buckets=self.history.buckets)
 
     def prepare(self) -> None:
+        super().prepare()
         self.table.create(_add_up_records(_pair_records(self.ratings).selectExpr("*", "1L AS rated_movies")))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -138,10 +139,9 @@ class UserStats(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(_pair_records(batch), "pair-records", reader=self.spark)
-        earlier_live = self.live_pairs.read().where(f"first_batch < {batch_id}")
-        earlier = earlier_live.select(PAIR).union(self.ratings.select(PAIR))
-        of_these_users = rows_of_keys(earlier, records.select("user_id").distinct(), "user_id")
-        known = of_these_users.distinct().join(records, PAIR, "left_semi").selectExpr("*", "0L AS rated_movies")
+        earlier_live = self.live_pairs.read(records).where(f"first_batch < {batch_id}")
+        earlier = earlier_live.select(PAIR).union(self.history.rows_near(records).select(PAIR))
+        known = earlier.distinct().join(records, PAIR, "left_semi").selectExpr("*", "0L AS rated_movies")
         self.table.upsert(records.join(known, PAIR, "left").fillna(1, ["rated_movies"]), batch_id)
         self.live_pairs.upsert(records.selectExpr(*PAIR, f"{batch_id}L AS first_batch"), batch_id)
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from reelwise.operators import skew
 from reelwise.operators.clusters import movie_clusters
 from reelwise.operators.communities import find_communities, summarise_communities
 from reelwise.plans import network, network_sql
@@ -85,13 +86,22 @@ def test_a_very_similar_bridge_does_not_join_two_triangles(spark):
     assert_good_communities(find_communities(frame(spark, edges, EDGES)).collect(), edges)
 
 
-def test_parallel_passes_alone_find_planted_communities_whatever_the_row_order(spark):
+def test_it_finds_planted_communities_whatever_the_row_order_and_salting(spark, monkeypatch):
     draw = random.Random(2)
     pairs = [(a, b) for b in range(90) for a in range(b) if draw.random() < (0.5 if a % 6 == b % 6 else 0.01)]
     edges = [(a, b, draw.uniform(0.6, 1)) for a, b in pairs + [(100, leaf) for leaf in range(101, 140)]]
-    rows = find_communities(frame(spark, edges, EDGES), few_links=0).collect()
+    rows = find_communities(frame(spark, edges, EDGES)).collect()
     assert_good_communities(rows, edges)
-    assert_rows(find_communities(frame(spark, edges[::-1], EDGES).repartition(3), few_links=0), rows)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 5)
+    assert_rows(find_communities(frame(spark, edges[::-1], EDGES).repartition(3)), rows)
+
+
+@pytest.mark.parametrize(("nodes", "groups", "inside", "outside"), [(120, 4, 0.12, 0.01), (60, 3, 0.2, 0.02)])
+def test_sparse_graphs_with_few_triangles_and_random_weights(spark, nodes, groups, inside, outside):
+    draw = random.Random(nodes)
+    chances = {(a, b): inside if a % groups == b % groups else outside for b in range(nodes) for a in range(b)}
+    edges = [(a, b, draw.uniform(0.6, 1)) for (a, b), chance in chances.items() if draw.random() < chance]
+    assert_good_communities(find_communities(frame(spark, edges, EDGES)).collect(), edges)
 
 
 def test_communities_of_the_similarity_network(spark, data_dir):
@@ -99,6 +109,13 @@ def test_communities_of_the_similarity_network(spark, data_dir):
     assert_good_communities(network.network_communities(spark, data_dir).collect(), edges)
 
 
+def test_the_legend_of_the_network_accounts_for_every_movie_and_edge(spark, awkward_dir):
+    edges = sql_rows(network_sql.SIMILARITY_NETWORK, awkward_dir)
+    rows = network.community_summary(spark, awkward_dir).collect()
+    assert sum(row.community_size for row in rows) == len(components(edges))
+    assert sum(2 * row.inner_edges + row.outer_edges for row in rows) == 2 * len(edges)
+
+
 def test_no_edges_give_no_groups(spark):
     assert find_communities(frame(spark, [], EDGES)).isEmpty()
     assert movie_clusters(frame(spark, [], EDGES)).isEmpty()

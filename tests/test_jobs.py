@@ -3,13 +3,16 @@
 import pytest
 
 from reelwise.cli import main
-from reelwise.jobs import catalog_store
-from reelwise.plans import catalog, catalog_sql, interactions_sql, ranking_sql
+from reelwise.jobs import batch_recommend, dashboard, preprocess
+from reelwise.jobs.catalog_store import CatalogStore, apply_delivery
+from reelwise.operators.als import Setting
+from reelwise.operators.keywords import english_stop_words
+from reelwise.plans import catalog_sql, interactions_sql, network_sql, ranking, ranking_sql, training
 from reelwise.sources import folders
 from reelwise.sources.csv_files import read_csv
 from reelwise.sources.tables import Tables
 from reelwise.sources.user_store import UserStore
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, frame, sql_rows, table
 
 BEST_TEN = f"""
 SELECT user_id, rank, movie_id, title, predicted, similarity, final_score,
@@ -45,11 +48,75 @@ def test_preprocessing_replaces_or_keeps_its_outputs(spark, tmp_path):
     assert catalog_after("Echo (1999)").first().title == "Echo"
 
 
-def test_a_delivery_can_be_applied_again(spark, awkward_dir, tmp_path):
-    tables = Tables(spark, awkward_dir)
-    once = catalog.catalog_refresh(spark, awkward_dir, str(tmp_path)).drop("outcome").collect()
-    inputs = tables["upload_lines"], tables["movies"], tables["movie_tags"]
-    assert_rows(catalog_store.apply_delivery(*inputs, f"{tmp_path}/catalog_refresh"), once)
+def test_the_full_run_follows_from_the_model_that_it_saves(spark, awkward_dir, tmp_path):
+    result = training.full_run(spark, awkward_dir, str(tmp_path))
+    saved = folders.current_version(spark, f"{tmp_path}/full_run/model").folder
+    assert_matches_sql(result, BEST_TEN, awkward_dir, user_factors=saved, movie_factors=saved)
+
+
+def test_raw_csv_files_reach_stored_lists_through_a_tuned_model_that_is_then_reused(spark, awkward_dir, tmp_path):
+    folder = f"{tmp_path}/tuned_recommend_run"
+    preprocess.export_raw_tables(Tables(spark, awkward_dir), f"{tmp_path}/csv")
+    grid = [Setting(2, 1, 0.1), Setting(3, 1, 100.0)]
+    exports = batch_recommend.run_on_csv(spark, f"{tmp_path}/csv", f"{folder}/model", folder, grid=grid, line_end="\n")
+    saved = folders.current_version(spark, f"{folder}/model").folder
+    factors = {"user_factors": saved, "movie_factors": saved}
+    assert_matches_sql(exports.lists.rows(), ranking_sql.HYBRID_RECOMMEND, awkward_dir, **factors)
+    described = f"""
+        SELECT *, 2 AS factor_rank, 1 AS max_iter, 0.1::DOUBLE AS reg_param,
+               (SELECT mean_precision FROM ({ranking_sql.RECOMMEND_RUN})) AS mean_precision
+        FROM ({ranking_sql.HYBRID_RECOMMEND})
+    """
+    again = ranking.tuned_recommend_run(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(again, described, awkward_dir, **factors)
+
+
+def test_deliveries_build_on_each_other_and_can_be_applied_again(spark, tmp_path):
+    def deliver(day: str, movies: list[str], tags: list[str]) -> CatalogStore:
+        files = {"movies": movies, "tags": tags}
+        lines = [(f"{day}_{name}", n, name, text) for name, texts in files.items() for n, text in enumerate(texts, 2)]
+        return apply_delivery(table(spark, "upload_lines", lines), str(tmp_path))
+
+    movies = table(spark, "movies", [(1, "Old (1990)", "Drama")])
+    CatalogStore.of(movies, table(spark, "movie_tags", [(5, 2, "early", 1)])).save(str(tmp_path))
+    first = "a", ["1,Renamed (1991),Drama", "2,Added,War", "3,Draft,"], ["5,1,first,1", "broken"]
+    deliver(*first)
+    expected = [(1, "Renamed", "drama", "first second", 1991), (2, "Added", "war", "early late", None)]
+    for delivery in [("b", ["3,Final,", "x,y,z"], ["5,1,second,2", "5,2,late,2"]), first]:
+        store = deliver(*delivery)
+        assert_rows(store.catalog, [*expected, (3, "Final", "", "", None)])
+        assert_rows(store.bad_lines, [("a_tags", 3, "bad_shape", "broken"), ("b_movies", 3, "bad_value", "x,y,z")])
+
+
+def test_the_dashboard_needs_only_the_exports_that_are_there(spark, tmp_path):
+    assert dashboard.panels(spark, str(tmp_path)).collect() == []
+    lists = [(7, 1, 1, 0.9), (7, 2, 2, 0.8), (8, 2, 1, 0.5)]
+    schema = "user_id long, movie_id long, rank int, final_score double"
+    UserStore.write(frame(spark, lists, schema), f"{tmp_path}/recommendations")
+    (tmp_path / "keyword_text").write_text("header\n1,Echo,,,,the noir and noir\n2,,,,,epic\n")
+    (tmp_path / "similarity_network").write_text("header\n1,2,0.75\n2,1,0.75\n1,3,1.0\n")
+    expected = [
+        ("users", "7", "Echo", 2, 0.9, None),
+        ("users", "8", "Unknown", 1, 0.5, None),
+        ("words", "noir", "noir", 2, 1.0, None),
+        ("words", "epic", "epic", 1, 0.5, None),
+        ("network", "1", "Echo", 2, 37.5, 1),
+        ("network", "2", None, 1, 22.5, 1),
+        ("network", "3", None, 1, 25.0, 1),
+    ]
+    assert_rows(dashboard.panels(spark, str(tmp_path), english_stop_words()), expected)
+
+
+def test_the_dashboard_shows_what_the_batch_recommender_exported(spark, awkward_dir):
+    known = "coalesce(nullif(title, ''), 'Unknown')"
+    expected = f"""
+        SELECT 'users', user_id::VARCHAR, arg_min({known}, rank), count(*), arg_min(final_score, rank)
+        FROM ({ranking_sql.HYBRID_RECOMMEND}) JOIN ({catalog_sql.MOVIE_INFO}) USING (movie_id) GROUP BY user_id
+        UNION ALL SELECT 'words', word, word, occurrences, relative_size FROM ({catalog_sql.WORD_CLOUD_WORDS})
+        UNION ALL SELECT 'network', movie_id::VARCHAR, shown, degree, node_size FROM ({network_sql.NETWORK_NODES})
+        LEFT JOIN (SELECT movie_id, {known} AS shown FROM ({network_sql.IMPORTANT_MOVIES})) USING (movie_id)
+    """
+    assert_rows(ranking.dashboard_run(spark, awkward_dir).drop("community_id"), sql_rows(expected, awkward_dir))
 
 
 def test_a_named_query_keeps_its_outputs_and_result(spark, awkward_dir, tmp_path, capsys):

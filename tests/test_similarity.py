@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelwise.operators import neighbours, similarity
-from reelwise.plans import catalog, network, network_sql
+from reelwise.plans import network, network_sql
 from tests.helpers import assert_rows, frame, sql_rows
 
 MOVIES = 150
@@ -68,10 +68,9 @@ def test_approximate_neighbours_are_nearly_all_good(spark, data_dir):
     assert sum(row.similarity >= lowest[row.movie_id] - 1e-9 for row in rows) >= 0.95 * len(exact)
 
 
-@pytest.mark.parametrize("common_df", [8, 512])
-def test_likely_pairs_are_true_and_nearly_complete(spark, data_dir, common_df):
+def test_approximate_pairs_are_true_and_nearly_complete(spark, data_dir):
     exact = {(a, b): cosine for a, b, cosine in sql_rows(network_sql.TERM_SIMILARITY_NETWORK, data_dir)}
-    rows = similarity.likely_similar_pairs(catalog.term_tfidf(spark, data_dir), common_df=common_df).collect()
+    rows = network.approx_similarity_network(spark, data_dir).collect()
     found = {(a, b): cosine for a, b, cosine in rows}
     assert len(found) == len(rows) >= 0.95 * len(exact)
     assert all(cosine == pytest.approx(exact[pair]) for pair, cosine in found.items())

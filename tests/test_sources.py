@@ -9,12 +9,12 @@ from pyspark.errors import PySparkException
 from reelwise import workspace
 from reelwise.operators.audits import approximate_sizes
 from reelwise.plans import audits, streams
-from reelwise.session import side_by_side
+from reelwise.session import changed_settings, side_by_side
 from reelwise.sources import deliveries, folders, messages
 from reelwise.sources.csv_files import export_csv, read_csv
 from reelwise.sources.models import FactorModel
 from reelwise.sources.user_store import UserStore
-from tests.helpers import assert_rows, frame, sql_rows, table
+from tests.helpers import assert_rows, frame, sql_rows, table, write_tables
 
 TEXTS = ["a,b", '"', 'a""b', "\\", '\\"', " a ", "\t", "a\nb", "a\r\nb", "\r", "NA", "null", "#", "雲🎬", "x" * 50_000]
 
@@ -84,17 +84,39 @@ def test_published_messages_decode_to_the_movies(spark, awkward_dir):
 
 def test_one_user_is_read_from_one_bucket(spark, tmp_path):
     UserStore.write(spark.range(5).selectExpr("id + 1000 AS user_id", "id"), str(tmp_path))
-    UserStore.write(spark.range(200).selectExpr("id % 50 AS user_id", "id"), str(tmp_path))
+    UserStore.write(spark.range(200).selectExpr("id % 50 AS user_id", "id"), str(tmp_path), buckets=5)
     store = UserStore.open(spark, str(tmp_path))
     assert store.rows().count() == 200
     assert store.rows_of(1000).isEmpty()
-    own = spark.read.parquet(str(tmp_path)).where("user_id = 0").first().user_bucket
-    for file in tmp_path.glob("*/*.parquet"):
+    own = spark.read.parquet(store.path).where("user_id = 0").first().user_bucket
+    for file in tmp_path.rglob("*.parquet"):
         if file.parent.name != f"user_bucket={own}":
             file.write_text("damaged on purpose, so that reading another bucket fails")
     assert_rows(store.rows_of(0), [(0, 0), (0, 50), (0, 100), (0, 150)])
 
 
+def test_a_failed_write_leaves_the_earlier_lists(spark, tmp_path):
+    UserStore.write(spark.range(2).selectExpr("id AS user_id", "0.5D AS score"), str(tmp_path))
+    with pytest.raises(PySparkException):
+        UserStore.write(spark.range(2).selectExpr("id AS user_id", "1 / id AS score"), str(tmp_path))
+    assert_rows(UserStore.open(spark, str(tmp_path)).rows(), [(0, 0.5), (1, 0.5)])
+
+
+def test_a_large_file_without_line_breaks_in_its_text_is_split(spark, tmp_path):
+    (tmp_path / "tags.csv").write_text("movieId,tag\n" + "".join(f'{n},"a, ""b"""\n' for n in range(5000)))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv(spark, str(tmp_path / "tags.csv"), "movie_id long, tag string", line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 5
+        assert_rows(rows, [(n, 'a, "b"') for n in range(5000)])
+
+
+def test_the_duplicate_report_writes_the_most_repeated_rows(spark, tmp_path):
+    ratings = [(1, 1, 4.0, 10)] * 3 + [(2, 1, None, None)] * 2 + [(3, 1, 1.0, 1)]
+    audits.duplicate_report(spark, write_tables(tmp_path, ratings=ratings), f"{tmp_path}/out")
+    sample = spark.read.parquet(f"{tmp_path}/out/most_repeated/ratings")
+    assert_rows(sample, [(1, 1, 4.0, 10, 3), (2, 1, None, None, 2)])
+
+
 def test_a_failed_save_leaves_the_earlier_model(spark, tmp_path):
     def model(value: float) -> FactorModel:
         users = table(spark, "user_factors", [(2**40, [value])])

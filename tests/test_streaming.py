@@ -1,7 +1,7 @@
 """Streaming jobs give the same result for any batching, and after a crash and a restart."""
 
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelwise.operators.content import MovieContent
-from reelwise.operators.recommendation_log import top_of_log
+from reelwise.operators.recommendation_log import Deployment, top_of_log
 from reelwise.plans import streams_sql
 from reelwise.plans.catalog import catalog_of
 from reelwise.sources.models import FactorModel
@@ -19,10 +19,13 @@ from reelwise.streaming.tables import BatchLog, UpsertTable
 from tests.awkward import awkward_rows
 from tests.helpers import arrow_table, assert_matches_sql, assert_rows, frame, write_tables
 
+MESSAGE_RECORDS = f"SELECT 0 AS msg_partition, * FROM ({streams_sql.MOVIE_MESSAGES_CONSUME})"
+LOG_ROWS = f"SELECT *, 'saved' AS model_name FROM ({streams_sql.STREAM_RECOMMEND_LOG})"
+
 # Each job, the table that it streams, its further inputs and the statement of its final result.
 JOBS = [
     (ingest.RatingFileIngest, "rating_files", [], streams_sql.RATING_FILES_INGEST),
-    (ingest.MovieMessageIngest, "movie_messages", [], streams_sql.MOVIE_MESSAGES_CONSUME),
+    (ingest.MovieMessageIngest, "movie_messages", [], MESSAGE_RECORDS),
     (upserts.RatingUpsert, "rating_events", ["ratings"], streams_sql.STREAM_RATINGS_UPSERT),
     (upserts.MovieUpsert, "movie_messages", ["movies"], streams_sql.STREAM_MOVIES_UPSERT),
     (upserts.TagRollup, "movie_tags", [], streams_sql.STREAM_TAG_ROLLUP),
@@ -30,11 +33,11 @@ JOBS = [
     (monitoring.ActiveUsers, "rating_events", ["model"], streams_sql.STREAM_ACTIVE_USERS),
     (monitoring.ModelError, "rating_events", ["model"], streams_sql.STREAM_MODEL_ERROR),
     (recommend.LiveRecommender, "rating_events", ["model", "movies"], streams_sql.STREAM_RECOMMEND),
-    (recommend.RecommendationLogger, "rating_events", ["model", "movies"], streams_sql.STREAM_RECOMMEND_LOG),
+    (recommend.RecommendationLogger, "rating_events", ["deployments", "movies"], LOG_ROWS),
     (
         recommend.LiveHybridRecommender,
         "rating_events",
-        ["model", "ratings", "content"],
+        ["ratings", "model", "content"],
         streams_sql.STREAM_HYBRID_RECOMMEND,
     ),
 ]
@@ -42,6 +45,8 @@ NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 
 
 def job_input(tables: Tables, name: str):
+    if name == "deployments":
+        return [Deployment("saved", FactorModel.from_tables(tables))]
     if name == "model":
         return FactorModel.from_tables(tables)
     return MovieContent.of(catalog_of(tables)) if name == "content" else tables[name]
@@ -87,8 +92,8 @@ def test_bad_events_and_messages_are_kept_aside(spark, tmp_path):
 
 def test_an_empty_batch_writes_no_log(spark, empty_dir, tmp_path):
     tables = Tables(spark, empty_dir)
-    for job_type in (recommend.LiveRecommender, recommend.RecommendationLogger):
-        job = job_type(spark, str(tmp_path / job_type.__name__), FactorModel.from_tables(tables), tables["movies"])
+    for job_type, model in [(recommend.LiveRecommender, "model"), (recommend.RecommendationLogger, "deployments")]:
+        job = job_type(spark, str(tmp_path / job_type.__name__), job_input(tables, model), tables["movies"])
         assert job.run(tables.stream("rating_events")).isEmpty()
         assert not (tmp_path / job_type.__name__ / "log").exists()
     assert top_of_log(job.result(), user_id=0).isEmpty()
@@ -108,35 +113,64 @@ def test_a_running_job_reads_event_files_from_a_folder(spark, tmp_path):
     assert_rows(job.result(), [("a.json", True, 7, 9, 3.5, 11), ("b.json", False, None, None, None, None)])
 
 
-def test_a_maximum_delay_bounds_the_state(spark, empty_dir, tmp_path):
-    (tmp_path / "rating_events.parquet").mkdir()
-    events = [(user, 1, 4.0, 10, NOON + timedelta(hours=hour)) for hour in range(3) for user in (1, 1, 2)]
-    pq.write_table(arrow_table(events, SCHEMAS["rating_events"]), tmp_path / "rating_events.parquet" / "0.parquet")
-    model = FactorModel.from_tables(Tables(spark, empty_dir))
-    job = monitoring.ActiveUsers(spark, str(tmp_path / "job"), model, max_delay="10 minutes")
-    query = job.start(Tables(spark, str(tmp_path)).stream("rating_events"))
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    job = monitoring.ActiveUsers(spark, str(tmp_path), FactorModel.from_tables(tables))
+    query = job.start(tables.stream("rating_events"))
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert_rows(job.result().drop("batch_start"), [(3, 0, 2, 0)] * 3)
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_batch_of_one_user_reads_one_bucket_of_the_history(spark, tmp_path):
+    ratings = [(user, movie, 3.0, 5) for user in range(40) for movie in (1, 2)]
+    events = [(7, 2, 4.0, 10, NOON), (7, 3, 1.0, 20, NOON)]
+    tables = Tables(spark, write_tables(tmp_path, ratings=ratings, rating_events=events))
+    job = upserts.UserStats(spark, f"{tmp_path}/job", tables["ratings"], tables["movies"], buckets=6)
+    job.prepare()
+    files = (tmp_path / "job/history").rglob("*.parquet")
+    others = [file for file in files if 7 not in pq.read_table(file)[0].to_numpy()]
+    assert len(others) == 5
+    for file in [*others, tmp_path / "ratings.parquet"]:
+        file.write_text("damaged on purpose, so that reading it fails")
+    assert_rows(job.run(tables.stream("rating_events")).where("user_id = 7"), [(7, 3, 20, 4.0, 10, None)])
+
 
+def test_equal_offsets_of_different_partitions_stay_apart(spark, tmp_path):
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    records = frame(spark, [(None, b'{"movieId": "%d"}' % n, "movies", n, 0, NOON) for n in (1, 2)], schema)
+    job = ingest.MovieMessageIngest(spark, str(tmp_path))
+    job.write_batch(feeds.from_kafka_records(records), 0)
+    assert_rows(job.result(), [(n, 0, "ok", n, None, None) for n in (1, 2)])
 
-def test_upserts_survive_compaction_and_replays(spark, tmp_path):
-    schema = "key bigint, total bigint"
+
+@pytest.mark.parametrize("user_buckets", [None, 3])
+def test_upserts_survive_compaction_and_replays(spark, tmp_path, user_buckets):
+    schema = "user_id bigint, total bigint"
 
     def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+        return rows.groupBy("user_id").agg(F.sum("total").alias("total"))
 
-    totals = UpsertTable(spark, str(tmp_path), schema, ["key"], add_up, compact_every=2)
+    totals = UpsertTable(spark, str(tmp_path), schema, ["user_id"], add_up, 2, user_buckets)
     totals.create(frame(spark, [(-1, 100), (9, 100)], schema))
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6):
         totals.create(frame(spark, [(-1, 5)], schema))
         totals.upsert(frame(spark, [(-1, 1), (batch_id, 1)], schema), batch_id)
     assert_rows(totals.read(), [(-1, 107), (9, 100), *((key, 1) for key in range(7))])
+    assert_rows(totals.read(frame(spark, [(-1, 0)], schema)).where("user_id = -1"), [(-1, 107)])
+
+
+def test_a_log_is_compacted_and_ignores_replays(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", compact_every=2)
+    for attempt, batch_id in enumerate((0, 1, 1, 3, 4, 4, 5, 6, 9)):
+        log.write(spark.range(attempt, attempt + 1), batch_id)
+    assert_rows(log.read(), [(0, 0), (1, 1), (3, 3), (4, 4), (6, 5), (7, 6), (8, 9)])
+    assert len({file.rsplit("/", 1)[0] for file in log.read().inputFiles()}) == 4
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     log.write(spark.range(2), 0)
-    (tmp_path / "batch_id=1").mkdir()
-    pq.write_table(arrow_table([(5,)], "id bigint"), tmp_path / "batch_id=1" / "part.parquet")
+    (tmp_path / "recent/slot-1").mkdir()
+    pq.write_table(arrow_table([(5,)], "id bigint"), tmp_path / "recent/slot-1/part.parquet")
     assert_rows(log.read(), [(0, 0), (1, 0)])

@@ -5,11 +5,8 @@ import pyarrow as pa
 import pytest
 
 from reelwise.kernels.dense import best_movies
-from reelwise.operators import collaborative
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.plans import saved_model, saved_model_sql
-from reelwise.sources.models import FactorModel
-from reelwise.sources.tables import Tables
 from tests.helpers import assert_rows, sql_rows
 
 
@@ -53,7 +50,7 @@ def brute_force(users: list[dict], movies: list[dict], count: int, restricted: b
 def test_one_block(movie_count, count, coarse, restricted):
     users, movies = made_up_sides(movie_count, movie_count, coarse)
     user_rows = pa.Table.from_pylist(users).drop_columns([] if restricted else ["max_year", "excluded"])
-    lists = best_movies(user_rows, pa.Table.from_pylist(movies), count, None).to_pylist()
+    lists = best_movies(user_rows, pa.Table.from_pylist(movies), count, None, 1.0).to_pylist()
     found = [(row["user_id"], rank, movie) for row in lists for rank, movie in enumerate(row["movie_ids"], 1)]
     assert found == [row[:3] for row in brute_force(users, movies, count, restricted)]
 
@@ -72,10 +69,15 @@ def test_waves_of_blocks(spark, coarse, restricted):
     assert_rows(flatten(lists), brute_force(users, movies, 10, restricted))
 
 
-@pytest.mark.parametrize("panel_size", [25, 2000])
-def test_shortlist_gives_true_predictions_and_nearly_the_best_movies(spark, data_dir, panel_size):
-    model = FactorModel.from_tables(Tables(spark, data_dir))
-    rows = collaborative.recommend_from_shortlist(model, panel_size=panel_size).collect()
+def test_a_shortened_search_keeps_its_guarantee():
+    users, movies = (pa.Table.from_pylist(rows).select([0, 1]) for rows in made_up_sides(2, 30_000, coarse=False))
+    exact, rough = (best_movies(users, movies, 50, None, share)["scores"].to_pylist() for share in (1, 0.5))
+    assert exact != rough
+    assert all(found[-1] >= 0.5 * best[-1] for found, best in zip(rough, exact))
+
+
+def test_the_rough_search_gives_true_predictions_and_nearly_the_best_movies(spark, data_dir):
+    rows = saved_model.approx_recommend_all(spark, data_dir).collect()
     exact = sql_rows(saved_model_sql.best_predictions(10**6), data_dir)
     truth = {(user, movie): predicted for user, movie, _, predicted in exact}
     tenth = {user: predicted for user, _, rank, predicted in exact if rank == 10}

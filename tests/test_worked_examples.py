@@ -3,8 +3,8 @@
 import math
 
 from reelwise.functions import epochs, scores
-from reelwise.jobs.catalog_store import CATALOG_SCHEMA
 from reelwise.operators import audits, catalog, features, graph, history, hybrid, keywords, users
+from reelwise.operators.catalog import CATALOG_SCHEMA
 from tests.helpers import assert_rows, frame, table
 
 MOVIES = [
@@ -45,7 +45,8 @@ def test_catalog(spark):
 
 def test_words_with_other_characters_are_dropped_whole(spark):
     once = [(word, 1) for word in ("action", "cult", "film", "funny", "genres", "space")]
-    assert_rows(keywords.count_words(clean_catalog(spark)), [("drama", 3), ("comedy", 2), *once])
+    counts = keywords.count_words(keywords.with_keyword_text(clean_catalog(spark)))
+    assert_rows(counts, [("drama", 3), ("comedy", 2), *once])
 
 
 def test_tokens_fall_in_their_murmur_buckets(spark):
