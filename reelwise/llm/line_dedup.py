@@ -14,16 +14,21 @@ from reelwise.workspace import materialize
 
 GRAM_LINES = 2
 WINDOW = 2
+# A paragraph on one line weighs as much as it would if it were wrapped at this width.
+LINE_CHARS = 100
 BLANKS = " \t\r"
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+def _hashed_lines(text: Column, line_chars: int, min_run: int) -> Column:
+    """The ``number`` and ``hash`` of each line, once for every ``line_chars`` that it begins, up to a whole run."""
 
-    def hashed(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(F.btrim(line, F.lit(BLANKS))).alias("hash"))
+    def entries(line: Column, number: Column) -> Column:
+        weight = F.least(F.ceil(F.length(line) / line_chars), F.lit(min_run)).cast("int")
+        copies = F.array_repeat(F.xxhash64(line), weight)
+        return F.transform(copies, lambda own, n: F.struct(number.alias("number"), F.xxhash64(own, n).alias("hash")))
 
-    return F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    stripped = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    return F.flatten(F.transform(stripped, entries))
 
 
 def _winnowed(lines: Column, gram_lines: int, window: int) -> Column:
@@ -61,35 +66,40 @@ def _extended(positions: DataFrame, min_run: int) -> DataFrame:
     return grown.select(lines["hash"].alias("run"), place.alias("place"))
 
 
-def repeated_lines(documents: DataFrame, gram_lines: int = GRAM_LINES, window: int = WINDOW) -> DataFrame:
+def _repeated_lines(documents: DataFrame, gram_lines: int, window: int, line_chars: int) -> DataFrame:
     """The ``document`` key and the line ``numbers`` of every document that repeats a run.
 
     The positions that share a fingerprint are extended together, not pair by pair: each is joined with the earliest
     position that has the same lines to its left and right. The extended matches along a longer run overlap, so
     together they cover all of it.
     """
-    if gram_lines < 1 or window < 1:
-        raise ValueError("gram_lines and window must be positive")
-    fingerprints = let(_hashed_lines(F.col("text")), lambda lines: _winnowed(lines, gram_lines, window))
+    min_run = gram_lines + window - 1
+    hashed = _hashed_lines(F.col("text"), line_chars, min_run)
+    fingerprints = let(hashed, lambda lines: _winnowed(lines, gram_lines, window))
     keyed = documents.select(document_key().alias("document"), "text")
     positions = materialize(keyed.select("document", F.inline(fingerprints)), "line-fingerprints")
-    matches = materialize(_extended(_shared(positions), gram_lines + window - 1), "line-runs")
+    matches = materialize(_extended(_shared(positions), min_run), "line-runs")
     earliest = matches.groupBy("run").agg(F.min("place").alias("earliest"))
     later = spread_join(matches, earliest, "run", "place").where("place > earliest")
     numbers = later.selectExpr("place.document", "explode(sequence(place.first, place.last)) AS number")
     return numbers.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
 
-def remove_repeated_lines(documents: DataFrame, gram_lines: int = GRAM_LINES, window: int = WINDOW) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, gram_lines: int = GRAM_LINES, window: int = WINDOW, line_chars: int = LINE_CHARS
+) -> DataFrame:
     """Delete from ``text`` every run of ``gram_lines + window - 1`` or more lines that also starts earlier.
 
     Earlier means in a document with a smaller id, or higher up in the same one; null ids come last. Lines are compared
-    by 64-bit hashes, without their outer blanks. Blank lines are skipped, and go only from the inside of a deleted
-    run. Adds ``n_lines`` of the input and the ``removed_lines``, numbered from 0.
+    whole, by 64-bit hashes and without their outer blanks. A line counts once for every ``line_chars`` characters that
+    it begins, so a long one is a run by itself, while a blank one is skipped and goes only from the inside of a
+    deleted run. Adds ``n_lines`` of the input and the ``removed_lines``, numbered from 0.
 
     Every row is returned. Null and empty texts have no lines and stay as they are. Rows that are equal in id and
     text are one document and get the same result.
     """
+    if min(gram_lines, window, line_chars) < 1:
+        raise ValueError("gram_lines, window and line_chars must be positive")
     found = spare_name()
     removed = F.coalesce(found, F.array().cast("array<int>"))
 
@@ -102,4 +112,5 @@ def remove_repeated_lines(documents: DataFrame, gram_lines: int = GRAM_LINES, wi
         "n_lines": F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0),
         "removed_lines": removed,
     }
-    return attach(documents, repeated_lines(documents, gram_lines, window), found).withColumns(results).drop(found)
+    marked = attach(documents, _repeated_lines(documents, gram_lines, window, line_chars), found)
+    return marked.withColumns(results).drop(found)

@@ -61,7 +61,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that occurred earlier."""
+    """Every document's text without the long lines and the runs of three lines that occurred earlier."""
     return line_dedup.remove_repeated_lines(_texts(spark, data_dir)).selectExpr(
         "doc_id", "bigint(n_lines) AS n_lines", "bigint(size(removed_lines)) AS n_removed", "text"
     )

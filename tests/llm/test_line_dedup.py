@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -8,17 +9,18 @@ from tests.helpers import assert_rows
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, table_rows, with_clashing_columns
 
 
-def _brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
+def _brute_force(rows: list[tuple], min_run: int, line_chars: int = 100) -> list[tuple]:
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines = text.split("\n") if text else []
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
         removed = set()
-        for first in range(len(filled) - min_run + 1):
-            numbers, run = zip(*filled[first : first + min_run])
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for first in range(len(filled)):
+            for stop in range(first + 1, min(first + min_run, len(filled)) + 1):
+                numbers, run = zip(*filled[first:stop])
+                if run in seen and sum(math.ceil(len(line) / line_chars) for line in run) >= min_run:
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         kept = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc_id, text] = (doc_id, kept, len(lines), sorted(removed))
     return [results[row] for row in rows]
@@ -33,9 +35,9 @@ def test_a_worked_example(spark):
 @pytest.mark.parametrize(("gram_lines", "window"), [(1, 1), (2, 2), (2, 4)])
 def test_every_run_of_the_guaranteed_length_is_found(spark, gram_lines, window):
     draw = random.Random(window)
-    rows = [(doc_id, "\n".join(draw.choices([*"abcde", ""], k=draw.randint(0, 30)))) for doc_id in range(120)]
-    cleaned = remove_repeated_lines(documents(spark, rows), gram_lines, window)
-    assert_rows(cleaned, _brute_force(rows, gram_lines + window - 1))
+    rows = [(doc_id, "\n".join(draw.choices([*"abcd", "", "two units", "three or more units"], k=draw.randint(0, 30)))) for doc_id in range(120)]
+    cleaned = remove_repeated_lines(documents(spark, rows), gram_lines, window, line_chars=5)
+    assert_rows(cleaned, _brute_force(rows, gram_lines + window - 1, line_chars=5))
 
 
 def test_odd_rows(spark):
