@@ -126,12 +126,12 @@ class Lattice:
         return np.bincount(self.owners[path]), self.ids[best[path]], self.forward[self.lasts], margins
 
     @cached_property
-    def _incoming(self) -> tuple[list[int], list[tuple[float, int, int]]]:
-        """The loss, start and id of all edges in the order of their ends, and the offsets of each node's."""
+    def _incoming(self) -> list[memoryview]:
+        """The offsets of each node's edges, and the losses, starts and ids of all edges in the order of their ends."""
         usable = np.flatnonzero(np.isfinite(self.losses))
         edges = usable[np.argsort(self.ends[usable], kind="stable")]
         offsets = offsets_of(np.bincount(self.ends[edges], minlength=len(self.owners)))
-        return offsets.tolist(), list(zip(*[values[edges].tolist() for values in (self.losses, self.starts, self.ids)]))
+        return [values.data for values in (offsets, self.losses[edges], self.starts[edges], self.ids[edges])]
 
     def backward_a_star(self, words: np.ndarray) -> Iterator[tuple[float, list[list[int]]]]:
         """The paths through a chain of words, best first, each with its loss against the best and its ids by word.
@@ -140,7 +140,7 @@ class Lattice:
         so its priority is the best score less the tail's losses, and complete paths leave the agenda in order.
         """
         firsts, lasts = self.firsts[words].tolist(), self.lasts[words].tolist()
-        (offsets, edges), newest_first = self._incoming, count(-1, -1)
+        (offsets, losses, starts, ids), newest_first = self._incoming, count(-1, -1)
         agenda = [(0.0, 0, len(words) - 1, lasts[-1], None)] if lasts else []
         while agenda:
             loss, _, word, node, tail = heapq.heappop(agenda)
@@ -153,8 +153,9 @@ class Lattice:
                 continue
             if node == firsts[word]:
                 word, node = word - 1, lasts[word - 1]
-            for edge_loss, start, piece in edges[offsets[node] : offsets[node + 1]]:
-                heapq.heappush(agenda, (loss + edge_loss, next(newest_first), word, start, (word, piece, tail)))
+            for edge in range(offsets[node], offsets[node + 1]):
+                longer_tail = word, ids[edge], tail
+                heapq.heappush(agenda, (loss + losses[edge], next(newest_first), word, starts[edge], longer_tail))
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -88,8 +88,8 @@ def remove_repeated_strings(
     may end within a character. A task sorts about ``bucket_suffixes`` suffixes. The key range is worked off in
     ``passes``, each of which scans the texts and holds only its share of the shuffle on disk.
 
-    Every row is returned; null and short texts lose nothing. Rows that are equal in id and text are one document,
-    so they do not count as repeats of each other. Other rows with equal or null ids are documents of their own.
+    Every row is returned; null and short texts lose nothing. Each row is a document of its own, whatever its id,
+    so repeated rows are copies of each other like any others.
     """
     spans = repeated_spans(documents, min_bytes, bucket_suffixes, passes)
     found = spare_name()

@@ -26,7 +26,7 @@ def _brute_force(rows: list[tuple], length: int) -> list[tuple]:
         data = (text or "").encode()
         return [data[start : start + length] for start in range(len(data) - length + 1)]
 
-    counts = Counter(window for _, text in set(rows) for window in windows(text))
+    counts = Counter(window for _, text in rows for window in windows(text))
     results = []
     for doc_id, text in rows:
         data = (text or "").encode()
