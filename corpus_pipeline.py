@@ -4,13 +4,15 @@ A stage takes the session, the documents that the stage before it kept and the f
 the last return the columns that they were given, extra ones included, and every stage turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm import decontamination, line_dedup, pieces, simhash
 from reelwise.llm.frames import keeping_columns, read_table
 from reelwise.llm.quality_classifier import QualityClassifier, declared_length
-from reelwise.sources.tables import replace_table
+from reelwise.session import build_session
 from reelwise.workspace import output_path, scratch_scope
 
 
@@ -61,10 +63,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written as Parquet, under ``output_dir`` if given."""
+    """Take ``documents`` through all stages. Each writes a new Parquet folder, under ``output_dir`` if given."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = output_path(spark, output_dir, name)
         with scratch_scope(spark):
-            docs = replace_table(stage(spark, docs, sf_dir), path)
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="gets one new folder per stage")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
