@@ -33,7 +33,7 @@ WINDOWS_AT_ONCE = 1 << 18
 def multikey_ranks(tokens: np.ndarray, starts: np.ndarray, length: int, ranks: np.ndarray) -> np.ndarray:
     """Sort the suffixes at ``starts`` by their first ``length`` bytes with multikey quicksort (Bentley and Sedgewick).
 
-    A suffix's rank is the number of smaller ones. ``ranks``, ascending, are those known so far. Each round splits all
+    A suffix's rank is the number of smaller ones. ``ranks``, ascending, are those known so far. Each step splits all
     open parts three ways around a pivot token, and the middle parts move on to their next token.
     """
     random = np.random.default_rng(0)

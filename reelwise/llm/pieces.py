@@ -1,7 +1,7 @@
 """SentencePiece encoding with n-best segmentations, and decoding.
 
 Forward Viterbi scores over the piece lattice are the exact heuristic of a backward A* search, as in Kudo's subword
-regularisation (2018). The model file is only read for its pieces and scores, on the driver. Nothing is shuffled.
+regularisation (2018). The model file is only read for its pieces and scores. Nothing is shuffled.
 """
 
 import os

@@ -30,7 +30,7 @@ def _size() -> Column:
 
 
 def _coordinates(documents: DataFrame, dimensions: Sequence[Column | str]) -> Column:
-    """Numbers as they are, and any other value at a position given by its hash. Null, NaN and infinity lie at 0."""
+    """Numbers as they are, or 0 if null or not finite, and any other value at a position given by its hash."""
     columns = [F.col(dimension) if isinstance(dimension, str) else dimension for dimension in dimensions]
     values = [
         (column if isinstance(field.dataType, NumericType) else F.hash(column)).cast("double")
@@ -107,8 +107,8 @@ def assign_shards(
 
     Equal texts are one point, at the smallest metadata among them, and so share a shard. Only a group that outweighs
     both an eighth of a shard and the largest document, or has too many rows for a task, is divided by id. Ties go
-    by a hash of the text. Null texts weigh 16 bytes, null metadata is a value of its own, and null ids and repeated
-    rows each get a slot. With fewer points than shards, the last shards stay empty.
+    by a hash of the text. Null texts weigh 16 bytes, a null number counts as 0 and a null name as one more name.
+    Null ids and repeated rows each get a slot. With fewer points than shards, the last shards stay empty.
     """
     if not dimensions:
         raise ValueError("at least one dimension is needed")

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.llm.frames import annotate
 from reelwise.llm.kernels.cutting import replace_characters
@@ -13,4 +14,5 @@ def replace_spans(documents: DataFrame, spans: Column | str, replacement: str) -
 
     Spans that overlap or touch are replaced as one. A null text stays null.
     """
-    return annotate(documents, partial(replace_characters, replacement), "text string", "text", spans)
+    kernel = partial(replace_characters, replacement)
+    return annotate(documents, kernel, "text string", F.make_valid_utf8("text"), spans)

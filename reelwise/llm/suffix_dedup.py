@@ -1,7 +1,7 @@
 """Removing every long byte string that occurs twice in the corpus, by a distributed sparse suffix array.
 
 Sampled splitters range-partition the suffixes by their leading tokens, each bucket is sorted by multikey quicksort,
-and what lies at the buckets' boundaries is compared in a further, far smaller round. Only suffixes at content-defined
+and what lies at the buckets' boundaries is compared in a further, far smaller sort. Only suffixes at content-defined
 anchors are shuffled, about one in 85, which loses no match (see ``kernels.suffixes``). Bytes are compared, not hashes.
 """
 
@@ -38,7 +38,7 @@ def _splitters(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int) ->
     return materialize(chosen, "splitters")
 
 
-def _sort_round(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int, passes: int) -> DataFrame:
+def _sort_suffixes(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int, passes: int) -> DataFrame:
     """The repeated spans that the buckets find in ``texts``, and their boundary segments with ``bytes``."""
     texts = texts.withColumn("salt", F.xxhash64("document"))
     place = f"document {texts.schema['document'].dataType.simpleString()}, start int, end int"
@@ -70,7 +70,7 @@ def repeated_spans(
     whole = [document_key().alias("document"), F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes")]
     texts, lead, spans = documents.select(*whole), min(FIRST_LEAD_BYTES, min_bytes), []
     for seed in count():
-        found = _sort_round(texts, Anchoring(min_bytes, lead, seed), bucket_suffixes, passes)
+        found = _sort_suffixes(texts, Anchoring(min_bytes, lead, seed), bucket_suffixes, passes)
         spans.append(found.where("bytes IS NULL").drop("bytes"))
         texts = found.where("bytes IS NOT NULL").drop("end")
         if texts.isEmpty():
@@ -93,6 +93,6 @@ def remove_repeated_strings(
     """
     spans = repeated_spans(documents, min_bytes, bucket_suffixes, passes)
     found = spare_name()
-    marked = attach(documents, spans.groupBy("document").agg(F.collect_list(F.struct("start", "end"))), found)
+    marked = attach(documents, spans.groupBy("document").agg(F.collect_set(F.struct("start", "end"))), found)
     results = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
     return annotate(marked, remove_bytes, results, "text", found).drop(found)
