@@ -15,10 +15,6 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(paired_products, "double")(left, right)
 
 
-def length(vector: Column | str) -> Column:
-    return F.sqrt(dot(vector, vector))
-
-
 def unit(vector: Column | str) -> Column:
     """The vector at length 1. An all-zero vector stays as it is."""
     return F.arrow_udf(unit_rows, "array<double>")(vector)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelwise.kernels.arrays import list_column, matrix, places_in_runs, ragged
+from reelwise.kernels.bounds import Bound
 
 USERS_PER_CHUNK = 512
 MIN_PANEL = 256
@@ -15,21 +16,21 @@ VALUES_PER_STEP = 50_000
 
 
 class _Screen:
-    """The movies of a block, longest vector first, in panels that fit the processor's cache."""
+    """The movies of a block, most promising first, in panels that fit the processor's cache."""
 
-    def __init__(self, movies: pa.Table, count: int, copies_needed: int, thoroughness: float):
+    def __init__(self, movies: pa.Table, count: int, copies_needed: int, bound: Bound):
         ids, vectors = movies["movie_id"].to_numpy(), matrix(movies["features"]).astype(np.float64)
         years = movies["year"].to_numpy() if "year" in movies.column_names else np.zeros(len(ids), np.int32)
-        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        order = np.lexsort((ids, years, -lengths))
+        summaries = bound.of_movies(vectors)
+        order = np.lexsort((ids, years, -summaries[:, -1]))
         # Of equal movies, only the first few ids can ever be listed.
         is_new = (np.diff(vectors[order], axis=0) != 0).any(axis=1) | (np.diff(years[order]) != 0)
         order = order[places_in_runs(np.append(0, np.cumsum(is_new))) < copies_needed]
 
         self.ids, self.vectors, self.years = ids[order], vectors[order], years[order]
         self.by_id = np.argsort(self.ids)
-        self.scale = lengths.max() or 1
-        self.bounds = thoroughness * lengths[order] / self.scale
+        self.bound, self.scale = bound, np.linalg.norm(vectors, axis=1).max() or 1
+        self.envelopes = np.maximum.accumulate(summaries[order[::-1]])[::-1] * (bound.thoroughness / self.scale)
         # All movies tie for an all-zero user. An extra dimension ranks them by id for such users.
         self.rough = np.column_stack([self.vectors / self.scale, -np.argsort(self.by_id) / len(order)]).astype("f4")
         self.error = 2 * (self.rough.shape[1] + 2) * np.finfo(np.float32).eps
@@ -49,8 +50,8 @@ class _Screen:
         """The rows and columns of all products that may belong to a user's list.
 
         The running maxima of the panel positions are products of different movies, so the ``count``-th
-        greatest is a cut that the list is sure to reach. A user is done once the remaining vectors are
-        too short to reach the cut.
+        greatest is a cut that the list is sure to reach. A user is done once the bound on the remaining
+        movies is below the cut.
         """
         norms = np.linalg.norm(queries, axis=1)
         scales = np.where(norms > 0, norms, 1)
@@ -65,7 +66,7 @@ class _Screen:
 
         active = places = np.arange(len(users))
         maxima = np.full((len(users), self.panel), -np.inf, np.float32)
-        found, next_check = [], 0
+        found, next_check, summaries = [], 0, self.bound.of_users(queries / scales[:, None])
         for start in range(0, len(self.ids), self.panel):
             stop = min(start + self.panel, len(self.ids))
             products = rough @ self.rough[start:stop].T
@@ -82,7 +83,7 @@ class _Screen:
             cells = np.flatnonzero(products >= cuts[active, None])
             found.append((active[cells // (stop - start)], start + cells % (stop - start), products.ravel()[cells]))
 
-            is_open = cuts[active] <= self.bounds[stop - 1]
+            is_open = cuts[active] <= summaries[active] @ self.envelopes[stop - 1]
             if is_open.mean() < 0.9:
                 active, rough, maxima = active[is_open], rough[is_open], maxima[is_open]
                 places = np.full(len(users), -1)
@@ -106,7 +107,7 @@ class _Screen:
         return np.bincount(rows[order], minlength=len(users)), self.ids[columns[order]], scores[order]
 
 
-def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None, thoroughness: float) -> pa.Table:
+def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None, bound: Bound) -> pa.Table:
     """Each user's ``count`` best movies of the block, best first, ties to the smaller id.
 
     Optional columns of ``users`` narrow the choice: the ``excluded`` movie ids, the ``max_year`` of a
@@ -115,7 +116,7 @@ def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | N
     parts = [(np.zeros(len(users), int), np.empty(0, np.int64), np.empty(0))]
     if len(users) and len(movies):
         most_excluded = np.diff(ragged(users["excluded"])[0]).max() if "excluded" in users.column_names else 0
-        screen = _Screen(movies, count, count + most_excluded, thoroughness)
+        screen = _Screen(movies, count, count + most_excluded, bound)
         chunks = (users.slice(start, USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK))
         parts = [screen.best(chunk, decimals) for chunk in chunks]
     lengths, movie_ids, scores = map(np.concatenate, zip(*parts))

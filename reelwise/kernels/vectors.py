@@ -7,18 +7,18 @@ import pyarrow.compute as pc
 from reelwise.kernels.arrays import matrix_column
 
 
-def _rows(vectors: pa.Array) -> np.ndarray:
+def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def paired_products(left: pa.Array, right: pa.Array) -> pa.Array:
     known = pc.and_(left.is_valid(), right.is_valid())
-    products = np.einsum("ij,ij->i", _rows(left.filter(known)), _rows(right.filter(known)))
+    products = np.einsum("ij,ij->i", as_matrix(left.filter(known)), as_matrix(right.filter(known)))
     return pc.replace_with_mask(pa.nulls(len(left), pa.float64()), known, pa.array(products))
 
 
 def unit_rows(vectors: pa.Array) -> pa.Array:
-    rows = _rows(vectors)
+    rows = as_matrix(vectors)
     lengths = np.linalg.norm(rows, axis=1, keepdims=True)
     return matrix_column(rows / np.where(lengths > 0, lengths, 1))
 

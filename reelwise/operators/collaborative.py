@@ -1,11 +1,13 @@
 """Predictions and recommendations from a factor model."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import dot
+from reelwise.kernels.bounds import BY_LENGTH
 from reelwise.operators.skew import hot_keys, spread_join
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.sources.models import FactorModel
@@ -62,7 +64,7 @@ def recommend_roughly(model: FactorModel, count: int = LIST_LENGTH, thoroughness
     once that would take a cosine above ``thoroughness``. So the last prediction of a list is at least that share
     of any positive one that it misses.
     """
-    return flatten(top_lists(model.users, model.movies, count, thoroughness=thoroughness))
+    return flatten(top_lists(model.users, model.movies, count, bound=replace(BY_LENGTH, thoroughness=thoroughness)))
 
 
 def prediction_quantiles(

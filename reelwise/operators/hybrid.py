@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import SCORE_DECIMALS, comparable
 from reelwise.functions.vectors import unit
+from reelwise.kernels.bounds import BY_SPREAD
 from reelwise.operators.collaborative import LIST_LENGTH
 from reelwise.operators.content import MovieContent
 from reelwise.operators.history import last_activity, recency
@@ -109,5 +110,5 @@ class HybridRanker:
         limit = f"last_year + {YEARS_AFTER_LAST_ACTIVITY} AS max_year"
         users = profiles.select("user_id", unit("total").alias("features"), F.expr(limit))
         movies = self.content.unit_vectors().where("year IS NOT NULL")
-        lists = top_lists(users, movies, count, exclude=self.histories.rated_lists(), decimals=SCORE_DECIMALS)
+        lists = top_lists(users, movies, count, self.histories.rated_lists(), SCORE_DECIMALS, bound=BY_SPREAD)
         return flatten(lists, "similarity").where("similarity > 0")

@@ -4,19 +4,20 @@ Users and movies are cut into blocks of bounded size. A task multiplies one user
 block and returns only each user's short list, so no row is made for a mere pair of user and movie, and
 no vectors are collected or broadcast.
 
-A catalog of several blocks is ordered by vector length and searched in waves, longest vectors first.
-A dot product is at most the product of the two lengths, so after each wave a user is sent only to the
+A catalog of several blocks is searched in waves, the most promising movies first. A dot product is
+bounded, for example by the product of the two lengths, so after each wave a user is sent only to the
 blocks that could still improve their list (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import comparable
-from reelwise.functions.vectors import length
+from reelwise.kernels.bounds import BY_LENGTH, Bound
 from reelwise.kernels.dense import best_movies
 from reelwise.operators.blocks import block_count, by_block, in_every_block, row_counts
 from reelwise.operators.skew import first_per_group, number_rows, spread_join
@@ -40,7 +41,7 @@ class _Search:
     user_blocks: int
     count: int
     decimals: int | None
-    thoroughness: float
+    bound: Bound
 
     def lists(self, visits: DataFrame, blocks: range) -> DataFrame:
         """One short list for each row of ``visits``: a user and a ``movie_block`` among ``blocks``."""
@@ -55,7 +56,7 @@ class _Search:
         block = F.expr(f"int((movie_block - {blocks[0]}) * {self.user_blocks} + user_block)")
         tasks = len(blocks) * self.user_blocks
         left, right = (by_block(side.withColumn("block", block), tasks) for side in (users, movies))
-        wanted = self.count, self.decimals, self.thoroughness
+        wanted = self.count, self.decimals, self.bound
 
         def search(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
             return best_movies(user_rows, movie_rows, *wanted)
@@ -68,26 +69,40 @@ class _Search:
         entries = best.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(rank, movie_id, score))) AS best"))
         return entries.selectExpr("user_id", "best.movie_id AS movie_ids", "best.score AS scores")
 
-    def in_waves(self, users: DataFrame, longest: list[float]) -> DataFrame:
-        """Search all blocks, given the length of the ``longest`` vector of each."""
+    def _ceilings(self, envelopes: np.ndarray) -> Column:
+        bound = self.bound
+
+        def ceilings(features: pa.Array) -> pa.Array:
+            return bound.ceilings(features, envelopes)
+
+        return F.arrow_udf(ceilings, "array<double>")("features")
+
+    def in_waves(self, users: DataFrame, envelopes: np.ndarray) -> DataFrame:
+        """Search all blocks, given the greatest summary values of the movies of each."""
         found = self.lists(users.selectExpr("*", "0 AS movie_block"), range(1))
         floor = f"coalesce(get(scores, {self.count - 1}), double('-infinity')) AS floor"
         searched = 1
-        while searched < len(longest):
-            wave = range(searched, min(WAVE_GROWTH * searched, len(longest)))
+        while searched < len(envelopes):
+            wave = range(searched, min(WAVE_GROWTH * searched, len(envelopes)))
             found = materialize(found, "top-lists")
-            lengths = ", ".join(f"{self.thoroughness * longest[block]!r}D" for block in wave)
             visits = (
                 users.join(found, "user_id", "left")
-                .select(*users.columns, F.expr(floor), length("features").alias("length"))
-                .selectExpr("*", f"posexplode(array({lengths})) AS (place, longest)")
-                .where(f"length * longest * (1 + {SLACK}) + {SLACK} >= floor")
+                .select(*users.columns, F.expr(floor), self._ceilings(envelopes[wave]).alias("ceilings"))
+                .selectExpr("*", "posexplode(ceilings) AS (place, ceiling)")
+                .where(f"ceiling * (1 + {SLACK}) + {SLACK} >= floor")
                 .selectExpr(*users.columns, "floor", f"place + {searched} AS movie_block")
             )
             found, searched = self.merged(found.union(self.lists(visits, wave))), wave.stop
         return found
 
 
+def _envelopes(placed: DataFrame) -> np.ndarray:
+    """One row per ``movie_block`` with the greatest of each value of its movies' ``summary``."""
+    values = placed.selectExpr("movie_block", "posexplode(summary)")
+    blocks, _, greatest = zip(*sorted(values.groupBy("movie_block", "pos").max("col").collect()))
+    return np.reshape(greatest, (blocks[-1] + 1, -1))
+
+
 def top_lists(
     users: DataFrame,
     movies: DataFrame,
@@ -95,35 +110,34 @@ def top_lists(
     exclude: DataFrame | None = None,
     decimals: int | None = None,
     movies_per_block: int = MOVIES_PER_BLOCK,
-    thoroughness: float = 1.0,
+    bound: Bound = BY_LENGTH,
 ) -> DataFrame:
     """One row per user with the parallel lists ``movie_ids`` and ``scores``, best first.
 
     ``users`` has ``user_id`` and ``features``; ``movies`` has ``movie_id`` and ``features``. If
     ``users`` also has ``max_year``, only movies whose ``year`` is no later compete. ``exclude`` has any
     number of rows per user with ``movie_ids`` that they must not get. Ties go to the smaller movie id;
-    with ``decimals``, scores that agree that far are ties. A ``thoroughness`` below 1 scales the length
-    bound down, so that the search ends sooner and is no longer exact.
+    with ``decimals``, scores that agree that far are ties. ``bound`` decides which movies need no scoring.
     """
     user_count, movie_count = row_counts(users, movies)
     user_blocks = block_count(users.sparkSession, user_count, MIN_USERS_PER_BLOCK, MAX_USERS_PER_BLOCK)
-    wanted = count, decimals, thoroughness
+    wanted = count, decimals, bound
     if movie_count <= movies_per_block:
         if exclude is not None:
             exclude = exclude.selectExpr("*", "0 AS movie_block")
         search = _Search(movies.selectExpr("*", "0 AS movie_block"), exclude, user_blocks, *wanted)
         return search.lists(users.selectExpr("*", "0 AS movie_block"), range(1))
 
-    measured = movies.withColumn("length", length("features"))
-    ranked = number_rows(measured, [], [F.desc("length"), "movie_id"])
-    blocked = ranked.selectExpr(*movies.columns, f"int((seq - 1) DIV {movies_per_block}) AS movie_block")
-    block_starts = ranked.where(f"(seq - 1) % {movies_per_block} = 0").select("length").collect()
+    measured = movies.withColumn("summary", F.arrow_udf(bound.movie_summaries, "array<double>")("features"))
+    ranked = number_rows(measured, [], [F.element_at("summary", -1).desc(), "movie_id"])
+    placed = ranked.withColumn("movie_block", F.expr(f"int((seq - 1) DIV {movies_per_block})"))
+    blocked = placed.select(*movies.columns, "movie_block")
     if exclude is not None:
         rated = exclude.selectExpr("user_id", "explode(movie_ids) AS movie_id")
         pairs = spread_join(rated, blocked.select("movie_id", "movie_block"), "movie_id", spread_by="user_id")
         exclude = pairs.selectExpr("user_id", "array(movie_id) AS movie_ids", "movie_block")
     search = _Search(blocked, exclude, user_blocks, *wanted)
-    return search.in_waves(users, sorted((row.length for row in block_starts), reverse=True))
+    return search.in_waves(users, _envelopes(placed))
 
 
 def flatten(lists: DataFrame, score: str = "predicted") -> DataFrame:

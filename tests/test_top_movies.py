@@ -1,9 +1,12 @@
 """The search for the best dot products against brute force, and its approximate relatives."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelwise.kernels.bounds import BY_LENGTH, BY_SPREAD
 from reelwise.kernels.dense import best_movies
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.plans import saved_model, saved_model_sql
@@ -47,16 +50,18 @@ def brute_force(users: list[dict], movies: list[dict], count: int, restricted: b
 @pytest.mark.parametrize("restricted", [False, True])
 @pytest.mark.parametrize("coarse", [False, True])
 @pytest.mark.parametrize(("movie_count", "count"), [(4, 10), (700, 1), (3000, 10), (3000, 200)])
-def test_one_block(movie_count, count, coarse, restricted):
+@pytest.mark.parametrize("bound", [BY_LENGTH, BY_SPREAD])
+def test_one_block(movie_count, count, coarse, restricted, bound):
     users, movies = made_up_sides(movie_count, movie_count, coarse)
     user_rows = pa.Table.from_pylist(users).drop_columns([] if restricted else ["max_year", "excluded"])
-    lists = best_movies(user_rows, pa.Table.from_pylist(movies), count, None, 1.0).to_pylist()
+    lists = best_movies(user_rows, pa.Table.from_pylist(movies), count, None, bound).to_pylist()
     found = [(row["user_id"], rank, movie) for row in lists for rank, movie in enumerate(row["movie_ids"], 1)]
     assert found == [row[:3] for row in brute_force(users, movies, count, restricted)]
 
 
 @pytest.mark.parametrize(("coarse", "restricted"), [(False, False), (True, True)])
-def test_waves_of_blocks(spark, coarse, restricted):
+@pytest.mark.parametrize("bound", [BY_LENGTH, BY_SPREAD])
+def test_waves_of_blocks(spark, coarse, restricted, bound):
     users, movies = made_up_sides(1, 200, coarse)
     user_rows = spark.createDataFrame(pa.Table.from_pylist(users))
     lists = top_lists(
@@ -65,13 +70,15 @@ def test_waves_of_blocks(spark, coarse, restricted):
         count=10,
         exclude=user_rows.selectExpr("user_id", "excluded AS movie_ids") if restricted else None,
         movies_per_block=16,
+        bound=bound,
     )
     assert_rows(flatten(lists), brute_force(users, movies, 10, restricted))
 
 
 def test_a_shortened_search_keeps_its_guarantee():
     users, movies = (pa.Table.from_pylist(rows).select([0, 1]) for rows in made_up_sides(2, 30_000, coarse=False))
-    exact, rough = (best_movies(users, movies, 50, None, share)["scores"].to_pylist() for share in (1, 0.5))
+    bounds = BY_LENGTH, replace(BY_LENGTH, thoroughness=0.5)
+    exact, rough = (best_movies(users, movies, 50, None, bound)["scores"].to_pylist() for bound in bounds)
     assert exact != rough
     assert all(found[-1] >= 0.5 * best[-1] for found, best in zip(rough, exact))
 
