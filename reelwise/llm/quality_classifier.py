@@ -26,8 +26,9 @@ def is_held_out() -> Column:
 
 
 def declared_length() -> Column:
-    """A metadata value: the power of two of the ``n_chars`` that a row declares, or else of the text's length."""
-    return F.floor(F.log2(F.greatest(F.coalesce("n_chars", F.length("text")), F.lit(1))))
+    """A metadata value: the power of two of the ``n_chars`` that a row declares, as far as its text has them."""
+    length = F.least("n_chars", F.coalesce(F.length("text"), F.lit(0)))
+    return F.floor(F.log2(F.greatest(length, F.lit(1))))
 
 
 def _hashed(metadata: Sequence[Column]) -> Column:

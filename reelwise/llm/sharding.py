@@ -21,7 +21,7 @@ TARGET_BYTES = 1 << 30
 # Bounds the tables with one row per node that are broadcast.
 MAX_SHARDS = 1_000_000
 # Equal texts move as one point until they weigh this share of a shard.
-MAX_GROUP_SHARE = 1 / 8
+MAX_GROUP_SHARE = 1 / 32
 POINT = ["text_hash", "piece", "coordinates", "weight", "row_count"]
 
 
@@ -106,7 +106,7 @@ def assign_shards(
     the leaves hold about ``target_bytes``; a number of ``shards`` sets that target to an equal share instead.
 
     Equal texts are one point, at the smallest metadata among them, and so share a shard. Only a group that outweighs
-    both an eighth of a shard and the largest document, or has too many rows for a task, is divided by id. Ties go
+    both 1/32 of a shard and the largest document, or has too many rows for a task, is divided by id. Ties go
     by a hash of the text. Null texts weigh 16 bytes, a null number counts as 0 and a null name as one more name.
     Null ids and repeated rows each get a slot. With fewer points than shards, the last shards stay empty.
     """
