@@ -1,7 +1,8 @@
 """The best segmentations of texts into the pieces of a vocabulary, and their decoding.
 
-No piece reaches past the start of a word, so a text's lattice is a chain of word lattices. Forward Viterbi scores
-are computed once for each distinct word of a chunk, all words in step.
+Every path has a boundary between two bytes that no piece holds side by side, such as a letter and a space. Cut there,
+a text's lattice is a chain of small lattices of *words*. Forward Viterbi scores are computed once for each distinct
+word of a chunk, all words in step.
 """
 
 import heapq
@@ -16,16 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelwise.kernels.arrays import list_column, offsets_of, spans
-from reelwise.llm.kernels.texts import (
-    SPACE,
-    as_bytes,
-    binary_column,
-    byte_table,
-    chunks,
-    flat_bytes,
-    owners_of,
-    translated,
-)
+from reelwise.llm.kernels.texts import as_bytes, binary_column, byte_table, chunks, flat_bytes, owners_of, translated
 
 LATTICE_BYTES = 1 << 15
 # No UTF-8 text, and so no piece, holds this byte.
@@ -55,6 +47,14 @@ class Vocabulary:
         children[list(steps)], pieces[ends] = list(steps.values()), self.piece_ids
         return children, pieces.astype(np.int32)
 
+    @cached_property
+    def is_boundary(self) -> np.ndarray:
+        """At ``256 * byte + next_byte``, whether the two are neither in one character nor in any piece."""
+        codes = np.frombuffer(flat_bytes(self.surfaces.take(self.piece_ids), WORD_END)[0], np.uint8)
+        is_boundary = np.ones((256, 256), bool)
+        is_boundary[codes[:-1], codes[1:]] = is_boundary[:, 0x80:0xC0] = False
+        return is_boundary.ravel()
+
     def edges(self, data: bytes, positions: np.ndarray) -> list[np.ndarray]:
         """Start, end and id of every piece at the positions, shortest first. Bytes stand in for unknown characters."""
         (children, pieces), codes = self.trie, np.frombuffer(data, np.uint8)
@@ -158,11 +158,11 @@ class Lattice:
                 heapq.heappush(agenda, (loss + losses[edge], next(newest_first), word, starts[edge], longer_tail))
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with the spaces before it, and the offsets of the texts. A text gets one more space in front."""
+def _words(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words and the offsets of the texts. A text gets a space in front, so that it starts like any word."""
     data, text_starts = flat_bytes(pa.array([text and b" " + text for text in as_bytes(texts).to_pylist()]))
-    is_space = np.pad(np.frombuffer(data, np.uint8) == SPACE, 1)
-    is_start = is_space[1:] & ~is_space[:-1]
+    codes = np.pad(np.frombuffer(data, np.uint8), 1).astype(np.uint16)
+    is_start = vocabulary.is_boundary[codes[:-1] << 8 | codes[1:]]
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start)
     return binary_column(data, starts).dictionary_encode(), np.searchsorted(starts, text_starts)
@@ -180,7 +180,7 @@ def encode(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> dict:
     Only the ``n_best - 1`` words whose second best path loses least can differ among the ``n_best`` paths of a text:
     a change in any other is beaten by that many single changes. So the search leaves the other words out.
     """
-    words, offsets = _words(texts)
+    words, offsets = _words(vocabulary, texts)
     kinds = words.indices.to_numpy()
     path_lengths, path_ids, path_scores, margins = _best_of_words(vocabulary, words.dictionary)
     ids, places = path_ids[spans(offsets_of(path_lengths)[kinds], path_lengths[kinds])], offsets_of(path_lengths[kinds])

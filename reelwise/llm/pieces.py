@@ -39,16 +39,16 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     """Read a SentencePiece model, by default the one in the folder that ``TOKENIZER_DIR`` names.
 
-    The model must have byte fallback and pieces that stay within a word. For a BPE model, the most likely path is a
-    valid encoding but not always the one that replaying its merges gives.
+    The model must have byte fallback. For a BPE model, the most likely path is a valid encoding but not always the
+    one that replaying its merges gives.
     """
     model = SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     ids = range(model.get_piece_size())
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     pieces = {n: model.id_to_piece(n).replace(SPACE_MARK, " ").encode() for n in ids if not any(f(n) for f in special)}
-    if not all(map(model.is_byte, byte_ids)) or any(b" " in piece.lstrip(b" ") for piece in pieces.values()):
-        raise ValueError("the model needs byte fallback and pieces that stay within a word")
+    if not all(map(model.is_byte, byte_ids)):
+        raise ValueError("the model needs byte fallback")
 
     known = pieces | {n: bytes([byte]) for byte, n in enumerate(byte_ids)}
     surfaces = pa.array([known[n] if n in known else model.decode([n]).encode() for n in ids], pa.large_binary())
