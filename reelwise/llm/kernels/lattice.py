@@ -6,7 +6,6 @@ word of a chunk, all words in step.
 """
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property

@@ -12,7 +12,6 @@ from reelwise.kernels.arrays import offsets_of, spans
 CHUNK_BYTES = 1 << 19
 TOKEN_BYTES = 8
 SPACE = 0x20
-WHITESPACE = b" \t\n\x0b\x0c\r"
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

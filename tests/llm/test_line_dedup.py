@@ -34,8 +34,8 @@ def test_a_worked_example(spark):
 
 @pytest.mark.parametrize(("gram_lines", "window"), [(1, 1), (2, 2), (2, 4)])
 def test_every_run_of_the_guaranteed_length_is_found(spark, gram_lines, window):
-    draw = random.Random(window)
-    rows = [(doc_id, "\n".join(draw.choices([*"abcd", "", "two units", "three or more units"], k=draw.randint(0, 30)))) for doc_id in range(120)]
+    draw, lines = random.Random(window), [*"abcd", "", "two units", "three or more units"]
+    rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randint(0, 30)))) for doc_id in range(120)]
     cleaned = remove_repeated_lines(documents(spark, rows), gram_lines, window, line_chars=5)
     assert_rows(cleaned, _brute_force(rows, gram_lines + window - 1, line_chars=5))
 
