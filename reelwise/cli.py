@@ -38,8 +38,9 @@ def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Ca
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query. With --output, keep what it writes and its result there."""
     query = named_queries()[options.name]
-    writes = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, options.input, options.output) if writes else query(spark, options.input)
+    offered = {"output_dir": options.output, "export_dir": options.exports}
+    taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+    result = query(spark, options.input, **taken)
     return replace_table(result, f"{options.output}/results/{options.name}") if options.output else result
 
 
@@ -135,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "--input")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output")
+    query.add_argument("--exports", help="an earlier output folder whose similarity network the graph views reuse")
 
     run = command("run", _run, "--input", "--output")
     run.add_argument("--mode", choices=end_to_end.MODES, default="all")

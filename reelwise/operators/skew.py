@@ -80,7 +80,9 @@ def spread_join(
     return salted.join(repeated, [key, "_shard"], how).drop("_shard")
 
 
-def sized_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, spread_by: str, how: str = "inner") -> DataFrame:
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, key: str, size: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
     """``spread_join`` without counting: both sides have the column ``size``, which bounds the rows of their key."""
     shards = f"least({size} DIV {ROWS_PER_SHARD} + 1, {SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)})"
     repeated = lookup.selectExpr(f"* EXCEPT ({size})", f"explode(sequence(0L, {shards} - 1)) AS _shard")

@@ -1,15 +1,21 @@
 """The entry points, through the command line."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelwise.cli import main
 from reelwise.jobs import batch_recommend, dashboard, preprocess
 from reelwise.jobs.catalog_store import CatalogStore, apply_delivery
+from reelwise.jobs.delivery import RecommenderStore
 from reelwise.operators.als import Setting
 from reelwise.operators.keywords import english_stop_words
-from reelwise.plans import catalog_sql, interactions_sql, network_sql, ranking, ranking_sql, training
+from reelwise.plans import catalog_sql, files_sql, interactions_sql, network_sql, ranking, ranking_sql, training
 from reelwise.sources import folders
 from reelwise.sources.csv_files import read_csv
+from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import Tables
 from reelwise.sources.user_store import UserStore
 from tests.helpers import assert_matches_sql, assert_rows, frame, sql_rows, table
@@ -88,6 +94,24 @@ def test_deliveries_build_on_each_other_and_can_be_applied_again(spark, tmp_path
         assert_rows(store.bad_lines, [("a_tags", 3, "bad_shape", "broken"), ("b_movies", 3, "bad_value", "x,y,z")])
 
 
+def test_a_delivery_that_stops_midway_leaves_readable_lists_and_is_applied_again(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    store = RecommenderStore(spark, str(tmp_path), FactorModel.from_tables(tables))
+    before = store.start(tables["ratings"], tables["movies"], tables["movie_tags"]).rows().collect()
+    failing = replace(store.model, movies=store.model.movies.withColumn("features", F.expr("array(1 / 0)")))
+    with pytest.raises(PySparkException):
+        replace(store, model=failing).apply(tables["upload_lines"])
+    assert_rows(store.lists().rows(), before)
+
+    main(["deliver", "--input", awkward_dir, "--output", str(tmp_path)])
+    columns = ["user_id", "rank", "movie_id", "final_score"]
+    expected = f"SELECT {', '.join(columns)} FROM ({ranking_sql.DELIVERY_RUN})"
+    assert_matches_sql(store.lists().rows().where("rank <= 10").select(columns), expected, awkward_dir)
+    checked = [files_sql.RATINGS_CSV_INGEST, files_sql.TAGS_CSV_INGEST, files_sql.MOVIES_CSV_INGEST]
+    bad = " UNION ALL ".join(f"SELECT file_name, line_no, status FROM ({sql}) WHERE status <> 'ok'" for sql in checked)
+    assert_matches_sql(store.bad_lines().drop("line_text"), bad, awkward_dir)
+
+
 def test_the_dashboard_needs_only_the_exports_that_are_there(spark, tmp_path):
     assert dashboard.panels(spark, str(tmp_path)).collect() == []
     lists = [(7, 1, 1, 0.9), (7, 2, 2, 0.8), (8, 2, 1, 0.5)]
@@ -126,6 +150,13 @@ def test_a_named_query_keeps_its_outputs_and_result(spark, awkward_dir, tmp_path
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{folder}"), catalog_sql.MOVIE_INFO, awkward_dir)
 
 
+def test_a_graph_view_reuses_an_exported_network(spark, awkward_dir, tmp_path):
+    (tmp_path / "similarity_network").write_text("header\n1,2,0.75\n")
+    main(["query", "network_nodes", "--input", awkward_dir, "--exports", str(tmp_path), "--output", str(tmp_path)])
+    nodes = spark.read.parquet(f"{tmp_path}/results/network_nodes")
+    assert_rows(nodes.select("movie_id", "node_size"), [(1, 22.5), (2, 22.5)])
+
+
 def test_queries_are_listed_with_their_purpose_and_unknown_ones_refused(capsys):
     main(["list"])
     assert "word_frequencies: How often each keyword occurs" in capsys.readouterr().out
