@@ -92,12 +92,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that every document declares, and how fully the closest notice matches its template."""
+    """The licenses that every document declares, how fully the closest notice fits its template, and all matches."""
     return licenses.scan_licenses(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "bigint(size(licenses)) AS n_licenses",
         "array_join(licenses, ',') AS licenses",
         "array_max(matches.containment) AS containment",
+        "matches",
     )
 
 
