@@ -59,7 +59,8 @@ def mark_contamination(
 
     A benchmark whose set outgrows ``max_broadcast_bytes`` is cut into parts that are scanned in turn, with the
     same result. Null and empty texts have no words, on either side. An item without an id marks words but is not
-    listed. Every row is marked by its own text, whatever its id.
+    listed. Every row is marked by its whole text, whatever its id. No documents give no rows, and no items no hits.
+    Input columns with the names of the results are replaced.
     """
     windows = materialize(_windows(benchmark, window_words), "benchmark-windows")
     size = windows.agg(F.sum(F.octet_length("phrase") + WINDOW_OVERHEAD_BYTES)).first()[0] or 1

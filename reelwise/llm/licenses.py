@@ -118,7 +118,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """One row per ``doc_id`` with its sorted ``licenses`` and the ``matches`` behind them (see ``license_matches``).
 
     Null and empty texts have no licenses. Rows with one id, null included, are one document with several texts.
-    Licenses whose templates match a notice equally well are all listed. Other columns are left out.
+    Licenses whose templates match a notice equally well are all listed. Long texts are searched whole, no rows give
+    no rows, and other columns are left out.
     """
     match = F.struct("license", "template", "containment", "start", "length").alias("match")
     found = license_matches(documents, templates, **options).select("doc_id", match)

@@ -95,8 +95,9 @@ def remove_repeated_lines(
     it begins, so a long one is a run by itself, while a blank one is skipped and goes only from the inside of a
     deleted run. Adds ``n_lines`` of the input and the ``removed_lines``, numbered from 0.
 
-    Every row is returned. Null and empty texts have no lines and stay as they are. Rows that are equal in id and
-    text are one document and get the same result.
+    Every row is returned, so no rows give no rows. Null and empty texts have no lines and stay as they are; long ones
+    are searched whole. Rows that are equal in id and text are one document and get the same result. Input columns
+    with the two added names are replaced.
     """
     if min(gram_lines, window, line_chars) < 1:
         raise ValueError("gram_lines, window and line_chars must be positive")

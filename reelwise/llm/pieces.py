@@ -67,7 +67,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -
     scores come in a fixed order. ``round_trip`` tells whether the best decodes to the text.
 
     Texts are not normalised, and unknown characters become bytes, so nothing is lost. Null and empty texts have no
-    ids and the score 0. Every row is encoded by itself, whatever its id.
+    ids and the score 0. Every row is encoded by itself, whatever its id; no rows give no rows. Input columns with
+    the names of the results are replaced.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")

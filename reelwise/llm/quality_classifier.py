@@ -70,8 +70,9 @@ class QualityClassifier:
     def classify(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, the probability of quality 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
 
-        Null and empty texts are scored like any other, and null metadata is a value of its own. Rows with equal text
-        and metadata get equal scores, whatever their ids.
+        Null, empty and very long texts are scored like any other, and null metadata is a value of its own. Rows with
+        equal text and metadata get equal scores, whatever their ids; no rows give no rows. Input columns with the two
+        names are replaced.
         """
         scored = annotate(documents, self.machine.score, "score double", "text", _hashed(self.metadata))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

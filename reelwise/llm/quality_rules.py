@@ -64,7 +64,8 @@ class QualityRules:
         The fixed rules fail a text of under ten words or with over a fifth of them repeated. Any other is kept if
         its ratio reaches ``threshold``.
 
-        Null and empty texts measure 0 throughout and fail. Every row is judged by itself, whatever its id.
+        Null and empty texts measure 0 throughout and fail. Every row is judged by its whole text, whatever its id;
+        no rows give no rows. Input columns with the names of the results are replaced.
         """
         measured = annotate(documents, partial(measure, self.log_ratios), MEASURES, "text")
         base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")

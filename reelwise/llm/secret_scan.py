@@ -51,7 +51,8 @@ class SecretScanner:
         The patterns find values assigned to a password, secret, token or API key (``assign``), cloud access key ids
         (``access``) and long hexadecimal strings (``hex``). Their spans always stay; a tagged span that they do not
         cover is added as ``crf``. Spans are ordered by start, then by kind as named here. Null and empty texts have
-        none, and every row is scanned by itself, whatever its id.
+        none, and long ones are decoded as one sequence. Every row is scanned by itself, whatever its id; no rows give
+        no rows. Input columns with the two names are replaced.
         """
         schema = "secrets array<struct<kind: string, start: int, end: int>>, n_tagged bigint"
         return annotate(documents, partial(find_secrets, self.chain), schema, *_inputs(self.file_kind))

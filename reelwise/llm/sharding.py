@@ -108,7 +108,8 @@ def assign_shards(
     Equal texts are one point, at the smallest metadata among them, and so share a shard. Only a group that outweighs
     both 1/32 of a shard and the largest document, or has too many rows for a task, is divided by id. Ties go
     by a hash of the text. Null texts weigh 16 bytes, a null number counts as 0 and a null name as one more name.
-    Null ids and repeated rows each get a slot. With fewer points than shards, the last shards stay empty.
+    Null ids and repeated rows each get a slot. With fewer points than shards, the last shards stay empty, and no
+    rows give no rows. Input columns with the three added names are replaced.
     """
     if not dimensions:
         raise ValueError("at least one dimension is needed")

@@ -90,7 +90,8 @@ def near_duplicate_groups(
     Fingerprints link when they differ in at most ``radius`` bits, and ``component_id`` is the smallest id that links
     reach. Texts without words have the fingerprint 0 and link like any other. Repeated rows are returned as often
     as they came. A row without an id joins its group, whose ``component_id`` is null only if no member has one.
-    ``max_bucket`` bounds the fingerprints that a task compares with each other and never changes the result.
+    Long texts count whole, and no rows give no rows. ``max_bucket`` bounds the fingerprints that a task compares
+    with each other and never changes the result.
     """
     rows, groups = _grouped(documents, shingle_words, radius, max_bucket)
     members = spread_join(rows, groups, "fingerprint", "document")

@@ -89,7 +89,8 @@ def remove_repeated_strings(
     ``passes``, each of which scans the texts and holds only its share of the shuffle on disk.
 
     Every row is returned; null and short texts lose nothing. Each row is a document of its own, whatever its id,
-    so repeated rows are copies of each other like any others.
+    so repeated rows are copies of each other like any others. Long texts are searched whole, and no rows give no
+    rows. Input columns with the two added names are replaced.
     """
     spans = repeated_spans(documents, min_bytes, bucket_suffixes, passes)
     found = spare_name()
