@@ -2,6 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept and the folder of the input tables. All but
 the last return the columns that they were given, extra ones included, and every stage turns no rows into no rows.
+Texts of any length are processed whole. Only the two deduplication stages look at ids, and they put null ids last.
 """
 
 import argparse
