@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.frames import annotate, document_key, spare_name
+from reelwise.llm.frames import annotate, attach, document_key, spare_name
 from reelwise.llm.kernels.bit_planes import BITS, fingerprints, link_buckets
 from reelwise.operators.clusters import component_labels
 from reelwise.operators.skew import spread_join
@@ -102,8 +102,10 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
     """Keep exactly one row, with the smallest id, of each of the ``near_duplicate_groups``; also of repeated rows."""
-    _, groups = _grouped(documents, shingle_words, radius, max_bucket)
-    key = spare_name()
-    firsts = groups.select(F.col("first").alias(key)).distinct()
-    kept = documents.withColumn(key, document_key()).dropDuplicates([key]).join(firsts, key, "left_semi")
-    return kept.drop(key)
+    rows, groups = _grouped(documents, shingle_words, radius, max_bucket)
+    firsts = groups.selectExpr("first AS document").distinct()
+    copies = spare_name()
+    counted = attach(documents, rows.groupBy("document").count().join(firsts, "document"), copies)
+    # Dropping duplicates sorts and shuffles whole texts, so only the rows that do repeat go through it.
+    repeated = counted.where(F.col(copies) > 1).dropDuplicates(["doc_id", "text"])
+    return counted.where(F.col(copies) == 1).union(repeated).drop(copies)
