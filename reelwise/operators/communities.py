@@ -28,6 +28,7 @@ from reelwise.workspace import materialize, new_folder, scratch_scope
 SKETCH_SIZE = 32
 SIMILARITY_SHARE = 0.3
 MEMBER = ["node", "degree", "label", "label_degree"]
+BOTH_WAYS = f"stack(2, a, a_degree, b, b_degree, b, b_degree, a, a_degree) AS ({', '.join(MEMBER)})"
 
 
 def _relabelled(rows: DataFrame, end: str, members: DataFrame, spread_by: str) -> DataFrame:
@@ -50,6 +51,23 @@ def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
     return ordered.toDF(*ends, "edges").groupBy(ends).agg(F.expr("sum(edges) AS edges"))
 
 
+def _offers(gaining: DataFrame) -> DataFrame:
+    """As members with their ``edges``, the communities that offer themselves to the neighbour they prefer.
+
+    One that gets an offer stays put. Of two that choose each other, only the smaller makes the offer.
+    """
+    arcs = gaining.selectExpr(BOTH_WAYS, "edges", "preference", "xxhash64(a, b) AS lot")
+    choice = F.max(F.struct("preference", "lot", "edges", *MEMBER)).alias("choice")
+    parties = arcs.groupBy("node").agg(choice).selectExpr("explode(array(node, choice.label)) AS party", "*")
+    standings = parties.groupBy("party").agg(
+        F.expr("max(choice) FILTER (WHERE node = party) AS own"),
+        F.expr("count_if(node != party) AS suitors"),
+        F.expr("max(node) FILTER (WHERE node != party) AS suitor"),
+    )
+    is_smaller = "array(own.degree, party) < array(own.label_degree, own.label)"
+    return standings.where(f"suitors = 0 OR suitors = 1 AND suitor = own.label AND {is_smaller}").select("own.*")
+
+
 def _with_totals(placed: DataFrame) -> DataFrame:
     """Nodes with any ``label`` as members of a community that is named by its smallest node and has a ``size``."""
     placed = materialize(placed.selectExpr("node", "degree", "label AS given"), "members")
@@ -88,23 +106,10 @@ class _Graph:
     def _merges(self, gaining: DataFrame) -> DataFrame:
         """One pass, as members: the communities that join a neighbour, and those neighbours.
 
-        A community that gets an offer stays put. Of two that choose each other, the smaller makes the offer.
         An offer is taken if it gains even when all others to that neighbour are taken too, or if it has the
         most edges per degree. So every pass raises modularity, and makes a merge as long as one can.
         """
-        choice = "struct(preference, xxhash64(a, b) AS lot, a, b, edges, a_degree, b_degree)"
-        ends = gaining.selectExpr("explode(array(a, b)) AS node", f"{choice} AS choice")
-        chosen = ends.groupBy("node").agg(F.expr("max(choice) AS choice")).select("node", "choice.*")
-        offer = """if(
-            node = a,
-            named_struct('degree', a_degree, 'node', a, 'label', b, 'label_degree', b_degree),
-            named_struct('degree', b_degree, 'node', b, 'label', a, 'label_degree', a_degree)
-        )"""
-        one_way = chosen.groupBy("a", "b", "edges").agg(F.expr(f"min({offer}) AS offer"))
-        sides = one_way.selectExpr("stack(2, offer.node, struct(edges, offer.*), offer.label, NULL) AS (party, made)")
-        parties = sides.groupBy("party").agg(F.expr("max(made) AS made"), F.expr("every(made IS NOT NULL) AS is_free"))
-        free = materialize(parties.where("is_free").select("made.*"), "offers")
-
+        free = materialize(_offers(gaining), "offers")
         totals = free.groupBy("label", "label_degree").agg(
             F.expr("sum(degree) AS offered"), F.expr("max(struct(edges / degree, node)).node AS favourite")
         )
@@ -138,8 +143,7 @@ class _Graph:
 
         All moves go one way in a shuffled order of the communities, so that neighbours do not swap places.
         """
-        arcs = self.links.selectExpr("stack(2, a, a_degree, b, b_degree, b, b_degree, a, a_degree)").toDF(*MEMBER)
-        reached = _relabelled(arcs, "label", members, "node").selectExpr("*", "1 AS edges")
+        reached = _relabelled(self.links.selectExpr(BOTH_WAYS), "label", members, "node").selectExpr("*", "1 AS edges")
         options = reached.union(members.selectExpr(*MEMBER, "0")).groupBy(MEMBER).agg(F.expr("sum(edges) AS edges"))
         homes = members.selectExpr("node", "degree", "label AS home")
         allowed = sized_join(options, homes, "node", "degree", "label").where(

@@ -32,9 +32,13 @@ def _candidates(tables: Tables) -> DataFrame:
     return recommend_lists(FactorModel.from_tables(tables), hybrid.CANDIDATES, users=tables["ratings"])
 
 
+def _stored_split(tables: Tables) -> DataFrame:
+    return materialize(history.chronological_split(tables["ratings"]), "split")
+
+
 def _split_with_histories(tables: Tables) -> tuple[DataFrame, UserHistories]:
     """The split, and the histories made of its training rows."""
-    split = materialize(history.chronological_split(tables["ratings"]), "split")
+    split = _stored_split(tables)
     return split, UserHistories.of(split.where("is_train"), is_distinct=True)
 
 
@@ -105,10 +109,11 @@ def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the held-out ratings by user, and measure each user's precision at ten against them."""
     tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "held_out")
-    split = materialize(history.chronological_split(tables["ratings"]), "split")
+    model = FactorModel.from_tables(tables)
+    split, content = side_by_side(spark, lambda: _stored_split(tables), lambda: MovieContent.of(catalog_of(tables)))
     ranked, held_out = side_by_side(
         spark,
-        lambda: HybridRanker.of(split, catalog_of(tables), is_distinct=True).recommend(FactorModel.from_tables(tables)),
+        lambda: HybridRanker(UserHistories.of(split, is_distinct=True), content).recommend(model),
         lambda: UserStore.write(history.held_out_rows(split), path),
     )
     return evaluation.precision_per_user(ranked, held_out.rows()).withColumnRenamed("precision", "precision_at_ten")
