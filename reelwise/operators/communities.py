@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.clusters import component_labels
-from reelwise.operators.skew import hot_keys, sized_join, spread_join
+from reelwise.operators.skew import hot_among, hot_keys, sized_join, spread_join
 from reelwise.session import side_by_side
 from reelwise.sources.tables import replace_table
 from reelwise.workspace import materialize, new_folder, scratch_scope
@@ -69,12 +69,15 @@ def _offers(gaining: DataFrame) -> DataFrame:
 
 
 def _with_totals(placed: DataFrame) -> DataFrame:
-    """Nodes with any ``label`` as members of a community that is named by its smallest node and has a ``size``."""
-    placed = materialize(placed.selectExpr("node", "degree", "label AS given"), "members")
-    totals = placed.groupBy("given").agg(
+    """Stored nodes with any ``label`` as members of a community that is named by its smallest node and has a ``size``.
+
+    The ``label_degree`` that they bring only sizes the salt, so it may be the one from before a move or a split.
+    """
+    placed = placed.selectExpr("node", "degree", "label AS given", "label_degree AS bound")
+    totals = placed.groupBy("given", "bound").agg(
         F.expr("min(node) AS label"), F.expr("sum(degree) AS label_degree"), F.expr("count(*) AS size")
     )
-    return spread_join(placed, totals, "given", spread_by="node").drop("given")
+    return sized_join(placed, totals, "given", "bound", "node").drop("given", "bound")
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,8 @@ class _Graph:
         described = pairs
         for end, other in ("ab", "ba"):
             named = nodes.toDF(end, f"{end}_degree", f"{end}_sketch")
-            described = spread_join(described, named, end, other, hot=hot_keys(pairs, end))
+            hubs = hot_among(nodes.select("node", "degree").toDF(end, "count"), end)
+            described = spread_join(described, named, end, other, hot=hubs)
         closeness = f"size(array_intersect(a_sketch, b_sketch)) / {SKETCH_SIZE} + {SIMILARITY_SHARE}D * similarity"
         links = described.selectExpr("a", "b", "a_degree", "b_degree", "1L AS edges", f"{closeness} AS closeness")
         return cls(nodes.drop("sketch"), materialize(links, "links"), pairs.count())
@@ -115,10 +119,13 @@ class _Graph:
         )
         still_gains = self._gain("edges", "degree", "label_degree + offered - degree") + " > 0"
         weighed = sized_join(free, totals, "label", "label_degree", "node")
-        taken = weighed.where(f"node = favourite OR {still_gains}").select(MEMBER)
-        grown = taken.groupBy("label", "label_degree").agg(F.expr("label_degree + sum(degree) AS grown"))
-        absorbed = sized_join(taken, grown, "label", "label_degree", "node").select("node", "degree", "label", "grown")
-        merges = absorbed.union(grown.select("label", "label_degree", "label", "grown"))
+        # The favourite's row also yields the one of the community that it joins.
+        both = "array(struct(node, degree), struct(label AS node, label_degree AS degree))"
+        taken = weighed.where(f"node = favourite OR {still_gains}").selectExpr(
+            f"inline(slice({both}, 1, if(node = favourite, 2, 1)))", "label", "label_degree"
+        )
+        grown = taken.groupBy("label", "label_degree").agg(F.expr("sum(degree) AS grown"))
+        merges = sized_join(taken, grown, "label", "label_degree", "node").select("node", "degree", "label", "grown")
         return materialize(merges.toDF(*MEMBER), "merges")
 
     def merged(self, members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,15 +157,17 @@ class _Graph:
             f"label = home OR (xxhash64(label) > xxhash64(home)) = {upward}"
         )
         gain = self._gain("edges", "degree", "label_degree - if(label = home, degree, 0)")
-        best = F.expr(f"max(struct({gain}, label = home, label)).label AS label")
-        return _with_totals(allowed.groupBy("node", "degree").agg(best))
+        best = F.expr(f"max(struct({gain}, label = home, label, label_degree)) AS best")
+        chosen = allowed.groupBy("node", "degree").agg(best).select("node", "degree", "best.label", "best.label_degree")
+        return materialize(_with_totals(materialize(chosen, "moves")), "members")
 
     def split(self, members: DataFrame) -> DataFrame:
         """The connected parts of the communities."""
         edges = self.links.selectExpr("a", "b", "a_degree", "b_degree", "a AS source", "b AS target")
         inner = _relabelled(_relabelled(edges, "a", members, "target"), "b", members, "source").where("a = b")
         parts = component_labels(materialize(inner.selectExpr("source AS a", "target AS b"), "inner-edges"))
-        return _with_totals(self.nodes.join(parts, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        placed = members.drop("label").join(parts, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        return materialize(_with_totals(materialize(placed.select(MEMBER), "parts")), "members")
 
 
 def find_communities(edges: DataFrame) -> DataFrame:

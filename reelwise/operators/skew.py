@@ -32,9 +32,16 @@ def hot_keys(
 
     By default a key gets no more shards than it takes to load all shuffle partitions evenly.
     """
-    max_shards = max_shards or SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(key).count().where(f"count > {rows_per_shard}")
-    return heaviest(sizes, "count").selectExpr(key, f"least(ceil(count / {rows_per_shard}), {max_shards}) AS _shards")
+    return hot_among(rows.groupBy(key).count(), key, rows_per_shard, max_shards)
+
+
+def hot_among(
+    sizes: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD, max_shards: int | None = None
+) -> DataFrame:
+    """``hot_keys`` of a table whose ``count`` of rows per key, or a bound on it, is already known."""
+    max_shards = max_shards or SHARDS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    hot = heaviest(sizes.where(f"count > {rows_per_shard}"), "count")
+    return hot.selectExpr(key, f"least(ceil(count / {rows_per_shard}), {max_shards}) AS _shards")
 
 
 @dataclass(frozen=True)
