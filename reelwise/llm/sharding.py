@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from reelwise.llm.frames import spare_name
-from reelwise.operators.skew import ROWS_PER_SHARD, heaviest
+from reelwise.operators.skew import ROWS_PER_SHARD, heaviest, number_rows
 from reelwise.workspace import materialize
 
 ROW_OVERHEAD_BYTES = 16
@@ -22,13 +22,17 @@ TARGET_BYTES = 1 << 30
 MAX_SHARDS = 1_000_000
 # Equal texts move as one point until they weigh this share of a shard.
 MAX_GROUP_SHARE = 1 / 32
-POINT = ["text_hash", "piece", "coordinates", "weight", "row_count"]
+POINT = ["text_key", "piece", "coordinates", "weight", "row_count"]
 
 
 def _size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_OVERHEAD_BYTES
 
 
+def _text_key() -> Column:
+    return F.struct(F.xxhash64("text").alias("hash"), _size().alias("size"))
+
+
 def _coordinates(documents: DataFrame, dimensions: Sequence[Column | str]) -> Column:
     """Numbers as they are, or 0 if null or not finite, and any other value at a position given by its hash."""
     columns = [F.col(dimension) if isinstance(dimension, str) else dimension for dimension in dimensions]
@@ -73,7 +77,7 @@ def _split(points: DataFrame, root_extents: list[float]) -> DataFrame:
     shares = F.array(*[own / (whole or 1.0) for own, whole in zip(_extents(len(root_extents)), root_extents)])
     widest = points.groupBy("shard").agg((F.array_position(shares, F.array_max(shares)) - 1).alias("axis"))
     placed = points.join(F.broadcast(widest), "shard").withColumn("position", F.expr("coordinates[axis]"))
-    order = ["position", "coordinates", "text_hash", "piece"]
+    order = ["position", "coordinates", "text_key", "piece"]
     ranked = _running_totals(placed, order, {"bytes": F.col("weight"), "points": F.lit(1)})
     left_leaves = F.shiftright("leaves", 1)
     right_leaves = F.col("leaves") - left_leaves
@@ -91,7 +95,8 @@ def _leaves(points: DataFrame, axes: int, shards: int) -> DataFrame:
     root_extents = list(points.agg(*_extents(axes)).first())
     for _ in range((shards - 1).bit_length()):
         points = _split(points, root_extents)
-    return _running_totals(points, ["text_hash", "piece"], {"rows": F.col("row_count")})
+    counted = _running_totals(points, ["text_key", "piece"], {"rows": F.col("row_count")})
+    return materialize(counted.select("text_key", "piece", "shard", "rows_before"), "leaves")
 
 
 def assign_shards(
@@ -106,43 +111,53 @@ def assign_shards(
     the leaves hold about ``target_bytes``; a number of ``shards`` sets that target to an equal share instead.
 
     Equal texts are one point, at the smallest metadata among them, and so share a shard. Only a group that outweighs
-    both 1/32 of a shard and the largest document, or has too many rows for a task, is divided by id. Ties go
-    by a hash of the text. Null texts weigh 16 bytes, a null number counts as 0 and a null name as one more name.
-    Null ids and repeated rows each get a slot. With fewer points than shards, the last shards stay empty, and no
-    rows give no rows. Input columns with the three added names are replaced.
+    both 1/32 of a shard and the largest document, or has too many rows for a task, is divided, into equal pieces in
+    the order of its ids. Ties go by a hash of the text. Null texts weigh 16 bytes, a null number counts as 0 and a
+    null name as one more name. Null ids and repeated rows each get a slot and are divided like any other copies. With
+    fewer points than shards, the last shards stay empty, and no rows give no rows. Input columns with the three added
+    names are replaced.
     """
     if not dimensions:
         raise ValueError("at least one dimension is needed")
-    described = [F.xxhash64("text").alias("text_hash"), _coordinates(documents, dimensions).alias("coordinates")]
-    rows = materialize(documents.select("doc_id", _size().alias("size"), *described), "sizes")
-    total, largest = (value or 1 for value in rows.agg(F.sum("size"), F.max("size")).first())
+    described = [_text_key().alias("text_key"), _coordinates(documents, dimensions).alias("coordinates")]
+    by_text = documents.select(*described).groupBy("text_key")
+    groups = materialize(by_text.agg(F.count("*").alias("copies"), F.min("coordinates").alias("coordinates")), "groups")
+    groups = groups.withColumn("size", F.col("text_key.size"))
+    total, largest = (value or 1 for value in groups.selectExpr("sum(size * copies)", "max(size)").first())
     shards = math.ceil(total / target_bytes) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"{shards} shards are not between 1 and {MAX_SHARDS}")
 
-    group_limit = max(largest, MAX_GROUP_SHARE * total / shards)
-    pieces = F.ceil(F.greatest(F.sum("size") / group_limit, F.count("*") / ROWS_PER_SHARD))
-    groups = rows.groupBy("text_hash").agg(pieces.alias("pieces"), F.min("coordinates").alias("centre"))
-    divided = heaviest(materialize(groups.where("pieces > 1"), "divided"), "pieces")
-    piece = F.expr("coalesce(pmod(xxhash64(doc_id), pieces), 0) AS piece")
-    points = rows.join(divided, "text_hash", "left").groupBy("text_hash", piece).agg(
-        F.expr("min(coalesce(centre, coordinates)) AS coordinates"),
-        F.expr("sum(size) AS weight"),
-        F.expr("count(*) AS row_count"),
-    )
-    leaves = _leaves(points, len(dimensions), shards).select("text_hash", "piece", "shard", "rows_before")
-    return _place_rows(documents, divided.select("text_hash", "pieces"), leaves)
-
-
-def _place_rows(documents: DataFrame, divided: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Give every row the shard of its point, and a slot among those of the point."""
-    text_hash, pieces, piece, shard, rows_before = working = [spare_name() for _ in range(5)]
-    sized = documents.withColumns({text_hash: F.xxhash64("text"), "size": _size()})
-    counted = sized.join(divided.toDF(text_hash, pieces), text_hash, "left")
-    keyed = counted.withColumn(piece, F.coalesce(F.pmod(F.xxhash64("doc_id"), pieces), F.lit(0)))
-    placed = keyed.join(leaves.toDF(text_hash, piece, shard, rows_before), [text_hash, piece])
-    slot = F.col(rows_before) + F.row_number().over(Window.partitionBy(text_hash, piece).orderBy("doc_id")) - 1
-    return placed.withColumns({"shard": F.col(shard), "slot": slot}).drop(*working)
+    # A piece is named by the number of its first copy.
+    piece_bytes = max(largest, MAX_GROUP_SHARE * total / shards)
+    piece_rows = F.least(F.floor(piece_bytes / F.col("size")), F.lit(ROWS_PER_SHARD))
+    pieces = groups.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, piece_rows)))
+    row_count = F.least(piece_rows, F.expr("copies - piece"))
+    points = pieces.withColumns({"row_count": row_count, "weight": row_count * F.col("size")}).select(POINT)
+    heavy = heaviest(groups.where(F.col("copies") > piece_rows), "size * copies").select("text_key")
+    return _place_rows(documents, heavy, _leaves(points, len(dimensions), shards), piece_rows)
+
+
+def _numbered_across_tasks(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a column ``name`` that numbers each ``key``'s rows from 0 by id, even if most of them are identical."""
+    packed = rows.select(key, "doc_id", F.monotonically_increasing_id().alias("tie"), F.struct("*").alias("row"))
+    # Stored first, so that a repeated task sees the same tie-breakers.
+    numbered = number_rows(materialize(packed, "heavy-groups"), [key], ["doc_id", "tie"])
+    return numbered.select("row.*", (F.col("seq") - 1).alias(name))
+
+
+def _place_rows(documents: DataFrame, heavy: DataFrame, leaves: DataFrame, piece_rows: Column) -> DataFrame:
+    """Number the copies of each text, and give each the shard of its piece and a slot among those of the piece."""
+    key, copy, piece, shard, rows_before = working = [spare_name() for _ in range(5)]
+    keyed = documents.withColumns({key: _text_key(), "size": _size()})
+    few, many = (keyed.join(heavy.toDF(key), key, how) for how in ("left_anti", "left_semi"))
+    leaves, offset = leaves.toDF(key, piece, shard, rows_before), F.col(copy) - F.col(piece)
+
+    # Joining on the key alone reuses the shuffle of the window.
+    few = few.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")) - 1).join(leaves, key)
+    many = _numbered_across_tasks(many, key, copy).withColumn(piece, F.col(copy) - F.col(copy) % piece_rows)
+    placed = few.where(offset.between(0, piece_rows - 1)).unionByName(many.join(leaves, [key, piece]))
+    return placed.withColumns({"shard": F.col(shard), "slot": F.col(rows_before) + offset}).drop(*working)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -1,10 +1,12 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelwise.llm import queries
 from reelwise.llm.sharding import assign_shards, write_shards
+from reelwise.operators import skew
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, table_rows, with_clashing_columns
 
@@ -38,6 +40,16 @@ def test_a_dominant_source_and_group_are_divided_while_small_groups_stay_whole(s
     assert {text for text, shards in shards_per_text.items() if shards > 1} == {"copy"}
 
 
+@pytest.mark.parametrize("max_hot_keys", [1, 10])
+def test_identical_rows_are_divided_although_their_ids_are_equal_or_null(spark, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+    rows = [(None, None)] * 1200 + [(7, "copy")] * 1000 + [(n, f"{n:04d}") for n in range(500)]
+    sharded = assign_shards(documents(spark, rows).repartition(3), [F.length("text")], shards=4).collect()
+    assert Counter((row.doc_id, row.text) for row in sharded) == Counter(rows)
+    sizes = _shard_bytes(sharded)
+    assert len(sizes) == 4 and max(sizes) < 1.05 * sum(sizes) / 4
+
+
 def test_odd_rows_each_get_a_slot_and_are_written(spark, tmp_path):
     rows = odd_rows()
     corpus = with_clashing_columns(documents(spark, rows), "size", "shard", "slot")
