@@ -8,7 +8,7 @@ class Template(NamedTuple):
     text: str
 
 
-TEMPLATES = [
+NOTICES = [
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Template(
         "Apache-2.0",
@@ -70,3 +70,13 @@ TEMPLATES = [
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]
+
+# Licenses that are known only by their tag, the one line by which most source files declare theirs.
+TAG_ONLY = ["0BSD", "BSL-1.0", "EPL-1.0", "EPL-2.0", "LGPL-2.0", "MPL-1.1", "Zlib"]
+TAGS = [
+    Template(identifier, f"SPDX-License-Identifier: {identifier}")
+    for identifier in sorted({notice.license for notice in NOTICES}.union(TAG_ONLY))
+    if not identifier.startswith("LicenseRef-")
+]
+
+TEMPLATES = NOTICES + TAGS

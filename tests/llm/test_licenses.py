@@ -26,6 +26,12 @@ def test_every_template_is_found_at_every_alignment_and_not_taken_for_another(sp
     assert_rows(scan_licenses(documents(spark, rows)).select("doc_id", "licenses"), expected)
 
 
+def test_tags_in_source_files_name_their_license_and_unknown_ones_name_none(spark):
+    tags = {"MIT": ["MIT"], "GPL-2.0-or-later": ["GPL-2.0"], "LGPL-2.0": ["LGPL-2.0"], "CC-BY-3.0": [], "OFL-1.1": []}
+    rows = [(n, f"/* SPDX-License-Identifier: {tag} */\nint main(void);") for n, tag in enumerate(tags)]
+    assert_rows(scan_licenses(documents(spark, rows)).select("doc_id", "licenses"), enumerate(tags.values()))
+
+
 @pytest.mark.parametrize("max_broadcast_words", [20, 1000])
 def test_containment_is_exact_and_local(spark, max_broadcast_words):
     words = [f"clause{n}" for n in range(21)]
