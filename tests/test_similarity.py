@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelwise.operators import neighbours, similarity
+from reelwise.operators import neighbours, similarity, tiles
 from reelwise.plans import network, network_sql
 from tests.helpers import assert_rows, frame, sql_rows
 
@@ -32,12 +32,20 @@ def cosines(vectors) -> list[list[float]]:
     return (units @ units.T).tolist()
 
 
-@pytest.mark.parametrize(("threshold", "tile_side"), [(0.6, 7), (0.2, 1000)])
+@pytest.mark.parametrize(("threshold", "tile_side"), [(0.6, 7), (0.2, 1000), (0.0, 20), (1.0, 20)])
 def test_similar_pairs(weights, cosines, threshold, tile_side):
     expected = [(a, b, cosines[a][b]) for b in range(MOVIES) for a in range(b) if round(cosines[a][b], 9) > threshold]
     assert_rows(similarity.similar_pairs(weights, threshold, tile_side), expected)
 
 
+def test_bands_part_only_reaches_whose_product_is_too_low(spark):
+    reaches = frame(spark, [(reach,) for reach in np.linspace(0.6, 1, 200).tolist()], "reach double")
+    bands = dict(reaches.selectExpr("reach", tiles.reach_band("reach", 0.6)).collect())
+    meet = {(a, b) for a in bands for b in bands if bands[a] + bands[b] < tiles.BANDS}
+    assert meet >= {(a, b) for a in bands for b in bands if a * b > 0.6}
+    assert min(a * b for a, b in meet) > 0.57
+
+
 def test_a_cosine_at_the_threshold_is_no_edge(spark):
     rows = [(1, "a", 2, 1.0), (2, "a", 2, 3.0), (2, "b", 1, 4.0)]
     assert similarity.similar_pairs(frame(spark, rows, "movie_id long, term string, df long, weight double")).isEmpty()
