@@ -125,13 +125,18 @@ class Tokens:
         return (offset + values for offset, values in zip(FEATURE_OFFSETS, self._values(file_kinds)))
 
 
-def pattern_spans(texts: pa.Array) -> list[list[dict]]:
-    """The leftmost matches of each pattern that are long enough, in code points and in the order of the patterns."""
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[dict]]:
+    """The leftmost matches of each pattern whose secret is long enough, in code points and by pattern.
+
+    A span is that of the secret, or with ``whole_matches`` that of all the pattern matched.
+    """
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            spans = (match.span(match.lastindex) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
-            found[row] += [{"kind": kind, "start": start, "end": end} for start, end in spans if end - start >= least]
+            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+                if len(match[match.lastindex]) >= least:
+                    start, end = match.span(0 if whole_matches else match.lastindex)
+                    found[row].append({"kind": kind, "start": start, "end": end})
     return found
 
 
@@ -149,8 +154,8 @@ def tagged_spans(chain: Chain, texts: pa.Array, file_kinds: np.ndarray) -> Itera
         yield row, code_points(texts[row].as_buffer(), bounds[rows == row] - tokens.text_starts[row])
 
 
-def find_secrets(chain: Chain, texts: pa.Array, file_kinds: pa.Array) -> dict:
-    found, n_tagged = pattern_spans(texts), np.zeros(len(texts), np.int64)
+def find_secrets(chain: Chain, texts: pa.Array, file_kinds: pa.Array, whole_matches: bool = False) -> dict:
+    found, n_tagged = pattern_spans(texts, whole_matches), np.zeros(len(texts), np.int64)
     for row, spans in tagged_spans(chain, texts, file_kinds.to_numpy()):
         n_tagged[row] = len(spans)
         is_matched = np.zeros(spans.max(), bool)

@@ -45,7 +45,7 @@ class SecretScanner:
         features = features.reshape(-1, len(FEATURE_SIZES), WINDOW_TOKENS).transpose(1, 2, 0)
         return cls(Chain.fit(features, tags.reshape(-1, WINDOW_TOKENS).T, sum(FEATURE_SIZES)), file_kind)
 
-    def scan(self, documents: DataFrame) -> DataFrame:
+    def scan(self, documents: DataFrame, whole_matches: bool = False) -> DataFrame:
         """Add ``secrets`` (kind, start, end; code points, end exclusive) and ``n_tagged``, the field's own count.
 
         The patterns find values assigned to a password, secret, token or API key (``assign``), cloud access key ids
@@ -53,9 +53,12 @@ class SecretScanner:
         cover is added as ``crf``. Spans are ordered by start, then by kind as named here. Null and empty texts have
         none, and long ones are decoded as one sequence. Every row is scanned by itself, whatever its id; no rows give
         no rows. Input columns with the two names are replaced.
+
+        An ``assign`` span is the value alone. With ``whole_matches``, it starts at the name that is assigned to.
         """
         schema = "secrets array<struct<kind: string, start: int, end: int>>, n_tagged bigint"
-        return annotate(documents, partial(find_secrets, self.chain), schema, *_inputs(self.file_kind))
+        kernel = partial(find_secrets, self.chain, whole_matches=whole_matches)
+        return annotate(documents, kernel, schema, *_inputs(self.file_kind))
 
     def redact(self, documents: DataFrame, replacement: str = REDACTED) -> DataFrame:
         """The documents with ``replacement`` for every secret in ``text``."""
