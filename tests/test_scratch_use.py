@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelwise.operators import training
-from reelwise.operators.als import RatingBlocks
+from reelwise.operators.als import RatingBlocks, Setting
 from reelwise.session import changed_settings
 from reelwise.sources.models import FactorModel
 from tests.helpers import table
@@ -46,3 +46,17 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("reelwise.example", None) == "on"
     assert spark.conf.get("reelwise.example", None) is None
+
+
+def test_fits_that_are_too_large_together_take_turns_with_the_same_errors(ratings, monkeypatch):
+    grid = [Setting(2, 1, 0.1), Setting(3, 1, 1.0)]
+    together, turns, fold_errors = training.cross_validate(ratings, grid, folds=2), [], training._fold_errors
+
+    def noting_turns(rows, team, seed, cores, fold):
+        turns.append((fold, team))
+        return fold_errors(rows, team, seed, cores, fold)
+
+    monkeypatch.setattr(training, "_fold_errors", noting_turns)
+    monkeypatch.setattr(training, "MAX_VALUES_IN_FLIGHT", 800)
+    assert training.cross_validate(ratings, grid, folds=2) == pytest.approx(together, rel=1e-4)
+    assert turns == [(fold, [setting]) for fold in range(2) for setting in grid]
