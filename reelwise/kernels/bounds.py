@@ -4,10 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-
-from reelwise.kernels.arrays import matrix_column
-from reelwise.kernels.vectors import as_matrix
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -39,13 +35,6 @@ class Bound:
     of_movies: Callable[[np.ndarray], np.ndarray]
     thoroughness: float = 1.0
 
-    def movie_summaries(self, features: pa.Array) -> pa.Array:
-        return matrix_column(self.of_movies(as_matrix(features)))
-
-    def ceilings(self, features: pa.Array, envelopes: np.ndarray) -> pa.Array:
-        """For each user, the most that a movie under each of the ``envelopes`` can score."""
-        return matrix_column(self.thoroughness * self.of_users(as_matrix(features)) @ envelopes.T)
-
 
 # The Cauchy-Schwarz inequality, for vectors whose lengths differ.
 BY_LENGTH = Bound(_lengths, _lengths)

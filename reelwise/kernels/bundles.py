@@ -3,6 +3,9 @@
 Spark sorts rows and converts them to Arrow value by value on every such trip, but it only copies a binary value.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+
 import pyarrow as pa
 
 ROWS_PER_BUNDLE = 2_048
@@ -15,6 +18,10 @@ def _encoded(rows: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _decoded(value: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
 def bundle(rows: pa.Table, keys: list[str]) -> pa.Table:
     """Rows that agree on their ``keys``, as those keys and a ``bundle`` for every ``ROWS_PER_BUNDLE`` of them."""
     starts = range(0, len(rows), ROWS_PER_BUNDLE)
@@ -26,4 +33,31 @@ def unbundle(rows: pa.Table) -> pa.Table:
     """The rows that went into one or more bundles. Rows that are not bundled stay as they are."""
     if "bundle" not in rows.column_names:
         return rows
-    return pa.concat_tables([pa.ipc.open_stream(value.as_buffer()).read_all() for value in rows["bundle"]])
+    return pa.concat_tables([_decoded(value) for value in rows["bundle"]])
+
+
+def _parts(pairs: Iterator[tuple[pa.Scalar, pa.Scalar]], part_rows: int) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for own, passing in pairs:
+        if own.is_valid:
+            raise RuntimeError("A block must arrive before the table that passes it.")
+        held.append(_decoded(passing))
+        size += len(held[-1])
+        if size >= part_rows:
+            yield pa.concat_tables(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
+def block_and_parts(batches: Iterator[pa.RecordBatch], part_rows: int) -> tuple[pa.Table | None, Iterator[pa.Table]]:
+    """The rows of all ``own`` bundles, which come first, and those of the ``passing`` ones, ``part_rows`` at a time."""
+    pairs = (pair for batch in batches for pair in zip(batch["own"], batch["passing"]))
+    block, early = [], []
+    for own, passing in pairs:
+        if passing.is_valid:
+            early.append((pa.scalar(None), passing))
+        if not own.is_valid:
+            break
+        block.append(_decoded(own))
+    return pa.concat_tables(block) if block else None, _parts(chain(early, pairs), part_rows)

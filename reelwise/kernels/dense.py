@@ -4,6 +4,8 @@ A single-precision matrix product screens the movies. Whatever is within its err
 list is scored again in double precision, so the result is exact.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -15,6 +17,10 @@ MIN_PANEL = 256
 VALUES_PER_STEP = 50_000
 
 
+def _comparable(scores: np.ndarray, decimals: int | None) -> np.ndarray:
+    return scores if decimals is None else np.rint(scores * 10.0**decimals)
+
+
 class _Screen:
     """The movies of a block, most promising first, in panels that fit the processor's cache."""
 
@@ -101,12 +107,15 @@ class _Screen:
         scores, step = np.empty(len(rows)), max(1, VALUES_PER_STEP // queries.shape[1])
         for part in (slice(start, start + step) for start in range(0, len(rows), step)):
             scores[part] = np.einsum("ij,ij->i", queries.take(rows[part], 0), self.vectors.take(columns[part], 0))
-        keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
-        order = np.lexsort((self.ids[columns], -keys, rows.astype(np.uint16)))
+        order = np.lexsort((self.ids[columns], -_comparable(scores, decimals), rows.astype(np.uint16)))
         order = order[places_in_runs(rows[order]) < self.count]
         return np.bincount(rows[order], minlength=len(users)), self.ids[columns[order]], scores[order]
 
 
+def _most_excluded(users: pa.Table) -> int:
+    return np.diff(ragged(users["excluded"])[0]).max() if "excluded" in users.column_names else 0
+
+
 def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None, bound: Bound) -> pa.Table:
     """Each user's ``count`` best movies of the block, best first, ties to the smaller id.
 
@@ -115,10 +124,37 @@ def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | N
     """
     parts = [(np.zeros(len(users), int), np.empty(0, np.int64), np.empty(0))]
     if len(users) and len(movies):
-        most_excluded = np.diff(ragged(users["excluded"])[0]).max() if "excluded" in users.column_names else 0
-        screen = _Screen(movies, count, count + most_excluded, bound)
+        screen = _Screen(movies, count, count + _most_excluded(users), bound)
         chunks = (users.slice(start, USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK))
         parts = [screen.best(chunk, decimals) for chunk in chunks]
     lengths, movie_ids, scores = map(np.concatenate, zip(*parts))
     lists = {"movie_ids": list_column(lengths, movie_ids), "scores": list_column(lengths, scores)}
     return pa.table({"user_id": users["user_id"]} | lists)
+
+
+def _merge(ids: np.ndarray, scores: np.ndarray, found: tuple[np.ndarray, ...], decimals: int | None) -> None:
+    """Work what ``_Screen.best`` has ``found`` into the rows of two matrices, whose unused places score -inf."""
+    lengths, new_ids, new_scores = found
+    rows, count = np.flatnonzero(lengths), ids.shape[1]
+    is_new, room = np.arange(lengths.max()) < lengths[rows, None], ((0, 0), (0, lengths.max()))
+    all_ids, all_scores = np.pad(ids[rows], room), np.pad(scores[rows], room, constant_values=-np.inf)
+    all_ids[:, count:][is_new], all_scores[:, count:][is_new] = new_ids, new_scores
+    order = np.lexsort((all_ids, -_comparable(all_scores, decimals)))[:, :count]
+    ids[rows], scores[rows] = (np.take_along_axis(values, order, axis=1) for values in (all_ids, all_scores))
+
+
+def best_of_blocks(
+    users: pa.Table, blocks: Iterable[pa.Table], count: int, decimals: int | None, bound: Bound
+) -> pa.Table:
+    """``best_movies`` of several blocks, one at a time. Only scores that reach a list's last one are looked at."""
+    ids, scores = np.zeros((len(users), count), np.int64), np.full((len(users), count), -np.inf)
+    copies_needed = count + _most_excluded(users)
+    for movies in blocks:
+        screen = _Screen(movies, count, copies_needed, bound)
+        for chunk in (slice(start, start + USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK)):
+            found = screen.best(users[chunk].append_column("floor", pa.array(scores[chunk, -1].copy())), decimals)
+            _merge(ids[chunk], scores[chunk], found, decimals)
+    is_used = scores > -np.inf
+    lengths = is_used.sum(axis=1)
+    lists = {"movie_ids": list_column(lengths, ids[is_used]), "scores": list_column(lengths, scores[is_used])}
+    return pa.table({"user_id": users["user_id"]} | lists)

@@ -4,103 +4,52 @@ Users and movies are cut into blocks of bounded size. A task multiplies one user
 block and returns only each user's short list, so no row is made for a mere pair of user and movie, and
 no vectors are collected or broadcast.
 
-A catalog of several blocks is searched in waves, the most promising movies first. A dot product is
-bounded, for example by the product of the two lengths, so after each wave a user is sent only to the
-blocks that could still improve their list (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+A catalog of several blocks is stored once. Each task reads a shelf of such blocks one after the other and keeps
+only its users' lists so far, so neither copies of the vectors nor a list per block are shuffled. A dot product is
+bounded, for example by the product of the two lengths, so a user skips the movies that cannot improve their
+list (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
-from dataclasses import dataclass
+import math
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import comparable
 from reelwise.kernels.bounds import BY_LENGTH, Bound
-from reelwise.kernels.dense import best_movies
-from reelwise.operators.blocks import block_count, by_block, in_every_block, row_counts
-from reelwise.operators.skew import first_per_group, number_rows, spread_join
-from reelwise.workspace import materialize
-
+from reelwise.kernels.dense import best_movies, best_of_blocks
+from reelwise.operators.blocks import (
+    block_count,
+    by_block,
+    in_every_block,
+    row_counts,
+    scan_past_blocks,
+    stored_in_parts,
+)
+from reelwise.operators.skew import first_per_group
+
+LISTS = "user_id bigint, movie_ids array<bigint>, scores array<double>"
 MOVIES_PER_BLOCK = 100_000
+BLOCKS_PER_SHELF = 50
 MIN_USERS_PER_BLOCK = 250
 MAX_USERS_PER_BLOCK = 50_000
-WAVE_GROWTH = 4
-
-# Bounds are loosened by this much, so that floating-point error never prunes a tie.
-SLACK = 1e-8
-
-
-@dataclass(frozen=True)
-class _Search:
-    """Movies and exclusions that know their ``movie_block``, and what is wanted of them."""
-
-    movies: DataFrame
-    exclude: DataFrame | None
-    user_blocks: int
-    count: int
-    decimals: int | None
-    bound: Bound
-
-    def lists(self, visits: DataFrame, blocks: range) -> DataFrame:
-        """One short list for each row of ``visits``: a user and a ``movie_block`` among ``blocks``."""
-        in_range = f"movie_block BETWEEN {blocks[0]} AND {blocks[-1]}"
-        if self.exclude is not None:
-            # Gathered per movie block, this is bounded even for a user who has rated the whole catalog.
-            per_block = self.exclude.where(in_range).groupBy("user_id", "movie_block")
-            excluded = per_block.agg(F.expr("flatten(collect_list(movie_ids)) AS excluded"))
-            visits = visits.join(excluded, ["user_id", "movie_block"], "left")
-        users = visits.selectExpr("*", f"pmod(xxhash64(user_id), {self.user_blocks}) AS user_block")
-        movies = in_every_block(self.movies.where(in_range), "movie_id", self.user_blocks, "user_block")
-        block = F.expr(f"int((movie_block - {blocks[0]}) * {self.user_blocks} + user_block)")
-        tasks = len(blocks) * self.user_blocks
-        left, right = (by_block(side.withColumn("block", block), tasks) for side in (users, movies))
-        wanted = self.count, self.decimals, self.bound
 
-        def search(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
-            return best_movies(user_rows, movie_rows, *wanted)
-
-        return left.cogroup(right).applyInArrow(search, "user_id bigint, movie_ids array<bigint>, scores array<double>")
-
-    def merged(self, lists: DataFrame) -> DataFrame:
-        key = F.col("score") if self.decimals is None else comparable("score", self.decimals)
-        best = first_per_group(flatten(lists, "score"), ["user_id"], [key.desc(), "movie_id"], self.count)
-        entries = best.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(rank, movie_id, score))) AS best"))
-        return entries.selectExpr("user_id", "best.movie_id AS movie_ids", "best.score AS scores")
-
-    def _ceilings(self, envelopes: np.ndarray) -> Column:
-        bound = self.bound
-
-        def ceilings(features: pa.Array) -> pa.Array:
-            return bound.ceilings(features, envelopes)
-
-        return F.arrow_udf(ceilings, "array<double>")("features")
-
-    def in_waves(self, users: DataFrame, envelopes: np.ndarray) -> DataFrame:
-        """Search all blocks, given the greatest summary values of the movies of each."""
-        found = self.lists(users.selectExpr("*", "0 AS movie_block"), range(1))
-        floor = f"coalesce(get(scores, {self.count - 1}), double('-infinity')) AS floor"
-        searched = 1
-        while searched < len(envelopes):
-            wave = range(searched, min(WAVE_GROWTH * searched, len(envelopes)))
-            found = materialize(found, "top-lists")
-            visits = (
-                users.join(found, "user_id", "left")
-                .select(*users.columns, F.expr(floor), self._ceilings(envelopes[wave]).alias("ceilings"))
-                .selectExpr("*", "posexplode(ceilings) AS (place, ceiling)")
-                .where(f"ceiling * (1 + {SLACK}) + {SLACK} >= floor")
-                .selectExpr(*users.columns, "floor", f"place + {searched} AS movie_block")
-            )
-            found, searched = self.merged(found.union(self.lists(visits, wave))), wave.stop
-        return found
-
-
-def _envelopes(placed: DataFrame) -> np.ndarray:
-    """One row per ``movie_block`` with the greatest of each value of its movies' ``summary``."""
-    values = placed.selectExpr("movie_block", "posexplode(summary)")
-    blocks, _, greatest = zip(*sorted(values.groupBy("movie_block", "pos").max("col").collect()))
-    return np.reshape(greatest, (blocks[-1] + 1, -1))
+
+def _placed(users: DataFrame, exclude: DataFrame | None, blocks: int) -> DataFrame:
+    """The users with their ``block``, and their ``excluded`` movies if there are any."""
+    if exclude is not None:
+        excluded = exclude.groupBy("user_id").agg(F.expr("flatten(collect_list(movie_ids)) AS excluded"))
+        users = users.join(excluded, "user_id", "left")
+    return users.selectExpr("*", f"int(pmod(xxhash64(user_id), {blocks})) AS block")
+
+
+def _merged(lists: DataFrame, count: int, decimals: int | None) -> DataFrame:
+    key = F.col("score") if decimals is None else comparable("score", decimals)
+    best = first_per_group(flatten(lists.repartition("user_id"), "score"), ["user_id"], [key.desc(), "movie_id"], count)
+    entries = best.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(rank, movie_id, score))) AS best"))
+    return entries.selectExpr("user_id", "best.movie_id AS movie_ids", "best.score AS scores")
 
 
 def top_lists(
@@ -121,23 +70,28 @@ def top_lists(
     """
     user_count, movie_count = row_counts(users, movies)
     user_blocks = block_count(users.sparkSession, user_count, MIN_USERS_PER_BLOCK, MAX_USERS_PER_BLOCK)
-    wanted = count, decimals, bound
     if movie_count <= movies_per_block:
-        if exclude is not None:
-            exclude = exclude.selectExpr("*", "0 AS movie_block")
-        search = _Search(movies.selectExpr("*", "0 AS movie_block"), exclude, user_blocks, *wanted)
-        return search.lists(users.selectExpr("*", "0 AS movie_block"), range(1))
-
-    measured = movies.withColumn("summary", F.arrow_udf(bound.movie_summaries, "array<double>")("features"))
-    ranked = number_rows(measured, [], [F.element_at("summary", -1).desc(), "movie_id"])
-    placed = ranked.withColumn("movie_block", F.expr(f"int((seq - 1) DIV {movies_per_block})"))
-    blocked = placed.select(*movies.columns, "movie_block")
-    if exclude is not None:
-        rated = exclude.selectExpr("user_id", "explode(movie_ids) AS movie_id")
-        pairs = spread_join(rated, blocked.select("movie_id", "movie_block"), "movie_id", spread_by="user_id")
-        exclude = pairs.selectExpr("user_id", "array(movie_id) AS movie_ids", "movie_block")
-    search = _Search(blocked, exclude, user_blocks, *wanted)
-    return search.in_waves(users, _envelopes(placed))
+
+        def search(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
+            return best_movies(user_rows, movie_rows, count, decimals, bound)
+
+        copies = by_block(in_every_block(movies, "movie_id", user_blocks), user_blocks)
+        return by_block(_placed(users, exclude, user_blocks), user_blocks).cogroup(copies).applyInArrow(search, LISTS)
+
+    shelves = math.ceil(movie_count / (movies_per_block * BLOCKS_PER_SHELF))
+    kernel = partial(best_of_blocks, count=count, decimals=decimals, bound=bound)
+
+    def search_shelf(shelf: int) -> DataFrame:
+        is_on_shelf = f"pmod(xxhash64(bigint(movie_id)), {shelves}) = {shelf}"
+        blocks = math.ceil(movie_count / (shelves * movies_per_block))
+        stored = stored_in_parts(movies.where(is_on_shelf), "movie_id", blocks)
+        # Gathered per shelf, the exclusions are bounded even for a user who has rated the whole catalog.
+        near = f"filter(movie_ids, movie_id -> {is_on_shelf}) AS movie_ids"
+        placed = _placed(users, None if exclude is None else exclude.selectExpr("user_id", near), user_blocks)
+        return scan_past_blocks(placed, user_blocks, stored, movies_per_block, kernel, LISTS)
+
+    lists = reduce(DataFrame.union, map(search_shelf, range(shelves)))
+    return lists if shelves == 1 else _merged(lists, count, decimals)
 
 
 def flatten(lists: DataFrame, score: str = "predicted") -> DataFrame:

@@ -1,7 +1,8 @@
 """Comparing results, and running SQL over a folder of tables."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -75,3 +76,17 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 def sql_rows(sql: str, data_dir: str, **replaced: str) -> list[tuple]:
     with connect(data_dir, **replaced) as connection:
         return connection.sql(sql).fetchall()
+
+
+def shuffled_rows(spark: SparkSession, job: Callable) -> int:
+    """How many rows the stages of ``job`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))

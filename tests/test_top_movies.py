@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelwise.kernels import bundles
 from reelwise.kernels.bounds import BY_LENGTH, BY_SPREAD
 from reelwise.kernels.dense import best_movies
+from reelwise.operators import top_movies
 from reelwise.operators.top_movies import flatten, top_lists
 from reelwise.plans import saved_model, saved_model_sql
-from tests.helpers import assert_rows, sql_rows
+from tests.helpers import assert_rows, shuffled_rows, sql_rows
 
 
 def made_up_sides(seed: int, movie_count: int, coarse: bool) -> tuple[list[dict], list[dict]]:
@@ -75,6 +77,25 @@ def test_waves_of_blocks(spark, coarse, restricted, bound):
     assert_rows(flatten(lists), brute_force(users, movies, 10, restricted))
 
 
+def test_many_blocks_shuffle_every_vector_only_once(spark, monkeypatch):
+    monkeypatch.setattr(top_movies, "MIN_USERS_PER_BLOCK", 10)
+    monkeypatch.setattr(bundles, "ROWS_PER_BUNDLE", 4)
+    users, movies = made_up_sides(3, 400, coarse=True)
+    sides = [spark.createDataFrame(pa.Table.from_pylist(rows).select([0, 1])).coalesce(2) for rows in (users, movies)]
+    expected = brute_force(users, movies, 10, restricted=False)
+    shuffled = shuffled_rows(spark, lambda: assert_rows(flatten(top_lists(*sides, 10, movies_per_block=50)), expected))
+    assert shuffled <= len(users) + len(movies) + 10
+
+
+def test_lists_of_several_shelves_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(top_movies, "BLOCKS_PER_SHELF", 2)
+    users, movies = made_up_sides(4, 200, coarse=True)
+    user_rows, movie_rows = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (users, movies))
+    exclude = user_rows.selectExpr("user_id", "excluded AS movie_ids")
+    lists = top_lists(user_rows.drop("excluded"), movie_rows, 10, exclude, movies_per_block=50)
+    assert_rows(flatten(lists), brute_force(users, movies, 10, restricted=True))
+
+
 def test_a_shortened_search_keeps_its_guarantee():
     users, movies = (pa.Table.from_pylist(rows).select([0, 1]) for rows in made_up_sides(2, 30_000, coarse=False))
     bounds = BY_LENGTH, replace(BY_LENGTH, thoroughness=0.5)
