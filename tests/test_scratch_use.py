@@ -5,9 +5,13 @@ import pytest
 
 from reelwise.operators import training
 from reelwise.operators.als import RatingBlocks, Setting
+from reelwise.operators.content import MovieContent
+from reelwise.operators.hybrid import HybridRanker, blend
+from reelwise.operators.user_histories import UserHistories
 from reelwise.session import changed_settings
 from reelwise.sources.models import FactorModel
-from tests.helpers import table
+from reelwise.workspace import materialize
+from tests.helpers import shuffled_rows, table
 
 
 def watch_cleanup(spark, monkeypatch, owner, step: str) -> list[bool]:
@@ -33,6 +37,12 @@ def model(spark):
     return FactorModel(*(table(spark, f"{side}_factors", enumerate(v)) for side, v in zip(("user", "movie"), vectors)))
 
 
+@pytest.fixture(scope="module")
+def catalog(spark):
+    details = ["concat('Echo ', id) AS title", "'Drama' AS genres", "'slow' AS tag", "2000 AS year"]
+    return spark.range(100).selectExpr("id AS movie_id", *details)
+
+
 def test_every_sweep_of_a_refit_drops_its_shuffle_files(spark, ratings, model, tmp_path, monkeypatch):
     seen = watch_cleanup(spark, monkeypatch, RatingBlocks, "solve")
     training.warm_refit(ratings, model, str(tmp_path), sweeps=2)
@@ -60,3 +70,13 @@ def test_fits_that_are_too_large_together_take_turns_with_the_same_errors(rating
     monkeypatch.setattr(training, "MAX_VALUES_IN_FLIGHT", 800)
     assert training.cross_validate(ratings, grid, folds=2) == pytest.approx(together, rel=1e-4)
     assert turns == [(fold, [setting]) for fold in range(2) for setting in grid]
+
+
+def test_a_shared_account_does_not_have_all_candidates_shuffled_one_by_one(spark, catalog):
+    rows = spark.range(5_300).selectExpr("greatest(id - 5000, 0) AS user_id", "id AS movie_id", "2e9 + id AS rated_at")
+    histories = UserHistories.of(rows.withColumn("rated_at", rows["rated_at"].cast("bigint")), hot_above=100)
+    ranker = HybridRanker(histories, MovieContent.of(catalog))
+    lists = spark.range(300).selectExpr("id AS user_id", "sequence(0L, 99L) movie_ids", "array_repeat(1D, 100) scores")
+    lists = materialize(lists, "candidates")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert shuffled_rows(spark, lambda: blend(ranker.signals(lists)).toArrow()) < 300 * 100
