@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelwise.operators import training
+from reelwise.operators import evaluation, training
 from reelwise.operators.als import RatingBlocks, Setting
 from reelwise.operators.content import MovieContent
 from reelwise.operators.hybrid import HybridRanker, blend
@@ -80,3 +80,11 @@ def test_a_shared_account_does_not_have_all_candidates_shuffled_one_by_one(spark
     lists = materialize(lists, "candidates")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         assert shuffled_rows(spark, lambda: blend(ranker.signals(lists)).toArrow()) < 300 * 100
+
+
+def test_every_recipe_drops_its_shuffle_files(spark, ratings, model, catalog, monkeypatch):
+    split = ratings.selectExpr("*", "rated_at < 1500000300 AS is_train")
+    histories = UserHistories.of(split.where("is_train"))
+    seen = watch_cleanup(spark, monkeypatch, HybridRanker, "signals")
+    assert evaluation.search_recipes(catalog, histories, model, split).count() == 4
+    assert seen == [True] * 4
