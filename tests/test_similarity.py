@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from reelwise.kernels import sparse
 from reelwise.operators import neighbours, similarity, tiles
 from reelwise.plans import network, network_sql
-from tests.helpers import assert_rows, frame, sql_rows
+from tests.helpers import assert_rows, frame, shuffled_rows, sql_rows
 
 MOVIES = 150
 
@@ -38,6 +39,22 @@ def test_similar_pairs(weights, cosines, threshold, tile_side):
     assert_rows(similarity.similar_pairs(weights, threshold, tile_side), expected)
 
 
+@pytest.mark.parametrize("scatter_cost", [0, 5])
+def test_tiles_of_many_strips_give_every_pair_once(weights, cosines, scatter_cost, monkeypatch):
+    sizes = {"SEATS_PER_PRODUCT": 4, "SEATS_PER_STRIP": 9, "QUERIES_PER_SCREEN": 4, "PAIRS_PER_STEP": 10}
+    for name, size in (sizes | {"SCREEN_SCATTER_COST": scatter_cost}).items():
+        monkeypatch.setattr(sparse, name, size)
+    expected = [(a, b, cosines[a][b]) for b in range(MOVIES) for a in range(b) if round(cosines[a][b], 9) > 0.3]
+    assert_rows(similarity.similar_pairs(weights, 0.3, tile_side=30), expected)
+
+
+def test_a_crowded_term_shuffles_neither_its_pairs_nor_a_copy_per_tile(spark):
+    copies = spark.range(400).selectExpr("id AS movie_id", "'a' AS term", "400L AS df", "1D AS weight")
+    pairs = []
+    assert shuffled_rows(spark, lambda: pairs.extend(similarity.similar_pairs(copies, tile_side=5).collect())) < 4_000
+    assert len(set(pairs)) == len(pairs) == 400 * 399 // 2
+
+
 def test_bands_part_only_reaches_whose_product_is_too_low(spark):
     reaches = frame(spark, [(reach,) for reach in np.linspace(0.6, 1, 200).tolist()], "reach double")
     bands = dict(reaches.selectExpr("reach", tiles.reach_band("reach", 0.6)).collect())
