@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelwise.operators import evaluation, training
+from reelwise.operators import communities, evaluation, training
 from reelwise.operators.als import RatingBlocks, Setting
 from reelwise.operators.content import MovieContent
 from reelwise.operators.hybrid import HybridRanker, blend
@@ -11,7 +11,7 @@ from reelwise.operators.user_histories import UserHistories
 from reelwise.session import changed_settings
 from reelwise.sources.models import FactorModel
 from reelwise.workspace import materialize
-from tests.helpers import shuffled_rows, table
+from tests.helpers import assert_rows, frame, shuffled_rows, table
 
 
 def watch_cleanup(spark, monkeypatch, owner, step: str) -> list[bool]:
@@ -88,3 +88,12 @@ def test_every_recipe_drops_its_shuffle_files(spark, ratings, model, catalog, mo
     seen = watch_cleanup(spark, monkeypatch, HybridRanker, "signals")
     assert evaluation.search_recipes(catalog, histories, model, split).count() == 4
     assert seen == [True] * 4
+
+
+def test_communities_join_the_sketches_in_slices_and_drop_their_shuffle_files(spark, monkeypatch):
+    pairs = [(1, 2), (1, 3), (2, 3), (4, 5), (4, 6), (5, 6), (3, 4)]
+    edges = frame(spark, [(*pair, 0.8) for pair in pairs], "source_movie long, target_movie long, similarity double")
+    monkeypatch.setattr(communities, "EDGES_PER_SLICE", 4)
+    seen = watch_cleanup(spark, monkeypatch, communities, "spread_join")
+    assert_rows(communities.find_communities(edges), [(node, 1 if node <= 3 else 4, 3, 5 / 14) for node in range(1, 7)])
+    assert seen == [True] * 4
