@@ -105,7 +105,7 @@ class MovieContent:
             return scan_past_blocks(users, blocks, stored, MOVIES_PER_PART, apply_to_scan, schema)
         else:
             ids = ", ".join(f"coalesce({name}, array())" for name in named)
-            needs = users.selectExpr("block", f"explode(concat({ids})) AS movie_id")
+            needs = users.selectExpr("block", f"explode(concat({ids}))").toDF("block", "movie_id")
             movies = needs.distinct().join(catalog, "movie_id")
         return by_block(users, blocks).cogroup(by_block(movies, blocks)).applyInArrow(apply, schema)
 
