@@ -55,6 +55,12 @@ def test_a_crowded_term_shuffles_neither_its_pairs_nor_a_copy_per_tile(spark):
     assert len(set(pairs)) == len(pairs) == 400 * 399 // 2
 
 
+def test_a_movie_that_is_listed_twice_keeps_its_edge_once(spark):
+    rows = [(1, "a", 2, 1.0), (1, "b", 3, 9.0)] * 2 + [(2, "b", 3, 1.0)]
+    pairs = similarity.similar_pairs(frame(spark, rows, "movie_id long, term string, df long, weight double"))
+    assert_rows(pairs.drop("similarity"), [(1, 2)])
+
+
 def test_bands_part_only_reaches_whose_product_is_too_low(spark):
     reaches = frame(spark, [(reach,) for reach in np.linspace(0.6, 1, 200).tolist()], "reach double")
     bands = dict(reaches.selectExpr("reach", tiles.reach_band("reach", 0.6)).collect())
