@@ -3,8 +3,10 @@
 import pytest
 
 from reelwise.operators.content import MovieContent
+from reelwise.operators.evaluation import search_weights
 from reelwise.operators.hybrid import HybridRanker, blend
 from reelwise.operators.user_histories import UserHistories
+from reelwise.session import changed_settings
 from reelwise.workspace import materialize
 from tests.helpers import assert_rows, frame, shuffled_rows
 
@@ -30,3 +32,16 @@ def test_several_lists_of_a_user_are_ranked_as_one(spark, ranker):
     ranked = blend(ranker.signals(frame(spark, rows, "user_id long, movie_ids array<long>, scores array<double>")))
     expected = [(1, 1, 2, 1.0), (1, 2, 1, 0.5), (1, 3, 3, 0.5)]
     assert_rows(ranked.select("user_id", "rank", "movie_id", "norm_rating"), expected)
+
+
+def test_the_search_for_weights_does_not_shuffle_the_candidates_one_by_one(spark, ranker):
+    users = spark.range(USERS).toDF("user_id")
+    lists = users.selectExpr("*", "array_append(array_repeat(1L, 19), 0L) movie_ids", "array_repeat(1D, 20) scores")
+    lists = materialize(lists, "candidates")
+    split = materialize(users.selectExpr("*", "0L AS movie_id", "4D AS rating", "false AS is_train"), "split")
+
+    def search() -> None:
+        assert_rows(search_weights(ranker.signals(lists), split, step=100, k=1).select("hits"), [(USERS,)] * 3)
+
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, search) < 20 * USERS
