@@ -6,14 +6,19 @@ Spark sorts rows and converts them to Arrow value by value on every such trip, b
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 
+from reelwise.kernels.arrays import places_in_runs
+
 ROWS_PER_BUNDLE = 2_048
+BYTES_PER_DEAL = 16 << 20
 
 
-def _encoded(rows: pa.Table) -> bytes:
+def _encoded(rows: pa.Table, compression: str | None = None) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as stream:
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write_table(rows)
     return sink.getvalue().to_pybytes()
 
@@ -29,6 +34,27 @@ def bundle(rows: pa.Table, keys: list[str], size: int | None = None) -> pa.Table
     return pa.table({key: rows[key].slice(0, len(bundles)) for key in keys} | {"bundle": bundles})
 
 
+def _dealt(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    order = np.argsort(rows["block"].to_numpy(), kind="stable")
+    blocks = rows["block"].to_numpy()[order]
+    starts = np.flatnonzero(places_in_runs(blocks) % ROWS_PER_BUNDLE == 0)
+    bundles = [_encoded(rows.take(part), "zstd") for part in np.split(order, starts[1:])]
+    return pa.record_batch({"block": pa.array(blocks[starts], pa.int32()), "bundle": pa.array(bundles, pa.binary())})
+
+
+def bundles_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of any ``block`` as compressed bundles of one block each. About ``BYTES_PER_DEAL`` are held at a time."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= BYTES_PER_DEAL:
+            yield _dealt(held)
+            held = []
+    if held:
+        yield _dealt(held)
+
+
 def unbundle(rows: pa.Table) -> pa.Table:
     """The rows that went into one or more bundles. Rows that are not bundled stay as they are."""
     if "bundle" not in rows.column_names:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import dense, unit
+from reelwise.kernels.bundles import unbundle
 from reelwise.kernels.profiles import candidate_facts, named_movies, summed_profiles, with_candidates
-from reelwise.operators.blocks import block_count, by_block, in_every_block, scan_past_blocks, stored_in_parts
+from reelwise.operators.blocks import block_count, by_block, in_every_block, packed, scan_past_blocks, stored_in_parts
 from reelwise.operators.features import Recipe, hash_tokens, with_content_tokens
 from reelwise.operators.user_histories import UserHistories
 from reelwise.workspace import materialize
@@ -96,6 +97,9 @@ class MovieContent:
             user_rows = with_candidates(user_rows) if "movie_ids" in named else user_rows
             return pa.table({name: user_rows[name] for name in kept} | kernel(user_rows, movie_rows, width))
 
+        def apply_to_bundles(bundles: pa.Table, movie_rows: pa.Table) -> pa.Table:
+            return apply(unbundle(bundles), movie_rows) if len(bundles) else pa.table({})
+
         def apply_to_scan(user_rows: pa.Table, parts: Iterator[pa.Table]) -> pa.Table:
             return apply(user_rows, named_movies(user_rows, named, parts))
 
@@ -108,7 +112,7 @@ class MovieContent:
             ids = ", ".join(f"coalesce({name}, array())" for name in named)
             needs = users.selectExpr("block", f"explode(concat({ids}))").toDF("block", "movie_id")
             movies = needs.distinct().join(catalog, "movie_id")
-        return by_block(users, blocks).cogroup(by_block(movies, blocks)).applyInArrow(apply, schema)
+        return by_block(packed(users), blocks).cogroup(by_block(movies, blocks)).applyInArrow(apply_to_bundles, schema)
 
     def profiles(self, histories: UserHistories) -> DataFrame:
         """Each user's dense ``total`` of the vectors of their ``history_rows`` for listed movies."""

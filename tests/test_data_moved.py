@@ -1,9 +1,14 @@
 """How much the recommender shuffles and writes. All rows are made up for the tests."""
 
+import pyarrow as pa
+
 from reelwise.jobs.delivery import RecommenderStore
+from reelwise.kernels import bundles
 from reelwise.operators import hybrid
+from reelwise.operators.content import MovieContent
+from reelwise.operators.user_histories import UserHistories
 from reelwise.sources.models import FactorModel
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, shuffled_rows, table
 
 
 def test_a_store_with_candidates_ranks_the_same_without_a_new_search(spark, tmp_path, monkeypatch):
@@ -17,3 +22,22 @@ def test_a_store_with_candidates_ranks_the_same_without_a_new_search(spark, tmp_
     monkeypatch.setattr(hybrid, "top_lists", None)
     assert len(expected) == 2
     assert_rows(store.start(ratings, movies, tags).rows(), expected)
+
+
+def test_lists_and_histories_are_shuffled_in_bundles(spark):
+    users = spark.range(2_000).toDF("user_id")
+    histories = UserHistories.of(users.selectExpr("*", "0L AS movie_id", "1500000000L AS rated_at"))
+    catalog = spark.range(3).selectExpr("id movie_id", "'Echo' title", "'Drama' genres", "'slow' tag", "2000 AS year")
+    lists = users.selectExpr("*", "array(1L, 2L) AS movie_ids", "array(2D, 1D) AS scores")
+    described = MovieContent.of(catalog).describe(lists, histories, 2)
+    assert shuffled_rows(spark, described.toArrow) < 500
+
+
+def test_every_row_is_in_one_bundle_of_its_block(monkeypatch):
+    monkeypatch.setattr(bundles, "BYTES_PER_DEAL", 500)
+    monkeypatch.setattr(bundles, "ROWS_PER_BUNDLE", 4)
+    rows = pa.table({"id": range(99), "block": [n % 3 * 2 for n in range(99)], "ids": [[1, 2], None, []] * 33})
+    dealt = pa.Table.from_batches(bundles.bundles_by_block(iter(rows.to_batches(7))))
+    for place, block in enumerate(dealt["block"].to_pylist()):
+        assert set(bundles.unbundle(dealt.slice(place, 1))["block"].to_pylist()) == {block}
+    assert bundles.unbundle(dealt).sort_by("id").equals(rows)
