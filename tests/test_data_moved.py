@@ -1,6 +1,7 @@
 """How much the recommender shuffles and writes. All rows are made up for the tests."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from reelwise.jobs.delivery import RecommenderStore
 from reelwise.kernels import bundles
@@ -8,6 +9,8 @@ from reelwise.operators import hybrid
 from reelwise.operators.content import MovieContent
 from reelwise.operators.user_histories import UserHistories
 from reelwise.sources.models import FactorModel
+from reelwise.sources.tables import replace_table
+from reelwise.sources.user_store import UserStore
 from tests.helpers import assert_rows, shuffled_rows, table
 
 
@@ -41,3 +44,11 @@ def test_every_row_is_in_one_bundle_of_its_block(monkeypatch):
     for place, block in enumerate(dealt["block"].to_pylist()):
         assert set(bundles.unbundle(dealt.slice(place, 1))["block"].to_pylist()) == {block}
     assert bundles.unbundle(dealt).sort_by("id").equals(rows)
+
+
+def test_tables_and_stores_are_written_with_zstandard(spark, tmp_path):
+    users = spark.range(10).toDF("user_id")
+    replace_table(users, f"{tmp_path}/table")
+    UserStore.write(users, f"{tmp_path}/store")
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
