@@ -8,8 +8,9 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelwise.kernels.arrays import list_column, matrix, places_in_runs, ragged
+from reelwise.kernels.arrays import list_column, matrix, places_in_runs, ragged, spans
 from reelwise.kernels.bounds import Bound
 
 USERS_PER_CHUNK = 512
@@ -112,8 +113,23 @@ class _Screen:
         return np.bincount(rows[order], minlength=len(users)), self.ids[columns[order]], scores[order]
 
 
+def with_exclusions(rows: pa.Table) -> pa.Table:
+    """Rows that are either a user or some of a user's ``excluded`` movies, as the users with all of theirs."""
+    if "excluded" not in rows.column_names:
+        return rows
+    users = rows.drop_columns("excluded").filter(rows["excluded"].is_null())
+    lists = rows.select(["user_id", "excluded"]).drop_null().sort_by("user_id")
+    offsets, movie_ids = ragged(lists["excluded"])
+    owners, firsts = np.unique(lists["user_id"].to_numpy(), return_index=True)
+    # One more run, an empty one, stands for the users without exclusions.
+    bounds = np.append(offsets[firsts], [offsets[-1]] * 2)
+    runs = pc.index_in(users["user_id"], pa.array(owners)).fill_null(len(owners)).to_numpy()
+    lengths = np.diff(bounds)[runs]
+    return users.append_column("excluded", list_column(lengths, movie_ids[spans(bounds[runs], lengths)]))
+
+
 def _most_excluded(users: pa.Table) -> int:
-    return np.diff(ragged(users["excluded"])[0]).max() if "excluded" in users.column_names else 0
+    return np.diff(ragged(users["excluded"])[0]).max(initial=0) if "excluded" in users.column_names else 0
 
 
 def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None, bound: Bound) -> pa.Table:

@@ -11,7 +11,8 @@ list (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
 import math
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import comparable
 from reelwise.kernels.bounds import BY_LENGTH, Bound
-from reelwise.kernels.dense import best_movies, best_of_blocks
+from reelwise.kernels.dense import best_movies, best_of_blocks, with_exclusions
 from reelwise.operators.blocks import (
     block_count,
     by_block,
@@ -38,10 +39,10 @@ MAX_USERS_PER_BLOCK = 50_000
 
 
 def _placed(users: DataFrame, exclude: DataFrame | None, blocks: int) -> DataFrame:
-    """The users with their ``block``, and their ``excluded`` movies if there are any."""
+    """The users and their rows of ``excluded`` movies, which meet in their ``block`` without the shuffles of a join."""
     if exclude is not None:
-        excluded = exclude.groupBy("user_id").agg(F.expr("flatten(collect_list(movie_ids)) AS excluded"))
-        users = users.join(excluded, "user_id", "left")
+        excluded = exclude.where("movie_ids IS NOT NULL").selectExpr("user_id", "movie_ids AS excluded")
+        users = users.unionByName(excluded, allowMissingColumns=True)
     return users.selectExpr("*", f"int(pmod(xxhash64(user_id), {blocks})) AS block")
 
 
@@ -73,13 +74,15 @@ def top_lists(
     if movie_count <= movies_per_block:
 
         def search(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
-            return best_movies(user_rows, movie_rows, count, decimals, bound)
+            return best_movies(with_exclusions(user_rows), movie_rows, count, decimals, bound)
 
         copies = by_block(in_every_block(movies, "movie_id", user_blocks), user_blocks)
         return by_block(_placed(users, exclude, user_blocks), user_blocks).cogroup(copies).applyInArrow(search, LISTS)
 
     shelves = math.ceil(movie_count / (movies_per_block * BLOCKS_PER_SHELF))
-    kernel = partial(best_of_blocks, count=count, decimals=decimals, bound=bound)
+
+    def kernel(user_rows: pa.Table, parts: Iterator[pa.Table]) -> pa.Table:
+        return best_of_blocks(with_exclusions(user_rows), parts, count, decimals, bound)
 
     def search_shelf(shelf: int) -> DataFrame:
         is_on_shelf = f"pmod(xxhash64(bigint(movie_id)), {shelves}) = {shelf}"

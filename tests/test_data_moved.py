@@ -5,9 +5,12 @@ import pyarrow.parquet as pq
 
 from reelwise.jobs.delivery import RecommenderStore
 from reelwise.kernels import bundles
+from reelwise.kernels.dense import with_exclusions
 from reelwise.operators import hybrid
 from reelwise.operators.content import MovieContent
+from reelwise.operators.top_movies import top_lists
 from reelwise.operators.user_histories import UserHistories
+from reelwise.session import changed_settings
 from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import replace_table
 from reelwise.sources.user_store import UserStore
@@ -52,3 +55,19 @@ def test_tables_and_stores_are_written_with_zstandard(spark, tmp_path):
     UserStore.write(users, f"{tmp_path}/store")
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_exclusions_meet_their_users_without_a_join(spark):
+    users = spark.range(2_000).selectExpr("id AS user_id", "array(1F) AS features")
+    movies = spark.range(3).selectExpr("id AS movie_id", "array(float(id)) AS features")
+    lists = top_lists(users, movies, 1, exclude=users.selectExpr("user_id", "array(2L) AS movie_ids"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert {tuple(row.movie_ids) for row in lists.collect()} == {(1,)}
+        assert "Join" not in lists._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_user_gets_all_their_exclusions_and_no_others():
+    rows = pa.table({"user_id": [7, 5, 9, 7, 7, None, None], "excluded": [[1], None, [4], None, [2, 3], [6], None]})
+    assert with_exclusions(rows).to_pydict() == {"user_id": [5, 7, None], "excluded": [[], [1, 2, 3], []]}
+    assert with_exclusions(rows.slice(1, 1)).to_pydict() == {"user_id": [5], "excluded": [[]]}
+    assert len(with_exclusions(rows.slice(0, 1))) == 0
