@@ -1,5 +1,7 @@
 """How much the recommender shuffles and writes. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -14,6 +16,7 @@ from reelwise.session import changed_settings
 from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import replace_table
 from reelwise.sources.user_store import UserStore
+from reelwise.workspace import materialize
 from tests.helpers import assert_rows, shuffled_rows, table
 
 
@@ -71,3 +74,8 @@ def test_a_user_gets_all_their_exclusions_and_no_others():
     assert with_exclusions(rows).to_pydict() == {"user_id": [5, 7, None], "excluded": [[], [1, 2, 3], []]}
     assert with_exclusions(rows.slice(1, 1)).to_pydict() == {"user_id": [5], "excluded": [[]]}
     assert len(with_exclusions(rows.slice(0, 1))) == 0
+
+
+def test_a_scratch_table_stores_close_ids_in_under_a_byte_each(spark):
+    stored = materialize(spark.range(0, 700_000, 7, 1), "ids")
+    assert sum(Path(name.removeprefix("file:")).stat().st_size for name in stored.inputFiles()) < 100_000
