@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from reelwise.jobs.delivery import RecommenderStore
 from reelwise.kernels import bundles
+from reelwise.kernels.blends import first_under_blends
 from reelwise.kernels.dense import with_exclusions
 from reelwise.operators import hybrid
 from reelwise.operators.content import MovieContent
@@ -79,3 +81,16 @@ def test_a_user_gets_all_their_exclusions_and_no_others():
 def test_a_scratch_table_stores_close_ids_in_under_a_byte_each(spark):
     stored = materialize(spark.range(0, 700_000, 7, 1), "ids")
     assert sum(Path(name.removeprefix("file:")).stat().st_size for name in stored.inputFiles()) < 100_000
+
+
+def test_the_first_places_under_each_blend_are_those_of_a_sort():
+    rng, blends = np.random.default_rng(3), [(1.0, 0.0), (0.4, 0.6), (0.0, 1.0)]
+    lists = [
+        [{"movie_id": n, "a": rng.integers(-2, 3) / 10, "b": rng.integers(3) / 10} for n in rng.permutation(size)]
+        for size in (12, 0, 2, 30)
+    ]
+    shown = first_under_blends(pa.record_batch({"user_id": range(4), "entries": lists}), ["a", "b"], blends, 3, 9)
+    for number, (a, b) in enumerate(blends):
+        orders = [sorted((-round((a * e["a"] + b * e["b"]) * 1e9), e["movie_id"]) for e in own) for own in lists]
+        expected = {(user, movie) for user, order in enumerate(orders) for _, movie in order[:3]}
+        assert {(r["user_id"], r["movie_id"]) for r in shown.to_pylist() if r["blends"][number] == "1"} == expected
