@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import comparable
 from reelwise.kernels.bounds import BY_LENGTH, Bound
+from reelwise.kernels.bundles import unbundle
 from reelwise.kernels.dense import best_movies, best_of_blocks, with_exclusions
 from reelwise.operators.blocks import (
     block_count,
     by_block,
     in_every_block,
+    packed,
     row_counts,
     scan_past_blocks,
     stored_in_parts,
@@ -73,11 +75,14 @@ def top_lists(
     user_blocks = block_count(users.sparkSession, user_count, MIN_USERS_PER_BLOCK, MAX_USERS_PER_BLOCK)
     if movie_count <= movies_per_block:
 
-        def search(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
-            return best_movies(with_exclusions(user_rows), movie_rows, count, decimals, bound)
+        def search(bundles: pa.Table, movie_rows: pa.Table) -> pa.Table:
+            if not len(bundles):
+                return pa.table({})
+            return best_movies(with_exclusions(unbundle(bundles)), movie_rows, count, decimals, bound)
 
         copies = by_block(in_every_block(movies, "movie_id", user_blocks), user_blocks)
-        return by_block(_placed(users, exclude, user_blocks), user_blocks).cogroup(copies).applyInArrow(search, LISTS)
+        placed = packed(_placed(users, exclude, user_blocks))
+        return by_block(placed, user_blocks).cogroup(copies).applyInArrow(search, LISTS)
 
     shelves = math.ceil(movie_count / (movies_per_block * BLOCKS_PER_SHELF))
 

@@ -94,3 +94,9 @@ def test_the_first_places_under_each_blend_are_those_of_a_sort():
         orders = [sorted((-round((a * e["a"] + b * e["b"]) * 1e9), e["movie_id"]) for e in own) for own in lists]
         expected = {(user, movie) for user, order in enumerate(orders) for _, movie in order[:3]}
         assert {(r["user_id"], r["movie_id"]) for r in shown.to_pylist() if r["blends"][number] == "1"} == expected
+
+
+def test_a_search_shuffles_its_users_in_bundles(spark):
+    users = spark.range(0, 2_000, 1, 2).selectExpr("id AS user_id", "array(1F) AS features")
+    lists = top_lists(users, spark.range(3).selectExpr("id AS movie_id", "array(float(id)) AS features"), 1)
+    assert shuffled_rows(spark, lists.toArrow) < 500
