@@ -12,6 +12,7 @@ from reelwise.kernels.blends import first_under_blends
 from reelwise.kernels.dense import with_exclusions
 from reelwise.operators import hybrid
 from reelwise.operators.content import MovieContent
+from reelwise.operators.evaluation import exposure
 from reelwise.operators.top_movies import top_lists
 from reelwise.operators.user_histories import UserHistories
 from reelwise.session import changed_settings
@@ -19,7 +20,7 @@ from reelwise.sources.models import FactorModel
 from reelwise.sources.tables import replace_table
 from reelwise.sources.user_store import UserStore
 from reelwise.workspace import materialize
-from tests.helpers import assert_rows, shuffled_rows, table
+from tests.helpers import assert_rows, frame, shuffled_rows, table
 
 
 def test_a_store_with_candidates_ranks_the_same_without_a_new_search(spark, tmp_path, monkeypatch):
@@ -100,3 +101,13 @@ def test_a_search_shuffles_its_users_in_bundles(spark):
     users = spark.range(0, 2_000, 1, 2).selectExpr("id AS user_id", "array(1F) AS features")
     lists = top_lists(users, spark.range(3).selectExpr("id AS movie_id", "array(float(id)) AS features"), 1)
     assert shuffled_rows(spark, lists.toArrow) < 500
+
+
+def test_exposure_takes_the_raters_from_the_histories(spark):
+    pairs = [(1, 1), (1, 1), (2, 1), (2, 2), (2, 2), (2, 9)]
+    ratings = table(spark, "ratings", [(*pair, 4.0, n) for n, pair in enumerate(pairs)])
+    histories, ranks = UserHistories.of(ratings, hot_above=3), [(1, 1, 1), (1, 2, 2), (2, 2, 1), (2, 3, 2), (2, 1, 3)]
+    ranked = frame(spark, ranks, "user_id long, movie_id long, rank int")
+    counted = exposure(ranked, histories, spark.range(1, 5).toDF("movie_id"), k=2)
+    assert_rows(counted, [(1, 2, 1, 1, 1.0), (2, 1, 2, 1, 1.5), (3, 0, 1, 0, 2.0), (4, 0, 0, 0, None)])
+    assert shuffled_rows(spark, histories.pairs().toArrow) == 0
