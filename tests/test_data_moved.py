@@ -10,7 +10,7 @@ from reelwise.jobs.delivery import RecommenderStore
 from reelwise.kernels import bundles
 from reelwise.kernels.blends import first_under_blends
 from reelwise.kernels.dense import with_exclusions
-from reelwise.operators import hybrid
+from reelwise.operators import als, hybrid
 from reelwise.operators.content import MovieContent
 from reelwise.operators.evaluation import exposure
 from reelwise.operators.top_movies import top_lists
@@ -111,3 +111,12 @@ def test_exposure_takes_the_raters_from_the_histories(spark):
     counted = exposure(ranked, histories, spark.range(1, 5).toDF("movie_id"), k=2)
     assert_rows(counted, [(1, 2, 1, 1, 1.0), (2, 1, 2, 1, 1.5), (3, 0, 1, 0, 2.0), (4, 0, 0, 0, None)])
     assert shuffled_rows(spark, histories.pairs().toArrow) == 0
+
+
+def test_a_fit_that_scans_gathers_no_blocks_for_its_starting_vectors(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_VALUES_TO_SCAN", 0)
+    ratings = table(spark, "ratings", [(1, 1, 4.0, 0), (1, 2, 3.0, 0), (2, 1, 0.5, 0)])
+    with als.RatingBlocks(als.summed_pairs(ratings), [als.Setting(2)]) as blocks:
+        assert_rows(blocks.seeded_movies(seed=1).select("id", "needed_in"), [(1, []), (2, [])])
+        fitted = table(spark, "movie_factors", [(1, [1.0, 2.0])])
+        assert_rows(blocks.routed("movie", fitted).select("id", "needed_in"), [(1, [0])])
