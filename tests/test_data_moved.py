@@ -120,3 +120,15 @@ def test_a_fit_that_scans_gathers_no_blocks_for_its_starting_vectors(spark, monk
         assert_rows(blocks.seeded_movies(seed=1).select("id", "needed_in"), [(1, []), (2, [])])
         fitted = table(spark, "movie_factors", [(1, [1.0, 2.0])])
         assert_rows(blocks.routed("movie", fitted).select("id", "needed_in"), [(1, [0])])
+
+
+def test_picking_and_gathering_histories_share_one_shuffle(spark):
+    user = "if(id < 3000, id % 30, id % 2 + 30) AS user_id"
+    rows = spark.range(0, 4_000, 1, 2).selectExpr(user, "id AS movie_id", "id AS rated_at")
+    users, found = spark.range(1, 31).toDF("user_id"), []
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: found.append(UserHistories.of(rows, hot_above=200, only=users))) < 5_500
+    sizes = found[0].users.selectExpr("user_id", "size(rated_movies)")
+    assert_rows(sizes, [*((user, 100) for user in range(1, 30)), (30, 0)])
+    assert_rows(found[0].hot_pairs.groupBy("user_id").count(), [(30, 500)])
+    assert (found[0].user_count, found[0].row_count) == (30, 2_900)
