@@ -4,26 +4,49 @@ A single-precision matrix product screens the movies. Whatever is within its err
 list is scored again in double precision, so the result is exact.
 """
 
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelwise.kernels.arrays import list_column, matrix, places_in_runs, ragged, spans
-from reelwise.kernels.bounds import Bound
+from reelwise.kernels.arrays import list_column, matrix, offsets_of, places_in_runs, ragged, spans
+from reelwise.kernels.bounds import BY_LENGTH, Bound
+from reelwise.kernels.cells import Cells, second_moments
 
 USERS_PER_CHUNK = 512
+CONTENDERS_PER_CHUNK = 2_000_000
 MIN_PANEL = 256
 VALUES_PER_STEP = 50_000
+# Multiplying one pair by itself costs about as much as this many cells of a matrix product.
+PAIR_COST = 30
 
 
 def _comparable(scores: np.ndarray, decimals: int | None) -> np.ndarray:
     return scores if decimals is None else np.rint(scores * 10.0**decimals)
 
 
-class _Screen:
-    """The movies of a block, most promising first, in panels that fit the processor's cache."""
+def _units(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors at length 1 and what they were divided by. An all-zero one stays as it is."""
+    norms = np.linalg.norm(vectors, axis=1)
+    scales = np.where(norms > 0, norms, 1)
+    return vectors / scales[:, None], scales
+
+
+def _not_negative(values: np.ndarray) -> np.ndarray:
+    """The flat places of the values that are at least 0. They are few, so eight flags are tested at a time."""
+    flags = np.zeros(values.size + -values.size % 8, bool)
+    np.greater_equal(values.ravel(), 0, out=flags[: values.size])
+    words = np.flatnonzero(flags.view(np.uint64) != 0)
+    places = np.flatnonzero(flags.view(np.uint64)[words].view(bool))
+    return 8 * words[places >> 3] + (places & 7)
+
+
+class _Screen(ABC):
+    """The movies of a block that can be listed, and each user's best of those that a subclass finds contending."""
+
+    users_per_chunk: int
 
     def __init__(self, movies: pa.Table, count: int, copies_needed: int, bound: Bound):
         ids, vectors = movies["movie_id"].to_numpy(), matrix(movies["features"]).astype(np.float64)
@@ -34,14 +57,26 @@ class _Screen:
         is_new = (np.diff(vectors[order], axis=0) != 0).any(axis=1) | (np.diff(years[order]) != 0)
         order = order[places_in_runs(np.append(0, np.cumsum(is_new))) < copies_needed]
 
+        self.count, self.bound, self.scale = count, bound, np.linalg.norm(vectors, axis=1).max() or 1
+        order = order[self._arrange(vectors[order], summaries[order])]
         self.ids, self.vectors, self.years = ids[order], vectors[order], years[order]
         self.by_id = np.argsort(self.ids)
-        self.bound, self.scale = bound, np.linalg.norm(vectors, axis=1).max() or 1
-        self.envelopes = np.maximum.accumulate(summaries[order[::-1]])[::-1] * (bound.thoroughness / self.scale)
         # All movies tie for an all-zero user. An extra dimension ranks them by id for such users.
         self.rough = np.column_stack([self.vectors / self.scale, -np.argsort(self.by_id) / len(order)]).astype("f4")
         self.error = 2 * (self.rough.shape[1] + 2) * np.finfo(np.float32).eps
-        self.count, self.panel = count, max(MIN_PANEL, 5 * count)
+
+    @abstractmethod
+    def _arrange(self, vectors: np.ndarray, summaries: np.ndarray) -> np.ndarray:
+        """Prepare the bounds for vectors that come most promising first, and return the order to keep them in."""
+
+    @abstractmethod
+    def contenders(self, users: pa.Table, queries: np.ndarray, decimals: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of all products that may belong to a user's list."""
+
+    def _first_cuts(self, users: pa.Table, units: np.ndarray, scales: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        """Scaled products are at least -1, so a cut of -2 admits every movie for a user without a ``floor``."""
+        floors = users["floor"].to_numpy() if "floor" in users.column_names else -np.inf
+        return np.where(units.any(axis=1), (floors / scales / self.scale - slack).clip(-2, 2), -2).astype(np.float32)
 
     def _excluded_cells(self, users: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The users' ``excluded`` movies as rows and columns, sorted by column."""
@@ -53,36 +88,73 @@ class _Screen:
         present = present[np.argsort(columns[present])]
         return np.repeat(np.arange(len(users)), np.diff(offsets))[present], columns[present]
 
-    def contenders(self, users: pa.Table, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and columns of all products that may belong to a user's list.
-
-        The running maxima of the panel positions are products of different movies, so the ``count``-th
-        greatest is a cut that the list is sure to reach. A user is done once the bound on the remaining
-        movies is below the cut.
-        """
-        norms = np.linalg.norm(queries, axis=1)
-        scales = np.where(norms > 0, norms, 1)
-        rough = np.column_stack([queries / scales[:, None], norms == 0]).astype(np.float32)
-        # Scaled products are at least -1, so a cut of -2 admits every movie that is not ruled out.
-        cuts = np.full(len(users), -2, np.float32)
-        if "floor" in users.column_names:
-            floors = (users["floor"].to_numpy() / scales / self.scale).clip(-2, 2) - self.error
-            cuts[norms > 0] = floors[norms > 0]
+    def _restrictions(self, users: pa.Table) -> Callable[[np.ndarray, np.ndarray, int], None]:
+        """What strikes forbidden movies from the products of some ascending users with the columns from a start."""
         max_years = users["max_year"].to_numpy() if "max_year" in users.column_names else None
         excluded_rows, excluded_columns = self._excluded_cells(users)
 
-        active = places = np.arange(len(users))
+        def rule_out(products: np.ndarray, active: np.ndarray, start: int) -> None:
+            stop = start + products.shape[1]
+            if len(excluded_rows):
+                near = slice(*np.searchsorted(excluded_columns, [start, stop]))
+                rows = np.searchsorted(active, excluded_rows[near]).clip(max=len(active) - 1)
+                is_active = active[rows] == excluded_rows[near]
+                products[rows[is_active], excluded_columns[near][is_active] - start] = -np.inf
+            if max_years is not None:
+                np.putmask(products, self.years[start:stop] > max_years[active, None], -np.inf)
+
+        return rule_out
+
+    def _ranked(
+        self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray, decimals: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places and exact scores of each user's best contenders, in the order of the lists."""
+        scores, step = np.empty(len(rows)), max(1, VALUES_PER_STEP // queries.shape[1])
+        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+            scores[part] = np.einsum("ij,ij->i", queries.take(rows[part], 0), self.vectors.take(columns[part], 0))
+        order = np.lexsort((self.ids[columns], -_comparable(scores, decimals), rows.astype(np.uint16)))
+        order = order[places_in_runs(rows[order]) < self.count]
+        return order, scores[order]
+
+    def best(self, users: pa.Table, decimals: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lengths of the users' lists, and their movie ids and scores one after the other."""
+        queries = matrix(users["features"]).astype(np.float64)
+        rows, columns = self.contenders(users, queries, decimals)
+        order, scores = self._ranked(queries, rows, columns, decimals)
+        return np.bincount(rows[order], minlength=len(users)), self.ids[columns[order]], scores
+
+    def chunks(self, users: pa.Table) -> Iterator[slice]:
+        """The ranges of users to ask for at a time."""
+        return (slice(start, start + self.users_per_chunk) for start in range(0, len(users), self.users_per_chunk))
+
+
+class _PanelScreen(_Screen):
+    """Searches the movies most promising first by a ``Bound``, in panels that fit the processor's cache."""
+
+    users_per_chunk = USERS_PER_CHUNK
+
+    def _arrange(self, vectors: np.ndarray, summaries: np.ndarray) -> np.ndarray:
+        greatest = np.maximum.accumulate(summaries[::-1])[::-1]
+        self.envelopes, self.panel = greatest * (self.bound.thoroughness / self.scale), max(MIN_PANEL, 5 * self.count)
+        return np.arange(len(vectors))
+
+    def contenders(self, users: pa.Table, queries: np.ndarray, decimals: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The running maxima of the panel positions are products of different movies.
+
+        So the ``count``-th greatest is a cut that the list is sure to reach. A user is done once the bound on the
+        remaining movies is below the cut.
+        """
+        units, scales = _units(queries)
+        rough = np.column_stack([units, ~units.any(axis=1)]).astype(np.float32)
+        cuts, rule_out = self._first_cuts(users, units, scales, self.error), self._restrictions(users)
+
+        active = np.arange(len(users))
         maxima = np.full((len(users), self.panel), -np.inf, np.float32)
-        found, next_check, summaries = [], 0, self.bound.of_users(queries / scales[:, None])
+        found, next_check, summaries = [], 0, self.bound.of_users(units)
         for start in range(0, len(self.ids), self.panel):
             stop = min(start + self.panel, len(self.ids))
             products = rough @ self.rough[start:stop].T
-            if len(excluded_rows):
-                cells = slice(*np.searchsorted(excluded_columns, [start, stop]))
-                rows, columns = places[excluded_rows[cells]], excluded_columns[cells] - start
-                products[rows[rows >= 0], columns[rows >= 0]] = -np.inf
-            if max_years is not None:
-                np.putmask(products, self.years[start:stop] > max_years[active, None], -np.inf)
+            rule_out(products, active, start)
             np.maximum(maxima[:, : stop - start], products, out=maxima[:, : stop - start])
             if stop >= next_check:
                 sure = np.partition(maxima, -self.count, axis=1)[:, -self.count] - self.error
@@ -93,24 +165,96 @@ class _Screen:
             is_open = cuts[active] <= summaries[active] @ self.envelopes[stop - 1]
             if is_open.mean() < 0.9:
                 active, rough, maxima = active[is_open], rough[is_open], maxima[is_open]
-                places = np.full(len(users), -1)
-                places[active] = np.arange(len(active))
             if not len(active):
                 break
         rows, columns, products = map(np.concatenate, zip(*found))
         reaches_cut = products >= cuts[rows]
         return rows[reaches_cut], columns[reaches_cut]
 
-    def best(self, users: pa.Table, decimals: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lengths of the users' lists, and their movie ids and scores one after the other."""
-        queries = matrix(users["features"]).astype(np.float64)
-        rows, columns = self.contenders(users, queries)
-        scores, step = np.empty(len(rows)), max(1, VALUES_PER_STEP // queries.shape[1])
-        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
-            scores[part] = np.einsum("ij,ij->i", queries.take(rows[part], 0), self.vectors.take(columns[part], 0))
-        order = np.lexsort((self.ids[columns], -_comparable(scores, decimals), rows.astype(np.uint16)))
-        order = order[places_in_runs(rows[order]) < self.count]
-        return np.bincount(rows[order], minlength=len(users)), self.ids[columns[order]], scores[order]
+
+class _CellScreen(_Screen):
+    """Multiplies each of the movies' ``Cells`` only by the users whose list it can still improve."""
+
+    def __init__(self, movies: pa.Table, count: int, copies_needed: int, user_moments: np.ndarray):
+        self.user_moments = user_moments
+        self.users_per_chunk = max(1, CONTENDERS_PER_CHUNK // (2 * count + MIN_PANEL))
+        super().__init__(movies, count, copies_needed, BY_LENGTH)
+        # With one more dimension the matrix product subtracts each user's cut, which adds to its error.
+        self.rough, self.error = np.pad(self.rough, ((0, 0), (0, 1)), constant_values=-1), 3 * self.error
+        self.short = np.column_stack([self.cells.sketches, self.rough[:, -2:]])
+
+    def _arrange(self, vectors: np.ndarray, summaries: np.ndarray) -> np.ndarray:
+        self.cells = Cells(vectors / self.scale, self.user_moments)
+        return self.cells.order
+
+    def _last_products(self, rows: np.ndarray, products: np.ndarray, user_count: int) -> np.ndarray:
+        """Each user's ``count``-th greatest product, or -2 if they have fewer. One sort serves all users."""
+        sizes, lasts = np.bincount(rows, minlength=user_count), np.full(user_count, -2.0)
+        full = np.flatnonzero(sizes >= self.count)
+        lasts[full] = 4.0 * full - np.sort(4.0 * rows - products)[offsets_of(sizes)[full] + self.count - 1]
+        return lasts
+
+    def _hits(
+        self, rough: np.ndarray, short: np.ndarray, active: np.ndarray, cell: slice, rule_out: Callable
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, columns and products with which ``active`` users reach their cuts in a cell.
+
+        Sketches go first. Few pairs that pass are multiplied one by one, and many as whole matrices.
+        """
+        margins = short.take(active, 0) @ self.short[cell].T
+        rule_out(margins, active, cell.start)
+        hits = _not_negative(margins)
+        is_crowded = len(hits) * PAIR_COST > margins.size
+        if is_crowded:
+            np.matmul(rough.take(active, 0), self.rough[cell].T, out=margins)
+            rule_out(margins, active, cell.start)
+            hits = _not_negative(margins)
+        rows, columns = active[hits // margins.shape[1]], cell.start + hits % margins.shape[1]
+        if is_crowded:
+            return rows, columns, margins.ravel()[hits] + rough[rows, -1]
+        margins = np.einsum("ij,ij->i", rough.take(rows, 0), self.rough.take(columns, 0))
+        kept = np.flatnonzero(margins >= 0)
+        return rows[kept], columns[kept], margins[kept] + rough[rows[kept], -1]
+
+    def contenders(self, users: pa.Table, queries: np.ndarray, decimals: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Whenever twice as many are held as the lists take, the cuts are raised and those below them dropped."""
+        units, scales = _units(queries)
+        slack = self.error + (0 if decimals is None else 10.0**-decimals) / scales / self.scale
+        cuts, rule_out = self._first_cuts(users, units, scales, slack), self._restrictions(users)
+        sketches, offsets = self.cells.of_users(units)
+        rough = np.column_stack([units, ~units.any(axis=1), cuts]).astype(np.float32)
+        short = np.column_stack([sketches, rough[:, -2], cuts - offsets]).astype(np.float32)
+        limits, needed = self.cells.limits(sketches, offsets), self.count * len(users)
+
+        def thinned(found: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            rows, columns, products = map(np.concatenate, zip(*found))
+            cuts[:] = np.maximum(cuts, self._last_products(rows, products, len(users)) - slack)
+            rough[:, -1], short[:, -1] = cuts, cuts - offsets
+            kept = np.flatnonzero(products >= cuts[rows])
+            if len(kept) > 1.5 * needed:
+                # Single precision cannot tell these movies apart.
+                kept = kept[self._ranked(queries, rows[kept], columns[kept], decimals)[0]]
+            return rows[kept], columns[kept], products[kept]
+
+        found, held = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))], 0
+        for cell in np.argsort(-limits.sum(axis=1)):
+            active = np.flatnonzero(limits[cell] >= cuts)
+            if len(active):
+                found.append(self._hits(rough, short, active, slice(*self.cells.borders[cell : cell + 2]), rule_out))
+                held += len(found[-1][0])
+            if held > 2 * needed:
+                found = [thinned(found)]
+                held = len(found[0][0])
+        return thinned(found)[:2]
+
+
+def _screens(users: pa.Table, count: int, bound: Bound | None) -> Callable[[pa.Table], _Screen]:
+    """What prepares a block of movies for these users."""
+    copies_needed = count + _most_excluded(users)
+    if bound is not None or not len(users):
+        return lambda movies: _PanelScreen(movies, count, copies_needed, bound or BY_LENGTH)
+    moments = second_moments(_units(matrix(users["features"]).astype(np.float64))[0])
+    return lambda movies: _CellScreen(movies, count, copies_needed, moments)
 
 
 def with_exclusions(rows: pa.Table) -> pa.Table:
@@ -132,7 +276,7 @@ def _most_excluded(users: pa.Table) -> int:
     return np.diff(ragged(users["excluded"])[0]).max(initial=0) if "excluded" in users.column_names else 0
 
 
-def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None, bound: Bound) -> pa.Table:
+def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | None, bound: Bound | None) -> pa.Table:
     """Each user's ``count`` best movies of the block, best first, ties to the smaller id.
 
     Optional columns of ``users`` narrow the choice: the ``excluded`` movie ids, the ``max_year`` of a
@@ -140,9 +284,8 @@ def best_movies(users: pa.Table, movies: pa.Table, count: int, decimals: int | N
     """
     parts = [(np.zeros(len(users), int), np.empty(0, np.int64), np.empty(0))]
     if len(users) and len(movies):
-        screen = _Screen(movies, count, count + _most_excluded(users), bound)
-        chunks = (users.slice(start, USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK))
-        parts = [screen.best(chunk, decimals) for chunk in chunks]
+        screen = _screens(users, count, bound)(movies)
+        parts = [screen.best(users[chunk], decimals) for chunk in screen.chunks(users)]
     lengths, movie_ids, scores = map(np.concatenate, zip(*parts))
     lists = {"movie_ids": list_column(lengths, movie_ids), "scores": list_column(lengths, scores)}
     return pa.table({"user_id": users["user_id"]} | lists)
@@ -155,19 +298,22 @@ def _merge(ids: np.ndarray, scores: np.ndarray, found: tuple[np.ndarray, ...], d
     is_new, room = np.arange(lengths.max()) < lengths[rows, None], ((0, 0), (0, lengths.max()))
     all_ids, all_scores = np.pad(ids[rows], room), np.pad(scores[rows], room, constant_values=-np.inf)
     all_ids[:, count:][is_new], all_scores[:, count:][is_new] = new_ids, new_scores
-    order = np.lexsort((all_ids, -_comparable(all_scores, decimals)))[:, :count]
-    ids[rows], scores[rows] = (np.take_along_axis(values, order, axis=1) for values in (all_ids, all_scores))
+    # A stable sort merges the two sorted parts in one pass. Only a tie between them calls for the ids.
+    keys = -_comparable(all_scores, decimals)
+    order = np.argsort(keys, kind="stable")
+    merged, is_old = np.take_along_axis(keys, order, axis=1), order < count
+    tied = ((merged[:, :-1] == merged[:, 1:]) & is_old[:, :-1] & ~is_old[:, 1:]).any(axis=1)
+    order[tied] = np.lexsort((all_ids[tied], keys[tied]))
+    ids[rows], scores[rows] = (np.take_along_axis(values, order[:, :count], axis=1) for values in (all_ids, all_scores))
 
 
 def best_of_blocks(
-    users: pa.Table, blocks: Iterable[pa.Table], count: int, decimals: int | None, bound: Bound
+    users: pa.Table, blocks: Iterable[pa.Table], count: int, decimals: int | None, bound: Bound | None
 ) -> pa.Table:
     """``best_movies`` of several blocks, one at a time. Only scores that reach a list's last one are looked at."""
     ids, scores = np.zeros((len(users), count), np.int64), np.full((len(users), count), -np.inf)
-    copies_needed = count + _most_excluded(users)
-    for movies in blocks:
-        screen = _Screen(movies, count, copies_needed, bound)
-        for chunk in (slice(start, start + USERS_PER_CHUNK) for start in range(0, len(users), USERS_PER_CHUNK)):
+    for screen in map(_screens(users, count, bound), blocks):
+        for chunk in screen.chunks(users):
             found = screen.best(users[chunk].append_column("floor", pa.array(scores[chunk, -1].copy())), decimals)
             _merge(ids[chunk], scores[chunk], found, decimals)
     is_used = scores > -np.inf

@@ -7,7 +7,8 @@ no vectors are collected or broadcast.
 A catalog of several blocks is stored once. Each task reads a shelf of such blocks one after the other and keeps
 only its users' lists so far, so neither copies of the vectors nor a list per block are shuffled. A dot product is
 bounded, for example by the product of the two lengths, so a user skips the movies that cannot improve their
-list (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+list (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). The longest vectors of a shelf come first, after which the
+lists are nearly final and little of the other blocks is looked at.
 """
 
 import math
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import comparable
-from reelwise.kernels.bounds import BY_LENGTH, Bound
+from reelwise.functions.vectors import dot
+from reelwise.kernels.bounds import Bound
 from reelwise.kernels.bundles import unbundle
 from reelwise.kernels.dense import best_movies, best_of_blocks, with_exclusions
 from reelwise.operators.blocks import (
@@ -55,6 +57,15 @@ def _merged(lists: DataFrame, count: int, decimals: int | None) -> DataFrame:
     return entries.selectExpr("user_id", "best.movie_id AS movie_ids", "best.score AS scores")
 
 
+def _longest_first(movies: DataFrame, blocks: int) -> DataFrame:
+    """``stored_in_parts``, with about a block of the longest vectors ahead. No result depends on this order."""
+    length = dot("features", "features")
+    border = movies.select(F.approx_percentile(length, 1 - 1 / blocks)).first()[0]
+    is_long = (length > F.lit(border)).eqNullSafe(True)
+    longest = stored_in_parts(movies.where(is_long), "movie_id", 1)
+    return longest.union(stored_in_parts(movies.where(~is_long), "movie_id", blocks))
+
+
 def top_lists(
     users: DataFrame,
     movies: DataFrame,
@@ -62,14 +73,15 @@ def top_lists(
     exclude: DataFrame | None = None,
     decimals: int | None = None,
     movies_per_block: int = MOVIES_PER_BLOCK,
-    bound: Bound = BY_LENGTH,
+    bound: Bound | None = None,
 ) -> DataFrame:
     """One row per user with the parallel lists ``movie_ids`` and ``scores``, best first.
 
     ``users`` has ``user_id`` and ``features``; ``movies`` has ``movie_id`` and ``features``. If
     ``users`` also has ``max_year``, only movies whose ``year`` is no later compete. ``exclude`` has any
     number of rows per user with ``movie_ids`` that they must not get. Ties go to the smaller movie id;
-    with ``decimals``, scores that agree that far are ties. ``bound`` decides which movies need no scoring.
+    with ``decimals``, scores that agree that far are ties. A ``bound`` decides which movies need no scoring;
+    without one, bounds are fitted to the vectors of each block (``kernels.cells``).
     """
     user_count, movie_count = row_counts(users, movies)
     user_blocks = block_count(users.sparkSession, user_count, MIN_USERS_PER_BLOCK, MAX_USERS_PER_BLOCK)
@@ -92,7 +104,8 @@ def top_lists(
     def search_shelf(shelf: int) -> DataFrame:
         is_on_shelf = f"pmod(xxhash64(bigint(movie_id)), {shelves}) = {shelf}"
         blocks = math.ceil(movie_count / (shelves * movies_per_block))
-        stored = stored_in_parts(movies.where(is_on_shelf), "movie_id", blocks)
+        shelved = movies.where(is_on_shelf)
+        stored = stored_in_parts(shelved, "movie_id", blocks) if bound else _longest_first(shelved, blocks)
         # Gathered per shelf, the exclusions are bounded even for a user who has rated the whole catalog.
         near = f"filter(movie_ids, movie_id -> {is_on_shelf}) AS movie_ids"
         placed = _placed(users, None if exclude is None else exclude.selectExpr("user_id", near), user_blocks)
